@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.json import json_object
 from eventlake.operators.fleet.fuel import WINDOW_SECONDS, fuel_outliers
 from eventlake.operators.fleet.telemetry import ENRICHED_FIELDS, decode_telemetry, message_text
 from eventlake.operators.fleet.weather import WeatherHistory, enrich_weather, has_weather
 
 PRESSURE_THRESHOLD = 2.0
 
-# Alarm types and the keys of an alarm message. Consumers match the first type in this spelling.
+# The alarm types. Consumers match the first one in this spelling.
 LOW_PRESSURE = "LowTirePressue"
 LOW_FUEL = "LowFuelEfficiency"
-ALARM_FIELDS = {"ID": "car_id", "Type": "alarm_type"}
 
 ALARMS, ENRICHED, REJECTS = "alarms", "enriched", "rejects"
 ROUTED_SCHEMA = (
@@ -26,6 +26,11 @@ def is_low_pressure(threshold: Column | float = PRESSURE_THRESHOLD) -> Column:
     return F.col("tire_pressure") < F.lit(threshold).cast("float")
 
 
+def alarm_text() -> Column:
+    """The JSON text of an alarm message."""
+    return json_object(ID=F.col("car_id").cast("string"), Type=F.col("alarm_type"))
+
+
 def as_alarms(readings: DataFrame, alarm_type: str, measured: str) -> DataFrame:
     """Label readings as alarms: add ``alarm_type`` and ``measured``, and make the car id a text."""
     return readings.withColumns(
@@ -71,7 +76,7 @@ def route_telemetry(
     )
     routed = triage(messages, weather).withColumn("topic", F.explode(topics)).where(F.col("topic").isNotNull())
     is_alarm, is_enriched = F.col("topic") == ALARMS, F.col("topic") == ENRICHED
-    text = F.when(is_alarm, message_text(ALARM_FIELDS)).when(is_enriched, message_text(ENRICHED_FIELDS))
+    text = F.when(is_alarm, alarm_text()).when(is_enriched, message_text(ENRICHED_FIELDS))
     return routed.withColumn("alarm_type", F.when(is_alarm, LOW_PRESSURE)).select(
         "topic",
         "message_id",

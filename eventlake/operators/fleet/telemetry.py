@@ -151,7 +151,6 @@ def message_text(fields: dict[str, str]) -> Column:
     return json.json_object(**{key: F.col(column) for key, column in fields.items()})
 
 
-def encode_messages(rows: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Make rows with an ``enqueued_at`` sendable: add their JSON ``body`` and ``enqueued_time``."""
-    body = message_text(fields).cast("binary")
-    return rows.withColumns({"body": body, "enqueued_time": F.unix_seconds("enqueued_at")})
+def encode_messages(rows: DataFrame, text: Column) -> DataFrame:
+    """Make rows with an ``enqueued_at`` sendable: add ``text`` as their ``body``, and ``enqueued_time``."""
+    return rows.withColumns({"body": text.cast("binary"), "enqueued_time": F.unix_seconds("enqueued_at")})

@@ -92,7 +92,7 @@ def low_pressure_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored alarm message per low reading. ``pressure_sent`` is false if the value was only missing."""
     raised = alarms.low_pressure_alarms(telemetry.well_formed(read_table(spark, data_dir, "fleet_messages")))
     details = ["message_id", "car_id", "enqueued_at", "tire_pressure", "pressure_sent"]
-    messages = telemetry.encode_messages(raised, alarms.ALARM_FIELDS).select(*details, "body")
+    messages = telemetry.encode_messages(raised, alarms.alarm_text()).select(*details, "body")
     stored = SnapshotTable.in_work_folder(spark, "alarms").replace(messages)
     return stored.select(*details, F.col("body").cast("string").alias("alarm_body"))
 

@@ -109,7 +109,7 @@ def run_car_state_load(spark: SparkSession, data_dir: str, output_dir: str) -> D
         F.col("last_reading.message_id").alias("last_message_id"),
         F.col("last_reading.enqueued_at").alias("last_seen_at"),
         "last_reading.tire_pressure",
-        "last_reading.fuel_efficiency",
+        F.coalesce("last_reading.fuel_efficiency", F.lit(0).cast("float")).alias("fuel_efficiency"),
         F.col("last_fix.lat").alias("latitude"),
         F.col("last_fix.lon").alias("longitude"),
         "readings",
@@ -136,6 +136,14 @@ def merge_driver_history(table: SnapshotTable, assignments: DataFrame, load_id:
     table.merge(assignments.select(*drivers.ENTRY, _car_shard()), combine, load_id)
 
 
+def run_driver_history_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Bring the table ``driver_history`` up to date, one load per day of entry, and return its periods."""
+    table = SnapshotTable(spark, f"{output_dir}/driver_history", "shard")
+    for day, assignments in daily_loads(scan_table(spark, data_dir, "driver_assignments"), "recorded_at"):
+        merge_driver_history(table, assignments, str(day))
+    return drivers.driver_periods(table.read())
+
+
 def driver_history_merge(
     spark: SparkSession, data_dir: str, cutover: datetime.date = DRIVER_HISTORY_CUTOVER
 ) -> DataFrame:

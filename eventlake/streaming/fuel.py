@@ -119,7 +119,7 @@ def microbatch_fuel_alarms(readings: DataFrame, run: StreamRun, batch_seconds: i
     def publish(batch: DataFrame, name: str) -> None:
         low = fuel.fuel_outliers(batch, batch_seconds, "below", time="landed_at")
         raised = low.withColumns({"alarm_type": F.lit(alarms.LOW_FUEL), "topic": F.lit(alarms.ALARMS)})
-        messages = telemetry.encode_messages(raised, alarms.ALARM_FIELDS).drop("enqueued_at", "landed_at")
+        messages = telemetry.encode_messages(raised, alarms.alarm_text()).drop("enqueued_at", "landed_at")
         log.publish(messages.withColumnRenamed("window_start", "batch_start").drop("fuel_stddev"), name)
 
     needed = ["message_id", "enqueued_at", "landed_at", "car_id", "weather_condition", "fuel_efficiency"]

@@ -25,6 +25,9 @@ def stream_weather_join(
     Which one is the latest is known only when both streams have passed the reading. So the observations
     that can apply to a cell and period are gathered, and when the period closes each of its readings picks
     from that one row. A shorter period answers sooner and repeats each observation more often.
+
+    Spark doesn't checkpoint how far each stream has come, so after a restart no period closes until both
+    have delivered again. Readings wait for that; none is lost.
     """
     periods = periods_between("observed_at", plus_seconds("observed_at", max_age_seconds), period_seconds)
     reach = complete_observations(observations).withColumn("period", F.explode(periods))

@@ -16,7 +16,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if files := [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]:
+                connection.read_parquet(files).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
