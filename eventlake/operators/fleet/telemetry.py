@@ -70,13 +70,14 @@ def _from_object(body: Column) -> Column:
 def _parse_bodies(messages: DataFrame) -> DataFrame:
     """Add ``_sent``: a struct of the readable fields of ``body`` and the error that strictness would find."""
     text = F.col("body").cast("string")
-    values = F.regexp_replace(text, _COMPACT_BODY, '$1"$2"$3"$4"$5"$6"$7')
-    rows = compute_once(messages, "_parts", F.when(text.rlike(_COMPACT_BODY), F.split(values, '"')))
-    is_compact = F.col("_parts").isNotNull()
-    parsed = json.parse_object(F.try_validate_utf8(text), ENRICHED_FIELDS)
-    rows = compute_once(rows, "_object", F.when(~is_compact, parsed))
-    sent = F.when(is_compact, _from_compact(F.col("_parts"))).otherwise(_from_object(F.col("_object")))
-    return compute_once(rows, "_sent", sent).drop("_parts", "_object")
+    # Any other body matches the second alternative, which leaves all seven values empty.
+    values = F.regexp_replace(text, rf"{_COMPACT_BODY}|\A(?s:.*)", '$1"$2"$3"$4"$5"$6"$7')
+    rows = compute_once(messages, "_parts", F.split(values, '"'))
+    rows = rows.withColumn("_compact", F.when(F.col("_parts")[3] != "", _from_compact(F.col("_parts"))))
+    # Inside a lambda the general parser isn't compiled into the stage. It would push the stage's method past
+    # the size that the JVM turns into machine code, and slow down every row for the sake of a few.
+    general = F.transform(F.array(json.parse_object(F.try_validate_utf8(text), ENRICHED_FIELDS)), _from_object)[0]
+    return compute_once(rows, "_sent", F.coalesce("_compact", general)).drop("_parts", "_compact")
 
 
 def decode_envelope(messages: DataFrame) -> DataFrame:

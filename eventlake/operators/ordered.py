@@ -16,6 +16,8 @@ from eventlake.session import materialize
 
 # A row's slice of its key, rising with the order; null for a key that isn't cut.
 SLICE = "_slice"
+# Filter on this and not on SLICE: Catalyst would paste the whole search for the slice into the filter.
+_IS_HOT = "_is_hot"
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ class OrderedRows:
             return replace(self, rows=rows)
         position = F.struct(*self.order)
         summaries = (
-            self.rows.where(F.col(SLICE).isNotNull())
+            self.rows.where(_IS_HOT)
             .groupBy(*self.keys, SLICE)
             .agg(*(out.summarize_slice(position).alias(name) for name, out in outputs.items()))
         )
@@ -150,7 +152,7 @@ def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _find_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cut points at or before each row by binary search, one projection per bit."""
-    rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    rows = rows.withColumn(_IS_HOT, F.col("_cuts").isNotNull()).withColumn(SLICE, F.when(F.col(_IS_HOT), 0))
     for bit in reversed(range(most_cuts.bit_length())):
         probe = F.col(SLICE) + (1 << bit)
         is_past = F.get("_cuts", probe - 1) <= F.struct(*order)

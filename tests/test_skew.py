@@ -53,6 +53,17 @@ def test_scans_equal_plain_windows_while_a_hot_key_is_cut(skewed, as_if_huge):
     assert largest_share(scanned.rows, "key", ordered.SLICE) < 0.12
 
 
+def test_plans_stay_small_with_as_many_cuts_as_a_large_cluster_makes(spark, as_if_huge, configure, capsys):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    rows = ordered.in_order(spark.range(150_000).withColumn("key", F.lit(0)), ["key"], ["id"])
+    configure({"spark.sql.shuffle.partitions": "4"})
+    scanned = rows.scan(before=ordered.previous(F.col("id"))).scan(counted=ordered.running_count(F.col("before"))).rows
+    scanned.explain()
+    assert len(capsys.readouterr().out) < 50_000
+    slices, wrong = scanned.agg(F.max(ordered.SLICE), F.count_if(F.col("counted") != F.col("id"))).first()
+    assert slices > 4000 and wrong == 0
+
+
 def test_as_of_join_equals_a_search_through_all_changes(skewed, as_if_huge):
     changes = skewed.where("id % 11 = 0").groupBy("key", F.col("time").alias("since")).agg(F.max("value").alias("set"))
     history = [tuple(change) for change in changes.orderBy("since").collect()]

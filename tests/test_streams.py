@@ -188,7 +188,8 @@ def test_it_does_not_matter_which_of_the_joined_streams_delivers_first(spark, ta
         job.queries[0].processAllAvailable()
     job.stop()
     assert values(job.read_output(), "message_id", "observation_id") == [(1, 2)]
-    assert state_rows(job) == 4
+    # Only the last reading remains, in two operators, and the last observation in its three periods.
+    assert state_rows(job) == 2 + 3
 
 
 def test_readings_keep_waiting_for_their_weather_across_restarts(spark, tables, run):
