@@ -4,15 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
-from eventlake.functions.numbers import hash_bucket
 from eventlake.functions.time import MINUTE, period_start
 from eventlake.operators.fleet import telemetry
 from eventlake.operators.fleet.alarms import is_low_pressure
 from eventlake.operators.fleet.weather import CELL
+from eventlake.streaming.bundles import bundle, settled_messages
 from eventlake.streaming.runtime import LATENESS_SECONDS, RunningJob, StreamRun, close_periods
 
 # The join keys over which one car's readings are spread. Fixed for the life of a checkpoint.
@@ -24,10 +24,8 @@ def _measured(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
 
 
 def _without_redeliveries(readings: DataFrame, lateness_seconds: int, *columns: str) -> DataFrame:
-    narrow = readings.select("message_id", "enqueued_at", "tire_pressure", *columns)
-    return narrow.withWatermark("enqueued_at", f"{lateness_seconds} seconds").dropDuplicates(
-        ["message_id", "enqueued_at"]
-    )
+    timed = readings.withWatermark("enqueued_at", f"{lateness_seconds} seconds")
+    return settled_messages(timed, ["tire_pressure", *columns])
 
 
 def stream_silent_cars(
@@ -96,41 +94,30 @@ def stream_pressure_losses(
     Readings are never paired with each other. Per car and period of ``within_seconds``, one aggregate holds
     the recent peak for each second, and a reading looks up its own when the period closes.
     """
-    own_start = F.unix_seconds(period_start("enqueued_at", within_seconds))
-    salted = readings.select(
-        "message_id",
-        "car_id",
-        "enqueued_time",
-        "tire_pressure",
-        own_start.alias("own_start"),
-        hash_bucket(_SALTS, "message_id").alias("salt"),
-    )
+    pressure, second = F.col("tire_pressure"), F.col("enqueued_time") - F.unix_seconds("period")
 
-    def in_period(rows: DataFrame, start: str) -> DataFrame:
-        timed = rows.withColumns({"period": F.timestamp_seconds(start), "second": F.col("enqueued_time") - F.col(start)})
-        return close_periods(timed, "period", within_seconds, lateness_seconds)
+    def in_periods(start: Column) -> DataFrame:
+        return close_periods(readings.withColumn("period", start), "period", within_seconds, lateness_seconds)
 
-    reached = F.explode(F.array("own_start", F.col("own_start") + within_seconds))
-    peak_before = (
-        F.max(F.when(F.col("second").between(second - within_seconds, second - 1), F.col("tire_pressure")))
-        for second in range(within_seconds)
-    )
-    peaks = (
-        in_period(salted.withColumn("start", reached), "start")
+    own_period = period_start("enqueued_at", within_seconds)
+    peak_before = (F.max(F.when(second.between(at - within_seconds, at - 1), pressure)) for at in range(within_seconds))
+    suspect_periods = (
+        in_periods(F.explode(F.array(own_period, plus_seconds(own_period, within_seconds))))
         .groupBy("car_id", "period")
-        .agg(F.array(*peak_before).alias("peaks"), F.collect_set(F.when(F.col("second") >= 0, F.col("salt"))).alias("salt"))
-        .withColumn("salt", F.explode("salt"))
+        .agg(F.array(*peak_before).alias("peaks"), F.min(F.when(second >= 0, pressure)).alias("lowest"))
+        .where(F.array_max("peaks").cast("double") - F.col("lowest") > drop)
+        .select("car_id", "period", "peaks", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
     )
-    recent_peak = F.get("peaks", F.col("second").cast("int"))
-    judged = in_period(salted, "own_start").join(peaks, ["car_id", "period", "salt"])
-    warnings = judged.where(recent_peak.cast("double") - F.col("tire_pressure") > drop)
-    return warnings.dropDuplicates(["message_id", "period"]).select(
-        "message_id",
-        "car_id",
-        F.timestamp_seconds("enqueued_time").alias("enqueued_at"),
-        "tire_pressure",
-        recent_peak.alias("recent_peak"),
-        is_low_pressure().alias("already_low"),
+    waiting = bundle(in_periods(own_period), ["car_id", "period"], ["enqueued_time", "tire_pressure"])
+    judged = (
+        waiting.withColumn("salt", F.pmod("block", F.lit(_SALTS)).cast("int"))
+        .join(suspect_periods, ["car_id", "period", "salt"])
+        .select("car_id", "period", "peaks", F.inline("members"))
+        .withColumn("recent_peak", F.get("peaks", second.cast("int")))
+    )
+    warnings = telemetry.decode_envelope(judged.where(F.col("recent_peak").cast("double") - pressure > drop))
+    return warnings.select(
+        "message_id", "car_id", "enqueued_at", pressure, "recent_peak", is_low_pressure().alias("already_low")
     )
 
 
@@ -151,8 +138,7 @@ def stream_alarm_seconds(readings: DataFrame, lateness_seconds: int | None = LAT
     """Per car and second: the number of ``alarms`` and the first of them, emitted once no more can come."""
     low = close_periods(readings, "enqueued_at", 1, lateness_seconds).where(is_low_pressure())
     seconds = (
-        low.select("message_id", "car_id", "enqueued_at", "tire_pressure")
-        .dropDuplicates(["message_id", "enqueued_at"])
+        settled_messages(low, ["car_id", "tire_pressure"])
         .groupBy("car_id", "enqueued_at")
         .agg(F.count("*").alias("alarms"), F.min(F.struct("message_id", "tire_pressure")).alias("first"))
     )

@@ -59,7 +59,8 @@ def start_fleet_alarms(spark: SparkSession, data_dir: str, run: StreamRun) -> Ru
 
     def start_fuel_stage() -> RunningJob:
         enriched = watermarked(log.stream(ENRICHED, "message_id bigint, enqueued_time bigint, body binary"))
-        low = stream_fuel_outliers(telemetry.decode_telemetry(enriched, with_weather=True), direction="below")
+        readings = telemetry.decode_telemetry(enriched, with_weather=True)
+        low = stream_fuel_outliers(readings, direction="below", details=["car_id"])
         raised = telemetry.encode_messages(low.withColumn("alarm_type", F.lit(alarms.LOW_FUEL)), alarms.alarm_text())
         columns = ["message_id", "enqueued_time", "body", "alarm_type", "car_id", "fuel_efficiency", "fuel_avg"]
         query = run.for_each_batch(raised.select(F.lit(ALARMS).alias("topic"), *columns), log.publish, "fuel")

@@ -1,12 +1,15 @@
 """The fuel job on the enriched stream: window statistics, and readings compared with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.numbers import hash_bucket
 from eventlake.functions.time import DAY
 from eventlake.operators.fleet import alarms, fuel, telemetry
 from eventlake.sources.topics import TopicLog
+from eventlake.streaming.bundles import bundle, id_block
 from eventlake.streaming.runtime import LATENESS_SECONDS, MAX_FILES_PER_BATCH, RunningJob, StreamRun
 
 # A live stream has one open window and a handful of conditions. Salting spreads their readings over
@@ -25,32 +28,37 @@ def watermarked(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -
     return telemetry.decode_envelope(messages).withWatermark("enqueued_at", f"{lateness_seconds} seconds")
 
 
-def _by_window(readings: DataFrame, window_seconds: int):
-    return readings.groupBy(F.window("enqueued_at", f"{window_seconds} seconds"), "weather_condition")
+def _window_keys(window_seconds: int) -> list[Column | str]:
+    return [F.window("enqueued_at", f"{window_seconds} seconds"), "weather_condition"]
 
 
 def stream_fuel_stats(readings: DataFrame, window_seconds: int = fuel.WINDOW_SECONDS) -> DataFrame:
     """The statistics of watermarked readings per window and condition, emitted once as each window closes."""
-    stats = _by_window(readings, window_seconds).agg(*fuel.stats_columns())
+    stats = readings.groupBy(*_window_keys(window_seconds)).agg(*fuel.stats_columns())
     return stats.select(F.col("window.start").alias("window_start"), *stats.columns[1:])
 
 
 def stream_fuel_outliers(
-    readings: DataFrame, window_seconds: int = fuel.WINDOW_SECONDS, direction: str = "above"
+    readings: DataFrame,
+    window_seconds: int = fuel.WINDOW_SECONDS,
+    direction: str = "above",
+    details: Sequence[str] = ("car_id", "latitude", "longitude", "tire_pressure"),
 ) -> DataFrame:
     """The watermarked readings that deviate from their window's ``fuel_avg``, emitted as it closes.
 
-    Readings wait in a join on the window, whose state is released at that moment. A mean is sent only to
-    the salts that its readings have.
+    Readings, whose ids must be distinct, wait in bundles with their ``details``. When the window closes its
+    mean is joined to them, and the state of both is released. A mean goes only to the salts in use.
     """
-    salted = fuel.comparable(readings).withColumn("salt", hash_bucket(SALTS, "message_id"))
-    means = _by_window(salted, window_seconds).agg(
-        F.avg("fuel_efficiency").alias("fuel_avg"), F.collect_set("salt").alias("salt")
+    comparable = fuel.comparable(readings)
+    means = comparable.groupBy(*_window_keys(window_seconds)).agg(
+        F.avg("fuel_efficiency").alias("fuel_avg"), F.collect_set(F.pmod(id_block(), F.lit(SALTS))).alias("salt")
+    )
+    waiting = bundle(comparable, _window_keys(window_seconds), ["enqueued_time", "fuel_efficiency", *details])
+    joined = waiting.withColumn("salt", F.pmod("block", F.lit(SALTS))).join(
+        means.withColumn("salt", F.explode("salt")), ["window", "weather_condition", "salt"]
     )
-    # Each side of a stream join may have one event-time column, and here that is the window.
-    waiting = salted.withColumn("window", F.window("enqueued_at", f"{window_seconds} seconds")).drop("enqueued_at")
-    joined = waiting.join(means.withColumn("salt", F.explode("salt")), ["window", "weather_condition", "salt"])
-    return telemetry.decode_envelope(joined.where(fuel.deviates(direction)).drop("window", "salt"))
+    compared = joined.select("weather_condition", "fuel_avg", F.inline("members"))
+    return telemetry.decode_envelope(compared.where(fuel.deviates(direction)))
 
 
 def stream_above_condition_means(readings: DataFrame, window_seconds: int) -> DataFrame:

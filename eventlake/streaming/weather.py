@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.numbers import hash_bucket
 from eventlake.functions.time import HOUR, period_start, periods_between, plus_seconds
 from eventlake.operators.fleet import telemetry
 from eventlake.operators.fleet.weather import CELL, MAX_AGE_SECONDS, REPORT, complete_observations
@@ -29,31 +28,32 @@ def stream_weather_join(
     Spark doesn't checkpoint how far each stream has come, so after a restart no period closes until both
     have delivered again. Readings wait for that; none is lost.
     """
-    periods = periods_between("observed_at", plus_seconds("observed_at", max_age_seconds), period_seconds)
-    reach = complete_observations(observations).withColumn("period", F.explode(periods))
+
+    def in_periods(rows: DataFrame, start: Column) -> DataFrame:
+        return close_periods(rows.withColumn("period", start), "period", period_seconds, lateness_seconds)
+
+    def applies(report: Column) -> Column:
+        since = report["observed_at"]
+        return (since <= F.col("enqueued_at")) & (F.col("enqueued_at") < plus_seconds(since, max_age_seconds))
+
+    starts = periods_between("observed_at", plus_seconds("observed_at", max_age_seconds), period_seconds)
+    reach = complete_observations(observations).withColumn("start", F.explode(starts))
     candidates = (
-        close_periods(reach.withColumn("period", F.timestamp_seconds("period")), "period", period_seconds, lateness_seconds)
+        in_periods(reach, F.timestamp_seconds("start"))
         .groupBy(*CELL, "period")
         .agg(F.sort_array(F.collect_set(F.struct("observed_at", *REPORT)), asc=False).alias("reports"))
         .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     )
-    located = telemetry.with_position(readings).dropna(subset=CELL).select(
-        "message_id",
-        "car_id",
-        "enqueued_at",
-        *CELL,
-        period_start("enqueued_at", period_seconds).alias("period"),
-        hash_bucket(_SALTS, "message_id").alias("salt"),
+    located = telemetry.with_position(readings).dropna(subset=CELL)
+    waiting = bundle(
+        in_periods(located, period_start("enqueued_at", period_seconds)), [*CELL, "period"], ["car_id", "enqueued_at"]
     )
-    waiting = close_periods(located, "period", period_seconds, lateness_seconds).dropDuplicates(["message_id", "period"])
-
-    def applies(report: Column) -> Column:
-        since = report["observed_at"]
-        return (since <= F.col("enqueued_at")) & (F.col("enqueued_at") < plus_seconds(since, max_age_seconds))
-
-    newest = F.inline(F.slice(F.filter("reports", applies), 1, 1))
-    return waiting.join(candidates, [*CELL, "period", "salt"]).select("message_id", "car_id", newest).select(
-        "message_id", "car_id", "observation_id", "observed_at", "temperature", "weather_condition"
+    return (
+        waiting.withColumn("salt", F.pmod("block", F.lit(_SALTS)).cast("int"))
+        .join(candidates, [*CELL, "period", "salt"])
+        .select("reports", F.inline("members"))
+        .select("message_id", "car_id", F.inline(F.slice(F.filter("reports", applies), 1, 1)))
+        .select("message_id", "car_id", "observation_id", "observed_at", "temperature", "weather_condition")
     )
 
 
