@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
-from eventlake.functions.time import MINUTE, period_start
+from eventlake.functions.time import MINUTE, period_start, plus_seconds
 from eventlake.operators.fleet import telemetry
 from eventlake.operators.fleet.alarms import is_low_pressure
 from eventlake.operators.fleet.weather import CELL

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.time import HOUR, period_start, periods_between, plus_seconds
 from eventlake.operators.fleet import telemetry
 from eventlake.operators.fleet.weather import CELL, MAX_AGE_SECONDS, REPORT, complete_observations
+from eventlake.streaming.bundles import bundle
 from eventlake.streaming.runtime import LATENESS_SECONDS, RunningJob, StreamRun, close_periods
 
 # The join keys over which one cell's readings are spread. Fixed for the life of a checkpoint.
