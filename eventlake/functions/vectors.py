@@ -8,8 +8,16 @@ def top_k(scores: Column, k: int) -> Column:
     """The ``k`` best ``(score, class_id)`` structs. NaN ranks first and ties go to the higher class."""
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    pairs = F.arrays_zip(scores.alias("score"), F.sequence(F.lit(0), F.size(scores) - 1).alias("class_id"))
-    return F.filter(F.slice(F.sort_array(pairs, asc=False), 1, k), lambda pair: pair["score"].isNotNull())
+
+    def highest(values: Column) -> Column:
+        return F.slice(F.sort_array(values, asc=False), 1, k)
+
+    def classes_from(cutoff: Column) -> Column:
+        ids = F.filter(F.sequence(F.lit(0), F.size(scores) - 1), lambda class_id: F.get(scores, class_id) >= cutoff)
+        return F.transform(ids, lambda class_id: F.struct(scores[class_id].alias("score"), class_id.alias("class_id")))
+
+    # Plain numbers sort much faster than structs, so only the classes that reach the k-th score become structs.
+    return highest(F.flatten(F.transform(F.array(F.array_min(highest(scores))), classes_from)))
 
 
 def best_class(scores: Column) -> Column:

@@ -12,3 +12,17 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Filters on the other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def search_sorted(rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int) -> DataFrame:
+    """Add how many elements of a sorted array are at most ``value``; null where there is no array.
+
+    It is a binary search with one projection per bit of ``max_length``, so it stays in generated code.
+    """
+    found = F.col("_found")
+    rows = rows.withColumn("_found", F.when(ascending.isNotNull(), 0))
+    for bit in reversed(range(max_length.bit_length())):
+        probe = found + (1 << bit)
+        rows = rows.withColumn("_found", F.when(F.get(ascending, probe - 1) <= value, probe).otherwise(found))
+    # Pasted into a filter, the search would triple in size with every bit.
+    return compute_once(rows, name, found).drop("_found")

@@ -28,16 +28,19 @@ def car_timelines(readings: DataFrame, *columns: Column | str) -> OrderedRows:
 def low_pressure_episodes(readings: DataFrame, threshold: float = PRESSURE_THRESHOLD) -> DataFrame:
     """One row per unbroken run of low readings, with the time of the reading that ended it, if any."""
     is_low = is_low_pressure(threshold)
-    timelines = car_timelines(readings).scan(was_low=previous(is_low), next_at=following(F.col("enqueued_at")))
-    opener = F.when(~F.col("was_low").eqNullSafe(True), F.col("message_id"))
-    low = timelines.where(is_low).scan(first_message_id=latest(opener)).rows
-    return low.groupBy("car_id", "first_message_id").agg(
+    # The readings of an episode are those that follow the same normal reading.
+    timelines = car_timelines(readings).scan(
+        last_normal=latest(F.when(~is_low, F.col("message_id"))), next_at=following(F.col("enqueued_at"))
+    )
+    episodes = timelines.rows.where(is_low).groupBy("car_id", "last_normal")
+    return episodes.agg(
+        F.min_by("message_id", F.struct("enqueued_at", "message_id")).alias("first_message_id"),
         F.min("enqueued_at").alias("started_at"),
         F.max("enqueued_at").alias("last_low_at"),
         F.when(F.count("next_at") == F.count("*"), F.max("next_at")).alias("recovered_at"),
         F.count("*").alias("readings"),
         F.min("tire_pressure").alias("min_pressure"),
-    )
+    ).drop("last_normal")
 
 
 def stuck_sensor_runs(readings: DataFrame, min_readings: int = 5) -> DataFrame:
@@ -49,7 +52,7 @@ def stuck_sensor_runs(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     if min_readings > 1:
         # Most readings differ from both neighbours and needn't be grouped at all.
         timelines = timelines.where(continues | F.col("after").eqNullSafe(values))
-    repeats = timelines.scan(first_message_id=latest(F.when(~continues, F.col("message_id")))).rows
+    repeats = timelines.settled().scan(first_message_id=latest(F.when(~continues, F.col("message_id")))).rows
     runs = repeats.groupBy("car_id", "first_message_id").agg(
         F.min("enqueued_at").alias("started_at"),
         F.max("enqueued_at").alias("ended_at"),

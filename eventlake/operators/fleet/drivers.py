@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.ordered import as_of_join, following, in_order, previous
+from eventlake.operators.as_of import as_of_join
+from eventlake.operators.ordered import following, in_order, previous
 
 ENTRY = ("car_id", "assigned_at", "assignment_id", "driver_id")
 
@@ -26,7 +27,7 @@ def mark_periods(assignments: DataFrame) -> DataFrame:
     Entries that only confirm the driver are kept, because a backdated entry can make them a change.
     """
     entries = in_order(effective_entries(assignments), ["car_id"], ["assigned_at"])
-    entries = entries.scan(before=previous(F.struct("driver_id")))
+    entries = entries.scan(before=previous(F.struct("driver_id"))).settled()
     is_change = F.col("before").isNull() | ~F.col("before.driver_id").eqNullSafe(F.col("driver_id"))
     changes = entries.where(is_change).scan(valid_to=following(F.col("assigned_at"))).rows
     confirmations = entries.where(~is_change).rows

@@ -22,7 +22,13 @@ def comparable(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("weather_condition").isNotNull() & F.col("fuel_efficiency").isNotNull())
 
 
-def with_window(readings: DataFrame, window_seconds: int = WINDOW_SECONDS, time: str = "enqueued_at"):
+def keep_comparable(readings: DataFrame, *details: str) -> DataFrame:
+    """Materialize the comparable readings with only what a comparison needs, and ``details``."""
+    needed = ("message_id", "enqueued_at", "weather_condition", "fuel_efficiency")
+    return materialize(comparable(readings).select(*needed, *details))
+
+
+def with_window(readings: DataFrame, window_seconds: int = WINDOW_SECONDS, time: str = "enqueued_at") -> DataFrame:
     """Add ``window_start``, the start of the reading's epoch-aligned tumbling window."""
     return readings.withColumn("window_start", period_start(time, window_seconds))
 
@@ -46,7 +52,7 @@ def with_window_stats(
 ) -> DataFrame:
     """Add ``window_start`` and the ``fuel_avg`` and ``fuel_stddev`` of the reading's own group.
 
-    Both are null for a reading without a condition.
+    Both are null for a reading without a condition. The readings are read twice, so materialize parsed ones.
     """
     windowed = with_window(readings, window_seconds, time)
     stats = comparable(windowed).groupBy(*GROUP).agg(*stats_columns()).drop("readings")
@@ -75,9 +81,7 @@ def means_beaten(readings: DataFrame, window_seconds: int = WINDOW_SECONDS) -> D
     Pairing readings with means would grow as their product. Sorting both into one sequence per condition
     gives the same answer as a running count. Readings that beat no mean are left out.
     """
-    values = materialize(
-        comparable(readings).select("message_id", "enqueued_at", "weather_condition", "fuel_efficiency")
-    )
+    values = keep_comparable(readings)
     means = fuel_stats(values, window_seconds).select("weather_condition", "fuel_avg")
     totals = means.groupBy("weather_condition").agg(F.count("*").alias("means_total"))
     # A mean sorts after the readings that equal it, so they don't count it.

@@ -4,6 +4,8 @@
 and only nulls that field.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,32 +26,41 @@ WEATHER_FIELDS = {"temperature": "temperature", "weatherCondition": "weather_con
 ENRICHED_FIELDS = SENSOR_FIELDS | WEATHER_FIELDS
 
 # Nearly every body is written the same way: keys in wire order, no white space, no escapes. Such a body
-# is valid by its shape, and cutting it up is about three times as fast as parsing it.
-_TEXT = r'"([ !#-\[\]-~]*+)"'
-_DIGITS = r"-?(?:0|[1-9][0-9]{0,17})"
-_NUMBER = rf"({_DIGITS}(?:\.[0-9]{{1,18}})?)"
+# is valid by its shape, and cutting it at its quotes is about three times as fast as parsing it.
+_TEXT = r'"[-.\w ]*+"'
+_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
+_NUMBER = rf"{_INTEGER}(?:\.\d{{1,18}}+)?"
 _COMPACT_BODY = (
     rf'\A\{{"id":{_TEXT},"latitude":{_TEXT},"longitude":{_TEXT},'
     rf'"tirePressure":{_NUMBER},"fuelEfficiencyPercentage":{_NUMBER}'
-    rf'(?:,"temperature":({_DIGITS}),"weatherCondition":{_TEXT})?\}}\z'
+    rf'(?:,"temperature":{_INTEGER},"weatherCondition":{_TEXT})?\}}\z'
 )
 
 
-def _from_compact(parts: Column) -> Column:
-    has_weather = parts[5] != ""
+def _from_pieces(pieces: Column) -> Column:
+    """The fields of a compact body, from the pieces between its quotes."""
+
+    def text(index: int) -> Column:
+        return F.get(pieces, index)
+
+    def number(index: int) -> Column:
+        """The piece without the colon before it and the comma or brace after it."""
+        return F.substring(text(index), 2, F.octet_length(text(index)) - 2)
+
     return F.struct(
-        parts[0].alias("car_id"),
-        parts[1].alias("latitude"),
-        parts[2].alias("longitude"),
-        parts[3].cast("float").alias("tire_pressure"),
-        parts[4].cast("float").alias("fuel_efficiency"),
-        F.when(has_weather, parts[5].cast("bigint")).alias("temperature"),
-        F.when(has_weather, parts[6]).alias("weather_condition"),
+        text(3).alias("car_id"),
+        text(7).alias("latitude"),
+        text(11).alias("longitude"),
+        number(14).cast("float").alias("tire_pressure"),
+        number(16).cast("float").alias("fuel_efficiency"),
+        number(18).cast("bigint").alias("temperature"),
+        text(21).alias("weather_condition"),
         F.lit(None).cast("string").alias("error"),
     )
 
 
 def _from_object(body: Column) -> Column:
+    """The readable fields of any parsed body, and the error that strictness would find."""
     well_typed = json.fits_integer(body["temperature"])
     for key in ("id", "latitude", "longitude", "weatherCondition"):
         well_typed &= json.fits_string(body[key])
@@ -67,17 +78,25 @@ def _from_object(body: Column) -> Column:
     )
 
 
-def _parse_bodies(messages: DataFrame) -> DataFrame:
-    """Add ``_sent``: a struct of the readable fields of ``body`` and the error that strictness would find."""
+@functools.cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    """The columns ``_pieces``, ``_compact`` and ``_sent``. Building them takes a thousand calls into the JVM."""
     text = F.col("body").cast("string")
-    # Any other body matches the second alternative, which leaves all seven values empty.
-    values = F.regexp_replace(text, rf"{_COMPACT_BODY}|\A(?s:.*)", '$1"$2"$3"$4"$5"$6"$7')
-    rows = compute_once(messages, "_parts", F.split(values, '"'))
-    rows = rows.withColumn("_compact", F.when(F.col("_parts")[3] != "", _from_compact(F.col("_parts"))))
     # Inside a lambda the general parser isn't compiled into the stage. It would push the stage's method past
     # the size that the JVM turns into machine code, and slow down every row for the sake of a few.
     general = F.transform(F.array(json.parse_object(F.try_validate_utf8(text), ENRICHED_FIELDS)), _from_object)[0]
-    return compute_once(rows, "_sent", F.coalesce("_compact", general)).drop("_parts", "_compact")
+    return (
+        F.when(text.rlike(_COMPACT_BODY), F.split(text, '"')),
+        F.when(F.col("_pieces").isNotNull(), _from_pieces(F.col("_pieces"))),
+        F.coalesce("_compact", general),
+    )
+
+
+def _parse_bodies(messages: DataFrame) -> DataFrame:
+    """Add ``_sent``: a struct of the fields of ``body`` and its ``error``."""
+    pieces, compact, sent = _parsing_steps()
+    rows = messages.withColumn("_pieces", pieces).withColumn("_compact", compact)
+    return compute_once(rows, "_sent", sent).drop("_pieces", "_compact")
 
 
 def decode_envelope(messages: DataFrame) -> DataFrame:

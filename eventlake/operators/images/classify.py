@@ -28,10 +28,9 @@ def class_labels(lookup: DataFrame, plurals: Mapping[str, bool] | None = None) -
     return Lookup(label_phrases(lookup, plurals), ["class_id"])
 
 
-def named_predictions(ranked: DataFrame, labels: Lookup, keys: list[str], threshold: float = 0.0) -> DataFrame:
-    """Label ranked classes and gather the confident ones per ``keys``."""
-    labelled = predictions.label_predictions(ranked, labels)
-    return predictions.collect_predictions(predictions.confident_predictions(labelled, threshold), keys)
+def named_predictions(best: DataFrame, labels: Lookup, threshold: float = 0.0) -> DataFrame:
+    """Label each row's best classes and keep the confident ones."""
+    return predictions.confident_predictions(predictions.label_predictions(best, labels), threshold)
 
 
 def classify_events(
@@ -50,7 +49,7 @@ def classify_events(
     """
     resolved = materialize(event_urls(events, base_url).distinct())
     scored = score_objects(requested_objects(resolved, objects), load_model, batch_size)
-    named = named_predictions(predictions.top_k_classes(scored), labels, ["url", "status"], threshold)
+    named = named_predictions(predictions.keep_best_classes(scored), labels, threshold)
     verdict = F.when(F.col("status") == "scored", F.col("outcome")).otherwise(F.col("status"))
     verdicts = predictions.best_prediction(named).select(
         "url", verdict.alias("verdict"), "class_id", "noun", "phrase", "score"

@@ -1,4 +1,4 @@
-"""Score vectors to ranked, labelled predictions and captions."""
+"""Score vectors to ranked, labelled predictions and captions. A vector stays in its row throughout."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.vectors import is_above, top_k
+from eventlake.operators.columns import compute_once
 from eventlake.operators.lookup import Lookup
 
 TOP_K = 5
@@ -20,55 +21,56 @@ CAPTION_TEMPLATES = (
 )
 
 
-def top_k_classes(scored: DataFrame, k: int = TOP_K, once_per: str | None = None) -> DataFrame:
-    """Replace ``scores`` by one row per best class: ``rank_no`` from 1, ``class_id`` and ``score``.
+def keep_best_classes(scored: DataFrame, k: int = TOP_K, once_per: str | None = None) -> DataFrame:
+    """Replace ``scores`` by ``predictions``: at most ``k`` structs of ``score`` and ``class_id``, best first.
 
-    A vector without scores keeps one row, in which the three are null. ``once_per`` names an id whose rows
-    are copies; they are dropped after the vector has been cut down to ``k`` scores.
+    ``once_per`` names an id whose rows are copies. They are dropped after the vector has been cut down.
     """
-    best = scored.withColumn("_best", top_k(F.col("scores"), k)).drop("scores")
-    if once_per:
-        best = best.dropDuplicates([once_per])
-    ranked = best.select("*", F.posexplode_outer("_best").alias("_index", "_class"))
+    best = compute_once(scored, "predictions", top_k(F.col("scores"), k)).drop("scores")
+    return best.dropDuplicates([once_per]) if once_per else best
+
+
+def top_k_classes(scored: DataFrame, k: int = TOP_K, once_per: str | None = None) -> DataFrame:
+    """Replace ``scores`` by one row per best class: ``rank_no`` from 1, ``class_id`` and ``score``."""
+    ranked = keep_best_classes(scored, k, once_per).select("*", F.posexplode("predictions").alias("_index", "_class"))
     return ranked.withColumns(
         {"rank_no": F.col("_index") + 1, "class_id": F.col("_class.class_id"), "score": F.col("_class.score")}
-    ).drop("_best", "_index", "_class")
+    ).drop("predictions", "_index", "_class")
 
 
-def label_predictions(ranked: DataFrame, labels: Lookup) -> DataFrame:
-    """Add the label columns of each class, and ``is_unknown`` for a class that has none."""
-    labelled = labels.join(ranked, "left")
-    return labelled.withColumn("is_unknown", F.col("class_id").isNotNull() & F.col("label").isNull())
+def label_predictions(best: DataFrame, labels: Lookup, k: int = TOP_K) -> DataFrame:
+    """Add the columns of ``labels`` to each of the ``k`` predictions; null for a class without a label.
 
-
-def confident_predictions(ranked: DataFrame, threshold: float = 0.0) -> DataFrame:
-    """Add ``is_confident``. Rows aren't removed, so that an event without a confident class keeps one."""
-    return ranked.withColumn("is_confident", is_above(F.col("score"), threshold))
+    There is one lookup per rank. One row per rank would need a shuffle to become a list again.
+    """
+    ranks = [f"_rank_{index}" for index in range(k)]
+    for index, rank in enumerate(ranks):
+        prediction = F.get("predictions", index)
+        labelled = labels.join(best.withColumn("class_id", prediction["class_id"]), "left")
+        entry = F.struct(prediction["score"].alias("score"), *labels.table.columns)
+        best = labelled.select(*best.columns, entry.alias(rank))
+    return best.withColumn("predictions", F.slice(F.array(*ranks), 1, F.array_size("predictions"))).drop(*ranks)
 
 
-def collect_predictions(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather the at most ``k`` labelled rows of each vector into ``predictions``, best first.
+def confident_predictions(labelled: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Keep the ``predictions`` that score above the threshold, and add an ``outcome``.
 
-    The ``outcome`` is ``'unknown_class'`` if any class lacks a label, confident or not; else
-    ``'not_confident'`` if none is confident; else ``'ok'``. Only then is the list not null.
+    It is ``'unknown_class'`` if any class lacks a label, confident or not; else ``'not_confident'`` if none
+    is confident; else ``'ok'``. Only then is the list not null.
     """
-    prediction = F.struct("rank_no", "class_id", "label", "noun", "phrase", "score")
-    collected = predictions.groupBy(*keys).agg(
-        F.bool_or("is_unknown").alias("is_unknown"),
-        F.sort_array(F.collect_list(F.when(F.col("is_confident"), prediction))).alias("predictions"),
-    )
+    confident = F.filter("predictions", lambda prediction: is_above(prediction["score"], threshold))
     outcome = (
-        F.when(F.col("is_unknown"), "unknown_class").when(F.size("predictions") == 0, "not_confident").otherwise("ok")
-    )
-    return collected.select(
-        *keys, outcome.alias("outcome"), F.when(outcome == "ok", F.col("predictions")).alias("predictions")
+        F.when(F.exists("predictions.label", F.isnull), "unknown_class")
+        .when(F.size(confident) > 0, "ok")
+        .otherwise("not_confident")
     )
+    judged = compute_once(labelled, "outcome", outcome)
+    return judged.withColumn("predictions", F.when(F.col("outcome") == "ok", confident))
 
 
-def best_prediction(collected: DataFrame) -> DataFrame:
+def best_prediction(confident: DataFrame) -> DataFrame:
     """Replace ``predictions`` by the columns of the first; null where there is none."""
-    best = collected.withColumn("_best", F.get("predictions", 0))
-    return best.select("*", "_best.*").drop("_best", "predictions", "rank_no")
+    return confident.withColumn("_best", F.get("predictions", 0)).select("*", "_best.*").drop("_best", "predictions")
 
 
 def caption_predictions(best: DataFrame, templates: Sequence[str] = CAPTION_TEMPLATES) -> DataFrame:

@@ -3,6 +3,7 @@
 import functools
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,26 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _STREAM_SALTS = 16
 
 
-def size_bytes(table: DataFrame) -> int:
-    """Measure how much memory the rows take: a word per field, plus their variable-length contents."""
+@dataclass(frozen=True)
+class TableSize:
+    rows: int
+    is_small: bool
+
+
+def measure(table: DataFrame) -> TableSize:
+    """Count a table's rows, and check whether they fit ``spark.eventlake.maxBroadcastBytes``.
+
+    A row takes a word per field, plus its variable-length contents.
+    """
     width = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             width += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             width += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return table.agg(F.sum(width)).first()[0] or 0
+    rows, size_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return TableSize(rows, size_bytes <= limit)
 
 
 class Lookup:
@@ -38,8 +50,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialize(table)
         self.keys = list(keys)
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = size_bytes(self.table) <= limit
+        self.is_small = measure(self.table).is_small
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Add the table's other columns to ``rows``, by an inner or left join.

@@ -11,13 +11,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventlake.operators.columns import search_sorted
 from eventlake.operators.skew import SAMPLES_PER_SLICE, slice_sample
 from eventlake.session import materialize
 
 # A row's slice of its key, rising with the order; null for a key that isn't cut.
 SLICE = "_slice"
-# Filter on this and not on SLICE: Catalyst would paste the whole search for the slice into the filter.
-_IS_HOT = "_is_hot"
 
 
 @dataclass(frozen=True)
@@ -99,13 +98,13 @@ class OrderedRows:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def scan(self, **outputs: Running) -> "OrderedRows":
-        """Add one column per running value. Scans can be chained and share one shuffle of the rows."""
+        """Add one column per running value. Call ``settled`` between chained scans."""
         rows = self.rows.withColumns({name: out.within_slice(self.slice_window) for name, out in outputs.items()})
         if not self.has_hot_keys:
             return replace(self, rows=rows)
         position = F.struct(*self.order)
         summaries = (
-            self.rows.where(_IS_HOT)
+            self.rows.where(F.col(SLICE).isNotNull())
             .groupBy(*self.keys, SLICE)
             .agg(*(out.summarize_slice(position).alias(name) for name, out in outputs.items()))
         )
@@ -121,6 +120,10 @@ class OrderedRows:
     def where(self, condition: Column) -> "OrderedRows":
         return replace(self, rows=self.rows.where(condition))
 
+    def settled(self) -> "OrderedRows":
+        """Keep what was scanned so far. With hot keys, the next scan reads its input twice."""
+        return replace(self, rows=materialize(self.rows)) if self.has_hot_keys else self
+
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
     """Prepare ``rows`` for scans per key. Keys and order columns must not be null.
@@ -136,7 +139,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
         if most_cuts:
             # Fewer cut points than slices: bounded by the number of shuffle partitions.
             with_cuts = rows.join(F.broadcast(cuts), list(keys), "left")
-            return OrderedRows(_find_slice(with_cuts, order, most_cuts), keys, order, has_hot_keys=True)
+            sliced = search_sorted(with_cuts, SLICE, F.col("_cuts"), F.struct(*order), most_cuts).drop("_cuts")
+            return OrderedRows(sliced, keys, order, has_hot_keys=True)
     return OrderedRows(rows.withColumn(SLICE, F.lit(None).cast("int")), keys, order, has_hot_keys=False)
 
 
@@ -148,31 +152,3 @@ def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
-
-
-def _find_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Count the cut points at or before each row by binary search, one projection per bit."""
-    rows = rows.withColumn(_IS_HOT, F.col("_cuts").isNotNull()).withColumn(SLICE, F.when(F.col(_IS_HOT), 0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = F.col(SLICE) + (1 << bit)
-        is_past = F.get("_cuts", probe - 1) <= F.struct(*order)
-        rows = rows.withColumn(SLICE, F.when(is_past, probe).otherwise(F.col(SLICE)))
-    return rows.drop("_cuts")
-
-
-def as_of_join(
-    events: DataFrame, changes: DataFrame, keys: Sequence[str], event_time: str, change_time: str
-) -> DataFrame:
-    """Give each event the columns of its key's latest change at or before it, or nulls.
-
-    ``changes`` has at most one row per key and time. Both sides are merged into one timeline, so the
-    cost is a sort and not events times changes.
-    """
-    values = [column for column in changes.columns if column not in keys]
-    change_rows = changes.select(
-        *keys, F.col(change_time).alias("_time"), F.lit(-1).alias("_turn"), F.struct(*values).alias("_change")
-    )
-    event_rows = events.withColumns({"_time": F.col(event_time), "_turn": F.monotonically_increasing_id()})
-    timeline = in_order(event_rows.unionByName(change_rows, allowMissingColumns=True), keys, ["_time", "_turn"])
-    scanned = timeline.scan(_current=latest(F.col("_change"))).rows
-    return scanned.where(F.col("_turn") >= 0).select(*events.columns, "_current.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.fleet import alarms, drivers, telemetry, weather
-from eventlake.operators.fleet.fuel import WINDOW_SECONDS
+from eventlake.operators.fleet.fuel import WINDOW_SECONDS, keep_comparable
 from eventlake.session import materialize, new_work_folder
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.tables import read_table, scan_table
@@ -125,5 +125,6 @@ def alarm_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure alarms of the raw stream and fuel alarms of the enriched stream, in one feed."""
     raw = telemetry.well_formed(read_table(spark, data_dir, "fleet_messages"))
     enriched = telemetry.parse_readings(read_table(spark, data_dir, "enriched_messages"))
-    feed = alarms.alarm_feed(alarms.low_pressure_alarms(raw), alarms.low_fuel_alarms(enriched))
+    fuel_alarms = alarms.low_fuel_alarms(keep_comparable(enriched, "car_id"))
+    feed = alarms.alarm_feed(alarms.low_pressure_alarms(raw), fuel_alarms)
     return feed.select("message_id", "alarm_type", "car_id", "measured", "enqueued_at")

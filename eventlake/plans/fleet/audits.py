@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import MINUTE, plus_seconds
+from eventlake.operators.as_of import as_of_join
 from eventlake.operators.fleet import telemetry, weather
 from eventlake.operators.fleet.fuel import WINDOW_SECONDS
-from eventlake.operators.ordered import as_of_join, in_order, running_max
+from eventlake.operators.ordered import in_order, running_max
 from eventlake.plans.fleet.alarm_job import weather_history
 from eventlake.sources.tables import read_table, scan_table
 

@@ -44,7 +44,8 @@ def fuel_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_window_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings above or below the mean of their own window and condition."""
-    outliers = fuel.fuel_outliers(stored_readings(spark, data_dir), direction="either")
+    readings = fuel.keep_comparable(stored_readings(spark, data_dir), "car_id")
+    outliers = fuel.fuel_outliers(readings, direction="either")
     direction = F.when(fuel.deviates("above"), "above").otherwise("below").alias("direction")
     return outliers.select("message_id", "car_id", *fuel.GROUP, "fuel_efficiency", "fuel_avg", direction)
 
@@ -52,7 +53,7 @@ def fuel_window_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_deviation_outliers(spark: SparkSession, data_dir: str, max_deviations: float = 2.0) -> DataFrame:
     """The readings more than two standard deviations from the mean of their window and condition."""
     z_score = F.try_divide(F.col("fuel_efficiency") - F.col("fuel_avg"), "fuel_stddev").alias("z_score")
-    scored = fuel.with_window_stats(stored_readings(spark, data_dir)).select(
+    scored = fuel.with_window_stats(fuel.keep_comparable(stored_readings(spark, data_dir), "car_id")).select(
         "message_id", "car_id", *fuel.GROUP, "fuel_efficiency", "fuel_avg", "fuel_stddev", z_score
     )
     return scored.where(F.abs("z_score") > max_deviations)

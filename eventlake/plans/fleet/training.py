@@ -36,7 +36,7 @@ def car_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_fuel_model_training(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Train on four minutes in five, and return the predictions for the readings of the fifth."""
     variables = ["weather_condition", *fuel.PREDICTORS, fuel.TARGET]
-    readings = stored_readings(spark, data_dir).dropna(subset=variables)
+    readings = materialize(stored_readings(spark, data_dir).select("message_id", "enqueued_time", *variables).dropna())
     is_held_out = F.pmod("enqueued_time", F.lit(5 * MINUTE)) < MINUTE
     model = SnapshotTable(spark, f"{output_dir}/model").replace(fuel.fit_fuel_model(readings.where(~is_held_out)))
     predicted = fuel.predict_fuel(readings.where(is_held_out).select("message_id", *variables), model)

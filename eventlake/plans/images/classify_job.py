@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions import vectors
@@ -111,16 +111,14 @@ def run_object_scoring(
     return SnapshotTable(spark, f"{output_dir}/scores").replace(scored)
 
 
+def _best_class_and_score() -> list[Column]:
+    return [vectors.best_class(F.col("scores")).alias("best_class"), F.array_max("scores").alias("best_score")]
+
+
 def object_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored object's best class, and the entropy of its scores as a measure of doubt."""
-    scores = F.col("scores")
-    return run_object_scoring(spark, data_dir, new_work_folder(spark, "scoring")).select(
-        "url",
-        "status",
-        vectors.best_class(scores).alias("best_class"),
-        F.array_max(scores).alias("best_score"),
-        vectors.entropy(scores).alias("entropy"),
-    )
+    scored = run_object_scoring(spark, data_dir, new_work_folder(spark, "scoring"))
+    return scored.select("url", "status", *_best_class_and_score(), vectors.entropy(F.col("scores")).alias("entropy"))
 
 
 def score_uploads_with_network(
@@ -132,26 +130,25 @@ def score_uploads_with_network(
     """
     resolved = _resolved_events(spark, data_dir)
     photos = events.requested_objects(resolved, read_table(spark, data_dir, "stored_objects"))
-    results = score_objects(photos, lambda: OnnxImageModel(network, decode), _NETWORK_BATCH_SIZE).select(
-        "url", "status", vectors.best_class(F.col("scores")).alias("best_class"), F.array_max("scores").alias("best_score")
-    )
+    scored = score_objects(photos, lambda: OnnxImageModel(network, decode), _NETWORK_BATCH_SIZE)
+    results = scored.select("url", "status", *_best_class_and_score())
     return Lookup(results, ["url"]).join(resolved, "left").fillna({"status": "fetch_failed"})
 
 
-def ranked_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best classes of each distinct score vector."""
-    return predictions.top_k_classes(read_table(spark, data_dir, "score_vectors"), once_per="event_id")
+def best_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct score vector, cut down to its five best ``predictions``."""
+    return predictions.keep_best_classes(read_table(spark, data_dir, "score_vectors"), once_per="event_id")
 
 
 def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest scores of each event, without a threshold."""
-    ranked = ranked_classes(spark, data_dir).dropna(subset="rank_no")
+    ranked = predictions.top_k_classes(read_table(spark, data_dir, "score_vectors"), once_per="event_id")
     return ranked.select("event_id", "rank_no", "class_id", "score")
 
 
 def _event_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     class_labels = classify.class_labels(label_lookup(spark, data_dir))
-    return classify.named_predictions(ranked_classes(spark, data_dir), class_labels, ["event_id"])
+    return classify.named_predictions(best_classes(spark, data_dir), class_labels)
 
 
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

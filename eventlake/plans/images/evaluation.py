@@ -3,13 +3,13 @@
 import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.vectors import is_above
 from eventlake.models import calibration, image_training
 from eventlake.models.image import FunctionModel
-from eventlake.operators.images.predictions import TOP_K, top_k_classes
+from eventlake.operators.images.predictions import TOP_K, keep_best_classes, label_predictions
 from eventlake.operators.images.scoring import model_output, score_objects
 from eventlake.operators.lookup import Lookup
 from eventlake.plans.images.classify_job import label_lookup, shipped_model
@@ -24,12 +24,18 @@ def _labelled_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_objects").select("url", "reviewed_uid", "content").dropna()
 
 
-def _graded_classes(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    """The ``k`` best classes of each labelled image, with their ``uid`` and whether it ``is_hit``."""
+def _graded_images(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    """Each labelled image with its best class, whether that ``is_hit``, and whether the truth is ``in_top_k``."""
     scored = score_objects(_labelled_objects(spark, data_dir), shipped_model(spark, data_dir))
-    ranked = top_k_classes(scored.where("status = 'scored'"), k)
     uids = Lookup(label_lookup(spark, data_dir).select("class_id", "uid"), ["class_id"])
-    return uids.join(ranked, "left").withColumn("is_hit", F.col("uid").eqNullSafe(F.col("reviewed_uid")))
+    labelled = label_predictions(keep_best_classes(scored.where("status = 'scored'"), k), uids, k)
+    return labelled.withColumn("best", F.get("predictions", 0)).select(
+        "url",
+        "reviewed_uid",
+        "best.*",
+        F.col("best.uid").eqNullSafe(F.col("reviewed_uid")).alias("is_hit"),
+        F.array_contains("predictions.uid", F.col("reviewed_uid")).alias("in_top_k"),
+    )
 
 
 def confidence_threshold_sweep(
@@ -47,31 +53,26 @@ def confidence_threshold_sweep(
                 F.count_if(accepted & F.col("is_hit")).alias("correct"),
             )
         )
-    sweep = _graded_classes(spark, data_dir, k=1).agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    sweep = _graded_images(spark, data_dir, k=1).agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
     return sweep.withColumn("accuracy", F.try_divide("correct", "accepted"))
 
 
 def model_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per true class: top-1 and top-5 hits, false claims, and the class it is most often mistaken for."""
-    is_best, is_hit = F.col("rank_no") == 1, F.col("is_hit")
-    images = (
-        _graded_classes(spark, data_dir, TOP_K)
-        .where(is_best | is_hit)
-        .groupBy("url", "reviewed_uid")
-        .agg(
-            F.bool_or(is_hit).alias("in_top5"),
-            F.max(F.when(is_best & ~is_hit, F.col("class_id"))).alias("wrong_class"),
-            F.max(F.when(is_best & ~is_hit, F.col("uid"))).alias("wrong_uid"),
+    confusions = (
+        _graded_images(spark, data_dir, TOP_K)
+        .groupBy(
+            "reviewed_uid",
+            F.when(~F.col("is_hit"), F.col("class_id")).alias("wrong_class"),
+            F.when(~F.col("is_hit"), F.col("uid")).alias("wrong_uid"),
         )
-    )
-    confusions = images.groupBy("reviewed_uid", "wrong_class", "wrong_uid").agg(
-        F.count("*").alias("images"), F.count_if("in_top5").alias("top5_hits")
+        .agg(F.count("*").alias("images"), F.count_if("in_top_k").alias("top5_hits"))
     )
     # A cell of the confusion matrix counts for its true class and, as a false claim, for the claimed one.
     sides = confusions.select("*", F.posexplode(F.array("reviewed_uid", "wrong_uid")).alias("side", "uid"))
     is_own, is_miss = F.col("side") == 0, F.col("wrong_class").isNotNull()
 
-    def total(condition, column: str = "images"):
+    def total(condition: Column, column: str = "images") -> Column:
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
     commonness = F.when(is_own & is_miss, F.struct("images", -F.col("wrong_class")))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import utc_date
+from eventlake.functions.vectors import is_above
 from eventlake.operators.images import predictions
 from eventlake.operators.images.events import BLOB_UPLOAD, BUCKET_UPLOAD
 from eventlake.operators.lookup import Lookup
-from eventlake.plans.images.classify_job import event_classifier, label_lookup, ranked_classes
+from eventlake.plans.images.classify_job import best_classes, event_classifier, label_lookup
 from eventlake.sources.tables import read_table
 
 
@@ -46,13 +47,16 @@ def daily_top_labels(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
 def label_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes without a label and the events that fail on each, to show which label to add first."""
     labels = Lookup(label_lookup(spark, data_dir), ["class_id"])
-    labelled = predictions.label_predictions(ranked_classes(spark, data_dir), labels)
-    unknown = predictions.confident_predictions(labelled.where("is_unknown"))
-    causes = unknown.withColumn("causes", F.count("*").over(Window.partitionBy("event_id")))
-    return causes.groupBy("class_id").agg(
+    classes = predictions.label_predictions(best_classes(spark, data_dir), labels).select(
+        "scored_at",
+        F.size(F.filter("predictions.label", F.isnull)).alias("causes"),
+        F.posexplode("predictions").alias("index", "class"),
+    )
+    unlabelled = classes.where(F.col("class.label").isNull())
+    return unlabelled.groupBy("class.class_id").agg(
         F.count("*").alias("failed_events"),
-        F.count_if(F.col("rank_no") == 1).alias("as_best"),
+        F.count_if(F.col("index") == 0).alias("as_best"),
         F.count_if(F.col("causes") == 1).alias("sole_cause"),
-        F.count_if(~F.col("is_confident")).alias("not_above_zero"),
+        F.count_if(~is_above(F.col("class.score"), 0.0)).alias("not_above_zero"),
         F.min("scored_at").alias("first_seen_at"),
     )

@@ -42,7 +42,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, ready for parsing on all cores.
 
-    A table too small to give each core a split is spread first. A large one is never shuffled.
+    A table whose splits would leave half of the cores idle is spread first. A large one is never shuffled.
     """
     table = scan_table(spark, data_dir, name)
     folder, cores = Folder(spark, data_dir), spark.sparkContext.defaultParallelism
@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return table
     size = folder.size_bytes(f"{name}.parquet")
     tasks = min(cores, size // _TASK_WORTHY_BYTES)
-    return table.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else table
+    return table.repartition(tasks) if tasks >= 2 * (1 + size // _SMALLEST_SPLIT_BYTES) else table
 
 
 def stream_table(

@@ -23,11 +23,6 @@ def _measured(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
     return telemetry.measured(run.read(spark, data_dir, "fleet_messages"))
 
 
-def _without_redeliveries(readings: DataFrame, lateness_seconds: int, *columns: str) -> DataFrame:
-    timed = readings.withWatermark("enqueued_at", f"{lateness_seconds} seconds")
-    return settled_messages(timed, ["tire_pressure", *columns])
-
-
 def stream_silent_cars(
     readings: DataFrame, silence_seconds: int = 5 * MINUTE, lateness_seconds: int = LATENESS_SECONDS
 ) -> DataFrame:
@@ -35,7 +30,8 @@ def stream_silent_cars(
 
     Sessions are merged within each task before the shuffle, so a busy car sends few rows to its partition.
     """
-    spells = _without_redeliveries(readings, lateness_seconds, "car_id").groupBy(
+    timed = readings.withWatermark("enqueued_at", f"{lateness_seconds} seconds")
+    spells = settled_messages(timed, ["car_id", "tire_pressure"]).groupBy(
         "car_id", F.session_window("enqueued_at", f"{silence_seconds} seconds")
     )
     ended = spells.agg(
@@ -64,14 +60,20 @@ def silent_car_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cell_alarm_rates(
-    messages: DataFrame, length: str = "5 minutes", slide: str = "1 minute", lateness_seconds: int = LATENESS_SECONDS
+    messages: DataFrame, minutes: int = 5, lateness_seconds: int = LATENESS_SECONDS
 ) -> DataFrame:
-    """The share of low pressures per map cell and sliding window, emitted as each window closes."""
+    """The share of low pressures per map cell over the last ``minutes``, emitted as each minute closes.
+
+    Readings are counted per minute first, so that only counts are copied to the overlapping windows.
+    """
     located = telemetry.with_position(telemetry.well_formed(messages).where("pressure_sent")).dropna(subset=CELL)
-    windows = _without_redeliveries(located, lateness_seconds, *CELL).groupBy(
-        F.window("enqueued_at", length, slide), *CELL
+    timed = located.withColumn("is_low", is_low_pressure()).withWatermark("enqueued_at", f"{lateness_seconds} seconds")
+    per_minute = bundle(timed, [F.window("enqueued_at", "1 minute"), *CELL], ["is_low"]).withColumns(
+        {"readings": F.size("members"), "alarms": F.size(F.array_remove("members.is_low", False))}
+    )
+    counts = per_minute.groupBy(F.window("window", f"{minutes} minutes", "1 minute"), *CELL).agg(
+        F.sum("readings").alias("readings"), F.sum("alarms").alias("alarms")
     )
-    counts = windows.agg(F.count("*").alias("readings"), F.count_if(is_low_pressure()).alias("alarms"))
     share = (F.col("alarms") / F.col("readings")).alias("alarm_share")
     return counts.select(F.col("window.start").alias("window_start"), *CELL, "readings", "alarms", share)
 

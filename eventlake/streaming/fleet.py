@@ -9,6 +9,7 @@ from eventlake.operators.fleet.alarms import ALARMS, ENRICHED, REJECTS, ROUTED_S
 from eventlake.plans.fleet.alarm_job import weather_history
 from eventlake.sources.topics import TopicLog
 from eventlake.streaming.fuel import stream_fuel_outliers, watermarked
+from eventlake.streaming.redeliveries import drop_redeliveries
 from eventlake.streaming.runtime import RunningJob, StreamRun
 
 # How long message ids are remembered. Telemetry lands up to a day late, and a late reading still alarms.
@@ -47,7 +48,7 @@ def start_fleet_alarms(spark: SparkSession, data_dir: str, run: StreamRun) -> Ru
     log = TopicLog(spark, run.folder)
     messages = watermarked(run.read(spark, data_dir, "fleet_messages"), REDELIVERY_SECONDS)
     routed = alarms.route_telemetry(
-        messages.dropDuplicates(["message_id", "enqueued_at"]), weather_history(spark, data_dir)
+        drop_redeliveries(messages, ["message_id", "enqueued_at"]), weather_history(spark, data_dir)
     )
 
     def read_alarms() -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.numbers import hash_bucket
 from eventlake.functions.time import DAY
 from eventlake.operators.fleet import alarms, fuel, telemetry
+from eventlake.session import materialize
 from eventlake.sources.topics import TopicLog
 from eventlake.streaming.bundles import bundle, id_block
 from eventlake.streaming.runtime import LATENESS_SECONDS, MAX_FILES_PER_BATCH, RunningJob, StreamRun
@@ -125,7 +126,7 @@ def microbatch_fuel_alarms(readings: DataFrame, run: StreamRun, batch_seconds: i
     log = TopicLog(readings.sparkSession, run.folder)
 
     def publish(batch: DataFrame, name: str) -> None:
-        low = fuel.fuel_outliers(batch, batch_seconds, "below", time="landed_at")
+        low = fuel.fuel_outliers(materialize(batch), batch_seconds, "below", time="landed_at")
         raised = low.withColumns({"alarm_type": F.lit(alarms.LOW_FUEL), "topic": F.lit(alarms.ALARMS)})
         messages = telemetry.encode_messages(raised, alarms.alarm_text()).drop("enqueued_at", "landed_at")
         log.publish(messages.withColumnRenamed("window_start", "batch_start").drop("fuel_stddev"), name)

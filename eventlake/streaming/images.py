@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.plans.images.classify_job import ModelLoader, event_classifier
 from eventlake.sources.topics import TopicLog
+from eventlake.streaming.redeliveries import drop_redeliveries
 from eventlake.streaming.runtime import RunningJob, StreamRun
 
 OUTBOX_SCHEMA = "event_id string, media_url string, phrase string, confidence_pct int, caption string"
@@ -25,7 +26,7 @@ def write_outbox(events: DataFrame, classifier: Callable[[DataFrame], DataFrame]
         results = ["outcome", "status", "phrase", "confidence_pct", "caption"]
         log.publish(classifier(batch).select(topic, "event_id", F.col("url").alias("media_url"), *results), name)
 
-    query = run.for_each_batch(events.dropDuplicates(["event_id"]), publish)
+    query = run.for_each_batch(drop_redeliveries(events, ["event_id"]), publish)
     return RunningJob((query,), lambda: log.read("outbox", OUTBOX_SCHEMA))
 
 

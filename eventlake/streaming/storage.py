@@ -13,6 +13,7 @@ from eventlake.plans.storage.watch_job import storage_outputs
 from eventlake.session import small_table
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.topics import TopicLog
+from eventlake.streaming.redeliveries import drop_redeliveries
 from eventlake.streaming.runtime import RunningJob, StreamRun
 
 # Gets a micro-batch of changes and its name. After a failure it is called again with the same of both.
@@ -63,7 +64,7 @@ def stream_bucket_traffic(requests: DataFrame) -> DataFrame:
     A redelivery or a late record may come at any time, so there is no watermark and state is kept for good.
     """
     identity = [*inventory.OBJECT, "sequencer", "event_name", "event_time", "size_bytes"]
-    records = inventory.complete_records(requests).select(*identity, "is_creation").dropDuplicates(identity)
+    records = drop_redeliveries(inventory.complete_records(requests).select(*identity, "is_creation"), identity)
     uploaded = F.when(F.col("is_creation"), F.col("size_bytes"))
     return records.groupBy("bucket", period_start("event_time", HOUR).alias("hour_start")).agg(
         F.count_if("is_creation").alias("creations"),
@@ -113,7 +114,7 @@ def stream_upload_matches(
     uploads = (
         inventory.uploads(inventory.complete_records(requests), base_url)
         .withWatermark("uploaded_at", delay)
-        .dropDuplicates()
+        .transform(drop_redeliveries, ["url", "uploaded_at"])
         .withColumn("slot", F.explode(periods_between(earliest, latest, slot_seconds)))
     )
     announcements = (
@@ -121,7 +122,7 @@ def stream_upload_matches(
         .select("event_id", "event_time", "url")
         .dropna()
         .withWatermark("event_time", delay)
-        .dropDuplicates(["event_id", "event_time"])
+        .transform(drop_redeliveries, ["event_id", "event_time"])
         .withColumn("slot", F.unix_seconds(period_start("event_time", slot_seconds)))
     )
     matches = uploads.join(announcements, ["url", "slot"]).where(F.col("event_time").between(earliest, latest))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import moments
 from eventlake.operators import ordered
+from eventlake.operators.as_of import as_of_join
 from eventlake.operators.grid import connected_tiles
 from eventlake.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from tests.compare import assert_same_rows
@@ -64,10 +65,12 @@ def test_plans_stay_small_with_as_many_cuts_as_a_large_cluster_makes(spark, as_i
     assert slices > 4000 and wrong == 0
 
 
-def test_as_of_join_equals_a_search_through_all_changes(skewed, as_if_huge):
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_as_of_join_equals_a_search_through_all_changes(skewed, as_if_huge, configure, broadcast_bytes):
+    configure({BROADCAST_BYTES_SETTING: broadcast_bytes})
     changes = skewed.where("id % 11 = 0").groupBy("key", F.col("time").alias("since")).agg(F.max("value").alias("set"))
     history = [tuple(change) for change in changes.orderBy("since").collect()]
-    joined = ordered.as_of_join(skewed.union(skewed), changes, ["key"], "time", "since").collect()
+    joined = as_of_join(skewed.union(skewed), changes, ["key"], "time", "since").collect()
     assert len(joined) == 2 * ROWS
     for _, key, time, _, *found in joined:
         earlier = [[since, value] for changed, since, value in history if changed == key and since <= time]
