@@ -1,14 +1,23 @@
 """Everything that can be run by name: queries, batch jobs and streams."""
 
 from eventlake.plans import backfill
-from eventlake.plans.fleet import alarm_job, audits, car_reports, compaction, estimates, fuel_reports, training
+from eventlake.plans.fleet import (
+    alarm_job,
+    audits,
+    car_reports,
+    compaction,
+    estimates,
+    fuel_reports,
+    hindsight,
+    training,
+)
 from eventlake.plans.fleet import loads as fleet_loads
 from eventlake.plans.images import classify_job, evaluation
 from eventlake.plans.images import loads as image_loads
 from eventlake.plans.images import reports as image_reports
-from eventlake.plans.storage import watch_job
 from eventlake.plans.storage import loads as storage_loads
 from eventlake.plans.storage import reports as storage_reports
+from eventlake.plans.storage import watch_job
 from eventlake.streaming import cars as car_streams
 from eventlake.streaming import fleet as fleet_streams
 from eventlake.streaming import fuel as fuel_streams
@@ -20,21 +29,25 @@ from eventlake.streaming import weather as weather_streams
 QUERIES = {
     query.__name__: query
     for query in (
-        backfill.daily_run_ledger,
-        alarm_job.fleet_alarm_job,
         alarm_job.telemetry_decode,
         alarm_job.low_pressure_alarms,
         alarm_job.weather_enrichment,
         alarm_job.weather_service_calls,
         alarm_job.driver_enrichment,
         alarm_job.alarm_feed,
+        alarm_job.fleet_alarm_job,
         audits.publisher_quality_report,
         audits.watermark_delay_audit,
         audits.weather_coverage_gaps,
+        audits.rate_cap_backlog,
+        audits.resent_messages,
+        hindsight.late_weather_impact,
+        hindsight.misattributed_readings,
         car_reports.low_pressure_episodes,
         car_reports.car_trips,
         car_reports.tire_leak_trends,
         car_reports.stuck_sensor_runs,
+        car_reports.position_jumps,
         car_reports.pressure_threshold_sweep,
         car_reports.driver_scorecard,
         car_reports.alarm_rate_by_weather,
@@ -77,6 +90,7 @@ QUERIES = {
         storage_loads.object_inventory_merge,
         storage_reports.object_version_history,
         storage_reports.bucket_size_timeline,
+        storage_reports.object_lifetimes,
         storage_reports.prefix_usage,
         storage_reports.duplicate_objects,
         storage_reports.bucket_profile_approx,
@@ -85,6 +99,7 @@ QUERIES = {
         watch_job.storage_watch_job,
         watch_job.pending_subscriptions,
         watch_job.object_records_all,
+        backfill.daily_run_ledger,
         car_streams.silent_car_stream,
         car_streams.cell_alarm_rate_stream,
         car_streams.rapid_pressure_loss_stream,

@@ -1,6 +1,7 @@
 """The command line: ``python -m eventlake {list, query, job, backfill, stream}``."""
 
 import argparse
+import contextlib
 import datetime
 import inspect
 import json
@@ -9,17 +10,19 @@ from collections.abc import Sequence
 from eventlake import catalog
 from eventlake.plans import backfill
 from eventlake.session import build_session
+from eventlake.sources.messages import Endpoint
 from eventlake.streaming.runtime import TRIGGER_INTERVAL, StreamRun
 
 
 def _parameter(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is JSON, a date such as ``2025-03-10`` or else plain text."""
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+    for parse in (json.loads, datetime.date.fromisoformat):
+        with contextlib.suppress(ValueError):
+            return name, parse(value)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--interval", default=TRIGGER_INTERVAL, help="the time between micro-batches")
     options.add_argument("--once", action="store_true", help="process what has landed and stop")
     options.add_argument("--max-input-files", type=int, help="the most files to read per micro-batch")
+    options.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read the telemetry from a broker")
+    options.add_argument("--consumer-group", help="the broker's consumer group")
+    options.add_argument("--max-messages", type=int, help="the most messages to take from the broker per micro-batch")
     return parser
 
 
@@ -89,6 +95,8 @@ def _backfill(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """start or resume a stream"""
     settings = {"interval": None if options.once else options.interval, "max_input_files": options.max_input_files}
+    if options.kafka:
+        settings["broker"] = Endpoint.kafka_source(*options.kafka, options.consumer_group).capped(options.max_messages)
     if options.run_id:
         run = StreamRun(options.output, options.run_id, **settings)
     else:

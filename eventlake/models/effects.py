@@ -38,7 +38,9 @@ def car_weather_effects(readings: DataFrame) -> DataFrame:
     position = (F.array_position(names, F.col("weather_condition")) - 1).cast("int").alias("position")
     cell = F.struct(position, "weather_condition", "readings", "fuel_avg")
     # A car has at most one cell per condition.
-    cars = materialize(cells.groupBy("car_id").agg(F.collect_list(cell).alias("cells"), F.sum("readings").alias("total")))
+    cars = materialize(
+        cells.groupBy("car_id").agg(F.collect_list(cell).alias("cells"), F.sum("readings").alias("total"))
+    )
 
     def car_mean(value: Callable[[Column], Column]) -> Column:
         return F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + c["readings"] * value(c)) / F.col("total")
@@ -53,9 +55,8 @@ def car_weather_effects(readings: DataFrame) -> DataFrame:
         values = F.lit(vector)
         return lambda c: values[c["position"]]
 
-    effects = _conjugate_gradients(
-        lambda vector: excess_per_condition(by_condition(vector)), excess_per_condition(lambda c: c["fuel_avg"]), weights
-    )
+    observed = excess_per_condition(lambda c: c["fuel_avg"])
+    effects = _conjugate_gradients(lambda vector: excess_per_condition(by_condition(vector)), observed, weights)
     weather_effect = by_condition(effects)
     fitted = cars.withColumn("car_effect", car_mean(lambda c: c["fuel_avg"] - weather_effect(c)))
     return fitted.withColumn("cell", F.explode("cells")).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.columns import search_sorted
 from eventlake.operators.lookup import measure
-from eventlake.operators.ordered import in_order, latest
+from eventlake.operators.ordered import in_order, latest, running_max
 from eventlake.session import materialize
 
 
@@ -31,6 +31,19 @@ def as_of_join(
     return joined.select(*events.columns, "_current.*")
 
 
+def as_known(entries: DataFrame, keys: Sequence[str], valid_time: str, arrival_time: str, *details: str) -> DataFrame:
+    """The changes of a log as a live consumer saw them: per key, the entry ``known`` from ``known_from`` on.
+
+    An entry counts once it is valid and has arrived. One that arrives after a newer entry never takes over.
+    Entries of the same ``valid_time`` are ranked by the first of their ``details``.
+    """
+    arrivals = entries.groupBy(*keys, F.greatest(valid_time, arrival_time).alias("known_from")).agg(
+        F.max(F.struct(valid_time, *details)).alias("entry")
+    )
+    timelines = in_order(arrivals, keys, ["known_from"]).scan(known=running_max(F.col("entry")))
+    return timelines.rows.select(*keys, "known_from", "known")
+
+
 def _search_histories(events: DataFrame, changes: DataFrame, keys: Sequence[str], change_count: int) -> DataFrame:
     histories = changes.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_time", "_change"))).alias("_history"))
     with_history = events.join(F.broadcast(histories.withColumn("_times", F.col("_history._time"))), list(keys), "left")

@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.geo import distance_km, parse_position
+from eventlake.functions.geo import distance_km, grid_index, parse_position
 from eventlake.functions.time import DAY, HOUR
 from eventlake.operators.fleet.alarms import PRESSURE_THRESHOLD, is_low_pressure
-from eventlake.operators.fleet.telemetry import once_per_message
+from eventlake.operators.fleet.telemetry import once_per_message, with_position
 from eventlake.operators.ordered import SLICE, OrderedRows, following, in_order, latest, previous
 
 TRIP_GAP_SECONDS = 300
 LONGEST_LEG_KM = 1.0
+TOP_SPEED_KMH = 250.0
 
 
 def car_timelines(readings: DataFrame, *columns: Column | str) -> OrderedRows:
@@ -147,6 +148,30 @@ def _join_pieces(pieces: DataFrame, keys: list[str], order: list[str], gap_secon
     )
 
 
+def position_jumps(readings: DataFrame, top_speed_kmh: float = TOP_SPEED_KMH) -> DataFrame:
+    """Per car with a jump: its valid ``positions``, ``jumps``, ``cell_changes`` among them and the longest.
+
+    A jump leads further from the previous position than one leg and the top speed explain.
+    """
+    position, before = F.struct("lat", "lon", "enqueued_at"), F.col("before")
+    located = with_position(readings).dropna(subset="position")
+    steps = car_timelines(located, "position.lat", "position.lon").scan(before=previous(position)).rows
+    hours = (F.unix_seconds("enqueued_at") - F.unix_seconds(before["enqueued_at"])) / HOUR
+    jump = F.when(F.col("km") > LONGEST_LEG_KM + top_speed_kmh * hours, F.col("km"))
+    changes_cell = F.greatest(*(grid_index(before[axis]) != grid_index(F.col(axis)) for axis in ("lat", "lon")))
+    return (
+        steps.withColumn("km", distance_km(before, position))
+        .groupBy("car_id")
+        .agg(
+            F.count("*").alias("positions"),
+            F.count(jump).alias("jumps"),
+            F.count(F.when(changes_cell, jump)).alias("cell_changes"),
+            F.max(jump).alias("longest_jump_km"),
+        )
+        .where(F.col("jumps") > 0)
+    )
+
+
 def leak_trends(
     readings: DataFrame, threshold: float = PRESSURE_THRESHOLD, min_span_seconds: int = HOUR
 ) -> DataFrame:

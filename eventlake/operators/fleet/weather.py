@@ -22,12 +22,13 @@ _SLOT_SECONDS = HOUR
 
 
 def complete_observations(observations: DataFrame, cells_per_degree: int = 1) -> DataFrame:
-    """The observations without gaps or impossible coordinates, as cell, ``observed_at`` and report."""
+    """The observations without gaps or impossible coordinates, as cell, times and report."""
     complete = observations.dropna(subset=["observed_at", *REPORT])
     return complete.where(on_earth(F.col("latitude"), F.col("longitude"))).select(
         grid_index(F.col("latitude"), cells_per_degree).alias("cell_lat"),
         grid_index(F.col("longitude"), cells_per_degree).alias("cell_lon"),
         "observed_at",
+        "received_at",
         *REPORT,
     )
 

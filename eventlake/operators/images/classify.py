@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.images import predictions
-from eventlake.operators.images.events import BUCKET_BASE_URL, event_urls, requested_objects
+from eventlake.operators.images.events import BUCKET_BASE_URL, ObjectSource, event_urls
 from eventlake.operators.images.labels import label_phrases
 from eventlake.operators.images.scoring import BATCH_SIZE, ImageModel, score_objects
 from eventlake.operators.lookup import Lookup
@@ -35,7 +35,7 @@ def named_predictions(best: DataFrame, labels: Lookup, threshold: float = 0.0) -
 
 def classify_events(
     events: DataFrame,
-    objects: DataFrame,
+    fetch: ObjectSource,
     load_model: Callable[[], ImageModel],
     labels: Lookup,
     threshold: float = 0.0,
@@ -48,7 +48,7 @@ def classify_events(
     it, and only its short verdict is joined back to them.
     """
     resolved = materialize(event_urls(events, base_url).distinct())
-    scored = score_objects(requested_objects(resolved, objects), load_model, batch_size)
+    scored = score_objects(fetch(resolved).dropna(subset="content"), load_model, batch_size)
     named = named_predictions(predictions.keep_best_classes(scored), labels, threshold)
     verdict = F.when(F.col("status") == "scored", F.col("outcome")).otherwise(F.col("status"))
     verdicts = predictions.best_prediction(named).select(

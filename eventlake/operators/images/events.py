@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions import json
@@ -15,6 +15,9 @@ BUCKET_UPLOAD = "aws.s3.object.created"
 BLOB_UPLOAD = "Microsoft.Storage.BlobCreated"
 BUCKET_BASE_URL = "https://objects.example/"
 
+# From events with a ``url`` to one row of ``url, content`` per object that they point to.
+ObjectSource = Callable[[DataFrame], DataFrame]
+
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
@@ -37,7 +40,7 @@ def normalize_cloud_events(events: DataFrame) -> DataFrame:
 def resolve_object_urls(normalized: DataFrame, base_url: str = BUCKET_BASE_URL) -> DataFrame:
     """Add the stripped ``url`` and an ``outcome``: ``'resolved'``, ``'malformed'`` or ``'unsupported'``."""
 
-    def field(path: str):
+    def field(path: str) -> Column:
         return json.string_value(F.try_variant_get("data", path, "variant"))
 
     event_type = F.col("event_type")

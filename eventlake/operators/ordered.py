@@ -64,16 +64,21 @@ def following(value: Column) -> Running:
     )
 
 
-def running_count(value: Column) -> Running:
-    """How many values are not null, up to and including the row."""
+def running_sum(value: Column) -> Running:
+    """The sum of a value that is never null, up to and including the row."""
     return Running(
-        lambda window: F.count(value).over(_so_far(window)),
-        lambda position: F.count(value),
+        lambda window: F.sum(value).over(_so_far(window)),
+        lambda position: F.sum(value),
         lambda summary, window: F.sum(summary).over(_before(window)),
         lambda own, carried: own + F.zeroifnull(carried),
     )
 
 
+def running_count(value: Column) -> Running:
+    """How many values are not null, up to and including the row."""
+    return running_sum(value.isNotNull().cast("int"))
+
+
 def running_max(value: Column) -> Running:
     """The greatest value up to and including the row."""
     return Running(

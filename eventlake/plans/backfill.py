@@ -2,21 +2,19 @@
 
 import datetime
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.time import on_day
 from eventlake.operators.fleet import alarms
 from eventlake.operators.fleet.telemetry import ENRICHED_FIELDS
 from eventlake.operators.storage import notifications
-from eventlake.plans.daily import days_in
+from eventlake.plans.daily import split_by_day
 from eventlake.plans.fleet.alarm_job import weather_history
 from eventlake.plans.images.classify_job import event_classifier
-from eventlake.session import new_work_folder, small_table
+from eventlake.session import new_work_folder, side_by_side, small_table
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.tables import scan_table
 
@@ -88,20 +86,16 @@ def run_backfill(
         counts = written.groupBy("job_name", "run_date", "outcome").agg(F.count("*").alias("inputs"))
         ledger.replace_partitions(counts.withColumn("run", F.lit(run_id)), run_id)
 
-    # Days don't depend on each other, and one day's last tasks would leave most of the cluster idle.
-    with ThreadPoolExecutor(parallel_runs) as pool:
-        runs = []
-        for name in jobs:
-            job = JOBS[name]
-            table = scan_table(spark, data_dir, job.table)
-            days = [day for day in days_in(table, job.time_column) if is_due(name, day)]
-            transform = job.prepare(spark, data_dir) if days else None
-            output = SnapshotTable(spark, f"{output_dir}/{name}", "run_date")
-            for day in days:
-                rows = table.where(on_day(job.time_column, day))
-                runs.append(pool.submit(inheritable_thread_target(spark)(run), name, day, rows, transform, output))
-        for finished in runs:
-            finished.result()
+    def plan(name: str) -> list[Callable[[], None]]:
+        job = JOBS[name]
+        days = split_by_day(scan_table(spark, data_dir, job.table), job.time_column)
+        due = [(day, rows) for day, rows in days if is_due(name, day)]
+        transform = job.prepare(spark, data_dir) if due else None
+        output = SnapshotTable(spark, f"{output_dir}/{name}", "run_date")
+        return [partial(run, name, day, rows, transform, output) for day, rows in due]
+
+    plans = side_by_side(spark, [partial(plan, name) for name in dict.fromkeys(jobs)])
+    side_by_side(spark, [day for days in plans for day in days], parallel_runs)
     return ledger.read().drop("run") if ledger.exists() else small_table(spark, [], LEDGER_SCHEMA)
 
 

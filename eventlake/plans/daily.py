@@ -1,23 +1,38 @@
 """Cutting a table into daily loads."""
 
 import datetime
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eventlake.functions.time import on_day, utc_date
+from eventlake.functions.time import midnight, on_day, utc_date
 
+Load = tuple[datetime.date | None, DataFrame]
 
-def days_in(table: DataFrame, time_column: str) -> list[datetime.date | None]:
-    """The UTC days that occur in a column, in order. ``None``, for rows without a time, comes last."""
-    days = [day for (day,) in table.select(utc_date(time_column)).distinct().collect()]
-    return sorted(days, key=lambda day: day or datetime.date.max)
+_TASK_WORTHY_ROWS = 2_000
 
 
-def daily_loads(table: DataFrame, time_column: str) -> Iterator[tuple[datetime.date | None, DataFrame]]:
-    """Each day with its rows. The day's range reaches the scan, so a load skips the other days' files.
+def split_by_day(table: DataFrame, time_column: str) -> list[Load]:
+    """Each UTC day in order, with its rows. ``None``, for rows without a time, comes last.
 
-    An empty table gives one empty load, so that its target table is still created.
+    The day's range reaches the scan, so a load skips the other days' files. A day that lies in so few
+    splits that half of the cores would stay idle is spread over them.
     """
-    for day in days_in(table, time_column) or [None]:
-        yield day, table.where(on_day(time_column, day))
+    per_split = table.groupBy(utc_date(time_column).alias("day"), F.spark_partition_id()).count()
+    days = per_split.groupBy("day").agg(F.sum("count"), F.max("count")).collect()
+    loads = []
+    for day, total, in_largest_split in sorted(days, key=lambda row: row.day or datetime.date.max):
+        rows = table.where(on_day(time_column, day))
+        tasks = min(table.sparkSession.sparkContext.defaultParallelism, total // _TASK_WORTHY_ROWS)
+        loads.append((day, rows.repartition(tasks) if tasks >= 2 * total / in_largest_split else rows))
+    return loads
+
+
+def daily_loads(table: DataFrame, time_column: str, last_day: datetime.date | None = None) -> list[Load]:
+    """The loads that bring a table up to date. Without input there is an empty one, which still creates it.
+
+    A day is loaded only once, so while input is still landing, ``last_day`` names the last complete one.
+    """
+    if last_day:
+        table = table.where(F.col(time_column) < midnight(last_day + datetime.timedelta(days=1)))
+    return split_by_day(table, time_column) or [(None, table)]

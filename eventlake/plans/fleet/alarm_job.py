@@ -1,5 +1,6 @@
 """The fleet job over stored telemetry, and each of its stages as a query of its own."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.fleet import alarms, drivers, telemetry, weather
 from eventlake.operators.fleet.fuel import WINDOW_SECONDS, keep_comparable
+from eventlake.operators.remote import JsonClient
 from eventlake.session import materialize, new_work_folder
-from eventlake.sources.snapshots import SnapshotTable
+from eventlake.sources.snapshots import SnapshotTable, replace_tables
 from eventlake.sources.tables import read_table, scan_table
 
 
@@ -24,6 +26,12 @@ def weather_history(spark: SparkSession, data_dir: str) -> weather.WeatherHistor
     return weather.WeatherHistory(scan_table(spark, data_dir, "weather_observations"))
 
 
+def readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All well-formed deliveries, each with its weather ``status`` and, if there is one, its report."""
+    readings = telemetry.well_formed(read_table(spark, data_dir, "fleet_messages"))
+    return weather.enrich_weather(readings, weather_history(spark, data_dir))
+
+
 def fleet_outputs(
     messages: DataFrame,
     history: weather.WeatherHistory,
@@ -72,9 +80,7 @@ def run_fleet_job(
         threshold,
         window_seconds,
     )
-    SnapshotTable(spark, f"{output_dir}/rejects").replace(outputs.rejects)
-    SnapshotTable(spark, f"{output_dir}/enriched").replace(outputs.enriched)
-    return SnapshotTable(spark, f"{output_dir}/alarms").replace(outputs.alarms)
+    return replace_tables(spark, output_dir, **vars(outputs))["alarms"]
 
 
 def fleet_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +105,17 @@ def low_pressure_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with the latest report of its one-degree cell that is under two hours old."""
-    readings = telemetry.well_formed(read_table(spark, data_dir, "fleet_messages"))
-    enriched = weather.enrich_weather(readings, weather_history(spark, data_dir))
+    enriched = readings_with_weather(spark, data_dir)
     return telemetry.once_per_message(enriched, "car_id", "enqueued_at", "status", *weather.REPORT)
 
 
-def weather_service_calls(spark: SparkSession, data_dir: str, make_client=None) -> DataFrame:
-    """Each message with a weather service's status and answer. The default service works offline."""
+def weather_service_calls(
+    spark: SparkSession, data_dir: str, make_client: Callable[[], JsonClient] | None = None
+) -> DataFrame:
+    """Each message with a weather service's status and answer.
+
+    The default service works offline. For a real one, ``make_client`` returns a ``json_poster`` of its URL.
+    """
     if make_client is None:
         make_client = weather.OfflineWeatherService(scan_table(spark, data_dir, "weather_observations")).client
     readings = telemetry.well_formed(read_table(spark, data_dir, "fleet_messages"))

@@ -1,19 +1,20 @@
-"""Where telemetry gets lost or damaged: at the sender, at the watermark or for lack of weather."""
+"""Where telemetry is lost, delayed or damaged: at the sender, rate cap or watermark, or for lack of weather."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.time import MINUTE, plus_seconds
+from eventlake.functions.time import MINUTE, period_start, plus_seconds
 from eventlake.operators.as_of import as_of_join
 from eventlake.operators.fleet import telemetry, weather
 from eventlake.operators.fleet.fuel import WINDOW_SECONDS
-from eventlake.operators.ordered import in_order, running_max
-from eventlake.plans.fleet.alarm_job import weather_history
+from eventlake.operators.ordered import in_order, previous, running_max, running_sum
+from eventlake.plans.fleet.alarm_job import readings_with_weather
 from eventlake.sources.tables import read_table, scan_table
 
 AUDITED_DELAYS = (0, 10, 30, 60, 120, 300, 3600)
+AUDITED_RATE_CAPS = (10, 25, 50, 100, 200, 400, 1000)
 
 # What the sensors can measure: from 0 up to, but not including, these values.
 PRESSURE_LIMIT = 5
@@ -75,10 +76,57 @@ def watermark_delay_audit(spark: SparkSession, data_dir: str, delays: Sequence[i
     )
 
 
+def rate_cap_backlog(
+    spark: SparkSession, data_dir: str, caps: Sequence[int] = AUDITED_RATE_CAPS, trigger_seconds: int = 10
+) -> DataFrame:
+    """How far the fuel stream would fall behind under each cap on the messages per partition and trigger.
+
+    The backlog after a trigger is the most by which any stretch ending there brought more messages than
+    the cap lets through. That is a running sum plus a running maximum, so no queue has to be replayed.
+    """
+    trigger_no = F.floor(F.unix_seconds("landed_at") / trigger_seconds).alias("trigger_no")
+    arrivals = scan_table(spark, data_dir, "enriched_messages").groupBy("partition_no", trigger_no).count()
+    totals = in_order(arrivals, ["partition_no"], ["trigger_no"]).scan(so_far=running_sum(F.col("count"))).settled()
+
+    def surplus(cap: int) -> Column:
+        return F.col("so_far") - cap * F.col("trigger_no")
+
+    def figures(cap: int) -> Column:
+        peak = F.greatest(F.max(surplus(cap) + F.col(f"slack_{cap}") - cap), F.lit(0))
+        return F.struct(
+            F.lit(cap).alias("rate_cap"),
+            F.sum("count").alias("messages"),
+            peak.alias("peak_backlog"),
+            (F.ceil(peak / cap) * trigger_seconds).alias("longest_wait_seconds"),
+        )
+
+    triggers = totals.scan(**{f"slack_{cap}": running_max(F.col("count") - surplus(cap)) for cap in caps}).rows
+    partitions = triggers.groupBy("partition_no").agg(F.array(*map(figures, caps)).alias("figures"))
+    return partitions.select("partition_no", F.inline("figures"))
+
+
+def resent_messages(spark: SparkSession, data_dir: str, within_seconds: int = MINUTE) -> DataFrame:
+    """Enriched messages that repeat a recent body under a new id, and so count twice in the fuel means."""
+    messages = telemetry.decode_envelope(scan_table(spark, data_dir, "enriched_messages"))
+    digests = messages.where(F.octet_length("body") > 0).select(
+        "message_id", "enqueued_at", F.unhex(F.sha2("body", 256)).alias("digest")
+    )
+    sendings = in_order(digests, ["digest"], ["enqueued_at", "message_id"]).scan(
+        repeats_message_id=previous(F.col("message_id")), sent_before=previous(F.col("enqueued_at"))
+    )
+    in_same_window = period_start("enqueued_at", WINDOW_SECONDS) == period_start("sent_before", WINDOW_SECONDS)
+    return sendings.rows.select(
+        "message_id",
+        "enqueued_at",
+        "repeats_message_id",
+        (F.unix_seconds("enqueued_at") - F.unix_seconds("sent_before")).alias("seconds_later"),
+        in_same_window.alias("in_same_window"),
+    ).where(F.col("seconds_later") <= within_seconds)
+
+
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings dropped for lack of recent weather, per cell and last observation before the gap."""
-    readings = telemetry.well_formed(read_table(spark, data_dir, "fleet_messages"))
-    uncovered = weather.enrich_weather(readings, weather_history(spark, data_dir)).where("status = 'no_weather'")
+    uncovered = readings_with_weather(spark, data_dir).where("status = 'no_weather'")
     missed = telemetry.once_per_message(uncovered, *weather.CELL, "car_id", "enqueued_at")
     reports = weather.cell_reports(scan_table(spark, data_dir, "weather_observations")).drop(*weather.REPORT)
     return (

@@ -9,7 +9,7 @@ from eventlake.operators.fleet import cars, drivers, fuel, telemetry, weather
 from eventlake.operators.fleet.alarms import is_low_pressure
 from eventlake.operators.grid import connected_tiles
 from eventlake.operators.lookup import Lookup
-from eventlake.plans.fleet.alarm_job import weather_history
+from eventlake.plans.fleet.alarm_job import readings_with_weather
 from eventlake.session import materialize
 from eventlake.sources.tables import read_table, scan_table
 
@@ -41,6 +41,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cars.stuck_sensor_runs(measured_readings(spark, data_dir))
 
 
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cars whose position leaps further than they can drive, and how often that changes their weather cell."""
+    return cars.position_jumps(measured_readings(spark, data_dir))
+
+
 def pressure_threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = SWEEP_THRESHOLDS
 ) -> DataFrame:
@@ -48,16 +53,11 @@ def pressure_threshold_sweep(
     return cars.threshold_backtest(measured_readings(spark, data_dir), thresholds)
 
 
-def _readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = telemetry.well_formed(read_table(spark, data_dir, "fleet_messages"))
-    return weather.enrich_weather(readings, weather_history(spark, data_dir))
-
-
 def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's pressure alarms, and how often they were less efficient than others in the same weather."""
     readings = materialize(
         telemetry.once_per_message(
-            _readings_with_weather(spark, data_dir),
+            readings_with_weather(spark, data_dir),
             "car_id",
             "enqueued_at",
             "weather_condition",
@@ -89,7 +89,7 @@ def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarm_rate_by_weather(spark: SparkSession, data_dir: str, band_degrees: int = 5) -> DataFrame:
     """The share of low pressures per condition and temperature band. Nulls mark the subtotals."""
     readings = telemetry.once_per_message(
-        _readings_with_weather(spark, data_dir).where(weather.has_weather()),
+        readings_with_weather(spark, data_dir).where(weather.has_weather()),
         "weather_condition",
         (F.floor(F.col("temperature") / band_degrees) * band_degrees).try_cast("int").alias("temperature_band"),
         F.when(is_low_pressure(), F.col("car_id")).alias("alarmed_car"),

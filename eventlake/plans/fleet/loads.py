@@ -18,7 +18,7 @@ from eventlake.operators.lookup import Lookup
 from eventlake.plans.daily import daily_loads
 from eventlake.session import new_work_folder
 from eventlake.sources.snapshots import SnapshotTable
-from eventlake.sources.tables import read_table, scan_table
+from eventlake.sources.tables import scan_table
 
 DRIVER_HISTORY_CUTOVER = datetime.date(2025, 3, 11)
 
@@ -42,10 +42,12 @@ def merge_into_archive(archive: SnapshotTable, messages: DataFrame, load_id: str
     archive.append(fresh, load_id)
 
 
-def run_archive_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_archive_load(
+    spark: SparkSession, data_dir: str, output_dir: str, last_day: datetime.date | None = None
+) -> DataFrame:
     """Bring the table ``archive`` up to date, one load per landing day, and return it."""
     archive = SnapshotTable(spark, f"{output_dir}/archive", "enqueue_date")
-    for day, messages in daily_loads(read_table(spark, data_dir, "fleet_messages"), "landed_at"):
+    for day, messages in daily_loads(scan_table(spark, data_dir, "fleet_messages"), "landed_at", last_day):
         merge_into_archive(archive, messages, str(day))
     return archive.read()
 
@@ -99,10 +101,12 @@ def merge_car_states(table: SnapshotTable, messages: DataFrame, load_id: str) ->
     table.merge(_fold_car_states(states), lambda stored, new: _fold_car_states(stored.unionByName(new)), load_id)
 
 
-def run_car_state_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_car_state_load(
+    spark: SparkSession, data_dir: str, output_dir: str, last_day: datetime.date | None = None
+) -> DataFrame:
     """Bring the table ``car_states`` up to date, one load per landing day, and return one row per car."""
     table = SnapshotTable(spark, f"{output_dir}/car_states", "shard")
-    for day, messages in daily_loads(read_table(spark, data_dir, "fleet_messages"), "landed_at"):
+    for day, messages in daily_loads(scan_table(spark, data_dir, "fleet_messages"), "landed_at", last_day):
         merge_car_states(table, messages, str(day))
     return table.read().select(
         "car_id",
@@ -136,10 +140,12 @@ def merge_driver_history(table: SnapshotTable, assignments: DataFrame, load_id:
     table.merge(assignments.select(*drivers.ENTRY, _car_shard()), combine, load_id)
 
 
-def run_driver_history_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_driver_history_load(
+    spark: SparkSession, data_dir: str, output_dir: str, last_day: datetime.date | None = None
+) -> DataFrame:
     """Bring the table ``driver_history`` up to date, one load per day of entry, and return its periods."""
     table = SnapshotTable(spark, f"{output_dir}/driver_history", "shard")
-    for day, assignments in daily_loads(scan_table(spark, data_dir, "driver_assignments"), "recorded_at"):
+    for day, assignments in daily_loads(scan_table(spark, data_dir, "driver_assignments"), "recorded_at", last_day):
         merge_driver_history(table, assignments, str(day))
     return drivers.driver_periods(table.read())
 
@@ -178,10 +184,12 @@ def merge_fuel_stats(table: SnapshotTable, messages: DataFrame, day: datetime.da
     table.merge(changes, combine, str(day))
 
 
-def run_fuel_stats_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_fuel_stats_load(
+    spark: SparkSession, data_dir: str, output_dir: str, last_day: datetime.date | None = None
+) -> DataFrame:
     """Bring the table ``fuel_stats`` up to date, one load per landing day, and return its windows."""
     table = SnapshotTable(spark, f"{output_dir}/fuel_stats", "window_date")
-    for day, messages in daily_loads(read_table(spark, data_dir, "enriched_messages"), "landed_at"):
+    for day, messages in daily_loads(scan_table(spark, data_dir, "enriched_messages"), "landed_at", last_day):
         merge_fuel_stats(table, messages, day)
     return table.read().select(
         *fuel.GROUP,

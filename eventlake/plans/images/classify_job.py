@@ -1,6 +1,7 @@
 """The classification job, from upload events to captions, and each of its stages as a query of its own."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from eventlake.functions import vectors
 from eventlake.models.image import LinearImageModel, OnnxImageModel
 from eventlake.operators.images import classify, events, labels, predictions
-from eventlake.operators.images.scoring import ImageModel, score_objects
+from eventlake.operators.images.scoring import BATCH_SIZE, ImageModel, score_objects
 from eventlake.operators.lookup import Lookup
-from eventlake.session import materialize, new_work_folder
+from eventlake.session import materialize, new_work_folder, side_by_side
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.tables import read_table, scan_table
+from eventlake.sources.web import downloader
 
 ModelLoader = Callable[[], ImageModel]
 
@@ -35,22 +37,48 @@ def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _object_source(spark: SparkSession, data_dir: str, download_hosts: Sequence[str]) -> events.ObjectSource:
+    if download_hosts:
+        return partial(events.download_objects, make_fetch=lambda: downloader(download_hosts))
+    return partial(events.requested_objects, objects=read_table(spark, data_dir, "stored_objects"))
+
+
 def event_classifier(
-    spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None, threshold: float = 0.0
+    spark: SparkSession,
+    data_dir: str,
+    load_model: ModelLoader | None = None,
+    threshold: float = 0.0,
+    base_url: str = events.BUCKET_BASE_URL,
+    download_hosts: Sequence[str] = (),
+    batch_size: int = BATCH_SIZE,
 ) -> Callable[[DataFrame], DataFrame]:
-    """Validate the model and the labels now, and return the function from events to their outcomes."""
-    load_model = load_model or shipped_model(spark, data_dir)
-    class_labels = classify.class_labels(label_lookup(spark, data_dir))
-    objects = read_table(spark, data_dir, "stored_objects")
-    return lambda batch: classify.classify_events(batch, objects, load_model, class_labels, threshold)
+    """Validate the model and the labels now, and return the function from events to their outcomes.
 
+    Images come from ``stored_objects`` unless ``download_hosts`` names the hosts to download them from.
+    """
+    load_model, class_labels = side_by_side(
+        spark,
+        [
+            lambda: _checked(load_model) if load_model else shipped_model(spark, data_dir),
+            lambda: classify.class_labels(label_lookup(spark, data_dir)),
+        ],
+    )
+    fetch = _object_source(spark, data_dir, download_hosts)
+    return lambda rows: classify.classify_events(rows, fetch, load_model, class_labels, threshold, base_url, batch_size)
 
-def run_classification_job(
-    spark: SparkSession, data_dir: str, output_dir: str, load_model: ModelLoader | None = None, threshold: float = 0.0
-) -> DataFrame:
-    """Replace the tables ``outcomes`` and ``outbox`` under ``output_dir``, and return the first."""
-    classifier = event_classifier(spark, data_dir, load_model, threshold)
-    classified = classifier(read_table(spark, data_dir, "cloud_events"))
+
+def _checked(load_model: ModelLoader) -> ModelLoader:
+    """Load a caller's model once now, so that one that can't be loaded stops the job before any event."""
+    load_model()
+    return load_model
+
+
+def run_classification_job(spark: SparkSession, data_dir: str, output_dir: str, **settings) -> DataFrame:
+    """Replace the tables ``outcomes`` and ``outbox`` under ``output_dir``, and return the first.
+
+    ``settings``, such as the caller's ``load_model``, are those of ``event_classifier``.
+    """
+    classified = event_classifier(spark, data_dir, **settings)(read_table(spark, data_dir, "cloud_events"))
     outcomes = SnapshotTable(spark, f"{output_dir}/outcomes").replace(
         classified.select("event_id", "outcome", "status", "url", "class_id", "phrase", "confidence_pct", "caption")
     )

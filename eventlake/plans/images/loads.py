@@ -51,12 +51,16 @@ def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def run_score_load(
-    spark: SparkSession, data_dir: str, output_dir: str, load_model: ModelLoader | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    load_model: ModelLoader | None = None,
+    last_day: datetime.date | None = None,
 ) -> DataFrame:
     """Bring the table ``content_scores`` up to date, day by day in order, and return it."""
     load_model = load_model or shipped_model(spark, data_dir)
     store = SnapshotTable(spark, f"{output_dir}/content_scores", "first_load_date")
-    for day, objects in daily_loads(scan_table(spark, data_dir, "stored_objects"), "stored_at"):
+    for day, objects in daily_loads(scan_table(spark, data_dir, "stored_objects"), "stored_at", last_day):
         merge_scores(store, objects, day, load_model)
     return store.read()
 

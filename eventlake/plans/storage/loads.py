@@ -1,5 +1,7 @@
 """The inventory of all buckets, kept up to date load by load."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from eventlake.operators.storage import inventory
 from eventlake.plans.daily import daily_loads
 from eventlake.session import materialize, new_work_folder
 from eventlake.sources.snapshots import SnapshotTable
-from eventlake.sources.tables import read_table
+from eventlake.sources.tables import scan_table
 
 # The inventory is partitioned by a hash of the bucket, so a load for a few buckets rewrites only a part.
 # The number is fixed for the life of a table. It doesn't limit parallelism.
@@ -32,11 +34,13 @@ def merge_inventory(table: SnapshotTable, quarantine: SnapshotTable, requests: D
     table.merge(changes, lambda stored, new: _object_states(stored.unionByName(new)), load_id)
 
 
-def run_inventory_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_inventory_load(
+    spark: SparkSession, data_dir: str, output_dir: str, last_day: datetime.date | None = None
+) -> DataFrame:
     """Bring the tables ``inventory`` and ``quarantine`` up to date, day by day; return the live objects."""
     table = SnapshotTable(spark, f"{output_dir}/inventory", "shard")
     quarantine = SnapshotTable(spark, f"{output_dir}/quarantine")
-    for day, requests in daily_loads(read_table(spark, data_dir, "storage_notifications"), "received_at"):
+    for day, requests in daily_loads(scan_table(spark, data_dir, "storage_notifications"), "received_at", last_day):
         merge_inventory(table, quarantine, requests, str(day))
     return inventory.live_objects(table.read())
 

@@ -60,6 +60,23 @@ def bucket_size_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.withColumns(totals).drop("net_objects")
 
 
+def object_lifetimes(spark: SparkSession, data_dir: str, brief_seconds: int = HOUR) -> DataFrame:
+    """Per bucket, how its uploads ended and how many were gone within an hour, to choose its storage class."""
+    changes = inventory.object_timelines(_records(spark, data_dir))
+    uploads = changes.scan(ending=following(F.struct("is_creation", "event_time"))).rows.where("is_creation")
+    # Clocks disagree, so a later change can carry an earlier time.
+    lifetime = F.greatest(millis_between("event_time", "ending.event_time") / 1000, F.lit(0.0))
+    seconds = F.when(F.col("ending").isNotNull(), lifetime)
+    return uploads.groupBy("bucket").agg(
+        F.count("*").alias("uploads"),
+        F.count_if("ending.is_creation").alias("overwritten"),
+        F.count_if(~F.col("ending.is_creation")).alias("removed"),
+        F.count_if(seconds < brief_seconds).alias("brief_uploads"),
+        F.sum(F.when(seconds < brief_seconds, F.col("size_bytes")).otherwise(0)).alias("brief_bytes"),
+        F.avg(seconds).alias("mean_lifetime_seconds"),
+    )
+
+
 def prefix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects and bytes under every folder of every bucket, at any depth. Prefix ``''`` is the bucket."""
     key = F.col("object_key")

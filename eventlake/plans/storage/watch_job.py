@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.operators.storage import notifications
 from eventlake.session import materialize, new_work_folder
 from eventlake.sources.landing import read_landed_events
-from eventlake.sources.snapshots import SnapshotTable
+from eventlake.sources.snapshots import replace_tables
 from eventlake.sources.tables import read_table
 
 
@@ -48,9 +48,7 @@ def storage_outputs(requests: DataFrame) -> StorageOutputs:
 def run_storage_job(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Replace the tables ``changes``, ``subscriptions`` and ``rejects``; return one row per request from them."""
     outputs = storage_outputs(read_table(spark, data_dir, "storage_notifications"))
-    changes = SnapshotTable(spark, f"{output_dir}/changes").replace(outputs.changes)
-    subscriptions = SnapshotTable(spark, f"{output_dir}/subscriptions").replace(outputs.subscriptions)
-    rejects = SnapshotTable(spark, f"{output_dir}/rejects").replace(outputs.rejects)
+    changes, subscriptions, rejects = replace_tables(spark, output_dir, **vars(outputs)).values()
     return (
         changes.withColumn("outcome", F.lit("change"))
         .unionByName(subscriptions.withColumn("outcome", F.lit("subscription")), allowMissingColumns=True)
@@ -84,8 +82,7 @@ def run_envelope_load(spark: SparkSession, landing_dir: str, output_dir: str) ->
         )
     )
     bad_envelopes = decoded.where(~F.col("well_formed")).select("request_id", "source_file", "body")
-    SnapshotTable(spark, f"{output_dir}/quarantine").replace(bad_envelopes)
-    return SnapshotTable(spark, f"{output_dir}/envelopes").replace(decoded.drop("body"))
+    return replace_tables(spark, output_dir, envelopes=decoded.drop("body"), quarantine=bad_envelopes)["envelopes"]
 
 
 def pending_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,3 +69,13 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]], at_once: int = 4) -> list:
+    """The results of independent actions, run together so that one's last tasks don't leave the cluster idle.
+
+    If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]

@@ -35,17 +35,20 @@ class Endpoint:
     def kafka_sink(cls, servers: str, topic: str) -> "Endpoint":
         return cls("kafka", {"kafka.bootstrap.servers": servers, "topic": topic})
 
+    def capped(self, max_per_batch: int | None) -> "Endpoint":
+        """This source with a rate cap. It counts messages on Kafka and files elsewhere; ``None`` sets none."""
+        if max_per_batch is None:
+            return self
+        option = "maxOffsetsPerTrigger" if self.format == "kafka" else "maxFilesPerTrigger"
+        return Endpoint(self.format, {**self.options, option: str(max_per_batch)})
 
-def read_messages(spark: SparkSession, source: Endpoint, max_per_batch: int | None = None) -> DataFrame:
-    """Stream ``message_id, partition_no, enqueued_time, landed_at, body``.
 
-    ``max_per_batch`` caps the rate: it counts messages on Kafka and files elsewhere.
-    """
-    reader = spark.readStream.format(source.format).options(**source.options)
-    on_kafka = source.format == "kafka"
-    if max_per_batch is not None:
-        reader = reader.option("maxOffsetsPerTrigger" if on_kafka else "maxFilesPerTrigger", max_per_batch)
-    return from_kafka_records(reader.load()) if on_kafka else reader.schema(SCHEMAS["enriched_messages"]).load()
+def read_messages(spark: SparkSession, source: Endpoint, max_per_batch: int | None = None) -> DataFrame:
+    """Stream ``message_id, partition_no, enqueued_time, landed_at, body``, optionally ``capped``."""
+    reader = spark.readStream.format(source.format).options(**source.capped(max_per_batch).options)
+    if source.format == "kafka":
+        return from_kafka_records(reader.load())
+    return reader.schema(SCHEMAS["enriched_messages"]).load()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ it also reads. Here every write goes to a new folder, and a small manifest then
 make up the table. A failed write leaves the previous manifest in force. Nothing is ever deleted.
 """
 
+import functools
 import json
 import threading
 import uuid
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.session import materialize, new_work_folder
+from eventlake.session import materialize, new_work_folder, side_by_side
 from eventlake.sources.files import Folder
 
 # Partition folder name ('' without partitions) -> the writes that hold its rows.
@@ -35,7 +36,7 @@ class SnapshotTable:
         self._commit_lock = threading.Lock()
 
     @classmethod
-    def in_work_folder(cls, spark: SparkSession, name: str, partition_by: str | None = None):
+    def in_work_folder(cls, spark: SparkSession, name: str, partition_by: str | None = None) -> "SnapshotTable":
         """A new, empty table in the cluster's shared folder."""
         return cls(spark, new_work_folder(spark, name), partition_by)
 
@@ -106,7 +107,7 @@ class SnapshotTable:
             return {"version": 0, "layout": {}, "loads": []}
         return json.loads(self._folder.read_text(f"manifests/{version}.json"))
 
-    def _commit(self, rows: DataFrame, load_id: str | None, arrange: Callable[[Layout, Layout], Layout]):
+    def _commit(self, rows: DataFrame, load_id: str | None, arrange: Callable[[Layout, Layout], Layout]) -> None:
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*self._partition_columns).parquet(f"{self._folder.path}/data/{write}")
         partitions = [name for name in self._folder.names(f"data/{write}") if "=" in name]
@@ -121,3 +122,11 @@ class SnapshotTable:
             }
             self._folder.write_text(f"data/{write}/_manifest", json.dumps(manifest))
             self._folder.promote(f"data/{write}/_manifest", f"manifests/{manifest['version']}.json")
+
+
+def replace_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace each named table under ``output_dir`` by the given rows, and return them all as read back."""
+    writes = [
+        functools.partial(SnapshotTable(spark, f"{output_dir}/{name}").replace, rows) for name, rows in tables.items()
+    ]
+    return dict(zip(tables, side_by_side(spark, writes)))

@@ -32,10 +32,10 @@ def start_sensor_routing(spark: SparkSession, data_dir: str, run: StreamRun) ->
             *telemetry.WEATHER_FIELDS.values(),
         )
 
-    return RunningJob(
-        (run.for_each_batch(routed, log.publish),),
-        lambda: read_route(ALARMS, "alarm").union(read_route(ENRICHED, "enriched")).union(read_route(REJECTS, "reject")),
-    )
+    def read_routes() -> DataFrame:
+        return read_route(ALARMS, "alarm").union(read_route(ENRICHED, "enriched")).union(read_route(REJECTS, "reject"))
+
+    return RunningJob((run.for_each_batch(routed, log.publish),), read_routes)
 
 
 def sensor_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:

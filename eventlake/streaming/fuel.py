@@ -96,9 +96,11 @@ def write_fuel_outliers(messages: DataFrame, run: StreamRun, max_files: int = MA
     return run.write_json(outliers.select("message_id", *_OUTLIER_COLUMNS), max_files)
 
 
-def start_fuel_outliers(spark: SparkSession, data_dir: str, run: StreamRun) -> RunningJob:
+def start_fuel_outliers(
+    spark: SparkSession, data_dir: str, run: StreamRun, max_files: int = MAX_FILES_PER_BATCH
+) -> RunningJob:
     """Append the readings that beat their window's mean to the run's folder as JSON."""
-    return write_fuel_outliers(run.read(spark, data_dir, "enriched_messages"), run)
+    return write_fuel_outliers(run.read(spark, data_dir, "enriched_messages"), run, max_files)
 
 
 def fuel_outlier_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.plans.images.classify_job import ModelLoader, event_classifier
+from eventlake.plans.images.classify_job import event_classifier
 from eventlake.sources.topics import TopicLog
 from eventlake.streaming.redeliveries import drop_redeliveries
 from eventlake.streaming.runtime import RunningJob, StreamRun
@@ -30,11 +30,12 @@ def write_outbox(events: DataFrame, classifier: Callable[[DataFrame], DataFrame]
     return RunningJob((query,), lambda: log.read("outbox", OUTBOX_SCHEMA))
 
 
-def start_caption_outbox(
-    spark: SparkSession, data_dir: str, run: StreamRun, load_model: ModelLoader | None = None
-) -> RunningJob:
-    """Validate the model and the labels, then queue a caption for each image that can be classified."""
-    classifier = event_classifier(spark, data_dir, load_model)
+def start_caption_outbox(spark: SparkSession, data_dir: str, run: StreamRun, **settings) -> RunningJob:
+    """Validate the model and the labels, then queue a caption for each image that can be classified.
+
+    ``settings``, such as the caller's ``load_model``, are those of ``event_classifier``.
+    """
+    classifier = event_classifier(spark, data_dir, **settings)
     return write_outbox(run.read(spark, data_dir, "cloud_events"), classifier, run)
 
 

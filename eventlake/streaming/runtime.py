@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.session import is_local, new_work_folder
+from eventlake.sources.messages import Endpoint, read_messages
 from eventlake.sources.tables import stream_table
 
 TRIGGER_INTERVAL = "10 seconds"
 LATENESS_SECONDS = 60
 MAX_FILES_PER_BATCH = 8
 
+_TELEMETRY_TABLES = ("fleet_messages", "enriched_messages")
+
 # Used unless the session chooses otherwise. RocksDB keeps state off the heap, where a backlog can't fit.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,12 +72,14 @@ class StreamRun:
 
     The same ``run_id`` resumes from its checkpoint. A new one starts with fresh state and deletes nothing.
     Without an ``interval`` the job processes what has landed and stops. ``max_input_files`` caps a batch.
+    With a ``broker``, telemetry comes from there instead of its table, under the broker's own cap.
     """
 
     root: str
     run_id: str
     interval: str | None = TRIGGER_INTERVAL
     max_input_files: int | None = None
+    broker: Endpoint | None = None
 
     @classmethod
     def new(cls, root: str, **settings) -> "StreamRun":
@@ -91,6 +96,9 @@ class StreamRun:
         return f"{self.root}/{self.run_id}"
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+        """One of the job's inputs as a stream."""
+        if self.broker and table in _TELEMETRY_TABLES:
+            return read_messages(spark, self.broker)
         return stream_table(spark, data_dir, table, self.max_input_files)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, stage: str = "main") -> StreamingQuery:
@@ -133,7 +141,9 @@ class StreamRun:
         return RunningJob((query,), lambda: spark.read.schema(stream.schema.toDDL()).format(format).load(path))
 
 
-def close_periods(stream: DataFrame, period_column: str, period_seconds: int, lateness_seconds: int | None):
+def close_periods(
+    stream: DataFrame, period_column: str, period_seconds: int, lateness_seconds: int | None
+) -> DataFrame:
     """Use the start of each row's period as event time, so that groups and joins on it release their state.
 
     A period closes once input is ``lateness_seconds`` past its end. ``None`` declares that each batch is

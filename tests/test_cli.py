@@ -12,7 +12,8 @@ def test_list_describes_queries_jobs_and_streams(capsys):
 
 
 def test_query_writes_parquet_and_takes_parameters(spark, small_dir, output_dir):
-    main(["query", "pressure_threshold_sweep", "--data", small_dir, "--output", output_dir, "--set", "thresholds=[1.5]"])
+    folders = ["--data", small_dir, "--output", output_dir]
+    main(["query", "pressure_threshold_sweep", *folders, "--set", "thresholds=[1.5]"])
     assert [row.threshold for row in spark.read.parquet(output_dir).collect()] == [1.5]
 
 

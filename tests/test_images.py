@@ -67,7 +67,8 @@ def test_nan_ranks_first_and_ties_go_to_the_higher_class(spark):
 
 
 def test_captions_truncate_the_widened_score_and_use_every_form(spark):
-    best = spark.createDataFrame([(str(no), "an otter", 0.29) for no in range(50)], "event_id string, phrase string, score float")
+    rows = [(str(no), "an otter", 0.29) for no in range(50)]
+    best = spark.createDataFrame(rows, "event_id string, phrase string, score float")
     captions = set(values(predictions.caption_predictions(best), "caption"))
     assert len(captions) == 5
     assert all("an otter" in caption and "28%" in caption for caption in captions)
@@ -82,7 +83,9 @@ def test_features_are_block_means_row_by_row():
 @pytest.mark.parametrize("weights", [[1.0] * 63, [math.inf] * 64, [None] * 64])
 def test_a_model_row_needs_64_finite_weights(spark, weights):
     with pytest.raises(ValueError, match="Class 3"):
-        LinearImageModel.from_table(frame(spark, "model_weights", [{"class_index": 3, "bias": 0.0, "weights": weights}]))
+        LinearImageModel.from_table(
+            frame(spark, "model_weights", [{"class_index": 3, "bias": 0.0, "weights": weights}])
+        )
 
 
 def test_scores_keep_their_class_position_when_the_model_skips_ids(spark):
@@ -118,7 +121,8 @@ def test_each_url_is_downloaded_once_and_a_failure_stays_with_its_events(spark):
         downloads.add(1)
         return {"here": b"abc"}[url]
 
-    resolved = events.event_urls(frame(spark, "cloud_events", [event("a", "here"), event("b", "\there "), event("c", "gone")]))
+    uploads = [event("a", "here"), event("b", "\there "), event("c", "gone")]
+    resolved = events.event_urls(frame(spark, "cloud_events", uploads))
     fetched = events.fetch_objects(resolved, events.download_objects(resolved, lambda: fetch))
     assert values(fetched, "event_id", "fetched", "size_bytes") == [("a", True, 3), ("b", True, 3), ("c", False, None)]
     assert downloads.value == 2

@@ -64,7 +64,15 @@ def test_a_late_reading_corrects_its_published_window_once(spark, tables, output
     tables.add("enriched_messages", [message(3, fuel=30, landed=DAY), message(4, fuel=None, landed=DAY)])
     for _ in range(2):
         stats = loads.run_fuel_stats_load(spark, tables.path, output_dir)
-        assert values(stats, "readings", "fuel_avg", "fuel_stddev", "loads", "last_load_date") == [(4, 20, 10, 2, TUESDAY)]
+        columns = ["readings", "fuel_avg", "fuel_stddev", "loads", "last_load_date"]
+        assert values(stats, *columns) == [(4, 20, 10, 2, TUESDAY)]
+
+
+def test_a_day_that_is_still_landing_is_left_for_the_next_run(spark, tables, output_dir):
+    tables.add("enriched_messages", [message(1, landed=DAY - 0.001), message(2, landed=DAY)])
+    assert values(loads.run_fuel_stats_load(spark, tables.path, output_dir, last_day=MONDAY), "readings") == [1]
+    tables.add("enriched_messages", [message(3, landed=DAY + 1)])
+    assert values(loads.run_fuel_stats_load(spark, tables.path, output_dir, last_day=TUESDAY), "readings") == [3]
 
 
 def test_a_late_creation_does_not_revive_a_removed_object(spark, output_dir):
@@ -102,7 +110,8 @@ def test_compaction_keeps_the_run_that_started_last(spark, tmp_path, output_dir)
 
 
 def test_the_fleet_job_takes_settings_and_a_rerun_replaces_its_output(spark, tables, output_dir):
-    rows = [message(1, 0, fuel=10), message(2, 15, fuel=30), message(3, pressure=2.2, position=("", "")), message(4, body="")]
+    rows = [message(1, 0, fuel=10), message(2, 15, fuel=30)]
+    rows += [message(3, pressure=2.2, position=("", "")), message(4, body="")]
     tables.add("fleet_messages", rows).add("weather_observations", [observation(1, 0)])
     tables.add("driver_assignments", [assignment(1, 0, 100)])
     wider = run_fleet_job(spark, tables.path, output_dir, threshold=2.3, window_seconds=60)
@@ -115,10 +124,12 @@ def test_the_fleet_job_takes_settings_and_a_rerun_replaces_its_output(spark, tab
 
 def test_a_backfill_skips_finished_days_and_reruns_only_the_days_asked_for(spark, tables, output_dir, monkeypatch):
     def ledger(**options):
-        return values(backfill.run_backfill(spark, tables.path, output_dir, ["storage"], **options), "run_date", "inputs")
+        entries = backfill.run_backfill(spark, tables.path, output_dir, ["storage"], **options)
+        return values(entries, "run_date", "inputs")
 
     def fail_on_tuesday(requests):
-        return requests.select(F.when(F.col("request_id") == 2, F.raise_error("power cut")).otherwise("change").alias("outcome"))
+        outcome = F.when(F.col("request_id") == 2, F.raise_error("power cut")).otherwise("change")
+        return requests.select(outcome.alias("outcome"))
 
     tables.add("storage_notifications", [request(1, record()), request(2, record(), second=DAY)])
     failing = dataclasses.replace(backfill.JOBS["storage"], prepare=lambda spark, data_dir: fail_on_tuesday)

@@ -71,7 +71,8 @@ def test_segments_are_settled_and_explain_half_of_the_variance(spark, large_dir,
 
 
 def test_fewer_distinct_cars_than_segments(spark, tables):
-    tables.add("enriched_messages", [message(no, car=str(no), fuel=fuel) for no, fuel in enumerate([10, 10, 10, 10, 70])])
+    rows = [message(no, car=str(no), fuel=fuel) for no, fuel in enumerate([10, 10, 10, 10, 70])]
+    tables.add("enriched_messages", rows)
     assert values(training.car_behaviour_clusters(spark, tables.path), "segment_no") == [0, 0, 0, 0, 1]
 
 
@@ -92,19 +93,22 @@ def test_the_fuel_model_is_the_least_squares_fit_of_the_training_rows(spark, dat
 
 def test_the_fuel_model_copes_with_constant_predictors_and_an_unseen_condition(spark, tables):
     rows = [(60, 10, "rain"), (61, 30, "rain"), (62, 50, "snow"), (0, 99, "rain"), (1, 99, "fog")]
-    tables.add("enriched_messages", [message(at, at, fuel=fuel, condition=sky, temperature=3) for at, fuel, sky in rows])
-    assert values(training.fuel_efficiency_model(spark, tables.path), "message_id", "predicted_fuel") == [(0, 20), (1, 30)]
+    readings = [message(at, at, fuel=fuel, condition=sky, temperature=3) for at, fuel, sky in rows]
+    predicted = training.fuel_efficiency_model(spark, tables.add("enriched_messages", readings).path)
+    assert values(predicted, "message_id", "predicted_fuel") == [(0, 20), (1, 30)]
 
 
 def test_the_forecast_beats_its_baseline_on_held_out_trips(spark, large_dir, output_dir):
-    trips = defined_rows(large_dir, "car_trips").to_pandas().sort_values(["car_id", "trip_no"]).eval("alarmed = alarms > 0")
+    trips = defined_rows(large_dir, "car_trips").to_pandas()
+    trips = trips.sort_values(["car_id", "trip_no"]).eval("alarmed = alarms > 0")
     trips["before"] = trips.groupby("car_id").alarmed.shift()
     trips["is_last"] = ~trips.car_id.duplicated(keep="last")
     train, held_out = trips.query("trip_no > 1 and not is_last"), trips.query("trip_no > 1 and is_last")
     baseline_error = np.mean((held_out.before.map(train.groupby("before").alarmed.mean()) - held_out.alarmed) ** 2)
 
     predicted = training.run_forecast_training(spark, large_dir, output_dir).toPandas().sort_values("car_id")
-    assert predicted.drop(columns="probability").values.tolist() == held_out[["car_id", "trip_no", "alarmed"]].values.tolist()
+    last_trips = held_out[["car_id", "trip_no", "alarmed"]]
+    assert predicted.drop(columns="probability").values.tolist() == last_trips.values.tolist()
     error = np.mean((predicted.probability - predicted.alarmed) ** 2)
     assert predicted.probability.between(0, 1).all() and error < baseline_error
     assert tuple(report(spark, output_dir)) == pytest.approx((len(held_out), error, baseline_error))
@@ -113,7 +117,8 @@ def test_the_forecast_beats_its_baseline_on_held_out_trips(spark, large_dir, out
 def test_a_held_out_trip_does_not_influence_its_own_forecast(spark, tables):
     trips = {"flat": [1, 2.5, 1], "sound": [1, 2.5, 3]}
     rows = [(car, 1000 * no, pressure) for car, pressures in trips.items() for no, pressure in enumerate(pressures)]
-    tables.add("fleet_messages", [message(no, second, car, pressure) for no, (car, second, pressure) in enumerate(rows)])
+    readings = [message(no, second, car, pressure) for no, (car, second, pressure) in enumerate(rows)]
+    tables.add("fleet_messages", readings)
     flat, sound = values(training.low_pressure_forecast(spark, tables.path), "car_id", "alarmed", "probability")
     assert (flat[1], sound[1]) == (True, False) and flat[2] == sound[2]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlake import session
 from eventlake.sources import landing
 from eventlake.sources.files import Folder
-from eventlake.sources.messages import from_kafka_records
+from eventlake.sources.messages import Endpoint, from_kafka_records
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.topics import TopicLog
 from tests.builders import at, values
@@ -74,7 +74,9 @@ def test_files_are_read_whole_as_bodies_or_as_objects(spark, tmp_path):
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = session.small_table(
-        spark, [(0, 5, at(1.9), b"a"), (1, 5, at(2), b"b")], "partition int, offset bigint, timestamp timestamp, value binary"
+        spark,
+        [(0, 5, at(1.9), b"a"), (1, 5, at(2), b"b")],
+        "partition int, offset bigint, timestamp timestamp, value binary",
     )
     start = int(at(0).timestamp())
     assert values(from_kafka_records(records), "message_id", "partition_no", "enqueued_time", "body") == [
@@ -83,9 +85,15 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     ]
 
 
+def test_a_broker_is_read_with_its_consumer_group_and_rate_cap():
+    options = Endpoint.kafka_source("broker.example:9092", "enriched", "fuel-job").capped(400).options
+    assert (options["kafka.group.id"], options["maxOffsetsPerTrigger"]) == ("fuel-job", "400")
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert session.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

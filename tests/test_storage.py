@@ -36,7 +36,8 @@ def test_the_first_record_or_all_of_them_with_keys_undecoded(spark):
     unwrapped = notifications.unwrap(requests(spark, request(1, record("a+b%3Ac", size=1024), {})))
     columns = ["bucket", "object_key", "size_bytes"]
     assert values(notifications.object_changes(unwrapped), *columns) == [("photos", "a+b%3Ac", 1024)]
-    assert values(notifications.object_changes(unwrapped, "all"), *columns) == [("", "", 0), ("photos", "a+b%3Ac", 1024)]
+    every_record = notifications.object_changes(unwrapped, "all")
+    assert values(every_record, *columns) == [("", "", 0), ("photos", "a+b%3Ac", 1024)]
     with pytest.raises(ValueError, match="which"):
         notifications.object_changes(unwrapped, "last")
 
@@ -57,8 +58,11 @@ def test_the_outputs_add_up_to_the_input_and_a_rerun_replaces_them(spark, tables
     tables.add("storage_notifications", [request(1, record()), subscription, request(3, body="ping")])
     run_storage_job(spark, tables.path, output_dir)
     assert values(run_storage_job(spark, tables.path, output_dir), "request_id") == [1, 2, 3]
-    subscriptions, rejects = (SnapshotTable(spark, f"{output_dir}/{name}").read() for name in ("subscriptions", "rejects"))
-    assert values(subscriptions, "topic_arn", "message", "subscribe_url") == [("topic-a", "Hi", "https://confirm.example/")]
+    subscriptions = SnapshotTable(spark, f"{output_dir}/subscriptions").read()
+    rejects = SnapshotTable(spark, f"{output_dir}/rejects").read()
+    assert values(subscriptions, "topic_arn", "message", "subscribe_url") == [
+        ("topic-a", "Hi", "https://confirm.example/")
+    ]
     assert values(rejects, "reason", "body") == [("bad_envelope", "ping")]
 
 

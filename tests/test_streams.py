@@ -14,6 +14,7 @@ from eventlake.sources.landing import read_body_files
 from eventlake.sources.messages import Endpoint, read_messages, write_messages
 from eventlake.sources.topics import TopicLog
 from eventlake.streaming import cars, fleet, fuel, images, scheduled, storage, weather
+from eventlake.streaming.redeliveries import drop_redeliveries
 from eventlake.streaming.runtime import StreamRun
 from tests.builders import add_model, event, image_of, message, observation, record, request, stored, values
 from tests.compare import assert_same_rows, defined_rows
@@ -48,7 +49,8 @@ def late_readings(tables) -> str:
         [(9, 1000, 0)],
     ]
     for batch in batches:
-        tables.add("enriched_messages", [message(no, second, fuel=value, condition="rain") for no, second, value in batch])
+        rows = [message(no, second, fuel=value, condition="rain") for no, second, value in batch]
+        tables.add("enriched_messages", rows)
     return tables.path
 
 
@@ -81,13 +83,38 @@ def test_a_live_run_keeps_to_its_rate_cap_and_its_files_per_batch(spark, late_re
     assert {4, 7} <= set(values(job.read_output(), "message_id"))
 
 
+def test_a_runs_broker_replaces_only_the_telemetry_table(spark, late_readings, tables, output_dir):
+    broker = Endpoint.files(f"{late_readings}/enriched_messages.parquet").capped(3)
+    run = StreamRun.new(output_dir, interval=None, broker=broker)
+    job = fleet.start_sensor_routing(spark, tables.add("weather_observations", [observation(1, 0)]).path, run)
+    assert values(job.finish(), "route") == ["enriched"] * 9
+    assert [batch.numInputRows for batch in job.queries[0].recentProgress] == [7, 2]
+
+
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tables, run):
+    tables.add("fleet_messages", [message(2**60)] * 5000 + [message(2**60 + 1)]).add("fleet_messages", [message(2**60)])
+    job = run.write_parquet(drop_redeliveries(run.read(spark, tables.path, "fleet_messages"), ["message_id"]))
+    assert values(job.finish(), "message_id") == [2**60, 2**60 + 1]
+    states = [batch.stateOperators[0] for batch in job.queries[0].recentProgress]
+    assert [state.customMetrics["numDroppedDuplicateRows"] for state in states] == [0, 1]
+
+
+def test_a_window_that_spans_many_bundles_has_one_mean(spark, tables, run):
+    ids = [-(2**40), -1, 0, 4095, 4096, *range(10_000, 1_000_000, 5_000)]
+    rows = [message(no, index % 10, fuel=index, condition="rain") for index, no in enumerate(ids)]
+    tables.add("enriched_messages", rows[::2]).add("enriched_messages", [*rows[1::2], message(5, HOUR)])
+    outliers = fuel.start_fuel_outliers(spark, tables.path, run).finish()
+    assert values(outliers, "message_id", "fuel_avg") == [(no, 101) for no in ids[102:]]
+
+
 def test_a_scheduled_stream_resumes_and_reports_the_readings_it_drops(spark, tables, output_dir):
     run = StreamRun(output_dir, "first", interval=None)
 
     def catch_up(run: StreamRun, day: int) -> list:
         messages = run.read(spark, tables.path, "enriched_messages")
         emitted = scheduled.resume_fuel_stats(messages, run, datetime.date(2025, 3, day))
-        return [(start, count, date.day) for start, count, date in values(emitted, "window_start", "readings", "run_date")]
+        windows = values(emitted, "window_start", "readings", "run_date")
+        return [(start, count, date.day) for start, count, date in windows]
 
     tables.add("enriched_messages", [message(1, 30), message(2, 40), message(3, 100)])
     assert catch_up(run, 1) == catch_up(run, 2) == [(30, 1, 1)]
@@ -118,11 +145,15 @@ def test_batch_boundaries_and_a_replayed_batch_change_nothing(spark, odd_dir, ru
 
 
 def test_a_replayed_arrival_batch_publishes_no_alarm_twice(spark, tables, run):
-    rows = [message(1, 0, fuel=10, condition="rain", landed=500), message(2, 499, fuel=30, condition="rain", landed=509)]
+    rows = [
+        message(1, 0, fuel=10, condition="rain", landed=500),
+        message(2, 499, fuel=30, condition="rain", landed=509),
+    ]
     tables.add("enriched_messages", [*rows, message(3, 0, fuel=5, condition="rain", landed=510)])
     fuel.start_fuel_batch_alarms(spark, tables.path, run).finish()
     forget_last_commit(run)
-    assert values(fuel.start_fuel_batch_alarms(spark, tables.path, run).finish(), "message_id", "batch_start") == [(1, 500)]
+    replayed = fuel.start_fuel_batch_alarms(spark, tables.path, run).finish()
+    assert values(replayed, "message_id", "batch_start") == [(1, 500)]
     (body,) = values(TopicLog(spark, run.folder).read("alarms", "body binary"), "body")
     assert json.loads(body) == {"ID": "7", "Type": "LowFuelEfficiency"}
 
@@ -168,10 +199,12 @@ def test_a_peak_that_arrives_after_the_loss_still_counts(spark, tables, run):
 
 
 def test_sliding_windows_leave_no_state_once_closed(spark, tables, run):
-    tables.add("fleet_messages", [message(1, pressure=1)]).add("fleet_messages", [message(1, pressure=1), message(2, HOUR)])
+    low = message(1, pressure=1)
+    tables.add("fleet_messages", [low]).add("fleet_messages", [low, message(2, HOUR)])
     job = cars.start_cell_alarm_rates(spark, tables.path, run)
     assert values(job.finish(), "window_start", "alarms") == [(start, 1) for start in range(-240, 1, 60)]
-    assert state_rows(job) == 6
+    # Only the open minute of the last reading remains.
+    assert state_rows(job) == 1
 
 
 FEEDS = {
@@ -188,8 +221,8 @@ def test_it_does_not_matter_which_of_the_joined_streams_delivers_first(spark, ta
         job.queries[0].processAllAvailable()
     job.stop()
     assert values(job.read_output(), "message_id", "observation_id") == [(1, 2)]
-    # Only the last reading remains, in two operators, and the last observation in its three periods.
-    assert state_rows(job) == 2 + 3
+    # Only the last reading remains, and the last observation in its three periods.
+    assert state_rows(job) == 1 + 3
 
 
 def test_readings_keep_waiting_for_their_weather_across_restarts(spark, tables, run):
@@ -202,7 +235,8 @@ def test_readings_keep_waiting_for_their_weather_across_restarts(spark, tables,
 
 def test_uploads_too_old_to_match_are_released(spark, tables, run):
     url = "https://objects.example/photos/a.pgm"
-    tables.add("storage_notifications", [request(1, record(second=100))]).add("cloud_events", [event("early", url, 39.999)])
+    tables.add("storage_notifications", [request(1, record(second=100))])
+    tables.add("cloud_events", [event("early", url, 39.999)])
     tables.add("storage_notifications", [request(2, record(second=100)), request(3, record(second=3 * DAY))])
     tables.add("cloud_events", [event("a", url, 40), event("b", url, 160), event("later", "other", 3 * DAY)])
     job = storage.start_upload_matches(spark, tables.path, run)

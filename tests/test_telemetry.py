@@ -145,7 +145,8 @@ def test_a_failed_weather_call_fails_only_its_row_and_is_not_repeated(spark):
 def test_routing_sends_wire_messages_and_an_alarm_does_not_wait_for_weather(spark):
     history = weather.WeatherHistory(frame(spark, "weather_observations", [observation(1, 0)]))
     lost = message(2, car='ä"', pressure=1, position=("3", "3"))
-    routed = alarms.route_telemetry(messages(spark, message(1, condition="indoor"), lost, message(3, body="{")), history)
+    raw = messages(spark, message(1, condition="indoor"), lost, message(3, body="{"))
+    routed = alarms.route_telemetry(raw, history)
     assert values(routed, "message_id", "topic", "reason", "body") == [
         (1, "enriched", None, message(1, temperature=5, condition="rain")["body"]),
         (2, "alarms", None, '{"ID":"ä\\"","Type":"LowTirePressue"}'.encode()),
