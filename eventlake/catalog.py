@@ -145,6 +145,7 @@ JOBS = {
 STREAMS = {
     "sensor-routing": fleet_streams.start_sensor_routing,
     "fleet-alarms": fleet_streams.start_fleet_alarms,
+    "forward": fleet_streams.start_forwarding,
     "weather-join": weather_streams.start_weather_join,
     "fuel-stats": fuel_streams.start_fuel_stats,
     "fuel-outliers": fuel_streams.start_fuel_outliers,

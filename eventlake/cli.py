@@ -1,4 +1,4 @@
-"""The command line: ``python -m eventlake {list, query, job, backfill, stream}``."""
+"""The command line: ``python -m eventlake {list, query, job, backfill, stream, show}``."""
 
 import argparse
 import contextlib
@@ -11,6 +11,7 @@ from eventlake import catalog
 from eventlake.plans import backfill
 from eventlake.session import build_session
 from eventlake.sources.messages import Endpoint
+from eventlake.sources.snapshots import SnapshotTable
 from eventlake.streaming.runtime import TRIGGER_INTERVAL, StreamRun
 
 
@@ -59,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read the telemetry from a broker")
     options.add_argument("--consumer-group", help="the broker's consumer group")
     options.add_argument("--max-messages", type=int, help="the most messages to take from the broker per micro-batch")
+
+    options = commands.add_parser("show", help=_show.__doc__)
+    options.set_defaults(action=_show)
+    options.add_argument("table", help="the table's folder")
     return parser
 
 
@@ -105,6 +110,11 @@ def _stream(options: argparse.Namespace) -> None:
     catalog.STREAMS[options.name](build_session(), options.data, run, **dict(options.set)).finish()
 
 
+def _show(options: argparse.Namespace) -> None:
+    """show the first rows of a table that a job wrote"""
+    SnapshotTable(build_session(), options.table).read().show(truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     options.action(options)

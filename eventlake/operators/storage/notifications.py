@@ -1,5 +1,6 @@
 """Notification requests to rows. The body is a JSON envelope whose ``Message`` is JSON text again."""
 
+import functools
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,12 @@ def _leaf_checks(value: Column, layout: dict | str) -> Iterator[Column]:
         yield json.fits_integer(value) if layout == "integer" else json.fits_string(value)
 
 
+# Expressions over all leaves of a record are cached, because building one takes many calls into the JVM.
+@functools.cache
+def _all_fit_layout(records: str) -> Column:
+    return F.forall(records, lambda record: F.least(*_leaf_checks(record, RECORD_LAYOUT)))
+
+
 def decode_notifications(requests: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the envelope's fields: ``''`` where absent, all null if it isn't well formed."""
     rows = compute_once(requests, "_envelope", json.parse_object(F.col("body"), ENVELOPE_FIELDS))
@@ -89,11 +96,10 @@ def decode_object_records(notifications: DataFrame) -> DataFrame:
     rows = compute_once(notifications, "_parsed", F.when(F.col("envelope_type") != SUBSCRIPTION_TYPE, parsed))
     records = F.col("_parsed.Records")
     is_corrupt = F.col("_parsed").isNull() | F.col("_parsed._corrupt").isNotNull()
-    has_wrong_type = ~F.forall(records, lambda record: F.least(*_leaf_checks(record, RECORD_LAYOUT)))
     outcome = (
         F.when(~F.col("well_formed"), "bad_envelope")
         .when(F.col("envelope_type") == SUBSCRIPTION_TYPE, "subscription")
-        .when(is_corrupt | has_wrong_type, "bad_message")
+        .when(is_corrupt | ~_all_fit_layout("_parsed.Records"), "bad_message")
         .when(F.size(records) > 0, "change")
         .otherwise("no_records")
     )
@@ -106,7 +112,9 @@ def unwrap(requests: DataFrame) -> DataFrame:
     return decode_object_records(decode_notifications(requests))
 
 
-def _record_columns(record: Column) -> dict[str, Column]:
+@functools.cache
+def _record_columns(record_column: str) -> dict[str, Column]:
+    record = F.col(record_column)
     stored = record["s3"]["object"]
     return {
         "event_name": json.text_or_empty(record["eventName"]),
@@ -125,9 +133,9 @@ def _record_columns(record: Column) -> dict[str, Column]:
 
 def with_first_record(unwrapped: DataFrame) -> DataFrame:
     """Add the columns of each change's first record. They are null for the other outcomes."""
-    columns = _record_columns(F.get("records", 0))
     is_change = F.col("outcome") == "change"
-    return unwrapped.withColumns({name: F.when(is_change, value) for name, value in columns.items()})
+    columns = {name: F.when(is_change, value) for name, value in _record_columns("_record").items()}
+    return unwrapped.withColumn("_record", F.get("records", 0)).withColumns(columns).drop("_record")
 
 
 def object_changes(unwrapped: DataFrame, which: str = "first") -> DataFrame:
@@ -139,10 +147,15 @@ def object_changes(unwrapped: DataFrame, which: str = "first") -> DataFrame:
         return with_first_record(unwrapped.where(F.col("outcome") == "change")).drop("records")
     if which == "all":
         records = unwrapped.select("*", F.posexplode("records").alias("record_index", "_record"))
-        return records.withColumns(_record_columns(F.col("_record"))).drop("records", "_record")
+        return records.withColumns(_record_columns("_record")).drop("records", "_record")
     raise ValueError(f"which must be 'first' or 'all', got {which!r}")
 
 
+def may_be_subscription() -> Column:
+    """A cheap test that every subscription's ``body`` passes: it names the type, or has escapes that could."""
+    return F.col("body").contains(SUBSCRIPTION_TYPE) | F.col("body").contains("\\u")
+
+
 def subscription_requests(notifications: DataFrame) -> DataFrame:
     """The requests to confirm a subscription. Their URL is for an operator; it is never called."""
     return notifications.where(F.col("envelope_type") == SUBSCRIPTION_TYPE).select(

@@ -40,28 +40,25 @@ def fleet_outputs(
     window_seconds: int = WINDOW_SECONDS,
 ) -> FleetOutputs:
     """Raw telemetry to the alarm feed, the enriched readings with their driver, and the rejects."""
-    triaged = alarms.triage(messages, history)
     # Only rejects keep their body past this point.
-    triaged = materialize(
-        triaged.select(
-            "message_id",
-            "enqueued_at",
-            *telemetry.ENRICHED_FIELDS.values(),
-            "outcome",
-            F.when(~weather.has_weather(), F.col("body")).alias("body"),
-        )
+    triaged = alarms.triage(messages, history).select(
+        "message_id",
+        "enqueued_at",
+        *telemetry.ENRICHED_FIELDS.values(),
+        "outcome",
+        F.when(~weather.has_weather(), F.col("body")).alias("body"),
     )
+    with_driver = drivers.enrich_driver(triaged.fillna({"car_id": ""}), assignments)
+    readings = materialize(with_driver.drop("assigned_at", "assignment_id"))
     is_enriched = F.col("outcome") == "enriched"
-    useful = triaged.where(is_enriched | alarms.is_low_pressure(threshold)).drop("body")
-    readings = materialize(drivers.enrich_driver(useful, assignments).drop("assigned_at", "assignment_id"))
-    enriched = readings.where(is_enriched).drop("outcome")
+    enriched = readings.where(is_enriched).drop("outcome", "body")
     feed = alarms.alarm_feed(
         alarms.low_pressure_alarms(readings, threshold), alarms.low_fuel_alarms(enriched, window_seconds)
     )
     return FleetOutputs(
         feed.select("message_id", "alarm_type", "car_id", "driver_id", "enqueued_at", "weather_condition", "measured"),
         enriched,
-        triaged.where(~is_enriched).select("message_id", "enqueued_at", F.col("outcome").alias("reason"), "body"),
+        readings.where(~is_enriched).select("message_id", "enqueued_at", F.col("outcome").alias("reason"), "body"),
     )
 
 

@@ -1,7 +1,6 @@
 """The classification job, from upload events to captions, and each of its stages as a query of its own."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,8 +38,9 @@ def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _object_source(spark: SparkSession, data_dir: str, download_hosts: Sequence[str]) -> events.ObjectSource:
     if download_hosts:
-        return partial(events.download_objects, make_fetch=lambda: downloader(download_hosts))
-    return partial(events.requested_objects, objects=read_table(spark, data_dir, "stored_objects"))
+        return lambda resolved: events.download_objects(resolved, lambda: downloader(download_hosts))
+    # The table is listed anew for each batch of events, so that a stream sees what was stored after its start.
+    return lambda resolved: events.requested_objects(resolved, read_table(spark, data_dir, "stored_objects"))
 
 
 def event_classifier(

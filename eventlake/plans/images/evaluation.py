@@ -30,7 +30,6 @@ def _graded_images(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     uids = Lookup(label_lookup(spark, data_dir).select("class_id", "uid"), ["class_id"])
     labelled = label_predictions(keep_best_classes(scored.where("status = 'scored'"), k), uids, k)
     return labelled.withColumn("best", F.get("predictions", 0)).select(
-        "url",
         "reviewed_uid",
         "best.*",
         F.col("best.uid").eqNullSafe(F.col("reviewed_uid")).alias("is_hit"),

@@ -9,7 +9,7 @@ from eventlake.operators.storage import notifications
 from eventlake.session import materialize, new_work_folder
 from eventlake.sources.landing import read_landed_events
 from eventlake.sources.snapshots import replace_tables
-from eventlake.sources.tables import read_table
+from eventlake.sources.tables import read_table, scan_table
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ def run_envelope_load(spark: SparkSession, landing_dir: str, output_dir: str) ->
 
 def pending_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription confirmations that wait for an operator. Their URLs are listed, never called."""
-    requests = read_table(spark, data_dir, "storage_notifications")
+    requests = scan_table(spark, data_dir, "storage_notifications").where(notifications.may_be_subscription())
     return notifications.pending_subscriptions(notifications.decode_notifications(requests))
 
 

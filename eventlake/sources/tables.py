@@ -39,16 +39,21 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a raw table's files."""
+    return Folder(spark, data_dir).size_bytes(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, ready for parsing on all cores.
 
     A table whose splits would leave half of the cores idle is spread first. A large one is never shuffled.
     """
     table = scan_table(spark, data_dir, name)
-    folder, cores = Folder(spark, data_dir), spark.sparkContext.defaultParallelism
-    if folder.entry_count(f"{name}.parquet") >= cores:
+    cores = spark.sparkContext.defaultParallelism
+    if Folder(spark, data_dir).entry_count(f"{name}.parquet") >= cores:
         return table
-    size = folder.size_bytes(f"{name}.parquet")
+    size = table_bytes(spark, data_dir, name)
     tasks = min(cores, size // _TASK_WORTHY_BYTES)
     return table.repartition(tasks) if tasks >= 2 * (1 + size // _SMALLEST_SPLIT_BYTES) else table
 

@@ -1,25 +1,53 @@
 """The fleet job, live: raw telemetry is routed to topics, and a second stage raises the fuel alarms."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import DAY
 from eventlake.operators.fleet import alarms, telemetry
 from eventlake.operators.fleet.alarms import ALARMS, ENRICHED, REJECTS, ROUTED_SCHEMA
+from eventlake.operators.fleet.fuel import WINDOW_SECONDS
+from eventlake.operators.fleet.weather import WeatherHistory
 from eventlake.plans.fleet.alarm_job import weather_history
+from eventlake.sources.messages import Endpoint, write_messages
+from eventlake.sources.tables import table_bytes
 from eventlake.sources.topics import TopicLog
 from eventlake.streaming.fuel import stream_fuel_outliers, watermarked
 from eventlake.streaming.redeliveries import drop_redeliveries
-from eventlake.streaming.runtime import RunningJob, StreamRun
+from eventlake.streaming.runtime import BatchHandler, RunningJob, StreamRun
+
+MESSAGE_SCHEMA = "message_id bigint, enqueued_time bigint, body binary"
 
 # How long message ids are remembered. Telemetry lands up to a day late, and a late reading still alarms.
 REDELIVERY_SECONDS = 2 * DAY
 
 
-def start_sensor_routing(spark: SparkSession, data_dir: str, run: StreamRun) -> RunningJob:
+def _router(spark: SparkSession, data_dir: str, log: TopicLog, threshold: float) -> BatchHandler:
+    """Route and publish a batch. Reports expire, so the weather is arranged anew whenever its table has grown."""
+
+    @functools.lru_cache(maxsize=1)
+    def weather_at(table_size: int) -> WeatherHistory:
+        return weather_history(spark, data_dir)
+
+    def publish(messages: DataFrame, name: str) -> None:
+        weather = weather_at(table_bytes(spark, data_dir, "weather_observations"))
+        log.publish(alarms.route_telemetry(messages, weather, threshold), name)
+
+    return publish
+
+
+def _raw_messages(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
+    return run.read(spark, data_dir, "fleet_messages").select("message_id", "enqueued_time", "body")
+
+
+def start_sensor_routing(
+    spark: SparkSession, data_dir: str, run: StreamRun, threshold: float = alarms.PRESSURE_THRESHOLD
+) -> RunningJob:
     """Publish every delivery to the topics ``alarms``, ``enriched`` and ``rejects`` in the run's folder."""
     log = TopicLog(spark, run.folder)
-    routed = alarms.route_telemetry(run.read(spark, data_dir, "fleet_messages"), weather_history(spark, data_dir))
+    routing = run.for_each_batch(_raw_messages(spark, data_dir, run), _router(spark, data_dir, log, threshold))
 
     def read_route(topic: str, route: str) -> DataFrame:
         return log.read(topic, ROUTED_SCHEMA).select(
@@ -35,7 +63,7 @@ def start_sensor_routing(spark: SparkSession, data_dir: str, run: StreamRun) ->
     def read_routes() -> DataFrame:
         return read_route(ALARMS, "alarm").union(read_route(ENRICHED, "enriched")).union(read_route(REJECTS, "reject"))
 
-    return RunningJob((run.for_each_batch(routed, log.publish),), read_routes)
+    return RunningJob((routing,), read_routes)
 
 
 def sensor_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +71,17 @@ def sensor_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_sensor_routing(spark, data_dir, StreamRun.backlog(spark, "sensor-routing")).finish()
 
 
-def start_fleet_alarms(spark: SparkSession, data_dir: str, run: StreamRun) -> RunningJob:
+def start_fleet_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun,
+    threshold: float = alarms.PRESSURE_THRESHOLD,
+    window_seconds: int = WINDOW_SECONDS,
+) -> RunningJob:
     """Start both stages. Each has its own checkpoint, and both publish to the one topic ``alarms``."""
     log = TopicLog(spark, run.folder)
-    messages = watermarked(run.read(spark, data_dir, "fleet_messages"), REDELIVERY_SECONDS)
-    routed = alarms.route_telemetry(
-        drop_redeliveries(messages, ["message_id", "enqueued_at"]), weather_history(spark, data_dir)
-    )
+    deliveries = watermarked(_raw_messages(spark, data_dir, run), REDELIVERY_SECONDS)
+    messages = drop_redeliveries(deliveries, ["message_id", "enqueued_at"])
 
     def read_alarms() -> DataFrame:
         published = telemetry.decode_envelope(log.read(ALARMS, f"{ROUTED_SCHEMA}, fuel_avg double"))
@@ -59,17 +91,32 @@ def start_fleet_alarms(spark: SparkSession, data_dir: str, run: StreamRun) -> Ru
         )
 
     def start_fuel_stage() -> RunningJob:
-        enriched = watermarked(log.stream(ENRICHED, "message_id bigint, enqueued_time bigint, body binary"))
+        enriched = watermarked(log.stream(ENRICHED, MESSAGE_SCHEMA))
         readings = telemetry.decode_telemetry(enriched, with_weather=True)
-        low = stream_fuel_outliers(readings, direction="below", details=["car_id"])
+        low = stream_fuel_outliers(readings, window_seconds, "below", details=["car_id"])
         raised = telemetry.encode_messages(low.withColumn("alarm_type", F.lit(alarms.LOW_FUEL)), alarms.alarm_text())
         columns = ["message_id", "enqueued_time", "body", "alarm_type", "car_id", "fuel_efficiency", "fuel_avg"]
         query = run.for_each_batch(raised.select(F.lit(ALARMS).alias("topic"), *columns), log.publish, "fuel")
         return RunningJob((query,), read_alarms)
 
-    return run.chain(run.for_each_batch(routed, log.publish, "routing"), start_fuel_stage)
+    routing = run.for_each_batch(messages, _router(spark, data_dir, log, threshold), "routing")
+    return run.chain(routing, start_fuel_stage)
 
 
 def fleet_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pressure and fuel alarms of the two-stage live job, with redeliveries counted once."""
     return start_fleet_alarms(spark, data_dir, StreamRun.backlog(spark, "fleet-alarms")).finish()
+
+
+def forward_topic(log: TopicLog, topic: str, target: Endpoint, run: StreamRun) -> RunningJob:
+    """Send each message of a topic on to ``target``. A broker gets it at least once, files exactly once."""
+    messages = log.stream(topic, MESSAGE_SCHEMA)
+    query = run.start(messages.sparkSession, write_messages(messages, target), f"forward-{topic}")
+    return RunningJob((query,), lambda: log.read(topic, MESSAGE_SCHEMA))
+
+
+def start_forwarding(
+    spark: SparkSession, run_folder: str, run: StreamRun, servers: str, topic: str = ALARMS
+) -> RunningJob:
+    """Send a topic in a fleet run's folder on to the topic of the same name on the Kafka ``servers``."""
+    return forward_topic(TopicLog(spark, run_folder), topic, Endpoint.kafka_sink(servers, topic), run)

@@ -111,7 +111,7 @@ def fuel_outlier_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_fuel_above_means(spark: SparkSession, data_dir: str, run: StreamRun, window_seconds: int = DAY) -> RunningJob:
     """Append every pair of a reading and a mean that it beats to the run's folder as JSON."""
     pairs = stream_above_condition_means(_enriched_readings(spark, data_dir, run), window_seconds)
-    return run.write_json(pairs.select("message_id", "window_start", *_OUTLIER_COLUMNS))
+    return run.write_json(pairs.select("message_id", "window_start", *_OUTLIER_COLUMNS), max_files=None)
 
 
 def fuel_above_means_stream(spark: SparkSession, data_dir: str) -> DataFrame:

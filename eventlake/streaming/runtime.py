@@ -16,6 +16,9 @@ TRIGGER_INTERVAL = "10 seconds"
 LATENESS_SECONDS = 60
 MAX_FILES_PER_BATCH = 8
 
+# Gets a micro-batch and its name. After a failure it is called again with the same of both.
+BatchHandler = Callable[[DataFrame, str], None]
+
 _TELEMETRY_TABLES = ("fleet_messages", "enriched_messages")
 
 # Used unless the session chooses otherwise. RocksDB keeps state off the heap, where a backlog can't fit.
@@ -112,13 +115,13 @@ class StreamRun:
         """Append each row once to the Parquet folder ``<folder>/<stage>``."""
         return self._append(stream, "parquet", f"{self.folder}/{stage}", stage)
 
-    def write_json(self, stream: DataFrame, max_files: int = MAX_FILES_PER_BATCH) -> RunningJob:
-        """Append each row once to the run's folder, in at most ``max_files`` JSON files per batch."""
+    def write_json(self, stream: DataFrame, max_files: int | None = MAX_FILES_PER_BATCH) -> RunningJob:
+        """Append each row once to the run's folder, in at most ``max_files`` JSON files per batch, if given."""
         # Coalescing instead would also squeeze the stateful stage into that many tasks.
-        return self._append(stream.repartition(max_files), "json", self.folder, "main")
+        return self._append(stream.repartition(max_files) if max_files else stream, "json", self.folder, "main")
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], stage: str = "main", mode: str = "append"
+        self, stream: DataFrame, handle: BatchHandler, stage: str = "main", mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle(rows, batch name)`` per micro-batch. A replayed batch comes with the same name."""
         writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, no: handle(rows, f"{stage}-{no}"))

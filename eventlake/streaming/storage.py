@@ -1,7 +1,5 @@
 """Live jobs on object-store notifications."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,17 +12,14 @@ from eventlake.session import small_table
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.topics import TopicLog
 from eventlake.streaming.redeliveries import drop_redeliveries
-from eventlake.streaming.runtime import RunningJob, StreamRun
-
-# Gets a micro-batch of changes and its name. After a failure it is called again with the same of both.
-ObjectAction = Callable[[DataFrame, str], None]
+from eventlake.streaming.runtime import BatchHandler, RunningJob, StreamRun
 
 _ACTION_LOG_SCHEMA = (
     "request_id bigint, received_at timestamp, bucket string, object_key string, size_bytes bigint, event_name string"
 )
 
 
-def apply_object_action(requests: DataFrame, action: ObjectAction, run: StreamRun) -> StreamingQuery:
+def apply_object_action(requests: DataFrame, action: BatchHandler, run: StreamRun) -> StreamingQuery:
     """Run ``action`` on each batch's changes, and publish the rest to ``subscriptions`` and ``rejects``.
 
     An action that raises stops the stream, and resuming the run repeats that batch.
@@ -41,7 +36,7 @@ def apply_object_action(requests: DataFrame, action: ObjectAction, run: StreamRu
     return run.for_each_batch(requests, handle)
 
 
-def log_action(log: TopicLog) -> ObjectAction:
+def log_action(log: TopicLog) -> BatchHandler:
     """The action that adds each change, once, to the topic ``actions``."""
     return lambda changes, name: log.publish(changes.withColumn("topic", F.lit("actions")), f"action-{name}")
 

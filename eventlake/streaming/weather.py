@@ -24,7 +24,8 @@ def stream_weather_join(
 
     Which one is the latest is known only when both streams have passed the reading. So the observations
     that can apply to a cell and period are gathered, and when the period closes each of its readings picks
-    from that one row. A shorter period answers sooner and repeats each observation more often.
+    from that one row. Readings are timed to the second, so the row needs at most one observation for each
+    second of its period. A shorter period answers sooner and repeats each observation more often.
 
     Spark doesn't checkpoint how far each stream has come, so after a restart no period closes until both
     have delivered again. Readings wait for that; none is lost.
@@ -41,8 +42,10 @@ def stream_weather_join(
     reach = complete_observations(observations).withColumn("start", F.explode(starts))
     candidates = (
         in_periods(reach, F.timestamp_seconds("start"))
+        .groupBy(*CELL, "period", F.greatest("start", F.ceil(F.unix_micros("observed_at") / 1e6)))
+        .agg(F.max(F.struct("observed_at", *REPORT)).alias("report"))
         .groupBy(*CELL, "period")
-        .agg(F.sort_array(F.collect_set(F.struct("observed_at", *REPORT)), asc=False).alias("reports"))
+        .agg(F.sort_array(F.collect_list("report"), asc=False).alias("reports"))
         .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     )
     located = telemetry.with_position(readings).dropna(subset=CELL)

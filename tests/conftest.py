@@ -16,6 +16,9 @@ from tests.odd_tables import write_odd_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # The tests are many short jobs, for which quick compilation and shared classes matter most.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }

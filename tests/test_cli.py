@@ -17,6 +17,14 @@ def test_query_writes_parquet_and_takes_parameters(spark, small_dir, output_dir)
     assert [row.threshold for row in spark.read.parquet(output_dir).collect()] == [1.5]
 
 
+def test_a_load_takes_a_date_and_its_table_can_be_shown(spark, small_dir, output_dir, capsys):
+    main(["job", "archive", "--data", small_dir, "--output", output_dir, "--set", "last_day=2025-03-10"])
+    days = SnapshotTable(spark, f"{output_dir}/archive").read().select("enqueue_date").distinct().collect()
+    assert [str(day) for (day,) in days] == ["2025-03-10"]
+    main(["show", f"{output_dir}/archive"])
+    assert "|2025-03-10" in capsys.readouterr().out
+
+
 def test_job_writes_its_tables(spark, small_dir, output_dir):
     main(["job", "labels", "--data", small_dir, "--output", output_dir])
     assert not SnapshotTable(spark, f"{output_dir}/label_lookup").read().isEmpty()

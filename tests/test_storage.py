@@ -5,7 +5,7 @@ import json
 import pytest
 
 from eventlake.operators.storage import inventory, notifications
-from eventlake.plans.storage.watch_job import run_envelope_load, run_storage_job
+from eventlake.plans.storage.watch_job import pending_subscriptions, run_envelope_load, run_storage_job
 from eventlake.sources.snapshots import SnapshotTable
 from tests.builders import ABSENT, frame, record, request, values
 
@@ -75,3 +75,9 @@ def test_bad_landed_envelopes_are_quarantined_with_their_file(spark, tmp_path, o
     assert values(envelopes, "request_id", "body_bytes", "subject") == [(1, 17, "é"), (2, 0, None)]
     (source,) = values(SnapshotTable(spark, f"{output_dir}/quarantine").read(), "source_file")
     assert source.endswith("/bad.json")
+
+
+def test_a_subscription_is_found_by_its_type_however_that_is_written(spark, tables):
+    escaped = request(1, body=r'{"Type":"\u0053ubscriptionConfirmation","TopicArn":"escaped"}')
+    tables.add("storage_notifications", [escaped, request(2, Subject="SubscriptionConfirmation")])
+    assert values(pending_subscriptions(spark, tables.path), "topic_arn") == ["escaped"]

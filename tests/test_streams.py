@@ -10,6 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from eventlake.functions.time import DAY, HOUR
 from eventlake.operators.fleet.alarms import ROUTED_SCHEMA
+from eventlake.operators.fleet.telemetry import well_formed
+from eventlake.operators.fleet.weather import enrich_weather
+from eventlake.plans.fleet.alarm_job import weather_history
 from eventlake.sources.landing import read_body_files
 from eventlake.sources.messages import Endpoint, read_messages, write_messages
 from eventlake.sources.topics import TopicLog
@@ -91,6 +94,37 @@ def test_a_runs_broker_replaces_only_the_telemetry_table(spark, late_readings, t
     assert [batch.numInputRows for batch in job.queries[0].recentProgress] == [7, 2]
 
 
+def test_live_jobs_see_the_weather_and_the_objects_stored_after_their_start(spark, tables, output_dir):
+    add_model(tables).add("fleet_messages", [message(1)]).add("cloud_events", [event("early", "otter")])
+    routing = fleet.start_sensor_routing(spark, tables.path, StreamRun(output_dir, "a", "100 milliseconds"))
+    captions = images.start_caption_outbox(spark, tables.path, StreamRun(output_dir, "b", "100 milliseconds"))
+    for job in (routing, captions):
+        job.queries[0].processAllAvailable()
+    tables.add("weather_observations", [observation(1, 0)]).add("stored_objects", [stored("otter", image_of(1))])
+    tables.add("fleet_messages", [message(2)]).add("cloud_events", [event("late", "otter")])
+    for job in (routing, captions):
+        job.queries[0].processAllAvailable()
+        job.stop()
+    assert values(routing.read_output(), "message_id", "route") == [(1, "reject"), (2, "enriched")]
+    assert values(captions.read_output(), "event_id") == ["late"]
+
+
+def test_a_stream_can_be_enriched_from_weather_too_large_to_broadcast(spark, odd_dir, as_if_huge, run):
+    enriched = enrich_weather(well_formed(run.read(spark, odd_dir, "fleet_messages")), weather_history(spark, odd_dir))
+    expected = defined_rows(odd_dir, "weather_enrichment")
+    assert_same_rows(run.write_parquet(enriched.select(*expected.column_names)).finish().distinct(), expected)
+
+
+def test_forwarding_sends_each_published_alarm_on_once(spark, tables, run, tmp_path):
+    target = Endpoint.files(str(tmp_path / "forwarded"))
+    for car in ("7", "8"):
+        tables.add("fleet_messages", [message(int(car), car=car, pressure=1)])
+        fleet.start_sensor_routing(spark, tables.path, run).finish()
+        fleet.forward_topic(TopicLog(spark, run.folder), "alarms", target, run).finish()
+    bodies = values(spark.read.parquet(target.options["path"]), "body")
+    assert [json.loads(body)["ID"] for body in bodies] == ["7", "8"]
+
+
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, tables, run):
     tables.add("fleet_messages", [message(2**60)] * 5000 + [message(2**60 + 1)]).add("fleet_messages", [message(2**60)])
     job = run.write_parquet(drop_redeliveries(run.read(spark, tables.path, "fleet_messages"), ["message_id"]))
