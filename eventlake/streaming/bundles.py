@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.numbers import hash_bucket
+
 # A block has 4,096 ids. Like the numbers of salts, this is fixed for the life of a checkpoint.
 _BLOCK_BITS = 12
 
@@ -19,6 +21,16 @@ def id_block() -> Column:
     return F.shiftright("message_id", _BLOCK_BITS)
 
 
+def block_salt(salts: int, block: Column | str = "block") -> Column:
+    """A further join key that spreads the bundles of a busy key over ``salts`` tasks."""
+    return hash_bucket(salts, block)
+
+
+def every_salt(salts: int) -> Column:
+    """One row per salt, for the side of a join that all bundles of a key have to meet."""
+    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+
+
 def bundle(messages: DataFrame, keys: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
     """Per ``keys`` and ``block``, the distinct ``members``: structs of ``message_id`` and ``columns``.
 

@@ -12,7 +12,7 @@ from eventlake.functions.time import MINUTE, period_start, plus_seconds
 from eventlake.operators.fleet import telemetry
 from eventlake.operators.fleet.alarms import is_low_pressure
 from eventlake.operators.fleet.weather import CELL
-from eventlake.streaming.bundles import bundle, settled_messages
+from eventlake.streaming.bundles import block_salt, bundle, every_salt, settled_messages
 from eventlake.streaming.runtime import LATENESS_SECONDS, RunningJob, StreamRun, close_periods
 
 # The join keys over which one car's readings are spread. Fixed for the life of a checkpoint.
@@ -108,11 +108,11 @@ def stream_pressure_losses(
         .groupBy("car_id", "period")
         .agg(F.array(*peak_before).alias("peaks"), F.min(F.when(second >= 0, pressure)).alias("lowest"))
         .where(F.array_max("peaks").cast("double") - F.col("lowest") > drop)
-        .select("car_id", "period", "peaks", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
+        .select("car_id", "period", "peaks", every_salt(_SALTS).alias("salt"))
     )
     waiting = bundle(in_periods(own_period), ["car_id", "period"], ["enqueued_time", "tire_pressure"])
     judged = (
-        waiting.withColumn("salt", F.pmod("block", F.lit(_SALTS)).cast("int"))
+        waiting.withColumn("salt", block_salt(_SALTS))
         .join(suspect_periods, ["car_id", "period", "salt"])
         .select("car_id", "period", "peaks", F.inline("members"))
         .withColumn("recent_peak", F.get("peaks", second.cast("int")))

@@ -10,12 +10,12 @@ from eventlake.functions.time import DAY
 from eventlake.operators.fleet import alarms, fuel, telemetry
 from eventlake.session import materialize
 from eventlake.sources.topics import TopicLog
-from eventlake.streaming.bundles import bundle, id_block
+from eventlake.streaming.bundles import block_salt, bundle, every_salt, id_block
 from eventlake.streaming.runtime import LATENESS_SECONDS, MAX_FILES_PER_BATCH, RunningJob, StreamRun
 
 # A live stream has one open window and a handful of conditions. Salting spreads their readings over
 # this many join keys each. The number is fixed for the life of a checkpoint.
-SALTS = 64
+SALTS = 512
 
 _OUTLIER_COLUMNS = ("weather_condition", "enqueued_at", *telemetry.SENSOR_FIELDS.values(), "fuel_avg")
 _BATCH_ALARM_SCHEMA = (
@@ -52,10 +52,10 @@ def stream_fuel_outliers(
     """
     comparable = fuel.comparable(readings)
     means = comparable.groupBy(*_window_keys(window_seconds)).agg(
-        F.avg("fuel_efficiency").alias("fuel_avg"), F.collect_set(F.pmod(id_block(), F.lit(SALTS))).alias("salt")
+        F.avg("fuel_efficiency").alias("fuel_avg"), F.collect_set(block_salt(SALTS, id_block())).alias("salt")
     )
     waiting = bundle(comparable, _window_keys(window_seconds), ["enqueued_time", "fuel_efficiency", *details])
-    joined = waiting.withColumn("salt", F.pmod("block", F.lit(SALTS))).join(
+    joined = waiting.withColumn("salt", block_salt(SALTS)).join(
         means.withColumn("salt", F.explode("salt")), ["window", "weather_condition", "salt"]
     )
     compared = joined.select("weather_condition", "fuel_avg", F.inline("members"))
@@ -69,7 +69,7 @@ def stream_above_condition_means(readings: DataFrame, window_seconds: int) -> Da
     """
     comparable = fuel.comparable(readings)
     means = stream_fuel_stats(comparable, window_seconds).select(
-        *fuel.GROUP, "fuel_avg", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+        *fuel.GROUP, "fuel_avg", every_salt(SALTS).alias("salt")
     )
     salted = comparable.withColumn("salt", hash_bucket(SALTS, "message_id")).drop("enqueued_at")
     pairs = salted.join(means, ["weather_condition", "salt"]).where(fuel.deviates("above"))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from eventlake.functions.time import HOUR, period_start, periods_between, plus_seconds
 from eventlake.operators.fleet import telemetry
 from eventlake.operators.fleet.weather import CELL, MAX_AGE_SECONDS, REPORT, complete_observations
-from eventlake.streaming.bundles import bundle
+from eventlake.streaming.bundles import block_salt, bundle, every_salt
 from eventlake.streaming.runtime import LATENESS_SECONDS, RunningJob, StreamRun, close_periods
 
 # The join keys over which one cell's readings are spread. Fixed for the life of a checkpoint.
-_SALTS = 8
+SALTS = 8
 
 
 def stream_weather_join(
@@ -19,6 +19,7 @@ def stream_weather_join(
     max_age_seconds: int = MAX_AGE_SECONDS,
     period_seconds: int = HOUR,
     lateness_seconds: int | None = LATENESS_SECONDS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Each distinct reading with its cell's latest observation that is under ``max_age_seconds`` old.
 
@@ -46,14 +47,14 @@ def stream_weather_join(
         .agg(F.max(F.struct("observed_at", *REPORT)).alias("report"))
         .groupBy(*CELL, "period")
         .agg(F.sort_array(F.collect_list("report"), asc=False).alias("reports"))
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        .withColumn("salt", every_salt(salts))
     )
     located = telemetry.with_position(readings).dropna(subset=CELL)
     waiting = bundle(
         in_periods(located, period_start("enqueued_at", period_seconds)), [*CELL, "period"], ["car_id", "enqueued_at"]
     )
     return (
-        waiting.withColumn("salt", F.pmod("block", F.lit(_SALTS)).cast("int"))
+        waiting.withColumn("salt", block_salt(salts))
         .join(candidates, [*CELL, "period", "salt"])
         .select("reports", F.inline("members"))
         .select("message_id", "car_id", F.inline(F.slice(F.filter("reports", applies), 1, 1)))
@@ -61,13 +62,11 @@ def stream_weather_join(
     )
 
 
-def start_weather_join(
-    spark: SparkSession, data_dir: str, run: StreamRun, lateness_seconds: int | None = LATENESS_SECONDS
-) -> RunningJob:
-    """Append the enriched readings to Parquet."""
+def start_weather_join(spark: SparkSession, data_dir: str, run: StreamRun, **settings) -> RunningJob:
+    """Append the enriched readings to Parquet. ``settings`` are those of ``stream_weather_join``."""
     readings = telemetry.well_formed(run.read(spark, data_dir, "fleet_messages"))
     observations = run.read(spark, data_dir, "weather_observations")
-    return run.write_parquet(stream_weather_join(readings, observations, lateness_seconds=lateness_seconds))
+    return run.write_parquet(stream_weather_join(readings, observations, **settings))
 
 
 def weather_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
