@@ -62,6 +62,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """A raw table as a stream of its files. Without a cap, all that has landed is one micro-batch."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -27,7 +27,7 @@ def block_salt(salts: int, block: Column | str = "block") -> Column:
 
 
 def every_salt(salts: int) -> Column:
-    """One row per salt, for the side of a join that all bundles of a key have to meet."""
+    """One row per salt, for the side of a join that all rows of a key have to meet."""
     return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
 
 

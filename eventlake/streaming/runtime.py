@@ -1,6 +1,7 @@
 """Starting, resuming and finishing streams."""
 
 import contextlib
+import threading
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = threading.Lock()
 
 
 @contextlib.contextmanager
@@ -108,7 +110,7 @@ class StreamRun:
         """Start any writer with this run's trigger and the stage's checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.root}/checkpoints/{self.run_id}/{stage}"
-        with _state_defaults(spark):
+        with _STARTING, _state_defaults(spark):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
     def write_parquet(self, stream: DataFrame, stage: str = "main") -> RunningJob:

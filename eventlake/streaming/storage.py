@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.functions.numbers import hash_bucket
 from eventlake.functions.time import DAY, HOUR, MINUTE, millis_between, period_start, periods_between, utc_date
 from eventlake.operators.images.events import BUCKET_BASE_URL, event_urls
 from eventlake.operators.storage import inventory
@@ -11,9 +12,13 @@ from eventlake.plans.storage.watch_job import storage_outputs
 from eventlake.session import small_table
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.topics import TopicLog
+from eventlake.streaming.bundles import every_salt
 from eventlake.streaming.redeliveries import drop_redeliveries
 from eventlake.streaming.runtime import BatchHandler, RunningJob, StreamRun
 
+# The join keys over which one URL's announcements are spread. Fixed for the life of a checkpoint.
+SALTS = 4
+
 _ACTION_LOG_SCHEMA = (
     "request_id bigint, received_at timestamp, bucket string, object_key string, size_bytes bigint, event_name string"
 )
@@ -97,38 +102,39 @@ def stream_upload_matches(
     within_seconds: int = MINUTE,
     lateness_seconds: int = DAY,
     base_url: str = BUCKET_BASE_URL,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Each distinct upload with the distinct events that announce its URL within ``within_seconds``.
 
-    The join key has a time slot besides the URL. An object that is overwritten all day is thus spread over
-    many tasks, and is compared only with announcements of about the same time.
+    The join key has a time slot besides the URL, so an object that is overwritten all day is compared only
+    with announcements of about the same time. A burst of announcements for one URL is spread over ``salts``.
     """
     delay, slot_seconds = f"{lateness_seconds} seconds", 2 * within_seconds
     tolerance = F.expr(f"INTERVAL {within_seconds} SECONDS")
-    earliest, latest = F.col("uploaded_at") - tolerance, F.col("uploaded_at") + tolerance
+    earliest, latest = F.col("event_time") - tolerance, F.col("event_time") + tolerance
     uploads = (
         inventory.uploads(inventory.complete_records(requests), base_url)
         .withWatermark("uploaded_at", delay)
         .transform(drop_redeliveries, ["url", "uploaded_at"])
-        .withColumn("slot", F.explode(periods_between(earliest, latest, slot_seconds)))
+        .withColumns({"slot": F.unix_seconds(period_start("uploaded_at", slot_seconds)), "salt": every_salt(salts)})
     )
     announcements = (
         event_urls(events, base_url)
-        .select("event_id", "event_time", "url")
+        .select("event_id", "event_time", "url", hash_bucket(salts, "event_id").alias("salt"))
         .dropna()
         .withWatermark("event_time", delay)
         .transform(drop_redeliveries, ["event_id", "event_time"])
-        .withColumn("slot", F.unix_seconds(period_start("event_time", slot_seconds)))
+        .withColumn("slot", F.explode(periods_between(earliest, latest, slot_seconds)))
     )
-    matches = uploads.join(announcements, ["url", "slot"]).where(F.col("event_time").between(earliest, latest))
+    matches = uploads.join(announcements, ["url", "slot", "salt"]).where(F.col("uploaded_at").between(earliest, latest))
     lag = F.floor(millis_between("uploaded_at", "event_time")).alias("lag_ms")
     return matches.select("event_id", "uploaded_at", "url", lag)
 
 
-def start_upload_matches(spark: SparkSession, data_dir: str, run: StreamRun) -> RunningJob:
-    """Append the matches to Parquet."""
+def start_upload_matches(spark: SparkSession, data_dir: str, run: StreamRun, **settings) -> RunningJob:
+    """Append the matches to Parquet. ``settings`` are those of ``stream_upload_matches``."""
     requests, events = (run.read(spark, data_dir, table) for table in ("storage_notifications", "cloud_events"))
-    return run.write_parquet(stream_upload_matches(requests, events))
+    return run.write_parquet(stream_upload_matches(requests, events, **settings))
 
 
 def upload_event_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:

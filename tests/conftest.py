@@ -11,6 +11,13 @@ from eventlake.session import build_session
 from tests.builders import Tables
 from tests.odd_tables import write_odd_tables
 
+# Nothing counts as small, and hot keys are cut and salted.
+HUGE_INPUT_SETTINGS = {
+    MIN_SLICE_ROWS_SETTING: "1",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -47,10 +54,17 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Take the paths meant for large input: nothing counts as small, and hot keys are cut and salted."""
-    configure(
-        {MIN_SLICE_ROWS_SETTING: "1", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    )
+    """Take the paths meant for large input until the end of the test."""
+    configure(HUGE_INPUT_SETTINGS)
+
+
+@pytest.fixture(scope="session")
+def unusual_spark(spark):
+    """A second session that takes the paths meant for large input, in a time zone far from UTC."""
+    session = spark.newSession()
+    for key, value in (HUGE_INPUT_SETTINGS | {"spark.sql.session.timeZone": "Asia/Kathmandu"}).items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Every query with an exact result returns the rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,16 +12,28 @@ from tests.compare import assert_same_rows, defined_rows
 DEFINED = sorted(path.stem for path in Path(eventlake.__file__).parent.rglob("*.sql") if path.stem in QUERIES)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    expected = defined_rows(sample_dir, name)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def inputs(spark, sample_dir, unusual_spark, odd_dir) -> dict:
+    """The session and the folder for each kind of tables. The odd ones get the plans for huge input."""
+    return {"sample": (spark, sample_dir), "odd": (unusual_spark, odd_dir)}
+
+
+@pytest.fixture(scope="module")
+def results(request, inputs):
+    """The future rows of the selected cases. They run four at a time, since most of their time is planning."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["kind"]): pool.submit(lambda name, kind: QUERIES[name](*inputs[kind]).toArrow(), **case)
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("kind", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_tables_with_the_plans_for_huge_input(spark, odd_dir, as_if_huge, configure, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    expected = defined_rows(odd_dir, name)
+def test_rows_equal_the_definition(inputs, results, name, kind):
+    _, data_dir = inputs[kind]
+    expected = defined_rows(data_dir, name)
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(results[name, kind].result(), expected)

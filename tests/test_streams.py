@@ -125,6 +125,11 @@ def test_forwarding_sends_each_published_alarm_on_once(spark, tables, run, tmp_p
     assert [json.loads(body)["ID"] for body in bodies] == ["7", "8"]
 
 
+def test_a_stream_does_not_start_on_a_missing_table(spark, tmp_path, run):
+    with pytest.raises(FileNotFoundError, match="enriched_messages"):
+        fuel.start_fuel_stats(spark, str(tmp_path), run)
+
+
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, tables, run):
     tables.add("fleet_messages", [message(2**60)] * 5000 + [message(2**60 + 1)]).add("fleet_messages", [message(2**60)])
     job = run.write_parquet(drop_redeliveries(run.read(spark, tables.path, "fleet_messages"), ["message_id"]))
@@ -275,7 +280,8 @@ def test_uploads_too_old_to_match_are_released(spark, tables, run):
     tables.add("cloud_events", [event("a", url, 40), event("b", url, 160), event("later", "other", 3 * DAY)])
     job = storage.start_upload_matches(spark, tables.path, run)
     assert values(job.finish(), "event_id", "lag_ms") == [("a", -60_000), ("b", 60_000)]
-    assert state_rows(job) == 5
+    # Only the last upload and event remain: each once as seen, and in the join per salt or per slot.
+    assert state_rows(job) == (1 + storage.SALTS) + (1 + 2)
 
 
 def test_a_failing_action_stops_the_stream_and_the_restart_repeats_its_batch(spark, tables, run):
