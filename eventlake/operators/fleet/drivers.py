@@ -22,9 +22,9 @@ def enrich_driver(readings: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def mark_periods(assignments: DataFrame) -> DataFrame:
-    """The effective entries, with ``starts_period`` where the driver changes and that period's ``valid_to``.
+    """The effective entries, with ``starts_period`` where the car changes hands and that period's ``valid_to``.
 
-    Entries that only confirm the driver are kept, because a backdated entry can make them a change.
+    Entries that only confirm who has the car are kept, because a backdated entry can make them a change.
     """
     entries = in_order(effective_entries(assignments), ["car_id"], ["assigned_at"])
     entries = entries.scan(before=previous(F.struct("driver_id"))).settled()

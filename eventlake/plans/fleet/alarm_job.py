@@ -81,7 +81,7 @@ def run_fleet_job(
 
 
 def fleet_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pressure and fuel alarm of the stored telemetry, with the driver and weather at the time."""
+    """Every pressure and fuel alarm of the stored telemetry, with the car's driver and weather at the time."""
     return run_fleet_job(spark, data_dir, new_work_folder(spark, "fleet-job"))
 
 

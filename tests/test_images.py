@@ -153,6 +153,20 @@ def test_every_event_gets_one_outcome_and_only_captions_reach_the_outbox(spark,
     assert values(SnapshotTable(spark, f"{output_dir}/outbox").read(), "media_url", "phrase") == [("otter", "an otter")]
 
 
+def test_with_download_hosts_the_stored_objects_are_not_used_and_other_hosts_fail(spark, uploads, output_dir):
+    outcomes = run_classification_job(spark, uploads, output_dir, download_hosts=["objects.example"])
+    assert set(values(outcomes, "outcome")) == {"fetch_failed", "malformed", "unsupported"}
+
+
+def test_a_model_that_cannot_be_loaded_stops_the_job_before_any_output(spark, uploads, output_dir):
+    def load_model():
+        raise OSError("no such model")
+
+    with pytest.raises(OSError, match="no such model"):
+        run_classification_job(spark, uploads, output_dir, load_model=load_model)
+    assert not SnapshotTable(spark, f"{output_dir}/outcomes").exists()
+
+
 def test_fetching_stores_the_announced_bytes_and_lists_the_failures(spark, uploads, output_dir):
     run_object_fetch(spark, uploads, output_dir)
     fetched, failed = (SnapshotTable(spark, f"{output_dir}/{name}").read() for name in ("fetched", "failed_downloads"))
