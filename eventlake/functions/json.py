@@ -1,6 +1,6 @@
 """Strict JSON access.
 
-``from_json`` reads ``7`` as ``"7"`` and keeps half of a cut document. Values are therefore parsed as
+Plain ``from_json`` reads ``7`` as ``"7"`` and keeps half of a cut document. Values are therefore parsed as
 variants, which remember their JSON type, and are converted only after that type has been checked.
 """
 
@@ -11,12 +11,26 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.numbers import finite
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
+
+
+def parse_whole(text: Column, schema: str) -> Column:
+    """A struct of ``schema``, or null unless ``text`` is a standard JSON object that fits it throughout."""
+    parsed = F.from_json(text, f"{schema}, _corrupt string", _STANDARD_JSON)
+    # The lambda lets the struct be tested and returned without parsing it twice.
+    return F.get(F.filter(F.array(parsed), lambda value: value["_corrupt"].isNull()), 0)
 
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
-    """A struct with one variant per key (case matters), or null unless ``text`` is a JSON object."""
-    return F.try_parse_json(text).try_cast(f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
+    """A struct with one variant per key, or null unless ``text`` is a JSON object.
+
+    Case matters, and of a repeated key the last one counts.
+    """
+    return parse_whole(text, ", ".join(f"{key} variant" for key in keys))
 
 
 def is_given(value: Column) -> Column:

@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eventlake.functions.json import STANDARD_JSON
+from eventlake.functions.json import parse_whole
 from eventlake.operators.columns import compute_once
 
 # Takes the JSON text of a request; returns a status and the JSON text of the answer.
@@ -36,15 +37,10 @@ def enrich_with_function(
     # Marked non-deterministic so that the optimizer never repeats a call.
     replies = rows.withColumn("_reply", call.asNondeterministic()(request))
     succeeded = F.col("_reply.status") == STATUS_OK
-    options = STANDARD_JSON | {"columnNameOfCorruptRecord": "_unreadable"}
-    parsed = F.from_json("_reply.body", f"{answer_schema}, _unreadable string", options)
-    answers = compute_once(replies, "_answer", F.when(succeeded, parsed))
-    readable = F.col("_answer").isNotNull() & F.col("_answer._unreadable").isNull()
-    status = F.when(succeeded & ~readable, STATUS_UNREADABLE_ANSWER).otherwise(F.col("_reply.status"))
-    fields = answers.schema["_answer"].dataType.names[:-1]
-    return answers.withColumns(
-        {"status": status} | {field: F.when(readable, F.col("_answer")[field]) for field in fields}
-    ).drop("_reply", "_answer")
+    answers = compute_once(replies, "_answer", F.when(succeeded, parse_whole(F.col("_reply.body"), answer_schema)))
+    status = F.when(succeeded & F.col("_answer").isNull(), STATUS_UNREADABLE_ANSWER).otherwise(F.col("_reply.status"))
+    fields = {name: F.col("_answer")[name] for name in StructType.fromDDL(answer_schema).names}
+    return answers.withColumns({"status": status} | fields).drop("_reply", "_answer")
 
 
 def _call_safely(client: JsonClient, request: str) -> tuple[int, str | None]:

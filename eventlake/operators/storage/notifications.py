@@ -91,15 +91,13 @@ def decode_object_records(notifications: DataFrame) -> DataFrame:
     The other outcomes are ``'bad_envelope'``, ``'subscription'``, ``'bad_message'`` and ``'no_records'``.
     Every type but a subscription is data, whatever its topic or event name.
     """
-    schema = f"Records array<{_variant_schema(RECORD_LAYOUT)}>, _corrupt string"
-    parsed = F.from_json("message", schema, json.STANDARD_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = json.parse_whole(F.col("message"), f"Records array<{_variant_schema(RECORD_LAYOUT)}>")
     rows = compute_once(notifications, "_parsed", F.when(F.col("envelope_type") != SUBSCRIPTION_TYPE, parsed))
     records = F.col("_parsed.Records")
-    is_corrupt = F.col("_parsed").isNull() | F.col("_parsed._corrupt").isNotNull()
     outcome = (
         F.when(~F.col("well_formed"), "bad_envelope")
         .when(F.col("envelope_type") == SUBSCRIPTION_TYPE, "subscription")
-        .when(is_corrupt | ~_all_fit_layout("_parsed.Records"), "bad_message")
+        .when(F.col("_parsed").isNull() | ~_all_fit_layout("_parsed.Records"), "bad_message")
         .when(F.size(records) > 0, "change")
         .otherwise("no_records")
     )

@@ -46,12 +46,19 @@ def test_unwrapping_notifications_and_naming_predictions_need_no_shuffle(spark,
 
 
 @pytest.mark.parametrize(
-    "name", ["telemetry_decode", "weather_enrichment", "publisher_quality_report", "fuel_stats_rollup", "prefix_usage"]
+    ("name", "json_layers"),
+    [
+        ("telemetry_decode", 1),
+        ("weather_enrichment", 1),
+        ("publisher_quality_report", 1),
+        ("fuel_stats_rollup", 1),
+        ("prefix_usage", 2),
+    ],
 )
-def test_a_body_is_parsed_once_in_the_jvm_by_code_that_gets_compiled(spark, small_dir, plan_of, name):
+def test_a_body_is_parsed_once_in_the_jvm_by_code_that_gets_compiled(spark, small_dir, plan_of, name, json_layers):
     rows = QUERIES[name](spark, small_dir)
     plan = plan_of(rows)
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("from_json(") == json_layers and "Python" not in plan
     method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
     assert max(map(int, method_sizes)) < LONGEST_COMPILED_METHOD
 

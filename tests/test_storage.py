@@ -81,3 +81,8 @@ def test_a_subscription_is_found_by_its_type_however_that_is_written(spark, tabl
     escaped = request(1, body=r'{"Type":"\u0053ubscriptionConfirmation","TopicArn":"escaped"}')
     tables.add("storage_notifications", [escaped, request(2, Subject="SubscriptionConfirmation")])
     assert values(pending_subscriptions(spark, tables.path), "topic_arn") == ["escaped"]
+
+
+def test_of_a_repeated_key_the_last_one_counts(spark):
+    repeated = request(1, body='{"Note":1,"Note":2,"TopicArn":"first","TopicArn":"last"}')
+    assert values(notifications.decode_notifications(requests(spark, repeated)), "topic_arn") == ["last"]
