@@ -1,6 +1,6 @@
 """Everything that can be run by name: queries, batch jobs and streams."""
 
-from eventlake.plans import backfill
+from eventlake.plans import backfill, census
 from eventlake.plans.fleet import (
     alarm_job,
     audits,
@@ -9,15 +9,17 @@ from eventlake.plans.fleet import (
     estimates,
     fuel_reports,
     hindsight,
+    replay,
     training,
 )
 from eventlake.plans.fleet import loads as fleet_loads
-from eventlake.plans.images import classify_job, evaluation
+from eventlake.plans.images import classify_job, evaluation, folder_job
 from eventlake.plans.images import loads as image_loads
 from eventlake.plans.images import reports as image_reports
 from eventlake.plans.storage import loads as storage_loads
 from eventlake.plans.storage import reports as storage_reports
 from eventlake.plans.storage import watch_job
+from eventlake.streaming import arrivals, enrichment, image_catalog
 from eventlake.streaming import cars as car_streams
 from eventlake.streaming import fleet as fleet_streams
 from eventlake.streaming import fuel as fuel_streams
@@ -100,6 +102,8 @@ QUERIES = {
         watch_job.pending_subscriptions,
         watch_job.object_records_all,
         backfill.daily_run_ledger,
+        census.payload_field_census,
+        replay.quarantine_replay_job,
         car_streams.silent_car_stream,
         car_streams.cell_alarm_rate_stream,
         car_streams.rapid_pressure_loss_stream,
@@ -109,7 +113,9 @@ QUERIES = {
         fuel_streams.fuel_stats_stream,
         fuel_streams.fuel_outlier_stream,
         fuel_streams.fuel_above_means_stream,
-        fuel_streams.fuel_batch_alarms_stream,
+        arrivals.fuel_batch_alarms_stream,
+        enrichment.live_enrichment_stream,
+        image_catalog.image_catalog_stream,
         image_streams.caption_outbox_stream,
         storage_streams.storage_action_stream,
         storage_streams.bucket_traffic_stream,
@@ -126,6 +132,7 @@ JOBS = {
     "car-states": fleet_loads.run_car_state_load,
     "driver-history": fleet_loads.run_driver_history_load,
     "fuel-stats": fleet_loads.run_fuel_stats_load,
+    "replay-quarantine": replay.run_quarantine_replay,
     "compact-outliers": compaction.run_outlier_compaction,
     "train-segments": training.run_segmentation,
     "train-fuel-model": training.run_fuel_model_training,
@@ -138,6 +145,7 @@ JOBS = {
     "score": classify_job.run_object_scoring,
     "score-new-contents": image_loads.run_score_load,
     "classify": classify_job.run_classification_job,
+    "classify-folder": folder_job.run_image_folder_job,
     "train-classifier": evaluation.run_classifier_training,
 }
 
@@ -145,12 +153,13 @@ JOBS = {
 STREAMS = {
     "sensor-routing": fleet_streams.start_sensor_routing,
     "fleet-alarms": fleet_streams.start_fleet_alarms,
+    "live-enrichment": enrichment.start_live_enrichment,
     "forward": fleet_streams.start_forwarding,
     "weather-join": weather_streams.start_weather_join,
     "fuel-stats": fuel_streams.start_fuel_stats,
     "fuel-outliers": fuel_streams.start_fuel_outliers,
     "fuel-above-means": fuel_streams.start_fuel_above_means,
-    "fuel-batch-alarms": fuel_streams.start_fuel_batch_alarms,
+    "fuel-batch-alarms": arrivals.start_fuel_batch_alarms,
     "alarm-suppression": car_streams.start_alarm_suppression,
     "silent-cars": car_streams.start_silent_cars,
     "pressure-losses": car_streams.start_pressure_losses,
@@ -158,5 +167,6 @@ STREAMS = {
     "storage-actions": storage_streams.start_storage_actions,
     "bucket-traffic": storage_streams.start_bucket_traffic,
     "upload-matches": storage_streams.start_upload_matches,
+    "image-catalog": image_catalog.start_image_catalog,
     "caption-outbox": image_streams.start_caption_outbox,
 }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
-_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def on_earth(latitude: Column, longitude: Column) -> Column:
@@ -16,7 +16,7 @@ def on_earth(latitude: Column, longitude: Column) -> Column:
 def parse_position(latitude: Column, longitude: Column) -> Column:
     """A ``(lat, lon)`` struct of doubles; null unless both texts are plain decimals within range."""
     lat, lon = latitude.try_cast("double"), longitude.try_cast("double")
-    plain = latitude.rlike(_PLAIN_DECIMAL) & longitude.rlike(_PLAIN_DECIMAL)
+    plain = latitude.rlike(PLAIN_DECIMAL) & longitude.rlike(PLAIN_DECIMAL)
     return F.when(plain & on_earth(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon")))
 
 

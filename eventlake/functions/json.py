@@ -19,10 +19,22 @@ _STANDARD_JSON = {
 
 
 def parse_whole(text: Column, schema: str) -> Column:
-    """A struct of ``schema``, or null unless ``text`` is a standard JSON object that fits it throughout."""
-    parsed = F.from_json(text, f"{schema}, _corrupt string", _STANDARD_JSON)
+    """A struct of ``schema``, or null unless all of ``text`` is one standard JSON object that fits it throughout.
+
+    ``from_json`` stops reading after the first value. So the text is parsed as the middle of a list, between two
+    markers that it can't forge because they hold its hash. Any further text breaks the list or changes its length.
+    """
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(listed, f"items array<struct<{schema}, _seal string>>, _corrupt string", _STANDARD_JSON)
+
+    def middle(value: Column) -> Column:
+        first, own, last = (F.get(value["items"], index) for index in range(3))
+        is_sealed = (F.size(value["items"]) == 3) & (first["_seal"] == seal) & (last["_seal"] == first["_seal"])
+        return F.when(value["_corrupt"].isNull() & is_sealed, own)
+
     # The lambda lets the struct be tested and returned without parsing it twice.
-    return F.get(F.filter(F.array(parsed), lambda value: value["_corrupt"].isNull()), 0)
+    return F.transform(F.array(parsed), middle)[0]
 
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:

@@ -45,6 +45,30 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of integers that aren't negative.
+
+    Where a key and its index fit one word, sorting those words is several times as fast as ``argsort``.
+    """
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+        return np.argsort(keys, kind="stable")
+    tagged = np.left_shift(keys, index_bits, dtype=np.int64)
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    tagged &= (1 << index_bits) - 1
+    return tagged
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of integers that aren't negative, sorted, and each one's index among them."""
+    order = sort_order(keys)
+    ordered, indices = keys[order], np.empty(len(keys), np.int64)
+    is_new = opens_run(ordered)
+    indices[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], indices
+
+
 def string_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings that aren't null, end to end, and the offsets between them."""
     if isinstance(strings, pa.ChunkedArray):

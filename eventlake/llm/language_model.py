@@ -193,8 +193,7 @@ class _Paths:
         Where hashes tie, equal paths may stay apart. They are then sent twice, which does no harm.
         """
         others = functools.reduce(lambda hashes, word: (hashes + word.view(np.uint64)) * arrays.GOLDEN, words[1:], 0)
-        keys = homes << 38 | (words[0] & 0xFFFFFF) << 14 | (others >> 50).view(np.int64)
-        order = np.argsort(keys, kind="stable")
+        order = arrays.sort_order(homes << 34 | (words[0] & 0x3FFFFF) << 12 | (others >> 52).view(np.int64))
         words = [word[order] for word in words]
         is_new = arrays.opens_run(*words)
         self.distinct, self.homes = [word[is_new] for word in words], homes[order[is_new]]
@@ -240,7 +239,7 @@ class _Shard:
         for length, word in enumerate(words, 1):
             going_on = word[rows] > 0
             rows, bits = rows[going_on], int(word.max(initial=0)).bit_length()
-            keys, nodes = np.unique(nodes[going_on] << bits | word[rows], return_inverse=True)
+            keys, nodes = arrays.distinct(nodes[going_on] << bits | word[rows])
             at_home = np.bincount(nodes, counts[rows] * (depths[rows] <= length))
             self._levels.append(_Nodes(keys >> bits, keys & ((1 << bits) - 1), at_home))
 

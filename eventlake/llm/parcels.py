@@ -7,7 +7,9 @@ compressed row, a *parcel*. A shard answers in the order it was asked, so answer
 Every step is a pure function of its shuffle input, and Spark can redo it after losing an executor.
 """
 
+import itertools
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from eventlake.llm.arrays import offsets_of
+from eventlake.llm.arrays import distinct, offsets_of
 from eventlake.llm.frames import shuffle_partitions
 
 PARCELS = "to int, sender int, size int, payload binary"
@@ -65,21 +67,39 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress columns. Numbers are laid out byte plane by byte plane, so that their high bytes all but vanish."""
-    planes = [column.view(np.uint8).reshape(-1, column.itemsize).T if column.ndim == 1 else column for column in columns]
-    return zstandard.compress(b"".join(plane.tobytes() for plane in planes), 1)
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit integers."""
+    return _payloads([numbers], np.array([len(numbers)]))[0]
 
 
-def unpack(payload: bytes, layout: np.dtype) -> list[np.ndarray]:
-    data = np.frombuffer(zstandard.decompress(payload), np.uint8)
-    size, columns = len(data) // layout.itemsize, []
-    for kind, offset in layout.fields.values():
-        own = data[offset * size : (offset + kind.itemsize) * size]
-        if kind.shape:
-            columns.append(own.reshape(size, kind.itemsize))
-        else:
-            columns.append(np.frombuffer(own.reshape(kind.itemsize, size).T.tobytes(), kind))
+def unpack(payload: bytes, size: int) -> np.ndarray:
+    return _columns([payload], np.array([size]), np.dtype([("number", "<i8")]))[0]
+
+
+def _payloads(columns: list[np.ndarray], sizes: np.ndarray) -> list[bytes]:
+    """Compress consecutive runs of records. A payload starts with the number of bytes that it keeps of each field.
+
+    Numbers are laid out byte plane by byte plane, without the high planes that are all zero.
+    """
+    largest = (int(column.view(f"u{column.itemsize}").max(initial=0)) for column in columns)
+    widths, parts = bytes((value.bit_length() + 7) // 8 for value in largest), []
+    for column, width in zip(columns, widths):
+        planes = (column.view(np.uint8)[plane :: column.itemsize].copy() for plane in range(width))
+        parts += [column] if column.ndim > 1 else planes
+    compress, offsets = zstandard.ZstdCompressor(1).compress, offsets_of(sizes).tolist()
+    return [compress(b"".join([widths, *(part[a:b] for part in parts)])) for a, b in itertools.pairwise(offsets)]
+
+
+def _columns(payloads: Iterable[bytes], sizes: np.ndarray, layout: np.dtype) -> list[np.ndarray]:
+    offsets = offsets_of(sizes).tolist()
+    columns = [np.zeros(offsets[-1], layout[name]) for name in layout.names]
+    for payload, (first, end) in zip(payloads, itertools.pairwise(offsets)):
+        data, at = np.frombuffer(zstandard.decompress(payload), np.uint8), len(columns)
+        for column, width in zip(columns, data[:at].tolist()):
+            own = column[first:end].view(np.uint8)
+            for part in [own.ravel()] if column.ndim > 1 else (own[plane :: column.itemsize] for plane in range(width)):
+                part[:] = data[at : at + len(part)]
+                at += len(part)
     return columns
 
 
@@ -91,11 +111,9 @@ def send(sender: int, to: np.ndarray, layout: np.dtype, *columns: np.ndarray) ->
 
 def _parcels(sender: int, receivers: np.ndarray, sizes: np.ndarray, layout: np.dtype, columns: tuple) -> pa.Table:
     columns = [np.ascontiguousarray(column, layout[i].base) for i, column in enumerate(columns)]
-    offsets = offsets_of(sizes).tolist()
-    payloads = [pack(*(column[first:end] for column in columns)) for first, end in zip(offsets, offsets[1:])]
     numbers = {"to": receivers, "sender": np.full(len(sizes), sender), "size": sizes}
     table = {name: values.astype(np.int32) for name, values in numbers.items()}
-    return pa.table(table | {"payload": pa.array(payloads, pa.binary())})
+    return pa.table(table | {"payload": pa.array(_payloads(columns, sizes), pa.binary())})
 
 
 class Inbox:
@@ -104,11 +122,7 @@ class Inbox:
     def __init__(self, parcels: pa.Table, layout: np.dtype):
         parcels = parcels.sort_by("sender")
         self._senders, self._sizes = parcels["sender"].to_numpy(), parcels["size"].to_numpy()
-        offsets = offsets_of(self._sizes).tolist()
-        self.columns = [np.empty(offsets[-1], layout[name]) for name in layout.names]
-        for payload, first, end in zip(parcels["payload"], offsets, offsets[1:]):
-            for column, part in zip(self.columns, unpack(payload.as_py(), layout)):
-                column[first:end] = part
+        self.columns = _columns((payload.as_py() for payload in parcels["payload"]), self._sizes, layout)
 
     def answer(self, sender: int, layout: np.dtype, *columns: np.ndarray) -> pa.Table:
         """Parcels that take one record back for each that came."""
@@ -127,7 +141,7 @@ def add_tallies(tallies: DataFrame, shards: int) -> DataFrame:
     def add(key: tuple, parcels: pa.Table) -> pa.Table:
         inbox = Inbox(parcels, _TALLY)
         keys, counts = inbox.columns
-        groups = np.unique(keys, return_inverse=True)[1]
+        groups = distinct(keys)[1]
         totals = np.minimum(np.bincount(groups, counts), np.iinfo(np.int32).max)
         return inbox.answer(key[0].as_py(), _TOTAL, totals[groups])
 
@@ -141,7 +155,7 @@ def corpus_counts(hashes: np.ndarray, shards: int, answers: pa.Table) -> np.ndar
     never too low.
     """
     (totals,) = Inbox(answers, _TOTAL).columns
-    return totals[np.unique(_tally_keys(hashes, shards), return_inverse=True)[1]]
+    return totals[distinct(_tally_keys(hashes, shards))[1]]
 
 
 def _tally_keys(hashes: np.ndarray, shards: int) -> np.ndarray:

@@ -5,8 +5,6 @@ import struct
 import numpy as np
 
 _HEADER, _HEADER_BYTES = "<QQ", 16
-# Low parts are read through unaligned 64-bit words, which hold this many bits from any bit of their first byte.
-_MOST_LOW_BITS = 57
 
 
 class EliasFano:
@@ -18,24 +16,24 @@ class EliasFano:
 
     def __init__(self, buffer):
         self._size, self._low_bits = struct.unpack_from(_HEADER, buffer)
-        low_bytes = (self._size * self._low_bits + 7) // 8
-        self._low_words = np.ndarray(low_bytes + 1, "<i8", buffer, _HEADER_BYTES, strides=(1,))
-        high = np.unpackbits(np.frombuffer(buffer, np.uint8, offset=_HEADER_BYTES + low_bytes)).view(bool)
+        low_words = self._size * self._low_bits // 64 + 2
+        self._low_words = np.frombuffer(buffer, "<u8", low_words, _HEADER_BYTES)
+        high = np.unpackbits(np.frombuffer(buffer, np.uint8, offset=_HEADER_BYTES + 8 * low_words)).view(bool)
         self._ones = np.flatnonzero(high)
         zeros = np.flatnonzero(~high)
         self._first_with_high = np.concatenate([[0], zeros - np.arange(len(zeros))])
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
-        """The bytes for integers that never fall and aren't negative."""
+        """The bytes, in whole 64-bit words, for integers that never fall and aren't negative."""
         values = np.ascontiguousarray(values, "<i8")
         size, last = len(values), int(values[-1]) if len(values) else 0
-        low_bits = min(max(last // max(size, 1), 1).bit_length() - 1, _MOST_LOW_BITS)
+        low_bits = max(last // max(size, 1), 1).bit_length() - 1
         low = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=low_bits, bitorder="little")
-        high = np.zeros((last >> low_bits) + size + 64, bool)
+        low = np.packbits(low, bitorder="little").tobytes().ljust(8 * (size * low_bits // 64 + 2), b"\0")
+        high = np.zeros(64 * (((last >> low_bits) + size) // 64 + 2), bool)
         high[(values >> low_bits) + np.arange(size)] = True
-        parts = np.packbits(low, bitorder="little"), np.packbits(high)
-        return struct.pack(_HEADER, size, low_bits) + b"".join(part.tobytes() for part in parts)
+        return struct.pack(_HEADER, size, low_bits) + low + np.packbits(high).tobytes()
 
     def __len__(self) -> int:
         return self._size
@@ -61,4 +59,6 @@ class EliasFano:
 
     def _low(self, indices: np.ndarray) -> np.ndarray:
         bits = indices * self._low_bits
-        return self._low_words[bits >> 3] >> (bits & 7) & ((1 << self._low_bits) - 1)
+        words, shifts = bits >> 6, (bits & 63).view(np.uint64)
+        joined = self._low_words[words] >> shifts | self._low_words[1:][words] << (64 - shifts)
+        return joined.view(np.int64) & ((1 << self._low_bits) - 1)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from eventlake.llm.arrays import offsets_of
+from eventlake.llm.arrays import distinct, offsets_of
 from eventlake.llm.structures.elias_fano import EliasFano
 
 # Codes are evenly spaced in the square root of -log10(p), so they are finest where probabilities are large.
@@ -21,6 +21,9 @@ _SMALLEST_LOG10 = -16
 CERTAIN, IMPOSSIBLE = 0, 255
 PROBABILITY_OF_CODE = np.append(10 ** (_SMALLEST_LOG10 * np.linspace(0, 1, IMPOSSIBLE) ** 2), 0)
 
+# Searching a few at a time keeps the temporary arrays in the cache.
+_STEPS_AT_ONCE = 1 << 13
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     logs = np.log10(np.clip(probabilities, 10.0**_SMALLEST_LOG10, 1))
@@ -88,8 +91,17 @@ def look_up(uri: str | None, paths: Sequence[np.ndarray]) -> tuple[np.ndarray, n
 def _children(level: dict, contexts: np.ndarray, next_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the contexts have their next word as a successor, and those successors' nodes."""
     pointers, words = EliasFano(level["pointers"]), EliasFano(level["words"])
-    # The words start with a 0, so the element at a context's pointer is its base, and node n is element n + 1.
-    sought = words[pointers[contexts]] + next_words
-    elements = np.minimum(words.successor(sought), len(words) - 1)
-    found = np.flatnonzero((words[elements] == sought) & (elements <= pointers[contexts + 1]) & (next_words > 0))
-    return found, elements[found] - 1
+    bits = int(next_words.max(initial=0)).bit_length()
+    steps, step_of = distinct(contexts << bits | next_words)
+    nodes = np.empty(len(steps), np.int64)
+    for first in range(0, len(steps), _STEPS_AT_ONCE):
+        own = slice(first, first + _STEPS_AT_ONCE)
+        context, word = steps[own] >> bits, steps[own] & ((1 << bits) - 1)
+        # The words start with a 0, so the element at a context's pointer is its base, and node n is element n + 1.
+        sought = words[pointers[context]] + word
+        element = np.minimum(words.successor(sought), len(words) - 1)
+        is_child = (words[element] == sought) & (element <= pointers[context + 1]) & (word > 0)
+        nodes[own] = element * is_child - 1
+    nodes = nodes[step_of]
+    found = np.flatnonzero(nodes >= 0)
+    return found, nodes[found]

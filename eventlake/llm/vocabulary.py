@@ -129,7 +129,7 @@ def encode_words(
 def block_tokens(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The documents of one row of an encoded corpus, and their token ids end to end."""
     documents = pa.Table.from_struct_array(block["documents"][0].values)
-    return documents, parcels.unpack(block["tokens"][0].as_py(), _NUMBERS)[0]
+    return documents, parcels.unpack(block["tokens"][0].as_py(), pc.sum(documents["n_tokens"]).as_py())
 
 
 class _Tokens:
@@ -140,7 +140,7 @@ class _Tokens:
         encoded = words.cast(pa.binary()).dictionary_encode()
         distinct = pa.concat_arrays([encoded.dictionary, pa.array([b""])])
         homes = parcels.shard_of(arrays.hash_strings(distinct), shards)
-        order = np.argsort(homes, kind="stable")
+        order = arrays.sort_order(homes)
         self._words, self._homes = distinct.take(order), homes[order]
         places = np.empty(len(order), np.int32)
         places[order] = np.arange(len(order))

@@ -1,89 +1,77 @@
 """Two-way fixed effects: fuel efficiency as the sum of a car's effect and the weather's.
 
-Given the weather effects, each car's effect is a plain mean. That leaves one equation per condition,
-solved by conjugate gradients. Each step is one aggregation over the cars, which stay distributed.
+Given the weather effects, each car's effect is a plain mean. That leaves one equation per condition, solved by
+conjugate gradients. Cars and conditions both stay in tables, and only a few sums per step are collected. The
+joins are left to adaptive execution, which broadcasts a side that turns out small and else splits hot keys.
 """
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.lookup import Lookup
 from eventlake.session import materialize
 
-# The weather effects are the model's parameters, and are sent to every task.
-MAX_CONDITIONS = 100_000
+MAX_STEPS = 500
 
 _TOLERANCE = 1e-12
+_CONDITION = "weather_condition"
 
 
-def car_weather_effects(readings: DataFrame) -> DataFrame:
+def car_weather_effects(readings: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Per car and condition: ``readings``, ``fuel_avg``, both effects and their sum ``fitted_fuel``.
 
     The weather effects average 0 over all readings, so a car's effect is its efficiency in mean weather.
+    Raises ``ArithmeticError`` if the solver hasn't converged after ``max_steps``.
     """
-    usable = readings.dropna(subset=["car_id", "weather_condition", "fuel_efficiency"])
+    usable = readings.dropna(subset=["car_id", _CONDITION, "fuel_efficiency"])
     cells = materialize(
-        usable.groupBy("car_id", "weather_condition").agg(
+        usable.groupBy("car_id", _CONDITION).agg(
             F.count("*").alias("readings"), F.avg("fuel_efficiency").alias("fuel_avg")
         )
     )
-    conditions = sorted(cells.groupBy("weather_condition").agg(F.sum("readings")).take(MAX_CONDITIONS + 1))
-    if len(conditions) > MAX_CONDITIONS:
-        raise ValueError(f"The model can't hold more than {MAX_CONDITIONS} weather conditions")
-    names = F.lit([name for name, _ in conditions]).cast("array<string>")
-    weights = np.array([count for _, count in conditions], float)
+    with_weather = Lookup(_weather_effects(cells, max_steps), [_CONDITION]).join(cells)
+    car_effects = _car_means(with_weather, F.col("fuel_avg") - F.col("weather_effect"), "car_effect")
+    fitted = (F.col("car_effect") + F.col("weather_effect")).alias("fitted_fuel")
+    with_both = Lookup(car_effects, ["car_id"]).join(with_weather)
+    return with_both.select(*cells.columns, fitted, "car_effect", "weather_effect")
 
-    position = (F.array_position(names, F.col("weather_condition")) - 1).cast("int").alias("position")
-    cell = F.struct(position, "weather_condition", "readings", "fuel_avg")
-    # A car has at most one cell per condition.
-    cars = materialize(
-        cells.groupBy("car_id").agg(F.collect_list(cell).alias("cells"), F.sum("readings").alias("total"))
-    )
 
-    def car_mean(value: Callable[[Column], Column]) -> Column:
-        return F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + c["readings"] * value(c)) / F.col("total")
+def _car_means(cells: DataFrame, value: Column, name: str) -> DataFrame:
+    return cells.groupBy("car_id").agg((F.sum(F.col("readings") * value) / F.sum("readings")).alias(name))
 
-    def excess_per_condition(value: Callable[[Column], Column]) -> np.ndarray:
-        """Sum, per condition, how far each reading's ``value`` lies above its car's mean."""
-        spread = cars.select(car_mean(value).alias("car_mean"), "cells").withColumn("cell", F.explode("cells"))
-        excess = F.sum(F.col("cell.readings") * (value(F.col("cell")) - F.col("car_mean")))
-        return np.array([total for _, total in sorted(spread.groupBy("cell.position").agg(excess).collect())])
 
-    def by_condition(vector: np.ndarray) -> Callable[[Column], Column]:
-        values = F.lit(vector)
-        return lambda c: values[c["position"]]
+def _with_car_mean(cells: DataFrame, valued_cells: DataFrame, value: str) -> DataFrame:
+    # Joined by a derived key, the means are shuffled anew. Adaptive execution splits a hot car only then.
+    means = _car_means(valued_cells, F.col(value), "car_mean").select(F.struct("car_id").alias("car"), "car_mean")
+    return cells.join(means, F.struct("car_id") == F.col("car"))
 
-    observed = excess_per_condition(lambda c: c["fuel_avg"])
-    effects = _conjugate_gradients(lambda vector: excess_per_condition(by_condition(vector)), observed, weights)
-    weather_effect = by_condition(effects)
-    fitted = cars.withColumn("car_effect", car_mean(lambda c: c["fuel_avg"] - weather_effect(c)))
-    return fitted.withColumn("cell", F.explode("cells")).select(
-        "car_id",
-        "cell.weather_condition",
-        "cell.readings",
-        "cell.fuel_avg",
-        (F.col("car_effect") + weather_effect(F.col("cell"))).alias("fitted_fuel"),
-        "car_effect",
-        weather_effect(F.col("cell")).alias("weather_effect"),
-    )
 
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """Solve ``multiply(x) = target``, a singular but consistent system, preconditioned by ``weights``."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / weights
-    error = first_error = residual @ direction
-    while error > _TOLERANCE**2 * max(first_error, 1.0):
-        product = multiply(direction)
-        curvature = direction @ product
-        if curvature <= _TOLERANCE * (direction**2 @ weights):
-            # All that is left is noise along a constant shift, which the car effects absorb.
-            break
-        solution, residual = solution + error / curvature * direction, residual - error / curvature * product
-        previous_error, error = error, residual @ (residual / weights)
-        direction = residual / weights + error / previous_error * direction
-    return solution
+def _weather_effects(cells: DataFrame, max_steps: int) -> DataFrame:
+    """Solve a singular but consistent system, preconditioned by each condition's number of readings."""
+    readings, weight, effect, residual, direction, product = map(
+        F.col, ("readings", "weight", "weather_effect", "residual", "direction", "product")
+    )
+    excess = F.sum(readings * (F.col("fuel_avg") - F.col("car_mean")))
+    observed = _with_car_mean(cells, cells, "fuel_avg").groupBy(_CONDITION)
+    state = materialize(observed.agg(F.sum(readings).alias("weight"), excess.alias("residual")))
+    state = state.withColumns({"weather_effect": F.lit(0.0), "direction": residual / weight})
+    carried = [F.max(name).alias(name) for name in state.columns[1:]]
+    pairs = residual**2 / weight, direction * product, direction**2 * weight, residual * product / weight
+    sums = [F.zeroifnull(F.sum(term)) for term in (*pairs, product**2 / weight)]
+
+    goal = None
+    for _ in range(max_steps):
+        spread = _with_car_mean(cells, cells.join(state, _CONDITION), "direction")
+        absorbed = spread.select(_CONDITION, (readings * F.col("car_mean")).alias("absorbed"))
+        merged = state.unionByName(absorbed, allowMissingColumns=True).groupBy(_CONDITION)
+        state = materialize(merged.agg(*carried, (F.max(weight * direction) - F.sum("absorbed")).alias("product")))
+        error, curvature, length, overlap, change = state.agg(*sums).first()
+        goal = goal or _TOLERANCE**2 * max(error, 1.0)
+        # Without curvature, all that is left is noise along a constant shift, which the car effects absorb.
+        if error <= goal or curvature <= _TOLERANCE * length:
+            return state.select(_CONDITION, effect)
+        step = error / curvature
+        next_error = max(error - 2 * step * overlap + step**2 * change, 0.0)
+        state = state.withColumns({"weather_effect": effect + step * direction, "residual": residual - step * product})
+        state = state.withColumn("direction", residual / weight + next_error / error * direction).drop("product")
+    raise ArithmeticError(f"The weather effects haven't converged after {max_steps} steps")

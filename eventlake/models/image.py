@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 
 GRID = 8
 FEATURES = GRID * GRID
-# A linear model is sent to every task. This many classes take 52 MB.
-MAX_CLASSES = 100_000
 
 _PGM_HEADER = re.compile(rb"P5\n([0-9]{1,9}) ([0-9]{1,9})\n255\n")
 
@@ -65,9 +63,9 @@ class LinearImageModel:
     @classmethod
     def from_table(cls, model_weights: DataFrame) -> "LinearImageModel":
         """Load ``class_index, bias, weights`` rows. Raises ``ValueError`` unless all of them are usable."""
-        rows = sorted(model_weights.select("class_index", "bias", "weights").take(MAX_CLASSES + 1))
-        if not rows or rows[0].class_index < 0 or max(len(rows) - 1, rows[-1].class_index) >= MAX_CLASSES:
-            raise ValueError(f"A model needs at least one class, and class ids from 0 to {MAX_CLASSES - 1}")
+        rows = sorted(model_weights.select("class_index", "bias", "weights").collect())
+        if not rows:
+            raise ValueError("A model needs at least one class")
         for class_id, bias, weights in rows:
             if len(weights) != FEATURES or not np.isfinite(np.array([bias, *weights], float)).all():
                 raise ValueError(f"Class {class_id} doesn't have a finite bias and {FEATURES} finite weights")
@@ -82,12 +80,10 @@ class LinearImageModel:
         return np.einsum("if,cf->ic", features, self.weights) + self.biases
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """Scores by class id. Ids that the model skips are masked."""
+        """One column of scores per entry of ``class_ids``."""
         logits = self.logits(inputs)
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        scores = np.ma.array(np.zeros((len(inputs), self.class_ids[-1] + 1)), mask=True)
-        scores[:, self.class_ids] = odds / odds.sum(axis=1, keepdims=True)
-        return scores
+        return odds / odds.sum(axis=1, keepdims=True)
 
 
 class OnnxImageModel:

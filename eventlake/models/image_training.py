@@ -1,7 +1,7 @@
 """Training a linear image classifier from hand-labelled uploads, by linear discriminant analysis.
 
-The fit needs only each class's mean and one pooled covariance, so it takes two aggregations and no
-iteration. The result has the layout of the shipped model and can replace it.
+The fit needs only each class's mean and one pooled covariance, so it takes a few aggregations and no
+iteration, and the classes stay distributed. The result has the layout of the shipped model and can replace it.
 """
 
 import numpy as np
@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.vectors import best_class
 from eventlake.models.arrays import as_matrix, sum_over_batches
-from eventlake.models.image import FEATURES, MAX_CLASSES, FunctionModel, LinearImageModel, block_features
-from eventlake.operators.images.scoring import model_output, score_objects
+from eventlake.models.image import FEATURES, FunctionModel, LinearImageModel, block_features
+from eventlake.operators.images.scoring import best_class_and_score, model_output, score_objects
 from eventlake.operators.lookup import Lookup
+from eventlake.operators.ordered import in_order, running_sum
 from eventlake.session import materialize, small_table
 
 CLASSIFIER_SCHEMA = "class_index bigint, uid string, bias float, weights array<float>"
@@ -26,28 +26,34 @@ _SMALLEST_VARIANCE = (1 / 255) ** 2
 
 def train_classifier(labelled: DataFrame) -> DataFrame:
     """Learn ``reviewed_uid`` from ``content``. Returns one row of ``CLASSIFIER_SCHEMA`` per uid."""
-    spark = labelled.sparkSession
     extractor = FunctionModel(block_features, lambda features: features)
-    features = model_output(F.col("content"), lambda: extractor).alias("features")
-    examples = materialize(labelled.select("reviewed_uid", features).dropna())
+    features = model_output(F.col("content"), lambda: extractor)["values"].alias("features")
+    examples = materialize(labelled.select(F.col("reviewed_uid").alias("uid"), features).dropna())
     mean = F.array(*(F.avg(F.col("features")[index]) for index in range(FEATURES)))
-    classes = examples.groupBy("reviewed_uid").agg(F.count("*"), mean).take(MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"A model can have at most {MAX_CLASSES} classes")
-    if not classes:
-        return small_table(spark, [], CLASSIFIER_SCHEMA)
-    uids, counts, means = zip(*sorted(classes))
-    counts, means = np.array(counts), np.array(means)
+    summaries = examples.groupBy("uid").agg(F.count("*").alias("images"), mean.alias("mean"), F.lit(0).alias("model"))
+    classes = in_order(summaries, ["model"], ["uid"])
+    class_count, image_count = classes.rows.agg(F.count("*"), F.sum("images")).first()
+    if not class_count:
+        return small_table(labelled.sparkSession, [], CLASSIFIER_SCHEMA)
 
     def second_moments(batch: pa.RecordBatch) -> np.ndarray:
         matrix = as_matrix(batch["features"])
-        return matrix.T @ matrix
+        return (matrix.T * batch["weight"].to_numpy()) @ matrix
 
-    moments = sum_over_batches(examples.select("features"), second_moments).reshape(FEATURES, FEATURES)
-    covariance = _shrunk_covariance(moments - (means.T * counts) @ means, counts.sum() - len(counts))
-    weights = np.linalg.solve(covariance, means.T).T
-    biases = np.log(counts / counts.sum()) - (weights * means).sum(axis=1) / 2
-    return small_table(spark, list(zip(range(len(uids)), uids, biases.tolist(), weights.tolist())), CLASSIFIER_SCHEMA)
+    # The scatter within the classes is that of the images less that of their class means.
+    terms = examples.select("features", F.lit(1).alias("weight")).union(classes.rows.select("mean", -F.col("images")))
+    scatter = sum_over_batches(terms, second_moments).reshape(FEATURES, FEATURES)
+    precision = np.linalg.inv(_shrunk_covariance(scatter, image_count - class_count))
+
+    @F.arrow_udf("bias float, weights array<float>")
+    def discriminant(means: pa.Array, images: pa.Array) -> pa.Array:
+        weights = as_matrix(means) @ precision
+        biases = np.log(images.to_numpy() / image_count) - (weights * as_matrix(means)).sum(axis=1) / 2
+        fields = biases.astype(np.float32), pa.array(list(weights.astype(np.float32)))
+        return pa.StructArray.from_arrays(fields, ["bias", "weights"])
+
+    fitted = classes.scan(number=running_sum(F.lit(1))).rows.withColumn("fit", discriminant("mean", "images"))
+    return fitted.select((F.col("number") - 1).alias("class_index"), "uid", "fit.*")
 
 
 def _shrunk_covariance(scatter: np.ndarray, freedom: int) -> np.ndarray:
@@ -61,8 +67,7 @@ def predict_uids(objects: DataFrame, classifier: DataFrame) -> DataFrame:
         return objects.drop("content").limit(0).withColumns({"confidence": F.lit(0.0), "predicted_uid": F.lit("")})
     model = LinearImageModel.from_table(classifier)
     scored = score_objects(objects, lambda: model).where(F.col("status") == "scored")
-    best = scored.withColumns(
-        {"class_index": best_class(F.col("scores")), "confidence": F.array_max("scores").cast("double")}
-    )
+    best_class, best_score = best_class_and_score()
+    best = scored.withColumns({"class_index": best_class, "confidence": best_score.cast("double")})
     uids = Lookup(classifier.select("class_index", F.col("uid").alias("predicted_uid")), ["class_index"])
-    return uids.join(best.drop("scores", "status")).drop("class_index")
+    return uids.join(best.drop("scores", "class_ids", "status")).drop("class_index")

@@ -1,33 +1,40 @@
 """Joining each event to the change that was in force at its time, without pairing events with changes."""
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.operators.columns import search_sorted
+from eventlake.operators.columns import row_scatter, search_sorted
 from eventlake.operators.lookup import measure
-from eventlake.operators.ordered import in_order, latest, running_max
-from eventlake.session import materialize
+from eventlake.operators.ordered import SLICE, Cuts, in_order, running_max
+from eventlake.operators.skew import Sampler, slice_sample
+from eventlake.session import materialize, materialize_once
 
 
 def as_of_join(
-    events: DataFrame, changes: DataFrame, keys: Sequence[str], event_time: str, change_time: str
+    events: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    change_time: str,
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """Give each event the columns of its key's latest change at or before it, or nulls.
 
     ``changes`` has at most one row per key and time. If they measure small enough to broadcast, the events
     aren't shuffled at all. Otherwise both sides are sorted into one timeline, with hot keys cut into slices.
+    These are found by the ``sampler``, or else by materializing the events.
     """
     values = [column for column in changes.columns if column not in keys]
     changes = materialize(changes)
     size = measure(changes)
     timed_changes = changes.select(*keys, F.col(change_time).alias("_time"), F.struct(*values).alias("_change"))
-    timed_events = events.withColumn("_time", F.col(event_time))
     if size.is_small:
-        joined = _search_histories(timed_events, timed_changes, keys, size.rows)
+        joined = _search_histories(events.withColumn("_time", F.col(event_time)), timed_changes, keys, size.rows)
     else:
-        joined = _scan_timeline(timed_events, timed_changes, keys)
+        joined = _scan_timeline(events, event_time, timed_changes, keys, sampler)
     return joined.select(*events.columns, "_current.*")
 
 
@@ -51,10 +58,31 @@ def _search_histories(events: DataFrame, changes: DataFrame, keys: Sequence[str]
     return found.withColumn("_current", F.get("_history", F.col("_passed") - 1)["_change"])
 
 
-def _scan_timeline(events: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _scan_timeline(
+    events: DataFrame, event_time: str, changes: DataFrame, keys: Sequence[str], sampler: Sampler | None
+) -> DataFrame:
+    """Shuffle and sort the events once. What is in force at the start of a slice follows from the changes alone."""
+
+    def in_turn(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"_time": F.col(event_time), "_turn": row_scatter(rows)})
+
     # A change takes its turn before the events of the same instant.
-    merged = events.withColumn("_turn", F.monotonically_increasing_id()).unionByName(
-        changes.withColumn("_turn", F.lit(-1)), allowMissingColumns=True
-    )
-    timeline = in_order(merged, keys, ["_time", "_turn"]).scan(_current=latest(F.col("_change")))
-    return timeline.rows.where(F.col("_turn") >= 0)
+    changes, order = changes.withColumn("_turn", F.lit(-1).cast("bigint")), ["_time", "_turn"]
+    events = events if sampler else materialize_once(events)
+    sampled_events = sampler() if sampler else slice_sample(events)
+    samples = [None if sampled_events is None else in_turn(sampled_events), slice_sample(changes)]
+    samples = [sample.select(*keys, *order) for sample in samples if sample is not None]
+    cuts = Cuts(functools.reduce(DataFrame.union, samples) if samples else None, keys, order)
+
+    changes = cuts.label(changes)
+    if cuts.most:
+        last_changes = changes.dropna(subset=SLICE).groupBy(*keys, SLICE)
+        last_changes = last_changes.agg(F.max_by("_change", "_time").alias("_change"))
+        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        openings = cuts.slices().join(last_changes, [*keys, SLICE], "left")
+        # Without a time, an opening sorts before all else in its slice.
+        openings = openings.withColumn("_change", F.last("_change", ignorenulls=True).over(earlier))
+        changes = changes.unionByName(openings, allowMissingColumns=True)
+    timeline = cuts.label(in_turn(events)).unionByName(changes, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return timeline.withColumn("_current", F.last("_change", ignorenulls=True).over(so_far)).where(F.col("_turn") >= 0)

@@ -14,6 +14,15 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def row_scatter(rows: DataFrame) -> Column:
+    """A number that isn't negative and spreads rows evenly, even identical ones if they lie in many partitions.
+
+    It doesn't depend on the order in which a task gets its rows, so a retried task gives them the same numbers.
+    """
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.shiftrightunsigned(F.xxhash64(F.spark_partition_id(), *hashable), 1)
+
+
 def search_sorted(rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int) -> DataFrame:
     """Add how many elements of a sorted array are at most ``value``; null where there is no array.
 

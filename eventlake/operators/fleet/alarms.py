@@ -7,6 +7,7 @@ from eventlake.functions.json import json_object
 from eventlake.operators.fleet.fuel import WINDOW_SECONDS, fuel_outliers
 from eventlake.operators.fleet.telemetry import ENRICHED_FIELDS, decode_telemetry, message_text
 from eventlake.operators.fleet.weather import WeatherHistory, enrich_weather, has_weather
+from eventlake.operators.skew import Sampler, early_sampler
 
 PRESSURE_THRESHOLD = 2.0
 
@@ -56,9 +57,14 @@ def alarm_feed(pressure_alarms: DataFrame, fuel_alarms: DataFrame) -> DataFrame:
     return pressure_alarms.select(*shared).unionByName(fuel_alarms.select(*shared))
 
 
-def triage(messages: DataFrame, weather: WeatherHistory) -> DataFrame:
+def reading_sampler(messages: DataFrame, weather: WeatherHistory) -> Sampler:
+    """Finds the hot cars and cells of stored messages by decoding only a sample of them."""
+    return early_sampler(messages, lambda sample: weather.with_keys(decode_telemetry(sample).fillna({"car_id": ""})))
+
+
+def triage(messages: DataFrame, weather: WeatherHistory, sampler: Sampler | None = None) -> DataFrame:
     """Decode and enrich each message. Its ``outcome`` is ``'bad_body'`` or else its weather status."""
-    readings = enrich_weather(decode_telemetry(messages), weather)
+    readings = enrich_weather(decode_telemetry(messages), weather, sampler)
     outcome = F.when(F.col("error").isNotNull(), "bad_body").otherwise(F.col("status"))
     return readings.withColumn("outcome", outcome).drop("status")
 

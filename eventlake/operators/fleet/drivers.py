@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.as_of import as_of_join
 from eventlake.operators.ordered import following, in_order, previous
+from eventlake.operators.skew import Sampler
 
 ENTRY = ("car_id", "assigned_at", "assignment_id", "driver_id")
 
@@ -16,9 +17,9 @@ def effective_entries(assignments: DataFrame) -> DataFrame:
     )
 
 
-def enrich_driver(readings: DataFrame, assignments: DataFrame) -> DataFrame:
+def enrich_driver(readings: DataFrame, assignments: DataFrame, sampler: Sampler | None = None) -> DataFrame:
     """Add the ``assignment_id`` and ``driver_id`` in force at each reading's enqueue time, or nulls."""
-    return as_of_join(readings, effective_entries(assignments), ["car_id"], "enqueued_at", "assigned_at")
+    return as_of_join(readings, effective_entries(assignments), ["car_id"], "enqueued_at", "assigned_at", sampler)
 
 
 def mark_periods(assignments: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from eventlake.functions.time import HOUR, period_start, periods_between, plus_s
 from eventlake.operators.fleet.telemetry import SENSOR_FIELDS, WEATHER_FIELDS, message_text, with_position
 from eventlake.operators.lookup import Lookup
 from eventlake.operators.remote import STATUS_OK, JsonClient, enrich_with_function
+from eventlake.operators.skew import Sampler
 
 MAX_AGE_SECONDS = 2 * HOUR
 CELL = ("cell_lat", "cell_lon")
@@ -65,21 +66,25 @@ class WeatherHistory:
         )
         self.periods = Lookup(periods, [*CELL, "_slot"])
 
+    def with_keys(self, readings: DataFrame) -> DataFrame:
+        """Add the position, and the cell and hour under which a reading's report is filed."""
+        located = with_position(readings, self.cells_per_degree)
+        return located.withColumn("_slot", F.unix_seconds(period_start("enqueued_at", _SLOT_SECONDS)))
 
-def enrich_weather(readings: DataFrame, weather: WeatherHistory) -> DataFrame:
+
+def enrich_weather(readings: DataFrame, weather: WeatherHistory, sampler: Sampler | None = None) -> DataFrame:
     """Add the position, the cell's current report and a ``status``. No row is lost or repeated.
 
     The status is ``'enriched'``, ``'no_position'`` or ``'no_weather'``.
+    A ``sampler`` gives readings that have been through ``weather.with_keys``.
     """
-    located = with_position(readings.drop(*REPORT), weather.cells_per_degree)
-    slotted = located.withColumn("_slot", F.unix_seconds(period_start("enqueued_at", _SLOT_SECONDS)))
     is_current = (F.col("observed_at") <= F.col("enqueued_at")) & (F.col("enqueued_at") < F.col("_valid_until"))
     status = (
         F.when(F.col("observation_id").isNotNull(), "enriched")
         .when(F.col("cell_lat").isNull(), "no_position")
         .otherwise("no_weather")
     )
-    joined = weather.periods.join(slotted, "left", where=is_current)
+    joined = weather.periods.join(weather.with_keys(readings.drop(*REPORT)), "left", is_current, sampler)
     return joined.withColumn("status", status).drop("_slot", "_valid_until")
 
 
@@ -88,11 +93,14 @@ def has_weather() -> Column:
     return F.col("observation_id").isNotNull()
 
 
-def call_weather_service(readings: DataFrame, make_client: Callable[[], JsonClient]) -> DataFrame:
-    """Ask a caller's service for each reading's weather; adds ``status`` and the weather columns."""
+def call_weather_service(
+    readings: DataFrame, make_client: Callable[[], JsonClient], only: Column | None = None
+) -> DataFrame:
+    """Ask a caller's service for the weather of each reading, or ``only`` some; adds ``status`` and the weather."""
+    request = message_text(SENSOR_FIELDS)
     answered = enrich_with_function(
         readings.drop(*WEATHER_FIELDS.values()),
-        message_text(SENSOR_FIELDS),
+        request if only is None else F.when(only, request),
         make_client,
         "temperature int, weatherCondition string",
     )

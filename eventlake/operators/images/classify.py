@@ -33,6 +33,20 @@ def named_predictions(best: DataFrame, labels: Lookup, threshold: float = 0.0) -
     return predictions.confident_predictions(predictions.label_predictions(best, labels), threshold)
 
 
+def classify_objects(
+    objects: DataFrame,
+    load_model: Callable[[], ImageModel],
+    labels: Lookup,
+    threshold: float = 0.0,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Replace a ``content`` that isn't null by an ``outcome`` and, if that is ``'ok'``, the named ``predictions``."""
+    scored = score_objects(objects, load_model, batch_size)
+    named = named_predictions(predictions.keep_best_classes(scored), labels, threshold)
+    outcome = F.when(F.col("status") == "scored", F.col("outcome")).otherwise(F.col("status"))
+    return named.withColumn("outcome", outcome).drop("status")
+
+
 def classify_events(
     events: DataFrame,
     fetch: ObjectSource,
@@ -48,11 +62,9 @@ def classify_events(
     it, and only its short verdict is joined back to them.
     """
     resolved = materialize(event_urls(events, base_url).distinct())
-    scored = score_objects(fetch(resolved).dropna(subset="content"), load_model, batch_size)
-    named = named_predictions(predictions.keep_best_classes(scored), labels, threshold)
-    verdict = F.when(F.col("status") == "scored", F.col("outcome")).otherwise(F.col("status"))
+    named = classify_objects(fetch(resolved).dropna(subset="content"), load_model, labels, threshold, batch_size)
     verdicts = predictions.best_prediction(named).select(
-        "url", verdict.alias("verdict"), "class_id", "noun", "phrase", "score"
+        "url", F.col("outcome").alias("verdict"), "class_id", "noun", "phrase", "score"
     )
     outcome = F.coalesce(F.nullif("outcome", F.lit("resolved")), "verdict", F.lit("fetch_failed"))
     statuses = F.map_from_arrays(F.lit(list(OUTCOME_STATUS)), F.lit(list(OUTCOME_STATUS.values())))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventlake.functions import json
 from eventlake.operators.columns import compute_once
 from eventlake.operators.lookup import Lookup
+from eventlake.sources.tables import read_places
 
 # The event types that announce an upload: to a bucket, and to a blob store.
 BUCKET_UPLOAD = "aws.s3.object.created"
@@ -22,30 +23,32 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def normalize_cloud_events(events: DataFrame) -> DataFrame:
-    """Give wrapped and unwrapped events the same ``event_type`` and ``data`` (a variant).
+    """Give wrapped and unwrapped events the same ``event_type`` and ``data``, which is JSON text.
 
-    An event that has a type is already unwrapped. For a broken wrapper the type stays null.
+    An event that has a type is already unwrapped. For a broken wrapper the type stays null, and wrapped data
+    that is no object becomes null.
     """
-    rows = compute_once(events, "_body", F.try_parse_json("body"))
-    wrapped_data = F.try_variant_get("_body", "$.data", "variant")
-    wrapped_type = json.string_value(F.try_variant_get("_body", "$.eventType", "variant"))
-    return rows.withColumns(
-        {
-            "data": F.when(F.col("event_type").isNotNull(), F.col("_body")).otherwise(wrapped_data),
-            "event_type": F.coalesce("event_type", F.when(json.is_given(wrapped_data), wrapped_type)),
-        }
-    ).drop("_body", "body")
+    is_wrapped, body, wrapper = F.col("event_type").isNull(), F.col("body"), F.col("_wrapper")
+    rows = compute_once(events, "_wrapper", F.when(is_wrapped, json.parse_whole(body, "eventType variant, data string")))
+    # As a string field, an object can't be told from a string that spells one.
+    wraps_object = json.parse_whole(body, "data struct<unread: string>").isNotNull()
+    wrapped_type = F.when(wrapper["data"].isNotNull(), json.string_value(wrapper["eventType"]))
+    rows = compute_once(rows, "data", F.when(~is_wrapped, body).when(wraps_object, wrapper["data"]))
+    return rows.withColumn("event_type", F.coalesce("event_type", wrapped_type)).drop("_wrapper", "body")
 
 
 def resolve_object_urls(normalized: DataFrame, base_url: str = BUCKET_BASE_URL) -> DataFrame:
     """Add the stripped ``url`` and an ``outcome``: ``'resolved'``, ``'malformed'`` or ``'unsupported'``."""
 
-    def field(path: str) -> Column:
-        return json.string_value(F.try_variant_get("data", path, "variant"))
+    def bucket_url(data: Column) -> Column:
+        bucket, key = json.string_value(data["bucket"]["name"]), json.string_value(data["object"]["key"])
+        return F.concat(F.lit(base_url), bucket, F.lit("/"), key)
 
     event_type = F.col("event_type")
-    bucket_url = F.concat(F.lit(base_url), field("$.bucket.name"), F.lit("/"), field("$.object.key"))
-    url = F.when(event_type == BUCKET_UPLOAD, bucket_url).when(event_type == BLOB_UPLOAD, field("$.url"))
+    bucket_data = json.parse_whole(F.col("data"), "bucket struct<name: variant>, object struct<key: variant>")
+    url = F.when(event_type == BUCKET_UPLOAD, F.transform(F.array(bucket_data), bucket_url)[0]).when(
+        event_type == BLOB_UPLOAD, json.string_value(json.parse_object(F.col("data"), ["url"])["url"])
+    )
     outcome = (
         F.when(F.col("url").isNotNull(), "resolved")
         .when(~event_type.isin(BUCKET_UPLOAD, BLOB_UPLOAD), "unsupported")
@@ -62,9 +65,13 @@ def event_urls(events: DataFrame, base_url: str = BUCKET_BASE_URL) -> DataFrame:
 
 
 def requested_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
-    """The readable ``url, content`` rows of ``objects`` that some event points to, once each."""
-    readable = objects.where(F.col("content").isNotNull()).select("url", "content")
-    return readable.join(events.select("url").distinct(), "url", "left_semi")
+    """The readable ``url, content`` rows of the stored ``objects`` that some event points to, once each.
+
+    Only the objects' URLs and places (see ``scan_with_places``) take part in the join. Contents are then read
+    from the files that hold a requested one, and are never shuffled.
+    """
+    requested = objects.select("url", "place").join(events.select("url").distinct(), "url", "left_semi")
+    return read_places(requested, "stored_objects").select("url", "content").dropna()
 
 
 def download_objects(events: DataFrame, make_fetch: Callable[[], Callable[[str], bytes]]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.vectors import is_above, top_k
 from eventlake.operators.columns import compute_once
+from eventlake.operators.images.scoring import class_at
 from eventlake.operators.lookup import Lookup
 
 TOP_K = 5
@@ -26,7 +27,10 @@ def keep_best_classes(scored: DataFrame, k: int = TOP_K, once_per: str | None =
 
     ``once_per`` names an id whose rows are copies. They are dropped after the vector has been cut down.
     """
-    best = compute_once(scored, "predictions", top_k(F.col("scores"), k)).drop("scores")
+    ranked = top_k(F.col("scores"), k)
+    if "class_ids" in scored.columns:
+        ranked = F.transform(ranked, lambda entry: entry.withField("class_id", class_at(entry["class_id"])))
+    best = compute_once(scored, "predictions", ranked).drop("scores", "class_ids")
     return best.dropDuplicates([once_per]) if once_per else best
 
 

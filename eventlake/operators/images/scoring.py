@@ -8,14 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions import vectors
+
 BATCH_SIZE = 1024
 
 
 class ImageModel(Protocol):
-    """What the scoring operators need from a model."""
+    """What the scoring operators need from a model.
+
+    A score's position is its class id, unless the model has ``class_ids``: the rising id of each position.
+    """
 
     def decode(self, content: bytes) -> np.ndarray:
-        """One object's input tensor, always of the same shape. Raises ``ValueError`` if it is no image."""
+        """One object's input tensor, always of the same shape. Raises if it is no image."""
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """One row of class scores for each of the stacked tensors."""
@@ -24,18 +29,22 @@ class ImageModel(Protocol):
 def model_output(
     content: Column, load_model: Callable[[], ImageModel], batch_size: int = BATCH_SIZE, precision: str = "float"
 ) -> Column:
-    """The model's output for ``content`` as an array of ``'float'`` or ``'double'``; null if it is no image.
+    """The model's ``values`` for ``content`` as an array of ``'float'`` or ``'double'``; null if it is no image.
 
-    ``load_model`` runs once per task, and ``predict`` gets at most ``batch_size`` images at a time.
+    The struct's ``class_ids`` are null unless they differ from the positions. ``load_model`` runs once per task,
+    and ``predict`` gets at most ``batch_size`` images at a time.
     """
     value_type = pa.type_for_alias(precision)
 
-    @F.arrow_udf(f"array<{precision}>")
+    @F.arrow_udf(f"values array<{precision}>, class_ids array<int>")
     def run_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
+        ids = np.asarray(getattr(model, "class_ids", ()))
+        class_ids = pa.scalar(None if (ids == np.arange(len(ids))).all() else ids.tolist(), pa.list_(pa.int32()))
         for batch in batches:
             for start in range(0, len(batch), batch_size):
-                yield _predict(model, batch[start : start + batch_size].to_pylist(), value_type)
+                values = _predict(model, batch[start : start + batch_size].to_pylist(), value_type)
+                yield pa.StructArray.from_arrays([values, pa.repeat(class_ids, len(values))], ["values", "class_ids"])
 
     # Marked non-deterministic so that a filter on the output doesn't run the model a second time.
     return run_model.asNondeterministic()(content)
@@ -53,20 +62,37 @@ def _predict(model: ImageModel, contents: list[bytes | None], value_type: pa.Dat
 
 
 def _decode_or_none(model: ImageModel, content: bytes | None) -> np.ndarray | None:
+    """Whatever a decoder raises is blamed on the object, except a missing library, which would fail them all."""
     try:
         return None if content is None else model.decode(content)
-    except ValueError:
+    except ImportError:
+        raise
+    except Exception:
         return None
 
 
 def score_objects(
     objects: DataFrame, load_model: Callable[[], ImageModel], batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Replace ``content`` by ``scores`` and a ``status``: ``'scored'``, ``'bad_image'`` or ``'no_content'``."""
+    """Replace ``content`` by ``scores`` and a ``status``: ``'scored'``, ``'bad_image'`` or ``'no_content'``.
+
+    For a model that skips ids, ``class_ids`` names each score's class. Otherwise it is null and the position does.
+    """
     status = (
         F.when(F.col("content").isNull(), "no_content")
         .when(F.col("scores").isNull(), "bad_image")
         .otherwise("scored")
     )
-    scored = objects.withColumn("scores", model_output(F.col("content"), load_model, batch_size))
-    return scored.withColumn("status", status).drop("content")
+    output = objects.withColumn("_output", model_output(F.col("content"), load_model, batch_size))
+    scored = output.withColumns({"scores": F.col("_output.values"), "class_ids": F.col("_output.class_ids")})
+    return scored.withColumn("status", status).drop("content", "_output")
+
+
+def class_at(position: Column) -> Column:
+    """The class id of a position in the ``scores`` of ``score_objects``."""
+    return F.coalesce(F.get("class_ids", position), position)
+
+
+def best_class_and_score() -> list[Column]:
+    """The columns ``best_class`` and ``best_score`` for the rows of ``score_objects``."""
+    return [class_at(vectors.best_class(F.col("scores"))).alias("best_class"), F.array_max("scores").alias("best_score")]

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from eventlake.functions.numbers import hash_bucket
-from eventlake.operators.skew import SAMPLES_PER_SLICE, slice_sample
-from eventlake.session import materialize
+from eventlake.operators.columns import row_scatter
+from eventlake.operators.skew import SAMPLES_PER_SLICE, Sampler, slice_sample
+from eventlake.session import materialize, materialize_once
 
 BROADCAST_BYTES_SETTING = "spark.eventlake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -52,15 +52,18 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = measure(self.table).is_small
 
-    def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "inner", where: Column | None = None, sampler: Sampler | None = None
+    ) -> DataFrame:
         """Add the table's other columns to ``rows``, by an inner or left join.
 
-        A match has equal, non-null keys and satisfies ``where``.
+        A match has equal, non-null keys and satisfies ``where``. Without a ``sampler`` of their keys, rows that
+        have to be salted are first materialized, unless they already are.
         """
         if self.is_small:
             table, keys = F.broadcast(self.table), self.keys
         else:
-            rows, table = self._salt_all_keys(rows) if rows.isStreaming else self._salt_hot_keys(rows)
+            rows, table = self._salt_all_keys(rows) if rows.isStreaming else self._salt_hot_keys(rows, sampler)
             table, keys = table.hint("merge"), [*self.keys, "_salt"]
         aliases = {key: f"_lookup_{key}" for key in keys}
         matches = functools.reduce(operator.and_, (F.col(key) == F.col(alias) for key, alias in aliases.items()))
@@ -70,13 +73,13 @@ class Lookup:
     def _salt_all_keys(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A stream can't be sampled ahead, so every key is treated as hot."""
         return (
-            rows.withColumn("_salt", hash_bucket(_STREAM_SALTS, *rows.columns)),
+            rows.withColumn("_salt", row_scatter(rows) % _STREAM_SALTS),
             self.table.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS))))),
         )
 
-    def _salt_hot_keys(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        rows = materialize(rows)
-        sample = slice_sample(rows)
+    def _salt_hot_keys(self, rows: DataFrame, sampler: Sampler | None) -> tuple[DataFrame, DataFrame]:
+        rows = rows if sampler else materialize_once(rows)
+        sample = sampler() if sampler else slice_sample(rows)
         if sample is None:
             return rows.withColumn("_salt", F.lit(0)), self.table.withColumn("_salt", F.lit(0))
         salt_counts = sample.groupBy(*self.keys).agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts"))
@@ -87,8 +90,7 @@ class Lookup:
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             return side.join(hot_keys, self.keys, "left").select(*side.columns, salt.alias("_salt"))
 
-        # Row numbers spread even identical copies. Materialized rows keep them when a task is retried.
         return (
-            salted(rows, F.monotonically_increasing_id() % salts),
+            salted(rows, row_scatter(rows) % salts),
             salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1))),
         )

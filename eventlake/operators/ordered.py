@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.columns import search_sorted
 from eventlake.operators.skew import SAMPLES_PER_SLICE, slice_sample
-from eventlake.session import materialize
+from eventlake.session import materialize, materialize_once
 
 # A row's slice of its key, rising with the order; null for a key that isn't cut.
 SLICE = "_slice"
@@ -136,24 +136,32 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     The rows are materialized, so select only the columns that are needed. Rows that tie in ``order``
     stay in one slice; end it with a unique column.
     """
-    rows = materialize(rows)
-    sample = slice_sample(rows)
-    if sample is not None:
-        cuts = materialize(_cut_points(sample, keys, order))
-        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        if most_cuts:
-            # Fewer cut points than slices: bounded by the number of shuffle partitions.
-            with_cuts = rows.join(F.broadcast(cuts), list(keys), "left")
-            sliced = search_sorted(with_cuts, SLICE, F.col("_cuts"), F.struct(*order), most_cuts).drop("_cuts")
-            return OrderedRows(sliced, keys, order, has_hot_keys=True)
-    return OrderedRows(rows.withColumn(SLICE, F.lit(None).cast("int")), keys, order, has_hot_keys=False)
-
-
-def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per hot key, the sorted positions at which a slice's worth of sampled rows is full."""
-    numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return (
-        numbered.where(F.col("_number") % SAMPLES_PER_SLICE == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    )
+    rows = materialize_once(rows)
+    cuts = Cuts(slice_sample(rows), keys, order)
+    return OrderedRows(cuts.label(rows), keys, order, has_hot_keys=cuts.most > 0)
+
+
+class Cuts:
+    """Per hot key, the sorted positions at which a slice's worth of a ``slice_sample`` is full.
+
+    There are fewer cuts than slices, so their number is bounded by that of the shuffle partitions.
+    """
+
+    def __init__(self, sample: DataFrame | None, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order, self.most = list(keys), order, 0
+        if sample is not None:
+            numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            cuts = numbered.where(F.col("_number") % SAMPLES_PER_SLICE == 0).groupBy(*keys)
+            self._table = materialize(cuts.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")))
+            self.most = self._table.agg(F.zeroifnull(F.max(F.size("_cuts")))).first()[0]
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``."""
+        if not self.most:
+            return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        with_cuts = rows.join(F.broadcast(self._table), self._keys, "left")
+        return search_sorted(with_cuts, SLICE, F.col("_cuts"), F.struct(*self._order), self.most).drop("_cuts")
+
+    def slices(self) -> DataFrame:
+        """One row per hot key and ``SLICE``."""
+        return self._table.select(*self._keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(SLICE))

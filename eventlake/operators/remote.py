@@ -25,7 +25,7 @@ def enrich_with_function(
 
     ``make_client`` runs once per task. A call that raises gets status 500, and an answer that doesn't fit
     ``answer_schema`` gets 502. Neither is retried or affects another row. The fields are null unless the
-    status is 200, and replace columns of the same name.
+    status is 200, and replace columns of the same name. A null request isn't sent, and has no status.
     """
 
     @F.pandas_udf("status int, body string")
@@ -43,7 +43,9 @@ def enrich_with_function(
     return answers.withColumns({"status": status} | fields).drop("_reply", "_answer")
 
 
-def _call_safely(client: JsonClient, request: str) -> tuple[int, str | None]:
+def _call_safely(client: JsonClient, request: str | None) -> tuple[int | None, str | None]:
+    if pd.isna(request):
+        return None, None
     try:
         status, body = client(request)
         text = body.decode(errors="replace") if isinstance(body, bytes) else body

@@ -4,15 +4,22 @@ A *slice* is the share of a table that one task should get. Sampling a fixed num
 shows which keys need several. The sample only decides where work is split, never what it returns.
 """
 
+import functools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from eventlake.session import materialize
+
 MIN_SLICE_ROWS_SETTING = "spark.eventlake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 
+# Gives a ``slice_sample`` when one is needed. With it, an operator needn't materialize its rows to draw one.
+Sampler = Callable[[], DataFrame | None]
+
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:
     """About ``SAMPLES_PER_SLICE`` rows per slice of materialized ``rows``; ``None`` if they are one slice.
@@ -26,3 +33,14 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
     smallest = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(smallest, SAMPLES_PER_SLICE, math.ceil(total / slices))
     return rows.sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=0) if total > slice_rows else None
+
+
+def early_sampler(stored: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> Sampler:
+    """Samples ``steps(stored)`` by putting a sample of the stored rows through the row-wise ``steps``, once."""
+
+    @functools.cache
+    def draw() -> DataFrame | None:
+        sample = slice_sample(stored)
+        return None if sample is None else materialize(steps(sample))
+
+    return draw

@@ -4,7 +4,7 @@ Only the sequencer orders an object's changes. It is a hexadecimal number wider
 compared by its length without leading zeros and then as text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.columns import compute_once
@@ -12,18 +12,20 @@ from eventlake.operators.ordered import OrderedRows, in_order
 from eventlake.operators.storage.notifications import object_changes, unwrap
 
 OBJECT = ("bucket", "object_key")
+# An object's state is its change that is greatest by these: the highest sequencer, as first delivered.
+PRECEDENCE = ("length(sequencer)", "sequencer", "~request_id", "~record_index")
 
 _ARRIVAL = ("request_id", "record_index")
 _DETAILS = ("is_creation", "event_time", "size_bytes", "etag", "principal_id")
 
 
-def checked_records(requests: DataFrame) -> DataFrame:
+def check_records(unwrapped: DataFrame) -> DataFrame:
     """Every record, with ``is_creation``, ``is_complete`` and the sequencer without leading zeros.
 
     A complete record is a creation or removal that names its object and has a valid time and sequencer.
     """
     checked = ["event_name", "event_time", *OBJECT, "sequencer"]
-    records = compute_once(object_changes(unwrap(requests), "all"), "_checked", F.struct(*checked))
+    records = compute_once(object_changes(unwrapped, "all"), "_checked", F.struct(*checked))
     records = records.select(*_ARRIVAL, "_checked.*", "size_bytes", "etag", "principal_id")
     is_creation = F.col("event_name").startswith("ObjectCreated:")
     is_complete = (
@@ -39,12 +41,17 @@ def checked_records(requests: DataFrame) -> DataFrame:
 
 def complete_records(requests: DataFrame) -> DataFrame:
     """The complete records at any position of a request, redeliveries included."""
-    return checked_records(requests).where("is_complete").drop("is_complete")
+    return check_records(unwrap(requests)).where("is_complete").drop("is_complete")
+
+
+def object_url(base_url: str) -> Column:
+    """Where a record's object can be fetched. The key stays as it was sent."""
+    return F.concat(F.lit(base_url), "bucket", F.lit("/"), "object_key")
 
 
 def uploads(records: DataFrame, base_url: str) -> DataFrame:
     """The ``url`` and ``uploaded_at`` of each creation."""
-    url = F.concat(F.lit(base_url), "bucket", F.lit("/"), "object_key")
+    url = object_url(base_url)
     return records.where("is_creation").select(url.alias("url"), F.col("event_time").alias("uploaded_at"))
 
 
@@ -53,9 +60,7 @@ def latest_changes(records: DataFrame) -> DataFrame:
 
     It is a single maximum, so it can be applied again to its own output together with further records.
     """
-    delivered_first = (F.bitwise_not(column) for column in _ARRIVAL)
-    precedence = F.struct(F.length("sequencer"), "sequencer", *delivered_first)
-    change = F.max_by(F.struct("sequencer", *_ARRIVAL, *_DETAILS), precedence)
+    change = F.max_by(F.struct("sequencer", *_ARRIVAL, *_DETAILS), F.struct(*map(F.expr, PRECEDENCE)))
     return records.groupBy(*OBJECT).agg(change.alias("change")).select(*OBJECT, "change.*")
 
 

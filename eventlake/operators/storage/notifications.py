@@ -82,6 +82,7 @@ def decode_notifications(requests: DataFrame) -> DataFrame:
         name: F.when(F.col("well_formed"), json.text_or_empty(envelope[key]))
         for key, name in ENVELOPE_FIELDS.items()
     }
+    fields["has_message"] = F.when(F.col("well_formed"), json.is_given(envelope["Message"]))
     return rows.withColumns(fields).withColumn("sent_at", iso_timestamp(F.col("sent_at"))).drop("_envelope")
 
 

@@ -3,18 +3,19 @@
 import datetime
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.time import on_day
 from eventlake.operators.fleet import alarms
 from eventlake.operators.fleet.telemetry import ENRICHED_FIELDS
 from eventlake.operators.storage import notifications
-from eventlake.plans.daily import split_by_day
+from eventlake.plans.daily import Load, split_by_day
 from eventlake.plans.fleet.alarm_job import weather_history
 from eventlake.plans.images.classify_job import event_classifier
-from eventlake.session import new_work_folder, side_by_side, small_table
+from eventlake.session import materialize, new_work_folder, side_by_side, small_table
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.tables import scan_table
 
@@ -26,14 +27,17 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class DailyJob:
+    """``all_at_once`` transforms the due days together, for a job whose days share much of their work."""
+
     table: str
     time_column: str
     prepare: Callable[[SparkSession, str], Transform]
+    all_at_once: bool = False
 
 
 def _prepare_fleet(spark: SparkSession, data_dir: str) -> Transform:
     history = weather_history(spark, data_dir)
-    return lambda messages: alarms.triage(messages, history).select(
+    return lambda messages: alarms.triage(messages, history, alarms.reading_sampler(messages, history)).select(
         "message_id",
         "enqueued_at",
         "outcome",
@@ -51,7 +55,7 @@ def _prepare_storage(spark: SparkSession, data_dir: str) -> Transform:
 JOBS = {
     "fleet": DailyJob("fleet_messages", "landed_at", _prepare_fleet),
     "storage": DailyJob("storage_notifications", "received_at", _prepare_storage),
-    "classify": DailyJob("cloud_events", "event_time", event_classifier),
+    "classify": DailyJob("cloud_events", "event_time", event_classifier, all_at_once=True),
 }
 
 
@@ -68,31 +72,37 @@ def run_backfill(
     """Run ``jobs`` for each UTC day of their input within the range, and return the whole ledger.
 
     Each job's output is the table ``<output_dir>/<job>``, partitioned by ``run_date``. A day enters the
-    ledger only after its output is committed, and is skipped from then on unless ``rerun`` is set, which
-    replaces that day alone. Input without a time forms one more run when no range is given.
+    ledger only after its output is committed, and is skipped from then on unless its input has grown or
+    ``rerun`` is set. Either replaces that day alone. Input without a time forms one more run when no range
+    is given.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {sorted(JOBS)}")
     ledger = SnapshotTable(spark, f"{output_dir}/ledger", "run")
 
-    def is_due(name: str, day: datetime.date | None) -> bool:
+    def is_due(name: str, load: Load) -> bool:
+        day = load.day
         in_range = (first_day or day) <= day <= (last_day or day) if day else not (first_day or last_day)
-        return in_range and (rerun or not ledger.has_load(f"{name}-{day}"))
+        return in_range and (rerun or not ledger.has_load(f"{name}-{load.id}"))
 
-    def run(name: str, day: datetime.date | None, rows: DataFrame, transform: Transform, output: SnapshotTable):
-        run_date, run_id = F.lit(day).cast("date"), f"{name}-{day}"
-        output.replace_partitions(transform(rows).withColumn("run_date", run_date))
+    def run(name: str, load: Load, transform: Transform, output: SnapshotTable) -> None:
+        run_date = F.lit(load.day).cast("date")
+        output.replace_partitions(transform(load.rows).withColumn("run_date", run_date))
         written = output.read().where(F.col("run_date").eqNullSafe(run_date)).withColumn("job_name", F.lit(name))
         counts = written.groupBy("job_name", "run_date", "outcome").agg(F.count("*").alias("inputs"))
-        ledger.replace_partitions(counts.withColumn("run", F.lit(run_id)), run_id)
+        ledger.replace_partitions(counts.withColumn("run", F.lit(f"{name}-{load.day}")), f"{name}-{load.id}")
 
     def plan(name: str) -> list[Callable[[], None]]:
-        job = JOBS[name]
+        job, output = JOBS[name], SnapshotTable(spark, f"{output_dir}/{name}", "run_date")
         days = split_by_day(scan_table(spark, data_dir, job.table), job.time_column)
-        due = [(day, rows) for day, rows in days if is_due(name, day)]
-        transform = job.prepare(spark, data_dir) if due else None
-        output = SnapshotTable(spark, f"{output_dir}/{name}", "run_date")
-        return [partial(run, name, day, rows, transform, output) for day, rows in due]
+        if not (due := [load for load in days if is_due(name, load)]):
+            return []
+        transform = job.prepare(spark, data_dir)
+        if not job.all_at_once:
+            return [partial(run, name, load, transform, output) for load in due]
+        results = materialize(transform(reduce(DataFrame.union, (load.rows for load in due))))
+        done = [load._replace(rows=results.where(on_day(job.time_column, load.day))) for load in due]
+        return [partial(run, name, load, lambda rows: rows, output) for load in done]
 
     plans = side_by_side(spark, [partial(plan, name) for name in dict.fromkeys(jobs)])
     side_by_side(spark, [day for days in plans for day in days], parallel_runs)

@@ -1,17 +1,24 @@
 """Cutting a table into daily loads."""
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import midnight, on_day, utc_date
 
-Load = tuple[datetime.date | None, DataFrame]
-
 _TASK_WORTHY_ROWS = 2_000
 
 
+class Load(NamedTuple):
+    """All rows of a day so far. Input is only added to, so the ``id`` changes exactly when the day has grown."""
+
+    day: datetime.date | None
+    rows: DataFrame
+    id: str
+
+
 def split_by_day(table: DataFrame, time_column: str) -> list[Load]:
     """Each UTC day in order, with its rows. ``None``, for rows without a time, comes last.
 
@@ -24,15 +31,17 @@ def split_by_day(table: DataFrame, time_column: str) -> list[Load]:
     for day, total, in_largest_split in sorted(days, key=lambda row: row.day or datetime.date.max):
         rows = table.where(on_day(time_column, day))
         tasks = min(table.sparkSession.sparkContext.defaultParallelism, total // _TASK_WORTHY_ROWS)
-        loads.append((day, rows.repartition(tasks) if tasks >= 2 * total / in_largest_split else rows))
+        spread = rows.repartition(tasks) if tasks >= 2 * total / in_largest_split else rows
+        loads.append(Load(day, spread, f"{day}-rows-{total}"))
     return loads
 
 
 def daily_loads(table: DataFrame, time_column: str, last_day: datetime.date | None = None) -> list[Load]:
     """The loads that bring a table up to date. Without input there is an empty one, which still creates it.
 
-    A day is loaded only once, so while input is still landing, ``last_day`` names the last complete one.
+    A day that has grown comes again, whole and under a new id, so a load must supersede what its day gave before.
+    Days after ``last_day`` are left for a later run.
     """
     if last_day:
         table = table.where(F.col(time_column) < midnight(last_day + datetime.timedelta(days=1)))
-    return split_by_day(table, time_column) or [(None, table)]
+    return split_by_day(table, time_column) or [Load(None, table, "empty")]

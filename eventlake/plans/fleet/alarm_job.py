@@ -39,16 +39,20 @@ def fleet_outputs(
     threshold: float = alarms.PRESSURE_THRESHOLD,
     window_seconds: int = WINDOW_SECONDS,
 ) -> FleetOutputs:
-    """Raw telemetry to the alarm feed, the enriched readings with their driver, and the rejects."""
+    """Raw telemetry to the alarm feed, the enriched readings with their driver, and the rejects.
+
+    The messages are decoded once and the readings materialized once, whether or not the lookups fit a broadcast.
+    """
+    sampler = alarms.reading_sampler(messages, history)
     # Only rejects keep their body past this point.
-    triaged = alarms.triage(messages, history).select(
+    triaged = alarms.triage(messages, history, sampler).select(
         "message_id",
         "enqueued_at",
         *telemetry.ENRICHED_FIELDS.values(),
         "outcome",
         F.when(~weather.has_weather(), F.col("body")).alias("body"),
     )
-    with_driver = drivers.enrich_driver(triaged.fillna({"car_id": ""}), assignments)
+    with_driver = drivers.enrich_driver(triaged.fillna({"car_id": ""}), assignments, sampler)
     readings = materialize(with_driver.drop("assigned_at", "assignment_id"))
     is_enriched = F.col("outcome") == "enriched"
     enriched = readings.where(is_enriched).drop("outcome", "body")

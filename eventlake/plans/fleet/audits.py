@@ -106,10 +106,13 @@ def rate_cap_backlog(
 
 
 def resent_messages(spark: SparkSession, data_dir: str, within_seconds: int = MINUTE) -> DataFrame:
-    """Enriched messages that repeat a recent body under a new id, and so count twice in the fuel means."""
-    messages = telemetry.decode_envelope(scan_table(spark, data_dir, "enriched_messages"))
-    digests = messages.where(F.octet_length("body") > 0).select(
-        "message_id", "enqueued_at", F.unhex(F.sha2("body", 256)).alias("digest")
+    """Enriched messages that repeat a recent body under a new id.
+
+    ``counts_in_mean`` is true for those with an efficiency, which therefore count twice in the fuel means.
+    """
+    messages = read_table(spark, data_dir, "enriched_messages").where(F.octet_length("body") > 0)
+    digests = telemetry.parse_readings(messages.withColumn("digest", F.unhex(F.sha2("body", 256)))).select(
+        "message_id", "enqueued_at", "digest", F.col("fuel_efficiency").isNotNull().alias("counts_in_mean")
     )
     sendings = in_order(digests, ["digest"], ["enqueued_at", "message_id"]).scan(
         repeats_message_id=previous(F.col("message_id")), sent_before=previous(F.col("enqueued_at"))
@@ -121,6 +124,7 @@ def resent_messages(spark: SparkSession, data_dir: str, within_seconds: int = MI
         "repeats_message_id",
         (F.unix_seconds("enqueued_at") - F.unix_seconds("sent_before")).alias("seconds_later"),
         in_same_window.alias("in_same_window"),
+        "counts_in_mean",
     ).where(F.col("seconds_later") <= within_seconds)
 
 

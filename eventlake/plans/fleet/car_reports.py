@@ -43,7 +43,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cars whose position leaps further than they can drive, and how often that changes their weather cell."""
-    return cars.position_jumps(measured_readings(spark, data_dir))
+    readings = telemetry.well_formed(read_table(spark, data_dir, "fleet_messages"))
+    return cars.position_jumps(readings.where(F.col("car_id") != ""))
 
 
 def pressure_threshold_sweep(

@@ -8,8 +8,7 @@ from eventlake.operators.as_of import as_known, as_of_join
 from eventlake.operators.fleet import drivers, telemetry, weather
 from eventlake.operators.fleet.alarms import is_low_pressure
 from eventlake.plans.fleet.alarm_job import readings_with_weather
-from eventlake.plans.fleet.car_reports import measured_readings
-from eventlake.sources.tables import scan_table
+from eventlake.sources.tables import read_table, scan_table
 
 
 def late_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,20 +33,16 @@ def late_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misattributed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and alarms that went to the wrong driver, or to none, because an assignment was entered late."""
+    """Each reading that went to the wrong driver, or to none, because an assignment was entered late.
+
+    ``alarmed`` says whether it raised a pressure alarm, as one without a pressure does.
+    """
     assignments = scan_table(spark, data_dir, "driver_assignments")
     known = as_known(assignments, ["car_id"], "assigned_at", "recorded_at", "assignment_id", "driver_id")
-    readings = telemetry.once_per_message(
-        measured_readings(spark, data_dir), "car_id", "enqueued_at", is_low_pressure().alias("is_low")
-    )
+    deliveries = telemetry.well_formed(read_table(spark, data_dir, "fleet_messages"))
+    readings = telemetry.once_per_message(deliveries, "car_id", "enqueued_at", is_low_pressure().alias("alarmed"))
     return (
         as_of_join(drivers.enrich_driver(readings, assignments), known, ["car_id"], "enqueued_at", "known_from")
         .where(~F.col("known.driver_id").eqNullSafe(F.col("driver_id")))
-        .groupBy("car_id", F.col("known.driver_id").alias("assumed_driver_id"), "driver_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if("is_low").alias("alarms"),
-            F.min("enqueued_at").alias("first_at"),
-            F.max("enqueued_at").alias("last_at"),
-        )
+        .select(*readings.columns, F.col("known.driver_id").alias("assumed_driver_id"), "driver_id")
     )

@@ -1,7 +1,8 @@
 """Fleet tables that are kept up to date load by load.
 
 Each ``merge_*`` function applies one load. It commits the load's id with the rows, so a repeated load is
-skipped and a failed one leaves the previous table in force.
+skipped and a failed one leaves the previous table in force. A day that is loaded again because it has grown
+takes the place of what it gave before.
 """
 
 import datetime
@@ -15,22 +16,15 @@ from eventlake.functions.time import midnight, utc_date
 from eventlake.operators.fleet import drivers, fuel, telemetry
 from eventlake.operators.fleet.alarms import is_low_pressure
 from eventlake.operators.lookup import Lookup
-from eventlake.plans.daily import daily_loads
+from eventlake.plans.daily import Load, daily_loads
 from eventlake.session import new_work_folder
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.tables import scan_table
 
 DRIVER_HISTORY_CUTOVER = datetime.date(2025, 3, 11)
-
-# Tables with one entry per car are partitioned by a hash of it, so a small load rewrites only a part.
-# The number is fixed for the life of a table. It doesn't limit parallelism.
 CAR_SHARDS = 4
 
 
-def _car_shard() -> Column:
-    return hash_bucket(CAR_SHARDS, "car_id").alias("shard")
-
-
 def merge_into_archive(archive: SnapshotTable, messages: DataFrame, load_id: str) -> None:
     """Append the messages that the archive lacks, under their enqueue date. No stored file is rewritten."""
     if archive.has_load(load_id):
@@ -47,8 +41,8 @@ def run_archive_load(
 ) -> DataFrame:
     """Bring the table ``archive`` up to date, one load per landing day, and return it."""
     archive = SnapshotTable(spark, f"{output_dir}/archive", "enqueue_date")
-    for day, messages in daily_loads(scan_table(spark, data_dir, "fleet_messages"), "landed_at", last_day):
-        merge_into_archive(archive, messages, str(day))
+    for load in daily_loads(scan_table(spark, data_dir, "fleet_messages"), "landed_at", last_day):
+        merge_into_archive(archive, load.rows, load.id)
     return archive.read()
 
 
@@ -76,38 +70,57 @@ def telemetry_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fold_car_states(states: DataFrame) -> DataFrame:
-    """Combine states of the same car. Both structs start with time and id, so the greatest is the latest."""
-    return states.groupBy("shard", "car_id").agg(
+def _fold_car_states(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine states of the same car. Both structs start with time and id, so the greatest is the latest.
+
+    ``counts`` has an entry per landing day. A day only grows, so of two entries the greater is the newer.
+    """
+
+    def newer_counts(so_far: Column, more: Column) -> Column:
+        return F.map_zip_with(so_far, more, lambda day, first, second: F.greatest(first, second))
+
+    no_counts = F.create_map().cast("map<date, struct<readings: bigint, alarms: bigint>>")
+    states = stored.unionByName(new).groupBy("shard", "car_id")
+    return states.agg(
         F.max("last_reading").alias("last_reading"),
         F.max("last_fix").alias("last_fix"),
-        F.sum("readings").alias("readings"),
-        F.sum("alarms").alias("alarms"),
+        F.aggregate(F.collect_list("counts"), no_counts, newer_counts).alias("counts"),
     )
 
 
-def merge_car_states(table: SnapshotTable, messages: DataFrame, load_id: str) -> None:
+def merge_car_states(table: SnapshotTable, messages: DataFrame, load_id: str, shards: int = CAR_SHARDS) -> None:
     """Upsert each car's latest reading, last known position and counts. The order of loads doesn't matter."""
     located = telemetry.with_position(telemetry.measured(messages))
-    values = ["enqueued_at", "tire_pressure", "fuel_efficiency"]
-    states = telemetry.once_per_message(located, "car_id", *values, "position.lat", "position.lon").select(
-        _car_shard(),
-        "car_id",
-        F.struct("enqueued_at", "message_id", "tire_pressure", "fuel_efficiency").alias("last_reading"),
-        F.when(F.col("lat").isNotNull(), F.struct("enqueued_at", "message_id", "lat", "lon")).alias("last_fix"),
-        F.lit(1).alias("readings"),
-        is_low_pressure().cast("int").alias("alarms"),
+    values = ["enqueued_at", "tire_pressure", "fuel_efficiency", "position.lat", "position.lon"]
+    readings = telemetry.once_per_message(located, "car_id", utc_date("landed_at").alias("day"), *values)
+    fix = F.when(F.col("lat").isNotNull(), F.struct("enqueued_at", "message_id", "lat", "lon"))
+    counts = F.struct(F.count("*").alias("readings"), F.count_if(is_low_pressure()).alias("alarms"))
+    states = readings.groupBy(hash_bucket(shards, "car_id").alias("shard"), "car_id", "day").agg(
+        F.max(F.struct("enqueued_at", "message_id", "tire_pressure", "fuel_efficiency")).alias("last_reading"),
+        F.max(fix).alias("last_fix"),
+        F.create_map("day", counts).alias("counts"),
     )
-    table.merge(_fold_car_states(states), lambda stored, new: _fold_car_states(stored.unionByName(new)), load_id)
+    table.merge(states.drop("day"), _fold_car_states, load_id)
 
 
 def run_car_state_load(
-    spark: SparkSession, data_dir: str, output_dir: str, last_day: datetime.date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    last_day: datetime.date | None = None,
+    shards: int = CAR_SHARDS,
 ) -> DataFrame:
-    """Bring the table ``car_states`` up to date, one load per landing day, and return one row per car."""
+    """Bring the table ``car_states`` up to date, one load per landing day, and return one row per car.
+
+    It is partitioned into ``shards`` by a hash of the car, a number that is fixed for the life of the table.
+    """
+
+    def total(name: str) -> Column:
+        return F.aggregate(F.map_values("counts")[name], F.lit(0).cast("bigint"), lambda a, b: a + b).alias(name)
+
     table = SnapshotTable(spark, f"{output_dir}/car_states", "shard")
-    for day, messages in daily_loads(scan_table(spark, data_dir, "fleet_messages"), "landed_at", last_day):
-        merge_car_states(table, messages, str(day))
+    for load in daily_loads(scan_table(spark, data_dir, "fleet_messages"), "landed_at", last_day):
+        merge_car_states(table, load.rows, load.id, shards)
     return table.read().select(
         "car_id",
         F.col("last_reading.message_id").alias("last_message_id"),
@@ -116,8 +129,8 @@ def run_car_state_load(
         F.coalesce("last_reading.fuel_efficiency", F.lit(0).cast("float")).alias("fuel_efficiency"),
         F.col("last_fix.lat").alias("latitude"),
         F.col("last_fix.lon").alias("longitude"),
-        "readings",
-        "alarms",
+        total("readings"),
+        total("alarms"),
     )
 
 
@@ -127,26 +140,24 @@ def car_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_driver_history(table: SnapshotTable, assignments: DataFrame, load_id: str) -> None:
-    """Rebuild the periods of the cars that a load names. Backdated entries may split or join periods."""
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        if not table.exists():
-            return drivers.mark_periods(new).select("*", _car_shard())
-        named = Lookup(new.select("car_id", F.lit(True).alias("named")).distinct(), ["car_id"]).join(stored, "left")
-        entries = named.where("named").select(*drivers.ENTRY).unionByName(new.drop("shard"))
-        rebuilt = drivers.mark_periods(entries).select("*", _car_shard())
-        return rebuilt.unionByName(named.where(F.col("named").isNull()).drop("named"))
-
-    table.merge(assignments.select(*drivers.ENTRY, _car_shard()), combine, load_id)
+    """Rebuild and write the periods of only the cars that a load names. Backdated entries may split or join periods."""
+    if table.has_load(load_id):
+        return
+    entries = assignments.select(*drivers.ENTRY)
+    if table.exists():
+        named_cars = Lookup(entries.select("car_id").distinct(), ["car_id"])
+        entries = entries.unionByName(named_cars.join(table.read().select(*drivers.ENTRY)))
+    rebuilt = drivers.mark_periods(entries).withColumn("revision", F.lit(table.version()))
+    table.upsert(rebuilt, ["car_id", "assigned_at"], ["revision"], load_id)
 
 
 def run_driver_history_load(
     spark: SparkSession, data_dir: str, output_dir: str, last_day: datetime.date | None = None
 ) -> DataFrame:
     """Bring the table ``driver_history`` up to date, one load per day of entry, and return its periods."""
-    table = SnapshotTable(spark, f"{output_dir}/driver_history", "shard")
-    for day, assignments in daily_loads(scan_table(spark, data_dir, "driver_assignments"), "recorded_at", last_day):
-        merge_driver_history(table, assignments, str(day))
+    table = SnapshotTable(spark, f"{output_dir}/driver_history")
+    for load in daily_loads(scan_table(spark, data_dir, "driver_assignments"), "recorded_at", last_day):
+        merge_driver_history(table, load.rows, load.id)
     return drivers.driver_periods(table.read())
 
 
@@ -154,7 +165,7 @@ def driver_history_merge(
     spark: SparkSession, data_dir: str, cutover: datetime.date = DRIVER_HISTORY_CUTOVER
 ) -> DataFrame:
     """Who had each car from when to when: built from the entries before ``cutover``, then merged with the rest."""
-    table = SnapshotTable.in_work_folder(spark, "driver-history", "shard")
+    table = SnapshotTable.in_work_folder(spark, "driver-history")
     assignments = scan_table(spark, data_dir, "driver_assignments")
     is_initial = F.col("recorded_at") < midnight(cutover)
     merge_driver_history(table, assignments.where(is_initial), f"before-{cutover}")
@@ -162,26 +173,28 @@ def driver_history_merge(
     return drivers.driver_periods(table.read())
 
 
-def merge_fuel_stats(table: SnapshotTable, messages: DataFrame, day: datetime.date) -> None:
-    """Fold one landing day into the stored moments of its windows. Earlier messages aren't read again."""
+def merge_fuel_stats(table: SnapshotTable, load: Load) -> None:
+    """Fold one landing day into the stored moments of its windows. Other days' messages aren't read again.
+
+    A window keeps the ``parts`` that each landing day gave it, which are seldom more than two.
+    """
+    day = F.lit(load.day).cast("date")
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        windows = stored.unionByName(new).groupBy("window_date", *fuel.GROUP)
+        earlier, fresh = (side.select("window_date", *fuel.GROUP, F.inline("parts")) for side in (stored, new))
+        windows = earlier.where(F.col("load_date") != day).union(fresh).groupBy("window_date", *fuel.GROUP)
         return windows.agg(
             F.sum("readings").alias("readings"),
             moments.merge(F.col("moments")).alias("moments"),
-            F.sum("loads").cast("int").alias("loads"),
-            F.max("last_load_date").alias("last_load_date"),
+            F.count("*").cast("int").alias("loads"),
+            F.max("load_date").alias("last_load_date"),
+            F.collect_list(F.struct("load_date", "readings", "moments")).alias("parts"),
         )
 
-    readings = fuel.with_window(telemetry.parse_readings(messages))
-    changes = readings.groupBy(utc_date("window_start").alias("window_date"), *fuel.GROUP).agg(
-        F.count("*").alias("readings"),
-        moments.of("fuel_efficiency").alias("moments"),
-        F.lit(1).alias("loads"),
-        F.lit(day).cast("date").alias("last_load_date"),
-    )
-    table.merge(changes, combine, str(day))
+    readings = fuel.with_window(telemetry.parse_readings(load.rows))
+    part = day.alias("load_date"), F.count("*").alias("readings"), moments.of("fuel_efficiency").alias("moments")
+    windows = readings.groupBy(utc_date("window_start").alias("window_date"), *fuel.GROUP)
+    table.merge(windows.agg(F.array(F.struct(*part)).alias("parts")), combine, load.id)
 
 
 def run_fuel_stats_load(
@@ -189,8 +202,8 @@ def run_fuel_stats_load(
 ) -> DataFrame:
     """Bring the table ``fuel_stats`` up to date, one load per landing day, and return its windows."""
     table = SnapshotTable(spark, f"{output_dir}/fuel_stats", "window_date")
-    for day, messages in daily_loads(scan_table(spark, data_dir, "enriched_messages"), "landed_at", last_day):
-        merge_fuel_stats(table, messages, day)
+    for load in daily_loads(scan_table(spark, data_dir, "enriched_messages"), "landed_at", last_day):
+        merge_fuel_stats(table, load)
     return table.read().select(
         *fuel.GROUP,
         "readings",

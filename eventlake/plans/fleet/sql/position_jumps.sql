@@ -1,9 +1,9 @@
--- uses: car_readings
+-- uses: telemetry_readings
 WITH steps AS (
     SELECT *, lag(lat) OVER route AS last_lat, lag(lon) OVER route AS last_lon,
         (enqueued_time - lag(enqueued_time) OVER route) / 3600 AS hours_since
-    FROM car_readings WHERE lat IS NOT NULL
-    WINDOW route AS (PARTITION BY car_id ORDER BY reading_no)
+    FROM telemetry_readings WHERE car_id <> '' AND lat IS NOT NULL
+    WINDOW route AS (PARTITION BY car_id ORDER BY enqueued_time, message_id)
 ), distances AS (
     SELECT *, 2 * 6371 * asin(least(1, sqrt(
             sin(radians(lat - last_lat) / 2) ** 2

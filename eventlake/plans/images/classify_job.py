@@ -3,17 +3,18 @@
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions import vectors
 from eventlake.models.image import LinearImageModel, OnnxImageModel
 from eventlake.operators.images import classify, events, labels, predictions
-from eventlake.operators.images.scoring import BATCH_SIZE, ImageModel, score_objects
+from eventlake.operators.images.scoring import BATCH_SIZE, ImageModel, best_class_and_score, score_objects
 from eventlake.operators.lookup import Lookup
 from eventlake.session import materialize, new_work_folder, side_by_side
+from eventlake.sources.landing import read_numbered_lines
 from eventlake.sources.snapshots import SnapshotTable
-from eventlake.sources.tables import read_table, scan_table
+from eventlake.sources.tables import read_table, scan_table, scan_with_places
 from eventlake.sources.web import downloader
 
 ModelLoader = Callable[[], ImageModel]
@@ -28,19 +29,29 @@ def shipped_model(spark: SparkSession, data_dir: str) -> Callable[[], LinearImag
     return lambda: model
 
 
-def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``class_id, uid, label`` from the two label tables, validated."""
+def label_lookup(
+    spark: SparkSession, data_dir: str, names_file: str | None = None, classes_file: str | None = None
+) -> DataFrame:
+    """``class_id, uid, label``, validated: from the two label tables, or from text files in their place."""
+
+    def lines(file: str | None, table: str) -> DataFrame:
+        return read_numbered_lines(spark, file) if file else scan_table(spark, data_dir, table)
+
     return labels.build_label_lookup(
-        labels.read_class_uids(scan_table(spark, data_dir, "class_map_lines")),
-        labels.read_label_names(scan_table(spark, data_dir, "label_name_lines")),
+        labels.read_class_uids(lines(classes_file, "class_map_lines")),
+        labels.read_label_names(lines(names_file, "label_name_lines")),
     )
 
 
+def stored_contents(wanted: DataFrame, data_dir: str) -> DataFrame:
+    """The stored object of each wanted ``url``. The table is listed anew, so a stream sees what was stored since."""
+    return events.requested_objects(wanted, scan_with_places(wanted.sparkSession, data_dir, "stored_objects"))
+
+
 def _object_source(spark: SparkSession, data_dir: str, download_hosts: Sequence[str]) -> events.ObjectSource:
     if download_hosts:
         return lambda resolved: events.download_objects(resolved, lambda: downloader(download_hosts))
-    # The table is listed anew for each batch of events, so that a stream sees what was stored after its start.
-    return lambda resolved: events.requested_objects(resolved, read_table(spark, data_dir, "stored_objects"))
+    return lambda resolved: stored_contents(resolved, data_dir)
 
 
 def event_classifier(
@@ -59,7 +70,7 @@ def event_classifier(
     load_model, class_labels = side_by_side(
         spark,
         [
-            lambda: _checked(load_model) if load_model else shipped_model(spark, data_dir),
+            lambda: checked_model(spark, data_dir, load_model),
             lambda: classify.class_labels(label_lookup(spark, data_dir)),
         ],
     )
@@ -67,8 +78,10 @@ def event_classifier(
     return lambda rows: classify.classify_events(rows, fetch, load_model, class_labels, threshold, base_url, batch_size)
 
 
-def _checked(load_model: ModelLoader) -> ModelLoader:
-    """Load a caller's model once now, so that one that can't be loaded stops the job before any event."""
+def checked_model(spark: SparkSession, data_dir: str, load_model: ModelLoader | None) -> ModelLoader:
+    """The caller's model, else the shipped one. It is loaded once now, so a broken one stops a job at its start."""
+    if load_model is None:
+        return shipped_model(spark, data_dir)
     load_model()
     return load_model
 
@@ -91,9 +104,12 @@ def image_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_classification_job(spark, data_dir, new_work_folder(spark, "classification-job"))
 
 
-def run_label_build(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Replace the table ``label_lookup``. Label files that fail validation publish nothing."""
-    return SnapshotTable(spark, f"{output_dir}/label_lookup").replace(label_lookup(spark, data_dir))
+def run_label_build(
+    spark: SparkSession, data_dir: str, output_dir: str, names_file: str | None = None, classes_file: str | None = None
+) -> DataFrame:
+    """Replace the table ``label_lookup`` from the label tables or from text files. Invalid ones publish nothing."""
+    lookup = label_lookup(spark, data_dir, names_file, classes_file)
+    return SnapshotTable(spark, f"{output_dir}/label_lookup").replace(lookup)
 
 
 def label_lookup_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +134,7 @@ def _resolved_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_object_fetch(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Replace the tables ``fetched`` (bytes, once per URL) and ``failed_downloads``; return one row per event."""
     resolved = _resolved_events(spark, data_dir)
-    requested = events.requested_objects(resolved, scan_table(spark, data_dir, "stored_objects"))
+    requested = stored_contents(resolved, data_dir)
     results = events.fetch_objects(resolved, SnapshotTable(spark, f"{output_dir}/fetched").replace(requested))
     failures = results.where(~F.col("fetched")).select("event_id", "url")
     SnapshotTable(spark, f"{output_dir}/failed_downloads").replace(failures)
@@ -139,14 +155,10 @@ def run_object_scoring(
     return SnapshotTable(spark, f"{output_dir}/scores").replace(scored)
 
 
-def _best_class_and_score() -> list[Column]:
-    return [vectors.best_class(F.col("scores")).alias("best_class"), F.array_max("scores").alias("best_score")]
-
-
 def object_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored object's best class, and the entropy of its scores as a measure of doubt."""
     scored = run_object_scoring(spark, data_dir, new_work_folder(spark, "scoring"))
-    return scored.select("url", "status", *_best_class_and_score(), vectors.entropy(F.col("scores")).alias("entropy"))
+    return scored.select("url", "status", *best_class_and_score(), vectors.entropy(F.col("scores")).alias("entropy"))
 
 
 def score_uploads_with_network(
@@ -157,9 +169,9 @@ def score_uploads_with_network(
     For JPEG photos, ``decode`` is ``read_photo`` with the side length that the network expects.
     """
     resolved = _resolved_events(spark, data_dir)
-    photos = events.requested_objects(resolved, read_table(spark, data_dir, "stored_objects"))
+    photos = stored_contents(resolved, data_dir)
     scored = score_objects(photos, lambda: OnnxImageModel(network, decode), _NETWORK_BATCH_SIZE)
-    results = scored.select("url", "status", *_best_class_and_score())
+    results = scored.select("url", "status", *best_class_and_score())
     return Lookup(results, ["url"]).join(resolved, "left").fillna({"status": "fetch_failed"})
 
 

@@ -93,8 +93,8 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     truths = Lookup(lowest_classes.where(F.col("true_position") >= 0), ["reviewed_uid"])
     logits = model_output(F.col("content"), lambda: FunctionModel(model.decode, model.logits), precision="double")
-    examples = truths.join(_labelled_objects(spark, data_dir)).select("true_position", logits.alias("logits"))
-    fit = calibration.fit_divisor(examples.dropna())
+    examples = _labelled_objects(spark, data_dir).select("reviewed_uid", logits["values"].alias("logits"))
+    fit = calibration.fit_divisor(truths.join(examples).select("true_position", "logits").dropna())
     return small_table(
         spark, [dataclasses.astuple(fit)], "images bigint, divisor double, loss_before double, loss_after double"
     )

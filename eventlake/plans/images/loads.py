@@ -2,52 +2,49 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.vectors import best_class
-from eventlake.operators.images.scoring import score_objects
-from eventlake.plans.daily import daily_loads
+from eventlake.operators.images.scoring import best_class_and_score, score_objects
+from eventlake.plans.daily import Load, daily_loads
 from eventlake.plans.images.classify_job import ModelLoader, shipped_model
-from eventlake.session import new_work_folder
+from eventlake.session import materialize, new_work_folder, small_table
 from eventlake.sources.snapshots import SnapshotTable
-from eventlake.sources.tables import scan_table
+from eventlake.sources.tables import read_places, scan_with_places
 
+_STORE_SCHEMA = "content_sha256 string, load_date date, objects bigint, status string, best_class int, best_score float"
+_RESULTS = ("status", "best_class", "best_score")
 
-def merge_scores(store: SnapshotTable, objects: DataFrame, day: datetime.date, load_model: ModelLoader) -> None:
-    """Score the day's unseen contents and count its copies of known ones.
 
-    The store is partitioned by ``first_load_date``: only the days whose contents come again are rewritten.
+def _content_hash() -> Column:
+    return F.sha2("content", 256).alias("content_sha256")
+
+
+def merge_scores(store: SnapshotTable, load: Load, load_model: ModelLoader) -> None:
+    """Count a day's objects by ``content_sha256``, and score the contents that the store lacks.
+
+    Only hashes are shuffled. The bytes of one copy of each unseen content are then read from its ``place``.
+    The store has a row per content and ``load_date``, so a load writes only its own day.
     """
-    if store.has_load(str(day)):
+    if store.has_load(load.id):
         return
-    contents = (
-        objects.dropna(subset="content")
-        .groupBy(F.sha2("content", 256).alias("content_sha256"))
-        .agg(F.count("*").alias("objects"), F.any_value("content").alias("content"))
-    )
-    if store.exists():
-        contents = contents.join(store.read().select("content_sha256", "first_load_date"), "content_sha256", "left")
-    else:
-        contents = contents.withColumn("first_load_date", F.lit(None).cast("date"))
-    is_unseen = F.col("first_load_date").isNull()
-    # Known contents pass the model as nulls, which it skips.
-    scored = score_objects(contents.withColumn("content", F.when(is_unseen, F.col("content"))), load_model)
-    changes = scored.select(
-        "content_sha256",
-        F.coalesce("first_load_date", F.lit(day)).alias("first_load_date"),
-        "objects",
-        F.when(is_unseen, F.col("status")).alias("status"),
-        best_class(F.col("scores")).alias("best_class"),
-        F.array_max("scores").alias("best_score"),
-    )
-    store.merge(changes, _add_counts, str(day))
-
-
-def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    results = (F.max(name).alias(name) for name in ("status", "best_class", "best_score"))
-    contents = stored.unionByName(new).groupBy("content_sha256", "first_load_date")
-    return contents.agg(F.sum("objects").alias("objects"), *results)
+    stored = store.read() if store.exists() else small_table(load.rows.sparkSession, [], _STORE_SCHEMA)
+    counted = load.rows.groupBy("content_sha256").agg(F.count("*").alias("objects"), F.min("place").alias("place"))
+    known = content_scores(stored).select("content_sha256", *_RESULTS)
+    contents = materialize(counted.join(known, "content_sha256", "left")).dropna(subset="content_sha256")
+
+    unseen = contents.where(F.col("status").isNull()).drop(*_RESULTS)
+    scored = score_objects(read_places(unseen, "stored_objects").select(_content_hash(), "content"), load_model)
+    fresh = unseen.join(scored.select("content_sha256", "status", *best_class_and_score()), "content_sha256")
+    day = contents.dropna(subset="status").unionByName(fresh).withColumn("load_date", F.lit(load.day).cast("date"))
+    store.replace_partitions(day.select(*stored.columns), load.id)
+
+
+def content_scores(stored: DataFrame) -> DataFrame:
+    """The store's rows folded to one per content, with its ``first_load_date`` and all its ``objects``."""
+    results = (F.max(name).alias(name) for name in _RESULTS)
+    totals = F.min("load_date").alias("first_load_date"), F.sum("objects").alias("objects")
+    return stored.groupBy("content_sha256").agg(*totals, *results)
 
 
 def run_score_load(
@@ -57,12 +54,13 @@ def run_score_load(
     load_model: ModelLoader | None = None,
     last_day: datetime.date | None = None,
 ) -> DataFrame:
-    """Bring the table ``content_scores`` up to date, day by day in order, and return it."""
+    """Bring the table ``content_scores`` up to date, day by day in order, and return one row per content."""
     load_model = load_model or shipped_model(spark, data_dir)
-    store = SnapshotTable(spark, f"{output_dir}/content_scores", "first_load_date")
-    for day, objects in daily_loads(scan_table(spark, data_dir, "stored_objects"), "stored_at", last_day):
-        merge_scores(store, objects, day, load_model)
-    return store.read()
+    store = SnapshotTable(spark, f"{output_dir}/content_scores", "load_date")
+    objects = scan_with_places(spark, data_dir, "stored_objects").select("stored_at", "place", _content_hash())
+    for load in daily_loads(objects, "stored_at", last_day):
+        merge_scores(store, load, load_model)
+    return content_scores(store.read())
 
 
 def incremental_scoring_merge(spark: SparkSession, data_dir: str) -> DataFrame:

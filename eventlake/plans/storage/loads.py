@@ -5,43 +5,35 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.numbers import hash_bucket
-from eventlake.operators.storage import inventory
-from eventlake.plans.daily import daily_loads
+from eventlake.operators.storage import inventory, notifications
+from eventlake.plans.daily import Load, daily_loads
 from eventlake.session import materialize, new_work_folder
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.tables import scan_table
 
-# The inventory is partitioned by a hash of the bucket, so a load for a few buckets rewrites only a part.
-# The number is fixed for the life of a table. It doesn't limit parallelism.
-BUCKET_SHARDS = 4
 
-
-def _object_states(records: DataFrame) -> DataFrame:
-    return inventory.latest_changes(records).withColumn("shard", hash_bucket(BUCKET_SHARDS, "bucket"))
-
-
-def merge_inventory(table: SnapshotTable, quarantine: SnapshotTable, requests: DataFrame, load_id: str) -> None:
-    """Apply one load of notifications, in any order and at most once. Incomplete records are set aside.
+def merge_inventory(table: SnapshotTable, quarantine: SnapshotTable, load: Load) -> None:
+    """Apply one day of notifications, in any order, writing only its own changes. Incomplete records are set aside.
 
     A removed object keeps a tombstone, so a creation that arrives late can't revive it.
     """
-    if table.has_load(load_id):
+    if table.has_load(load.id):
         return
-    records = materialize(inventory.checked_records(requests))
-    quarantine.append(records.where(~F.col("is_complete")).drop("is_complete", "is_creation"), load_id)
-    changes = _object_states(records.where("is_complete"))
-    table.merge(changes, lambda stored, new: _object_states(stored.unionByName(new)), load_id)
+    records = materialize(inventory.check_records(notifications.unwrap(load.rows)))
+    incomplete = records.where(~F.col("is_complete")).drop("is_complete", "is_creation")
+    quarantine.replace_partitions(incomplete.withColumn("load_date", F.lit(load.day).cast("date")))
+    changes = inventory.latest_changes(records.where("is_complete"))
+    table.upsert(changes, inventory.OBJECT, inventory.PRECEDENCE, load.id)
 
 
 def run_inventory_load(
     spark: SparkSession, data_dir: str, output_dir: str, last_day: datetime.date | None = None
 ) -> DataFrame:
     """Bring the tables ``inventory`` and ``quarantine`` up to date, day by day; return the live objects."""
-    table = SnapshotTable(spark, f"{output_dir}/inventory", "shard")
-    quarantine = SnapshotTable(spark, f"{output_dir}/quarantine")
-    for day, requests in daily_loads(scan_table(spark, data_dir, "storage_notifications"), "received_at", last_day):
-        merge_inventory(table, quarantine, requests, str(day))
+    table = SnapshotTable(spark, f"{output_dir}/inventory")
+    quarantine = SnapshotTable(spark, f"{output_dir}/quarantine", "load_date")
+    for load in daily_loads(scan_table(spark, data_dir, "storage_notifications"), "received_at", last_day):
+        merge_inventory(table, quarantine, load)
     return inventory.live_objects(table.read())
 
 

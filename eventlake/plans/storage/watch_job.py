@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.storage import notifications
 from eventlake.session import materialize, new_work_folder
-from eventlake.sources.landing import read_landed_events
+from eventlake.sources.landing import read_body_files, read_landed_events
 from eventlake.sources.snapshots import replace_tables
 from eventlake.sources.tables import read_table, scan_table
 
@@ -62,13 +62,15 @@ def storage_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_storage_job(spark, data_dir, new_work_folder(spark, "storage-job"))
 
 
-def run_envelope_load(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+def run_envelope_load(spark: SparkSession, landing_dir: str, output_dir: str, body_per_file: bool = False) -> DataFrame:
     """Load a landing folder into the table ``envelopes``, and its bad bodies into ``quarantine``.
 
-    Both name the file that each request came from. Returns the envelopes as read back.
+    The folder holds requests as JSON lines, or with ``body_per_file`` one plain body in each file. Both tables
+    name the file that each request came from. Returns the envelopes as read back.
     """
+    requests = (read_body_files if body_per_file else read_landed_events)(spark, landing_dir)
     decoded = materialize(
-        notifications.decode_notifications(read_landed_events(spark, landing_dir)).select(
+        notifications.decode_notifications(requests).select(
             "request_id",
             F.octet_length("body").cast("bigint").alias("body_bytes"),
             "well_formed",

@@ -66,6 +66,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_once(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but rows that are only a selection from a checkpoint are left as they are."""
+
+    def is_selection(plan) -> bool:
+        if plan.nodeName() == "LogicalRDD":
+            return plan.rdd().isCheckpointed()
+        return plan.nodeName() in ("Project", "Filter") and plan.deterministic() and is_selection(plan.child())
+
+    return rows if is_selection(rows._jdf.queryExecution().analyzed()) else materialize(rows)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as a model's parameters, as one partition that no Python worker has to serve."""
     struct = StructType.fromDDL(schema)

@@ -1,5 +1,7 @@
 """The few file operations that commits need, on whichever Hadoop file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path from the file system's root, without scheme or host."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
@@ -48,6 +54,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file in one step, unless it exists."""
+        if not self.exists(name):
+            self.write_text(staged := f"_{uuid.uuid4().hex}", text)
+            self.promote(staged, name)
+
     def promote(self, staged: str, final: str) -> None:
         """Give finished output its final name in one step. The name must still be free."""
         target = self._resolve(final)

@@ -1,8 +1,13 @@
 """Loose files as tables: landed request bodies, text files and stored objects."""
 
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.sources.files import Folder
+
 LANDED_REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 
 
@@ -38,10 +43,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_object_files(spark: SparkSession, path: str, base_url: str) -> DataFrame:
-    """A mounted or mirrored bucket as ``url, stored_at, content``; ``base_url`` stands for ``path``."""
+    """A mounted or mirrored bucket as ``url, stored_at, content``; ``base_url`` stands for ``path``.
+
+    Spark lists empty files but never scans them. They are added from its listing, without a time.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    root = f"{path.split('://')[-1].removeprefix('file:').rstrip('/')}/"
+    root = f"{Folder(spark, path).absolute_path()}/"
     key = F.substr("path", F.instr("path", root) + len(root))
-    return files.select(
-        F.concat(F.lit(base_url), key).alias("url"), F.col("modificationTime").alias("stored_at"), "content"
-    )
+    scanned = files.select(key.alias("key"), F.col("modificationTime").alias("stored_at"), "content")
+    listed = pa.array([unquote(urlsplit(uri).path).removeprefix(root) for uri in files.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"key": listed})).join(scanned, "key", "left_anti")
+    objects = scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    return objects.select(F.concat(F.lit(base_url), "key").alias("url"), "stored_at", "content")

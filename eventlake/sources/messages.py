@@ -39,8 +39,14 @@ class Endpoint:
         """This source with a rate cap. It counts messages on Kafka and files elsewhere; ``None`` sets none."""
         if max_per_batch is None:
             return self
-        option = "maxOffsetsPerTrigger" if self.format == "kafka" else "maxFilesPerTrigger"
-        return Endpoint(self.format, {**self.options, option: str(max_per_batch)})
+        return Endpoint(self.format, {**self.options, self._cap_option: str(max_per_batch)})
+
+    def uncapped(self) -> "Endpoint":
+        return Endpoint(self.format, {key: value for key, value in self.options.items() if key != self._cap_option})
+
+    @property
+    def _cap_option(self) -> str:
+        return "maxOffsetsPerTrigger" if self.format == "kafka" else "maxFilesPerTrigger"
 
 
 def read_messages(spark: SparkSession, source: Endpoint, max_per_batch: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import functools
 import json
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,14 @@ from eventlake.sources.files import Folder
 # Partition folder name ('' without partitions) -> the writes that hold its rows.
 Layout = dict[str, list[str]]
 
+# How many writes of an upserted table a reader has to resolve at most.
+MAX_UPSERT_WRITES = 16
+
 
 class SnapshotTable:
     """A table with one writing process, optionally partitioned by one column.
 
-    A write may carry a ``load_id``. It is committed with the rows, which lets ``append`` and ``merge``
+    A write may carry a ``load_id``. It is committed with the rows, which lets ``append``, ``merge`` and ``upsert``
     ignore a load that they have already applied.
     """
 
@@ -34,6 +37,7 @@ class SnapshotTable:
         self._folder = Folder(spark, path)
         self._partition_columns = [partition_by] if partition_by else []
         self._commit_lock = threading.Lock()
+        self._known_version = 0
 
     @classmethod
     def in_work_folder(cls, spark: SparkSession, name: str, partition_by: str | None = None) -> "SnapshotTable":
@@ -41,7 +45,18 @@ class SnapshotTable:
         return cls(spark, new_work_folder(spark, name), partition_by)
 
     def exists(self) -> bool:
-        return self._manifest()["version"] > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of commits. It is found by probing on from the last one seen, never by listing them all."""
+        version, stride = self._known_version, 1
+        while stride:
+            if self._folder.exists(f"manifests/{version + stride}.json"):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._known_version = version
+        return version
 
     def has_load(self, load_id: str | None) -> bool:
         return load_id in self._manifest()["loads"]
@@ -51,12 +66,7 @@ class SnapshotTable:
         manifest = self._manifest()
         if not manifest["version"]:
             raise FileNotFoundError(f"Nothing has been committed to {self._folder.path}")
-        schema = StructType.fromJson(manifest["schema"])
-        data = f"{self._folder.path}/data"
-        paths = [f"{data}/{write}/{part}" for part, writes in manifest["layout"].items() for write in writes]
-        if not paths:
-            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self._spark.read.schema(schema).option("basePath", data).parquet(*paths).select(*schema.names)
+        return self._rows(manifest)
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions that occur in ``changes``. Other folders aren't scanned."""
@@ -96,18 +106,55 @@ class SnapshotTable:
             stored = changes.limit(0)
         self.replace_partitions(combine(stored, changes), load_id)
 
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str], load_id: str | None = None
+    ) -> None:
+        """Upsert into a table without partitions at the cost of the changes, however large the table is.
+
+        They are appended, and readers get, per ``keys``, the row that is greatest by the SQL expressions in
+        ``precedence``. Now and then the newest writes are folded into one. A write takes part only once those after
+        it have reached its size, so a row is rewritten a logarithmic number of times.
+        """
+        if self.has_load(load_id):
+            return
+        rule = {"keys": list(keys), "precedence": list(precedence)}
+        self._commit(changes, load_id, lambda old, new: {"": old.get("", []) + new[""]}, rule)
+        manifest = self._manifest()
+        if len(writes := manifest["layout"][""]) > MAX_UPSERT_WRITES:
+            sizes = [self._folder.size_bytes(f"data/{write}") for write in writes]
+            kept = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(writes) - 2)
+            folded = self._rows(manifest | {"layout": {"": writes[kept:]}})
+            self._commit(folded, None, lambda old, new: {"": writes[:kept] + new[""]}, rule)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which a retention policy may remove between runs."""
         used = {write for writes in self._manifest()["layout"].values() for write in writes}
         return [f"{self._folder.path}/data/{name}" for name in self._folder.names("data") if name not in used]
 
     def _manifest(self) -> dict:
-        version = self._folder.entry_count("manifests") if self._folder.exists("manifests") else 0
-        if not version:
+        if not (version := self.version()):
             return {"version": 0, "layout": {}, "loads": []}
         return json.loads(self._folder.read_text(f"manifests/{version}.json"))
 
-    def _commit(self, rows: DataFrame, load_id: str | None, arrange: Callable[[Layout, Layout], Layout]) -> None:
+    def _rows(self, manifest: dict) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        data = f"{self._folder.path}/data"
+        paths = [f"{data}/{write}/{part}" for part, writes in manifest["layout"].items() for write in writes]
+        if not paths:
+            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        rows = self._spark.read.schema(schema).option("basePath", data).parquet(*paths).select(*schema.names)
+        if len(paths) == 1 or not (rule := manifest.get("upserts")):
+            return rows
+        current = F.max_by(F.struct(*schema.names), F.struct(*map(F.expr, rule["precedence"])))
+        return rows.groupBy(*rule["keys"]).agg(current.alias("_current")).select("_current.*")
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        load_id: str | None,
+        arrange: Callable[[Layout, Layout], Layout],
+        upserts: dict | None = None,
+    ) -> None:
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*self._partition_columns).parquet(f"{self._folder.path}/data/{write}")
         partitions = [name for name in self._folder.names(f"data/{write}") if "=" in name]
@@ -119,6 +166,7 @@ class SnapshotTable:
                 "schema": rows.schema.jsonValue(),
                 "layout": arrange(current["layout"], written),
                 "loads": sorted({*current["loads"], load_id} - {None}),
+                "upserts": upserts,
             }
             self._folder.write_text(f"data/{write}/_manifest", json.dumps(manifest))
             self._folder.promote(f"data/{write}/_manifest", f"manifests/{manifest['version']}.json")

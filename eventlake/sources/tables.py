@@ -1,7 +1,14 @@
 """The raw input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+import functools
+import itertools
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlake.session import materialize, small_table
 from eventlake.sources.files import Folder
 
 SCHEMAS = {
@@ -32,6 +39,8 @@ SCHEMAS = {
 # already worth a task of its own.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _TASK_WORTHY_BYTES = 128 << 10
+# One broadcast marks up to 64 times this many rows, in about 40 MB, plus those of one more file.
+_MASKS_PER_BROADCAST = 250_000
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +48,34 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def scan_with_places(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A plain scan with each row's ``place``, its file and its number there, for ``read_places``."""
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return scan_table(spark, data_dir, name).withColumn("place", place)
+
+
+def read_places(places: DataFrame, name: str) -> DataFrame:
+    """The rows of a raw table at the given ``place``s, read where they lie and never shuffled.
+
+    This lets a join on a narrow key choose rows with a wide column. Only files that hold a chosen row are opened.
+    The choice reaches the scan as one bit per row, broadcast for a bounded group of files at a time.
+    """
+    spark, word, bit = places.sparkSession, F.shiftright("row", 6), F.expr("shiftleft(1L, int(row % 64))")
+    masks = materialize(places.select("place.*").groupBy("file", word.alias("word")).agg(F.bit_or(bit).alias("mask")))
+    files = masks.groupBy("file").count().collect()
+    ends = itertools.accumulate(count for _, count in files)
+    scans = []
+    for _, group in itertools.groupby(zip(files, ends), lambda entry: entry[1] // _MASKS_PER_BROADCAST):
+        uris = [file for (file, _), _ in group]
+        paths = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+        table = spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        placed = table.withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
+        own_masks = F.broadcast(masks.where(F.col("file").isin(uris)))
+        marked = placed.withColumn("word", word).join(own_masks, ["file", "word"])
+        scans.append(marked.where(F.col("mask").bitwiseAND(bit) != 0).select(*table.columns))
+    return functools.reduce(DataFrame.union, scans) if scans else small_table(spark, [], SCHEMAS[name])
+
+
 def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     """The size of a raw table's files."""
     return Folder(spark, data_dir).size_bytes(f"{name}.parquet")

@@ -5,10 +5,12 @@ Spark's file sink serves one query and one folder. A topic log takes a micro-bat
 """
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from eventlake.session import small_table
 from eventlake.sources.files import Folder
 
 
@@ -25,22 +27,30 @@ class TopicLog:
         The batch is sealed as a whole before any topic shows it, so all topics get the rows of the same
         attempt even if the process dies between two of them.
         """
+        _seal(self._folder, batch_name, rows, rows.write.partitionBy("topic").format("parquet"))
+        self.finish_batch(batch_name)
+
+    def finish_batch(self, batch_name: str) -> bool:
+        """Show whatever is still hidden of a sealed batch. False if it isn't sealed, and has yet to be computed."""
         sealed = f"_sealed/{batch_name}"
-        if self._folder.exists(sealed):
-            # A stateful stream saves its state only if the batch is consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            attempt = f"_attempts/{uuid.uuid4().hex}"
-            rows.write.partitionBy("topic").parquet(f"{self._folder.path}/{attempt}")
-            self._folder.promote(attempt, sealed)
         for name in self._folder.names(sealed):
             if name.startswith("topic="):
                 self._folder.promote(f"{sealed}/{name}", f"{name.removeprefix('topic=')}/{batch_name}")
+        return self._folder.exists(sealed)
+
+    def has_topic(self, topic: str) -> bool:
+        return self._folder.exists(topic)
 
     def read(self, topic: str, schema: StructType | str) -> DataFrame:
         """Everything published to a topic so far."""
         return self._load(self._spark.read, topic, schema)
 
+    def read_batches(self, topic: str, schema: str, batch_names: Iterable[str]) -> DataFrame:
+        """What the named batches published to a topic. No other batch is listed."""
+        folders = [f"{topic}/{name}" for name in batch_names]
+        paths = [f"{self._folder.path}/{folder}" for folder in folders if self._folder.exists(folder)]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
+
     def stream(self, topic: str, schema: StructType | str) -> DataFrame:
         """A topic as the input of a further stream."""
         return self._load(self._spark.readStream, topic, schema)
@@ -48,3 +58,25 @@ class TopicLog:
     def _load(self, reader, topic: str, schema: StructType | str) -> DataFrame:
         self._folder.make(topic)
         return reader.schema(schema).option("recursiveFileLookup", True).parquet(f"{self._folder.path}/{topic}")
+
+
+def publish_files(rows: DataFrame, path: str, format: str, batch_name: str) -> None:
+    """Add a batch's files to a plain folder, once, however often the batch is replayed."""
+    folder = Folder(rows.sparkSession, path)
+    sealed = _seal(folder, batch_name, rows, rows.write.format(format))
+    for name in folder.names(sealed):
+        if name.startswith("part-") and folder.size_bytes(f"{sealed}/{name}"):
+            folder.promote(f"{sealed}/{name}", name)
+
+
+def _seal(folder: Folder, batch_name: str, rows: DataFrame, writer: DataFrameWriter) -> str:
+    """Write a batch out of sight, unless an earlier attempt has. Returns the subfolder that holds it."""
+    sealed = f"_sealed/{batch_name}"
+    if folder.exists(sealed):
+        # A stateful stream saves its state only if the batch is consumed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        attempt = f"_attempts/{uuid.uuid4().hex}"
+        writer.save(f"{folder.path}/{attempt}")
+        folder.promote(attempt, sealed)
+    return sealed

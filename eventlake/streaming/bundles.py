@@ -9,8 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.functions.numbers import hash_bucket
+from eventlake.session import materialize
+from eventlake.streaming.runtime import BatchHandler, StreamRun
 
 # A block has 4,096 ids. Like the numbers of salts, this is fixed for the life of a checkpoint.
 _BLOCK_BITS = 12
@@ -21,11 +23,6 @@ def id_block() -> Column:
     return F.shiftright("message_id", _BLOCK_BITS)
 
 
-def block_salt(salts: int, block: Column | str = "block") -> Column:
-    """A further join key that spreads the bundles of a busy key over ``salts`` tasks."""
-    return hash_bucket(salts, block)
-
-
 def every_salt(salts: int) -> Column:
     """One row per salt, for the side of a join that all rows of a key have to meet."""
     return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
@@ -40,6 +37,20 @@ def bundle(messages: DataFrame, keys: Sequence[Column | str], columns: Sequence[
     return messages.groupBy(*keys, id_block().alias("block")).agg(members.alias("members"))
 
 
+def for_closed_bundles(bundles: DataFrame, run: StreamRun, handle: BatchHandler, stage: str = "main") -> StreamingQuery:
+    """Call ``handle`` with the bundles that a micro-batch closes, if any, materialized.
+
+    All bundles of a window close together. So totals over a window can be joined back to its members here,
+    without state, and the stream needn't be read a second time to compute them.
+    """
+
+    def handle_if_any(batch: DataFrame, name: str) -> None:
+        if not (closed := materialize(batch)).isEmpty():
+            handle(closed, name)
+
+    return run.for_each_batch(bundles, handle_if_any, stage)
+
+
 def settled_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``enqueued_at``, ``message_id`` and ``columns`` of each message, once, when the watermark passes it."""
     return bundle(messages, ["enqueued_at"], columns).select("enqueued_at", F.inline("members"))

@@ -4,23 +4,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
 from eventlake.functions.time import MINUTE, period_start, plus_seconds
 from eventlake.operators.fleet import telemetry
 from eventlake.operators.fleet.alarms import is_low_pressure
 from eventlake.operators.fleet.weather import CELL
-from eventlake.streaming.bundles import block_salt, bundle, every_salt, settled_messages
-from eventlake.streaming.runtime import LATENESS_SECONDS, RunningJob, StreamRun, close_periods
+from eventlake.operators.lookup import Lookup
+from eventlake.sources.files import Folder
+from eventlake.sources.topics import publish_files
+from eventlake.streaming.bundles import bundle, for_closed_bundles, settled_messages
+from eventlake.streaming.runtime import LATENESS_SECONDS, BatchHandler, RunningJob, StreamRun, close_periods
 
-# The join keys over which one car's readings are spread. Fixed for the life of a checkpoint.
-_SALTS = 16
+WARNING_SCHEMA = (
+    "message_id bigint, car_id string, enqueued_at timestamp, tire_pressure float, recent_peak float, "
+    "already_low boolean"
+)
 
 
 def _measured(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
-    return telemetry.measured(run.read(spark, data_dir, "fleet_messages"))
+    return telemetry.measured(run.read_timed(spark, data_dir, "fleet_messages"))
 
 
 def stream_silent_cars(
@@ -80,7 +87,7 @@ def stream_cell_alarm_rates(
 
 def start_cell_alarm_rates(spark: SparkSession, data_dir: str, run: StreamRun) -> RunningJob:
     """Append each cell's closed windows to Parquet."""
-    return run.write_parquet(stream_cell_alarm_rates(run.read(spark, data_dir, "fleet_messages")))
+    return run.write_parquet(stream_cell_alarm_rates(run.read_timed(spark, data_dir, "fleet_messages")))
 
 
 def cell_alarm_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,45 +96,54 @@ def cell_alarm_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pressure_losses(
-    readings: DataFrame, drop: float = 0.5, within_seconds: int = 30, lateness_seconds: int | None = LATENESS_SECONDS
-) -> DataFrame:
-    """The readings more than ``drop`` below their car's ``recent_peak`` of the preceding seconds.
-
-    Readings are never paired with each other. Per car and period of ``within_seconds``, one aggregate holds
-    the recent peak for each second, and a reading looks up its own when the period closes.
+    readings: DataFrame,
+    run: StreamRun,
+    handle: BatchHandler,
+    drop: float = 0.5,
+    within_seconds: int = 30,
+    lateness_seconds: int | None = LATENESS_SECONDS,
+) -> StreamingQuery:
+    """Call ``handle`` with the readings more than ``drop`` below their car's ``recent_peak`` of the preceding seconds.
+
+    Readings are never paired with each other. Each waits in a bundle of its own period of ``within_seconds`` and of
+    the next. When a period closes, one row per car gets the recent peak for each second, and readings look theirs up.
     """
     pressure, second = F.col("tire_pressure"), F.col("enqueued_time") - F.unix_seconds("period")
-
-    def in_periods(start: Column) -> DataFrame:
-        return close_periods(readings.withColumn("period", start), "period", within_seconds, lateness_seconds)
+    peaks = [F.max(F.when(second.between(at - within_seconds, at - 1), pressure)) for at in range(within_seconds)]
+
+    def judge(closed: DataFrame, name: str) -> None:
+        suspect_periods = (
+            closed.select("car_id", "period", F.inline("members"))
+            .groupBy("car_id", "period")
+            .agg(F.array(*peaks).alias("peaks"), F.min(F.when(second >= 0, pressure)).alias("lowest"))
+            .where(F.array_max("peaks").cast("double") - F.col("lowest") > drop)
+        )
+        warnings = (
+            Lookup(suspect_periods, ["car_id", "period"])
+            .join(closed)
+            .select("car_id", "period", "peaks", F.inline("members"))
+            .withColumns({"recent_peak": F.get("peaks", second.cast("int")), "already_low": is_low_pressure()})
+            .where(F.col("recent_peak").cast("double") - pressure > drop)
+        )
+        handle(telemetry.decode_envelope(warnings).select(*StructType.fromDDL(WARNING_SCHEMA).names), name)
 
     own_period = period_start("enqueued_at", within_seconds)
-    peak_before = (F.max(F.when(second.between(at - within_seconds, at - 1), pressure)) for at in range(within_seconds))
-    suspect_periods = (
-        in_periods(F.explode(F.array(own_period, plus_seconds(own_period, within_seconds))))
-        .groupBy("car_id", "period")
-        .agg(F.array(*peak_before).alias("peaks"), F.min(F.when(second >= 0, pressure)).alias("lowest"))
-        .where(F.array_max("peaks").cast("double") - F.col("lowest") > drop)
-        .select("car_id", "period", "peaks", every_salt(_SALTS).alias("salt"))
-    )
-    waiting = bundle(in_periods(own_period), ["car_id", "period"], ["enqueued_time", "tire_pressure"])
-    judged = (
-        waiting.withColumn("salt", block_salt(_SALTS))
-        .join(suspect_periods, ["car_id", "period", "salt"])
-        .select("car_id", "period", "peaks", F.inline("members"))
-        .withColumn("recent_peak", F.get("peaks", second.cast("int")))
-    )
-    warnings = telemetry.decode_envelope(judged.where(F.col("recent_peak").cast("double") - pressure > drop))
-    return warnings.select(
-        "message_id", "car_id", "enqueued_at", pressure, "recent_peak", is_low_pressure().alias("already_low")
-    )
+    in_periods = readings.withColumn("period", F.explode(F.array(own_period, plus_seconds(own_period, within_seconds))))
+    timed = close_periods(in_periods, "period", within_seconds, lateness_seconds, periods_ahead=1)
+    return for_closed_bundles(bundle(timed, ["car_id", "period"], ["enqueued_time", "tire_pressure"]), run, judge)
 
 
 def start_pressure_losses(
     spark: SparkSession, data_dir: str, run: StreamRun, lateness_seconds: int | None = LATENESS_SECONDS
 ) -> RunningJob:
     """Append puncture warnings to Parquet."""
-    return run.write_parquet(stream_pressure_losses(_measured(spark, data_dir, run), lateness_seconds=lateness_seconds))
+
+    def append(warnings: DataFrame, name: str) -> None:
+        publish_files(warnings, f"{run.folder}/main", "parquet", name)
+
+    Folder(spark, run.folder).make("main")
+    query = stream_pressure_losses(_measured(spark, data_dir, run), run, append, lateness_seconds=lateness_seconds)
+    return RunningJob(run, (query,), lambda: spark.read.schema(WARNING_SCHEMA).parquet(f"{run.folder}/main"))
 
 
 def rapid_pressure_loss_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.time import DAY
 from eventlake.operators.fleet import alarms, telemetry
 from eventlake.operators.fleet.alarms import ALARMS, ENRICHED, REJECTS, ROUTED_SCHEMA
 from eventlake.operators.fleet.fuel import WINDOW_SECONDS
@@ -15,14 +14,11 @@ from eventlake.sources.messages import Endpoint, write_messages
 from eventlake.sources.tables import table_bytes
 from eventlake.sources.topics import TopicLog
 from eventlake.streaming.fuel import stream_fuel_outliers, watermarked
-from eventlake.streaming.redeliveries import drop_redeliveries
+from eventlake.streaming.redeliveries import REDELIVERY_SECONDS, drop_redeliveries
 from eventlake.streaming.runtime import BatchHandler, RunningJob, StreamRun
 
 MESSAGE_SCHEMA = "message_id bigint, enqueued_time bigint, body binary"
 
-# How long message ids are remembered. Telemetry lands up to a day late, and a late reading still alarms.
-REDELIVERY_SECONDS = 2 * DAY
-
 
 def _router(spark: SparkSession, data_dir: str, log: TopicLog, threshold: float) -> BatchHandler:
     """Route and publish a batch. Reports expire, so the weather is arranged anew whenever its table has grown."""
@@ -63,7 +59,7 @@ def start_sensor_routing(
     def read_routes() -> DataFrame:
         return read_route(ALARMS, "alarm").union(read_route(ENRICHED, "enriched")).union(read_route(REJECTS, "reject"))
 
-    return RunningJob((routing,), read_routes)
+    return RunningJob(run, (routing,), read_routes)
 
 
 def sensor_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +74,13 @@ def start_fleet_alarms(
     threshold: float = alarms.PRESSURE_THRESHOLD,
     window_seconds: int = WINDOW_SECONDS,
 ) -> RunningJob:
-    """Start both stages. Each has its own checkpoint, and both publish to the one topic ``alarms``."""
+    """Start both stages. Each has its own checkpoint, and both publish to the one topic ``alarms``.
+
+    A first delivery is always routed, however late. Only a closed fuel window goes without it, and the run's
+    ``late_rows`` say so.
+    """
     log = TopicLog(spark, run.folder)
-    deliveries = watermarked(_raw_messages(spark, data_dir, run), REDELIVERY_SECONDS)
-    messages = drop_redeliveries(deliveries, ["message_id", "enqueued_at"])
+    messages = drop_redeliveries(_raw_messages(spark, data_dir, run), ["message_id"], REDELIVERY_SECONDS)
 
     def read_alarms() -> DataFrame:
         published = telemetry.decode_envelope(log.read(ALARMS, f"{ROUTED_SCHEMA}, fuel_avg double"))
@@ -90,14 +89,15 @@ def start_fleet_alarms(
             "message_id", "alarm_type", "car_id", "enqueued_at", "measured", "fuel_avg"
         )
 
-    def start_fuel_stage() -> RunningJob:
-        enriched = watermarked(log.stream(ENRICHED, MESSAGE_SCHEMA))
-        readings = telemetry.decode_telemetry(enriched, with_weather=True)
-        low = stream_fuel_outliers(readings, window_seconds, "below", details=["car_id"])
+    def publish_fuel_alarms(low: DataFrame, name: str) -> None:
         raised = telemetry.encode_messages(low.withColumn("alarm_type", F.lit(alarms.LOW_FUEL)), alarms.alarm_text())
         columns = ["message_id", "enqueued_time", "body", "alarm_type", "car_id", "fuel_efficiency", "fuel_avg"]
-        query = run.for_each_batch(raised.select(F.lit(ALARMS).alias("topic"), *columns), log.publish, "fuel")
-        return RunningJob((query,), read_alarms)
+        log.publish(raised.select(F.lit(ALARMS).alias("topic"), *columns), name)
+
+    def start_fuel_stage() -> RunningJob:
+        readings = telemetry.decode_telemetry(watermarked(log.stream(ENRICHED, MESSAGE_SCHEMA)), with_weather=True)
+        query = stream_fuel_outliers(readings, run, publish_fuel_alarms, window_seconds, "below", ["car_id"], "fuel")
+        return RunningJob(run, (query,), read_alarms)
 
     routing = run.for_each_batch(messages, _router(spark, data_dir, log, threshold), "routing")
     return run.chain(routing, start_fuel_stage)
@@ -112,7 +112,7 @@ def forward_topic(log: TopicLog, topic: str, target: Endpoint, run: StreamRun) -
     """Send each message of a topic on to ``target``. A broker gets it at least once, files exactly once."""
     messages = log.stream(topic, MESSAGE_SCHEMA)
     query = run.start(messages.sparkSession, write_messages(messages, target), f"forward-{topic}")
-    return RunningJob((query,), lambda: log.read(topic, MESSAGE_SCHEMA))
+    return RunningJob(run, (query,), lambda: log.read(topic, MESSAGE_SCHEMA))
 
 
 def start_forwarding(

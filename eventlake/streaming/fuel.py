@@ -4,24 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.numbers import hash_bucket
 from eventlake.functions.time import DAY
-from eventlake.operators.fleet import alarms, fuel, telemetry
-from eventlake.session import materialize
-from eventlake.sources.topics import TopicLog
-from eventlake.streaming.bundles import block_salt, bundle, every_salt, id_block
-from eventlake.streaming.runtime import LATENESS_SECONDS, MAX_FILES_PER_BATCH, RunningJob, StreamRun
-
-# A live stream has one open window and a handful of conditions. Salting spreads their readings over
-# this many join keys each. The number is fixed for the life of a checkpoint.
+from eventlake.operators.fleet import fuel, telemetry
+from eventlake.operators.lookup import Lookup
+from eventlake.sources.files import Folder
+from eventlake.sources.topics import publish_files
+from eventlake.streaming.bundles import bundle, every_salt, for_closed_bundles
+from eventlake.streaming.runtime import LATENESS_SECONDS, MAX_FILES_PER_BATCH, BatchHandler, RunningJob, StreamRun
+
+# There are only a handful of conditions. Salting spreads their readings over this many join keys each.
+# The number is fixed for the life of a checkpoint.
 SALTS = 512
 
 _OUTLIER_COLUMNS = ("weather_condition", "enqueued_at", *telemetry.SENSOR_FIELDS.values(), "fuel_avg")
-_BATCH_ALARM_SCHEMA = (
-    "message_id bigint, batch_start timestamp, car_id int, alarm_type string, weather_condition string, "
-    "fuel_efficiency float, fuel_avg double"
-)
 
 
 def watermarked(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -41,25 +39,28 @@ def stream_fuel_stats(readings: DataFrame, window_seconds: int = fuel.WINDOW_SEC
 
 def stream_fuel_outliers(
     readings: DataFrame,
+    run: StreamRun,
+    handle: BatchHandler,
     window_seconds: int = fuel.WINDOW_SECONDS,
     direction: str = "above",
     details: Sequence[str] = ("car_id", "latitude", "longitude", "tire_pressure"),
-) -> DataFrame:
-    """The watermarked readings that deviate from their window's ``fuel_avg``, emitted as it closes.
+    stage: str = "main",
+) -> StreamingQuery:
+    """Call ``handle`` with the watermarked readings that deviate from their window's ``fuel_avg``, as it closes.
 
-    Readings, whose ids must be distinct, wait in bundles with their ``details``. When the window closes its
-    mean is joined to them, and the state of both is released. A mean goes only to the salts in use.
+    Readings, whose ids must be distinct, are read once and wait in bundles with their ``details``.
     """
-    comparable = fuel.comparable(readings)
-    means = comparable.groupBy(*_window_keys(window_seconds)).agg(
-        F.avg("fuel_efficiency").alias("fuel_avg"), F.collect_set(block_salt(SALTS, id_block())).alias("salt")
-    )
-    waiting = bundle(comparable, _window_keys(window_seconds), ["enqueued_time", "fuel_efficiency", *details])
-    joined = waiting.withColumn("salt", block_salt(SALTS)).join(
-        means.withColumn("salt", F.explode("salt")), ["window", "weather_condition", "salt"]
-    )
-    compared = joined.select("weather_condition", "fuel_avg", F.inline("members"))
-    return telemetry.decode_envelope(compared.where(fuel.deviates(direction)))
+
+    def compare(closed: DataFrame, name: str) -> None:
+        keys = ["window", "weather_condition"]
+        efficiencies = closed.select(*keys, F.explode("members.fuel_efficiency").alias("efficiency"))
+        means = Lookup(efficiencies.groupBy(*keys).agg(F.avg("efficiency").alias("fuel_avg")), keys)
+        compared = means.join(closed).select("weather_condition", "fuel_avg", F.inline("members"))
+        handle(telemetry.decode_envelope(compared.where(fuel.deviates(direction))), name)
+
+    columns = ["enqueued_time", "fuel_efficiency", *details]
+    waiting = bundle(fuel.comparable(readings), _window_keys(window_seconds), columns)
+    return for_closed_bundles(waiting.withColumn("window", F.col("window.start")), run, compare, stage)
 
 
 def stream_above_condition_means(readings: DataFrame, window_seconds: int) -> DataFrame:
@@ -77,7 +78,7 @@ def stream_above_condition_means(readings: DataFrame, window_seconds: int) -> Da
 
 
 def _enriched_readings(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
-    return telemetry.parse_readings(watermarked(run.read(spark, data_dir, "enriched_messages")))
+    return telemetry.parse_readings(watermarked(run.read_timed(spark, data_dir, "enriched_messages")))
 
 
 def start_fuel_stats(spark: SparkSession, data_dir: str, run: StreamRun) -> RunningJob:
@@ -92,15 +93,23 @@ def fuel_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_fuel_outliers(messages: DataFrame, run: StreamRun, max_files: int = MAX_FILES_PER_BATCH) -> RunningJob:
     """Run the fuel job on any stream of enriched messages, such as ``read_messages`` from a broker."""
-    outliers = stream_fuel_outliers(telemetry.parse_readings(watermarked(messages)))
-    return run.write_json(outliers.select("message_id", *_OUTLIER_COLUMNS), max_files)
+
+    def append(outliers: DataFrame, name: str) -> None:
+        publish_files(outliers.select(*columns).repartition(max_files), run.folder, "json", name)
+
+    spark, columns = messages.sparkSession, ["message_id", *_OUTLIER_COLUMNS]
+    readings = telemetry.parse_readings(watermarked(messages))
+    schema = readings.withColumn("fuel_avg", F.lit(None).cast("double")).select(*columns).schema.toDDL()
+    Folder(spark, run.folder).make("")
+    query = stream_fuel_outliers(readings, run, append)
+    return RunningJob(run, (query,), lambda: spark.read.json(run.folder, schema))
 
 
 def start_fuel_outliers(
     spark: SparkSession, data_dir: str, run: StreamRun, max_files: int = MAX_FILES_PER_BATCH
 ) -> RunningJob:
     """Append the readings that beat their window's mean to the run's folder as JSON."""
-    return write_fuel_outliers(run.read(spark, data_dir, "enriched_messages"), run, max_files)
+    return write_fuel_outliers(run.read_timed(spark, data_dir, "enriched_messages"), run, max_files)
 
 
 def fuel_outlier_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,32 +126,3 @@ def start_fuel_above_means(spark: SparkSession, data_dir: str, run: StreamRun, w
 def fuel_above_means_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with every daily mean of its weather that it beats, from earlier and later days too."""
     return start_fuel_above_means(spark, data_dir, StreamRun.backlog(spark, "fuel-above-means")).finish()
-
-
-def microbatch_fuel_alarms(readings: DataFrame, run: StreamRun, batch_seconds: int = 10) -> RunningJob:
-    """Publish an alarm for each reading below the mean for its weather within its own arrival batch.
-
-    An arrival batch is what landed in one interval of ``batch_seconds``. No state is kept, so a micro-batch
-    may hold any number of arrival batches, but each of them has to be delivered whole.
-    """
-    log = TopicLog(readings.sparkSession, run.folder)
-
-    def publish(batch: DataFrame, name: str) -> None:
-        low = fuel.fuel_outliers(materialize(batch), batch_seconds, "below", time="landed_at")
-        raised = low.withColumns({"alarm_type": F.lit(alarms.LOW_FUEL), "topic": F.lit(alarms.ALARMS)})
-        messages = telemetry.encode_messages(raised, alarms.alarm_text()).drop("enqueued_at", "landed_at")
-        log.publish(messages.withColumnRenamed("window_start", "batch_start").drop("fuel_stddev"), name)
-
-    needed = ["message_id", "enqueued_at", "landed_at", "car_id", "weather_condition", "fuel_efficiency"]
-    query = run.for_each_batch(readings.select(*needed), publish)
-    return RunningJob((query,), lambda: log.read(alarms.ALARMS, _BATCH_ALARM_SCHEMA))
-
-
-def start_fuel_batch_alarms(spark: SparkSession, data_dir: str, run: StreamRun) -> RunningJob:
-    """Publish each arrival batch's fuel alarms to the topic ``alarms``."""
-    return microbatch_fuel_alarms(telemetry.parse_readings(run.read(spark, data_dir, "enriched_messages")), run)
-
-
-def fuel_batch_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fuel alarms judged against the readings that landed in the same ten seconds, late ones included."""
-    return start_fuel_batch_alarms(spark, data_dir, StreamRun.backlog(spark, "fuel-batch-alarms")).finish()

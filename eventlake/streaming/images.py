@@ -27,7 +27,7 @@ def write_outbox(events: DataFrame, classifier: Callable[[DataFrame], DataFrame]
         log.publish(classifier(batch).select(topic, "event_id", F.col("url").alias("media_url"), *results), name)
 
     query = run.for_each_batch(drop_redeliveries(events, ["event_id"]), publish)
-    return RunningJob((query,), lambda: log.read("outbox", OUTBOX_SCHEMA))
+    return RunningJob(run, (query,), lambda: log.read("outbox", OUTBOX_SCHEMA))
 
 
 def start_caption_outbox(spark: SparkSession, data_dir: str, run: StreamRun, **settings) -> RunningJob:

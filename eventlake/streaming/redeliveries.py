@@ -7,15 +7,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.time import DAY
 
-def drop_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+# How long the ids of telemetry messages are remembered. A copy that comes later still counts as a new message.
+REDELIVERY_SECONDS = 2 * DAY
+
+
+def drop_redeliveries(stream: DataFrame, keys: Sequence[str], remember_seconds: int | None = None) -> DataFrame:
     """Pass on the first row of each ``keys`` at once. Their state is released if one of them has a watermark.
 
+    With ``remember_seconds``, keys are instead forgotten that long after the job first saw them. That goes by the
+    job's own clock, so no first delivery is ever too late, whatever times it or other rows carry.
+
     On a stream, ``dropDuplicates`` has no partial step, so a sender stuck in a retry loop would pile all its
     copies on one task. They are therefore thinned out before the shuffle. Only the keys go to Python for that.
     """
     is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
-    return stream.where(is_first(F.struct(*keys))).dropDuplicates(list(keys))
+    thinned = stream.where(is_first(F.struct(*keys)))
+    if remember_seconds is None:
+        return thinned.dropDuplicates(list(keys))
+    seen = thinned.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", f"{remember_seconds} seconds")
+    return seen.dropDuplicatesWithinWatermark(list(keys)).drop("_seen_at")
 
 
 def _is_first_in_batch(keys: pa.Array) -> pa.Array:

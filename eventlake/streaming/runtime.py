@@ -4,7 +4,7 @@ import contextlib
 import threading
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventlake.session import is_local, new_work_folder
 from eventlake.sources.messages import Endpoint, read_messages
 from eventlake.sources.tables import stream_table
+from eventlake.streaming.late_rows import LateRowLog
 
 TRIGGER_INTERVAL = "10 seconds"
 LATENESS_SECONDS = 60
@@ -20,6 +21,8 @@ MAX_FILES_PER_BATCH = 8
 # Gets a micro-batch and its name. After a failure it is called again with the same of both.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# Spark remembers a query's last hundred batches, so this misses none that take a tenth of a second or more.
+_REPORT_SECONDS = 10
 _TELEMETRY_TABLES = ("fleet_messages", "enriched_messages")
 
 # Used unless the session chooses otherwise. RocksDB keeps state off the heap, where a backlog can't fit.
@@ -54,14 +57,21 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class RunningJob:
     """The queries of a started job, upstream first, and the way to read its output."""
 
+    run: "StreamRun"
     queries: tuple[StreamingQuery, ...]
     read_output: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait for the job to stop and return its output. If one query fails, all stop and it is raised."""
+        """Wait for the job to stop and return its output. If one query fails, all stop and it is raised.
+
+        Meanwhile, and at the stop, whatever the job drops as late is entered in the run's ``late_rows``.
+        """
+        reported_at = time.monotonic()
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+                if time.monotonic() - reported_at > _REPORT_SECONDS:
+                    reported_at = time.monotonic()
+                    self._report_late_rows()
         finally:
             self.stop()
         return self.read_output()
@@ -69,6 +79,11 @@ class RunningJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        self._report_late_rows()
+
+    def _report_late_rows(self) -> None:
+        for query in self.queries:
+            self.run.late_rows(SparkSession.active()).record(query)
 
 
 @dataclass(frozen=True)
@@ -100,16 +115,35 @@ class StreamRun:
     def folder(self) -> str:
         return f"{self.root}/{self.run_id}"
 
+    @property
+    def state_folder(self) -> str:
+        return f"{self.root}/checkpoints/{self.run_id}"
+
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """One of the job's inputs as a stream."""
         if self.broker and table in _TELEMETRY_TABLES:
             return read_messages(spark, self.broker)
         return stream_table(spark, data_dir, table, self.max_input_files)
 
+    def read_timed(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+        """An input of a job that closes windows by event time.
+
+        Stored files are in no order of time. In several batches, an early one would move the watermark past the rows
+        of a later one, so a catch-up takes its backlog as one batch, whatever the caps. A live run keeps to them.
+        """
+        if self.interval:
+            return self.read(spark, data_dir, table)
+        whole = replace(self, max_input_files=None, broker=self.broker and self.broker.uncapped())
+        return whole.read(spark, data_dir, table)
+
+    def late_rows(self, spark: SparkSession) -> LateRowLog:
+        """The record of the batches in which this run dropped something as late."""
+        return LateRowLog(spark, f"{self.state_folder}/late-rows")
+
     def start(self, spark: SparkSession, writer: DataStreamWriter, stage: str = "main") -> StreamingQuery:
         """Start any writer with this run's trigger and the stage's checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.root}/checkpoints/{self.run_id}/{stage}"
+        checkpoint = f"{self.state_folder}/{stage}"
         with _STARTING, _state_defaults(spark):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
@@ -138,21 +172,22 @@ class StreamRun:
         except BaseException:
             upstream.stop()
             raise
-        return RunningJob((upstream, *downstream.queries), downstream.read_output)
+        return RunningJob(self, (upstream, *downstream.queries), downstream.read_output)
 
     def _append(self, stream: DataFrame, format: str, path: str, stage: str) -> RunningJob:
         spark = stream.sparkSession
         query = self.start(spark, stream.writeStream.format(format).option("path", path), stage)
-        return RunningJob((query,), lambda: spark.read.schema(stream.schema.toDDL()).format(format).load(path))
+        return RunningJob(self, (query,), lambda: spark.read.load(path, format, stream.schema.toDDL()))
 
 
 def close_periods(
-    stream: DataFrame, period_column: str, period_seconds: int, lateness_seconds: int | None
+    stream: DataFrame, period_column: str, period_seconds: int, lateness_seconds: int | None, periods_ahead: int = 0
 ) -> DataFrame:
     """Use the start of each row's period as event time, so that groups and joins on it release their state.
 
     A period closes once input is ``lateness_seconds`` past its end. ``None`` declares that each batch is
-    complete, as a stored backlog is: all its periods close at once, the last one too.
+    complete, as a stored backlog is: all its periods close at once, the last one too. Where rows are also filed
+    under later periods, ``periods_ahead`` says by how many, so that these copies don't close periods early.
     """
-    delay = 0 if lateness_seconds is None else period_seconds + lateness_seconds
+    delay = 0 if lateness_seconds is None else (1 + periods_ahead) * period_seconds + lateness_seconds
     return stream.withWatermark(period_column, f"{delay} seconds")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.numbers import hash_bucket
-from eventlake.functions.time import DAY, HOUR, MINUTE, millis_between, period_start, periods_between, utc_date
+from eventlake.functions.time import DAY, HOUR, MINUTE, millis_between, period_start, periods_between
 from eventlake.operators.images.events import BUCKET_BASE_URL, event_urls
 from eventlake.operators.storage import inventory
 from eventlake.plans.storage.watch_job import storage_outputs
@@ -50,7 +50,7 @@ def start_storage_actions(spark: SparkSession, data_dir: str, run: StreamRun) ->
     """Watch the notifications and log every object change."""
     log = TopicLog(spark, run.folder)
     query = apply_object_action(run.read(spark, data_dir, "storage_notifications"), log_action(log), run)
-    return RunningJob((query,), lambda: log.read("actions", _ACTION_LOG_SCHEMA))
+    return RunningJob(run, (query,), lambda: log.read("actions", _ACTION_LOG_SCHEMA))
 
 
 def storage_action_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +76,16 @@ def stream_bucket_traffic(requests: DataFrame) -> DataFrame:
 
 def start_bucket_traffic(spark: SparkSession, data_dir: str, run: StreamRun) -> RunningJob:
     """Upsert the hours that each batch changes. They come as totals, so a replay counts nothing twice."""
-    table = SnapshotTable(spark, f"{run.folder}/traffic", "day")
+    table = SnapshotTable(spark, f"{run.folder}/traffic")
     totals = stream_bucket_traffic(run.read(spark, data_dir, "storage_notifications"))
 
     def upsert(hours: DataFrame, name: str) -> None:
-        table.merge(
-            hours.withColumn("day", utc_date("hour_start")),
-            lambda stored, new: stored.join(new, ["bucket", "hour_start"], "left_anti").unionByName(new),
-        )
+        table.upsert(hours, ["bucket", "hour_start"], ["creations + removals"])
 
     def read_table() -> DataFrame:
-        return table.read().drop("day") if table.exists() else small_table(spark, [], totals.schema.toDDL())
+        return table.read() if table.exists() else small_table(spark, [], totals.schema.toDDL())
 
-    return RunningJob((run.for_each_batch(totals, upsert, mode="update"),), read_table)
+    return RunningJob(run, (run.for_each_batch(totals, upsert, mode="update"),), read_table)
 
 
 def bucket_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +130,7 @@ def stream_upload_matches(
 
 def start_upload_matches(spark: SparkSession, data_dir: str, run: StreamRun, **settings) -> RunningJob:
     """Append the matches to Parquet. ``settings`` are those of ``stream_upload_matches``."""
-    requests, events = (run.read(spark, data_dir, table) for table in ("storage_notifications", "cloud_events"))
+    requests, events = (run.read_timed(spark, data_dir, table) for table in ("storage_notifications", "cloud_events"))
     return run.write_parquet(stream_upload_matches(requests, events, **settings))
 
 

@@ -1,75 +1,90 @@
-"""Live telemetry enriched from a live feed of weather observations."""
+"""Live telemetry enriched from a live feed of weather observations.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Which observation is a reading's latest is known only once the feeds have passed it. A watermarked join would have
+to repeat every observation for each period of its two hours, and so answer slowly or hold much. Here each
+micro-batch joins what is due as a batch job would, and hands the readings that must wait and the recent
+observations on to the next one, through a topic that is committed together with its matches.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from eventlake.functions.time import DAY, HOUR
+from eventlake.operators.fleet import telemetry, weather
+from eventlake.session import materialize, small_table
+from eventlake.sources.topics import TopicLog
+from eventlake.streaming.redeliveries import REDELIVERY_SECONDS, drop_redeliveries
+from eventlake.streaming.runtime import LATENESS_SECONDS, RunningJob, StreamRun
 
-from eventlake.functions.time import HOUR, period_start, periods_between, plus_seconds
-from eventlake.operators.fleet import telemetry
-from eventlake.operators.fleet.weather import CELL, MAX_AGE_SECONDS, REPORT, complete_observations
-from eventlake.streaming.bundles import block_salt, bundle, every_salt
-from eventlake.streaming.runtime import LATENESS_SECONDS, RunningJob, StreamRun, close_periods
+MATCHES, OVERDUE = "matches", "overdue"
+MATCH_SCHEMA = (
+    "message_id bigint, car_id string, observation_id bigint, observed_at timestamp, temperature int, "
+    "weather_condition string"
+)
 
-# The join keys over which one cell's readings are spread. Fixed for the life of a checkpoint.
-SALTS = 8
+_HANDOVER = "handover"
+_BEFORE_ALL = -(1 << 62)
 
 
 def stream_weather_join(
     readings: DataFrame,
     observations: DataFrame,
-    max_age_seconds: int = MAX_AGE_SECONDS,
-    period_seconds: int = HOUR,
-    lateness_seconds: int | None = LATENESS_SECONDS,
-    salts: int = SALTS,
-) -> DataFrame:
-    """Each distinct reading with its cell's latest observation that is under ``max_age_seconds`` old.
+    run: StreamRun,
+    max_age_seconds: int = weather.MAX_AGE_SECONDS,
+    lateness_seconds: int = LATENESS_SECONDS,
+    report_seconds: int = HOUR,
+    history_seconds: int = DAY,
+) -> RunningJob:
+    """Publish each distinct reading to ``matches`` with its cell's latest observation under ``max_age_seconds`` old.
 
-    Which one is the latest is known only when both streams have passed the reading. So the observations
-    that can apply to a cell and period are gathered, and when the period closes each of its readings picks
-    from that one row. Readings are timed to the second, so the row needs at most one observation for each
-    second of its period. A shorter period answers sooner and repeats each observation more often.
-
-    Spark doesn't checkpoint how far each stream has come, so after a restart no period closes until both
-    have delivered again. Readings wait for that; none is lost.
+    A reading is due once telemetry is ``lateness_seconds`` past it, unless the observations lag by more than the
+    ``report_seconds`` between two rounds of reports. A catch-up also publishes the matches that aren't due yet.
+    Observations are released when only readings ``history_seconds`` overdue could match them. If such a reading
+    finds no match, it goes to the topic ``overdue``, so that none is dropped unseen.
     """
+    log = TopicLog(readings.sparkSession, run.folder)
+    located = telemetry.with_position(readings).dropna(subset="position")
+    slim = located.select("message_id", "car_id", "enqueued_at", "latitude", "longitude")
+    distinct = drop_redeliveries(slim, ["message_id"], REDELIVERY_SECONDS)
+    feeds = distinct.select(F.struct("*").alias("reading"), F.unix_seconds("enqueued_at").alias("second")).unionByName(
+        observations.select(F.struct("*").alias("observation"), F.unix_seconds("observed_at").alias("second")),
+        allowMissingColumns=True,
+    )
+    is_reading, second = F.col("reading").isNotNull(), F.col("second")
+    clocks = [F.max(F.when(feed, second)) for feed in (F.col("observation").isNull(), F.col("observation").isNotNull())]
 
-    def in_periods(rows: DataFrame, start: Column) -> DataFrame:
-        return close_periods(rows.withColumn("period", start), "period", period_seconds, lateness_seconds)
+    def decide(batch: DataFrame, name: str) -> None:
+        stage, _, number = name.rpartition("-")
+        handed_over = log.read_batches(_HANDOVER, feeds.schema.toDDL(), [f"{stage}-{int(number) - 1}"])
+        rows = materialize(batch.union(handed_over))
+        newest_reading, newest_observation = (_BEFORE_ALL if at is None else at for at in rows.agg(*clocks).first())
+        due_until = min(newest_reading, newest_observation + report_seconds) - lateness_seconds
 
-    def applies(report: Column) -> Column:
-        since = report["observed_at"]
-        return (since <= F.col("enqueued_at")) & (F.col("enqueued_at") < plus_seconds(since, max_age_seconds))
+        history = weather.WeatherHistory(rows.select("observation.*"), max_age_seconds=max_age_seconds)
+        joined = weather.enrich_weather(rows.where(is_reading).select("*", "reading.*"), history)
+        is_decided = (second <= due_until) | (weather.has_weather() & F.lit(not run.interval))
+        topic = (
+            F.when(~is_decided, _HANDOVER)
+            .when(weather.has_weather(), MATCHES)
+            .when(second < due_until - history_seconds, OVERDUE)
+        )
+        results = joined.select(topic.alias("topic"), *feeds.columns, *StructType.fromDDL(MATCH_SCHEMA).names)
+        recent = rows.where(F.col("observation").isNotNull() & (second >= due_until - history_seconds - max_age_seconds))
+        # A row with nothing but a second hands on how far the telemetry has come.
+        clock = small_table(rows.sparkSession, [(newest_reading,)], "second bigint")
+        kept = recent.unionByName(clock, allowMissingColumns=True).withColumn("topic", F.lit(_HANDOVER))
+        log.publish(results.dropna(subset="topic").unionByName(kept, allowMissingColumns=True), name)
 
-    starts = periods_between("observed_at", plus_seconds("observed_at", max_age_seconds), period_seconds)
-    reach = complete_observations(observations).withColumn("start", F.explode(starts))
-    candidates = (
-        in_periods(reach, F.timestamp_seconds("start"))
-        .groupBy(*CELL, "period", F.greatest("start", F.ceil(F.unix_micros("observed_at") / 1e6)))
-        .agg(F.max(F.struct("observed_at", *REPORT)).alias("report"))
-        .groupBy(*CELL, "period")
-        .agg(F.sort_array(F.collect_list("report"), asc=False).alias("reports"))
-        .withColumn("salt", every_salt(salts))
-    )
-    located = telemetry.with_position(readings).dropna(subset=CELL)
-    waiting = bundle(
-        in_periods(located, period_start("enqueued_at", period_seconds)), [*CELL, "period"], ["car_id", "enqueued_at"]
-    )
-    return (
-        waiting.withColumn("salt", block_salt(salts))
-        .join(candidates, [*CELL, "period", "salt"])
-        .select("reports", F.inline("members"))
-        .select("message_id", "car_id", F.inline(F.slice(F.filter("reports", applies), 1, 1)))
-        .select("message_id", "car_id", "observation_id", "observed_at", "temperature", "weather_condition")
-    )
+    return RunningJob(run, (run.for_each_batch(feeds, decide),), lambda: log.read(MATCHES, MATCH_SCHEMA))
 
 
 def start_weather_join(spark: SparkSession, data_dir: str, run: StreamRun, **settings) -> RunningJob:
-    """Append the enriched readings to Parquet. ``settings`` are those of ``stream_weather_join``."""
-    readings = telemetry.well_formed(run.read(spark, data_dir, "fleet_messages"))
-    observations = run.read(spark, data_dir, "weather_observations")
-    return run.write_parquet(stream_weather_join(readings, observations, **settings))
+    """Publish the readings with their weather. ``settings`` are those of ``stream_weather_join``."""
+    readings = telemetry.well_formed(run.read_timed(spark, data_dir, "fleet_messages"))
+    return stream_weather_join(readings, run.read_timed(spark, data_dir, "weather_observations"), run, **settings)
 
 
 def weather_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that have weather, matched stream to stream as the batch enrichment would match them."""
-    run = StreamRun.backlog(spark, "weather-join")
-    return start_weather_join(spark, data_dir, run, lateness_seconds=None).finish()
+    return start_weather_join(spark, data_dir, StreamRun.backlog(spark, "weather-join")).finish()

@@ -3,8 +3,8 @@
 import collections
 import random
 
-from eventlake.plans.fleet import audits, hindsight
-from tests.builders import assignment, message, observation, values
+from eventlake.plans.fleet import audits, car_reports, hindsight
+from tests.builders import ABSENT, assignment, message, observation, values
 
 
 def test_the_peak_backlog_equals_that_of_a_replayed_queue(spark, tables, as_if_huge):
@@ -34,6 +34,22 @@ def test_a_correction_counts_for_the_live_job_only_once_it_has_arrived(spark, ta
 
 def test_readings_before_a_backdated_entry_went_to_the_previous_holder(spark, tables):
     tables.add("driver_assignments", [assignment(1, 0, 100), assignment(2, 10, 200, recorded=50)])
-    tables.add("fleet_messages", [message(second, second, pressure=1) for second in (9, 10, 49, 50)])
+    pressures = {9: 1, 10: 1, 20: ABSENT, 49: 2.5, 50: 1}
+    tables.add("fleet_messages", [message(second, second, pressure=value) for second, value in pressures.items()] * 2)
     report = hindsight.misattributed_readings(spark, tables.path)
-    assert values(report, "assumed_driver_id", "driver_id", "alarms", "first_at", "last_at") == [(100, 200, 2, 10, 49)]
+    assert values(report, "message_id", "assumed_driver_id", "driver_id", "alarmed") == [
+        (10, 100, 200, True),
+        (20, 100, 200, True),
+        (49, 100, 200, False),
+    ]
+
+
+def test_a_leap_is_found_between_readings_without_a_pressure(spark, tables):
+    rows = [message(no, 3 * no, pressure=ABSENT, position=(latitude, "0")) for no, latitude in enumerate(["0", "30"])]
+    jumps = car_reports.position_jumps(spark, tables.add("fleet_messages", rows).path)
+    assert values(jumps, "car_id", "positions", "jumps", "cell_changes") == [("7", 2, 1, 1)]
+
+
+def test_a_resent_body_counts_in_a_mean_only_if_it_has_an_efficiency(spark, tables):
+    tables.add("enriched_messages", [message(no, no, fuel=fuel) for no, fuel in enumerate([40, 40, None, None])])
+    assert values(audits.resent_messages(spark, tables.path), "message_id", "counts_in_mean") == [(1, True), (3, False)]

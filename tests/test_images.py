@@ -7,23 +7,25 @@ import pytest
 
 from eventlake.models.image import FunctionModel, LinearImageModel, block_features
 from eventlake.operators.images import events, labels, predictions
-from eventlake.operators.images.scoring import score_objects
-from eventlake.plans.images.classify_job import run_classification_job, run_label_build, run_object_fetch
-from eventlake.sources.landing import read_numbered_lines
+from eventlake.operators.images.scoring import best_class_and_score, score_objects
+from eventlake.plans.images.classify_job import (
+    run_classification_job,
+    run_label_build,
+    run_object_fetch,
+    score_uploads_with_network,
+)
+from eventlake.plans.images.folder_job import run_image_folder_job
 from eventlake.sources.snapshots import SnapshotTable
 from tests.builders import add_model, at, class_entries, event, frame, image_of, lines, pgm, stored, values
 
 
-def test_label_files_are_read_from_text_and_the_last_entry_wins(spark, tmp_path):
+def test_label_files_are_read_from_text_and_the_last_entry_wins(spark, tmp_path, output_dir):
     (tmp_path / "names-1.txt").write_text("n1\tfirst\n\nn2   otter, river otter\tchecked\r\nn1 second\n")
     (tmp_path / "names-2.txt").write_text("n1\tthird\nn3\tunused\n")
     (tmp_path / "classes.txt").write_text(
         "\n".join(line["line_text"] for line in class_entries((4, "n9"), (5, "n2"), (4, "n1")))
     )
-    lookup = labels.build_label_lookup(
-        labels.read_class_uids(read_numbered_lines(spark, f"{tmp_path}/classes.txt")),
-        labels.read_label_names(read_numbered_lines(spark, f"{tmp_path}/names-*.txt")),
-    )
+    lookup = run_label_build(spark, "no tables", output_dir, f"{tmp_path}/names-*.txt", f"{tmp_path}/classes.txt")
     assert values(lookup, "class_id", "uid", "label") == [(4, "n1", "third"), (5, "n2", "otter, river otter")]
 
 
@@ -88,11 +90,44 @@ def test_a_model_row_needs_64_finite_weights(spark, weights):
         )
 
 
-def test_scores_keep_their_class_position_when_the_model_skips_ids(spark):
-    rows = [{"class_index": index, "bias": 0.0, "weights": [0.0] * 64} for index in (3, 1)]
+def test_a_model_with_sparse_high_class_ids_scores_and_ranks_by_id(spark):
+    rows = [{"class_index": index, "bias": 0.0, "weights": [0.0] * 64} for index in (2_000_000_000, 1)]
     model = LinearImageModel.from_table(frame(spark, "model_weights", rows))
     scored = score_objects(frame(spark, "stored_objects", [stored("a", image_of(1))]), lambda: model)
-    assert values(scored, "scores") == [[None, 0.5, None, 0.5]]
+    assert values(scored, "scores", "class_ids") == [([0.5, 0.5], [1, 2_000_000_000])]
+    assert tuple(scored.select(*best_class_and_score()).first()) == (2_000_000_000, 0.5)
+    assert values(predictions.top_k_classes(scored), "rank_no", "class_id") == [(1, 2_000_000_000), (2, 1)]
+
+
+def test_any_error_of_a_decoder_fails_one_row_but_a_missing_library_fails_the_job(spark):
+    def scored(error: type[Exception]):
+        def decode(content: bytes):
+            if content == b"bad":
+                raise error("can't decode")
+            return np.ones(1)
+
+        objects = frame(spark, "stored_objects", [stored("a", b"bad"), stored("b", b"good")])
+        return values(score_objects(objects, lambda: FunctionModel(decode, lambda inputs: inputs)), "url", "status")
+
+    assert scored(OSError) == [("a", "bad_image"), ("b", "scored")]
+    with pytest.raises(Exception, match="ModuleNotFoundError"):
+        scored(ModuleNotFoundError)
+
+
+def test_cloud_events_are_one_whole_object_whose_keys_may_repeat(spark):
+    blob = f'"eventType":"{events.BLOB_UPLOAD}"'
+    cases = [
+        (events.BLOB_UPLOAD, '{"url":"u"} junk', "malformed", None),
+        (events.BLOB_UPLOAD, '{"url":"first","url":"last"}\n', "resolved", "last"),
+        (None, '{"eventType":"x","data":{"n":1,"n":2}}', "unsupported", None),
+        (None, '{"eventType":"x","data":""}', "unsupported", None),
+        (None, f'{{{blob},"data":{{"url":"u","n":1,"n":2}}}}', "resolved", "u"),
+        (None, f'{{{blob},"data":{{"url":"u"}}}} junk', "malformed", None),
+        (None, f'{{{blob},"data":"{{\\"url\\":\\"u\\"}}"}}', "malformed", None),
+    ]
+    rows = [event(str(no), "") | {"event_type": kind, "body": body} for no, (kind, body, *_) in enumerate(cases)]
+    resolved = values(events.event_urls(frame(spark, "cloud_events", rows)), "event_id", "outcome", "url")
+    assert [row[1:] for row in resolved] == [case[2:] for case in cases]
 
 
 def test_a_callers_model_is_loaded_once_per_task_and_fed_in_batches(spark):
@@ -172,3 +207,34 @@ def test_fetching_stores_the_announced_bytes_and_lists_the_failures(spark, uploa
     fetched, failed = (SnapshotTable(spark, f"{output_dir}/{name}").read() for name in ("fetched", "failed_downloads"))
     assert values(fetched, "url") == ["faint", "otter", "text", "unlabelled"]
     assert values(failed, "url") == ["missing", "unreadable"]
+
+
+def test_an_onnx_network_scores_the_announced_uploads(spark, uploads):
+    # An ONNX file whose graph is a single softmax.
+    network = bytes.fromhex(
+        "08083a2a0a0f0a01781201792207536f66746d61781201675a"
+        "090a017812040a02080162090a017912040a0208014202100d"
+    )
+    scored = score_uploads_with_network(spark, uploads, network, block_features)
+    assert values(scored.where("event_id IN ('missing', 'otter', 'text')"), "status", "best_class", "best_score") == [
+        ("bad_image", None, None),
+        ("fetch_failed", None, None),
+        ("scored", 1, pytest.approx(math.e / (math.e + 63))),
+    ]
+
+
+def test_a_folder_of_plain_files_is_classified_with_plain_label_files(spark, tables, tmp_path, output_dir):
+    album = tmp_path / "my images" / "100% wild"
+    album.mkdir(parents=True)
+    for name, content in {"otter.pgm": image_of(1), "unlabelled.pgm": image_of(0), "empty+": b""}.items():
+        (album / name).write_bytes(content)
+    (tmp_path / "names.txt").write_text("".join(f"n{no} class {no}\n" for no in range(1, 7)))
+    entries = class_entries(*((no, f"n{no}") for no in range(1, 7)))
+    (tmp_path / "classes.txt").write_text("\n".join(line["line_text"] for line in entries))
+    files = f"{tmp_path}/names.txt", f"{tmp_path}/classes.txt"
+    listed = run_image_folder_job(spark, str(album.parent), output_dir, *files, model_dir=add_model(tables).path)
+    assert values(listed, "path", "rank_no", "outcome", "label") == [
+        ("100% wild/empty+", 0, "bad_image", None),
+        *(("100% wild/otter.pgm", rank, "ok", f"class {no}") for rank, no in enumerate([1, 6, 5, 4, 3], 1)),
+        ("100% wild/unlabelled.pgm", 0, "unknown_class", None),
+    ]

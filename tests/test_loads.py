@@ -12,15 +12,27 @@ from eventlake.models.image import FunctionModel, block_features
 from eventlake.operators.fleet.drivers import driver_periods
 from eventlake.operators.storage.inventory import live_objects
 from eventlake.plans import backfill
-from eventlake.plans.daily import daily_loads
+from eventlake.plans.daily import Load, daily_loads
 from eventlake.plans.fleet import loads
 from eventlake.plans.fleet.alarm_job import run_fleet_job
 from eventlake.plans.fleet.compaction import run_outlier_compaction
 from eventlake.plans.images.loads import run_score_load
-from eventlake.plans.storage.loads import merge_inventory
+from eventlake.plans.storage.loads import merge_inventory, run_inventory_load
 from eventlake.sources.snapshots import SnapshotTable
 from eventlake.sources.tables import scan_table
-from tests.builders import assignment, frame, image_of, iso, message, observation, record, request, stored, values
+from tests.builders import (
+    add_model,
+    assignment,
+    frame,
+    image_of,
+    iso,
+    message,
+    observation,
+    record,
+    request,
+    stored,
+    values,
+)
 from tests.compare import assert_same_rows, defined_rows
 
 MONDAY, TUESDAY = datetime.date(2025, 3, 10), datetime.date(2025, 3, 11)
@@ -39,8 +51,8 @@ def test_the_archive_files_late_messages_under_their_own_day_and_keeps_stored_fi
 
 def test_car_states_do_not_depend_on_the_order_or_repetition_of_loads(spark, odd_dir, output_dir):
     table = SnapshotTable(spark, f"{output_dir}/car_states", "shard")
-    for day, messages in reversed(list(daily_loads(scan_table(spark, odd_dir, "fleet_messages"), "landed_at"))):
-        loads.merge_car_states(table, messages, str(day))
+    for load in reversed(daily_loads(scan_table(spark, odd_dir, "fleet_messages"), "landed_at")):
+        loads.merge_car_states(table, load.rows, f"earlier {load.id}")
     assert_same_rows(loads.run_car_state_load(spark, odd_dir, output_dir), defined_rows(odd_dir, "car_state_upsert"))
 
 
@@ -76,11 +88,11 @@ def test_a_day_that_is_still_landing_is_left_for_the_next_run(spark, tables, out
 
 
 def test_a_late_creation_does_not_revive_a_removed_object(spark, output_dir):
-    table, quarantine = SnapshotTable(spark, f"{output_dir}/a", "shard"), SnapshotTable(spark, f"{output_dir}/b")
+    table, quarantine = SnapshotTable(spark, f"{output_dir}/a"), SnapshotTable(spark, f"{output_dir}/b", "load_date")
     removal = request(1, record("gone", "0A", name="ObjectRemoved:Delete"))
     creations = request(2, record("gone", "9"), record("kept"), record("odd", "not hex"))
-    for load_id, row in (("monday", removal), ("tuesday", creations), ("tuesday", creations)):
-        merge_inventory(table, quarantine, frame(spark, "storage_notifications", [row]), load_id)
+    for day, row in ((MONDAY, removal), (TUESDAY, creations), (TUESDAY, creations)):
+        merge_inventory(table, quarantine, Load(day, frame(spark, "storage_notifications", [row]), str(day)))
     assert values(live_objects(table.read()), "object_key") == ["kept"]
     assert values(quarantine.read(), "object_key") == ["odd"]
 
@@ -122,7 +134,7 @@ def test_the_fleet_job_takes_settings_and_a_rerun_replaces_its_output(spark, tab
     assert values(rejects, "reason", "body") == [("bad_body", b""), ("no_position", rows[2]["body"])]
 
 
-def test_a_backfill_skips_finished_days_and_reruns_only_the_days_asked_for(spark, tables, output_dir, monkeypatch):
+def test_a_backfill_redoes_only_the_days_that_have_grown_or_are_asked_for(spark, tables, output_dir, monkeypatch):
     def ledger(**options):
         entries = backfill.run_backfill(spark, tables.path, output_dir, ["storage"], **options)
         return values(entries, "run_date", "inputs")
@@ -138,8 +150,89 @@ def test_a_backfill_skips_finished_days_and_reruns_only_the_days_asked_for(spark
         ledger()
     assert ledger(last_day=MONDAY) == [(MONDAY, 1)]
 
-    tables.add("storage_notifications", [request(3, record()), request(4, record(), second=DAY)])
-    assert ledger() == [(MONDAY, 1), (TUESDAY, 2)]
+    def files() -> set:
+        return set(SnapshotTable(spark, f"{output_dir}/storage").read().inputFiles())
+
+    mondays = files()
+    tables.add("storage_notifications", [request(4, record(), second=DAY)])
+    assert ledger() == [(MONDAY, 1), (TUESDAY, 2)] and mondays < files()
+    tuesdays = files() - mondays
+    tables.add("storage_notifications", [request(3, record())])
+    assert ledger() == [(MONDAY, 2), (TUESDAY, 2)] and tuesdays < files()
+    before = files()
     tables.add("storage_notifications", [request(5, record(), second=DAY)])
     assert ledger(first_day=MONDAY, last_day=MONDAY, rerun=True) == [(MONDAY, 2), (TUESDAY, 2)]
+    assert files() & before == tuesdays
     assert values(SnapshotTable(spark, f"{output_dir}/storage").read(), "request_id") == [1, 2, 3, 4]
+
+
+# Per job: its table, a first delivery, a second one that adds to the same day, and columns of the final result.
+GROWING_DAYS = {
+    loads.run_archive_load: (
+        "fleet_messages",
+        [message(1)],
+        [message(1), message(2), message(3, DAY)],
+        {"message_id": [1, 2, 3]},
+    ),
+    loads.run_car_state_load: (
+        "fleet_messages",
+        [message(1, pressure=1)],
+        [message(1, pressure=1), message(2, pressure=1), message(3, DAY)],
+        {"readings": [3], "alarms": [2], "last_message_id": [3]},
+    ),
+    loads.run_driver_history_load: (
+        "driver_assignments",
+        [assignment(1, 0, 100)],
+        [assignment(2, 10, 200), assignment(3, 20, 300, recorded=DAY)],
+        {"driver_id": [100, 200, 300], "valid_to": [None, 10, 20]},
+    ),
+    loads.run_fuel_stats_load: (
+        "enriched_messages",
+        [message(1, fuel=10)],
+        [message(2, fuel=20), message(3, fuel=30, landed=DAY)],
+        {"readings": [3], "fuel_avg": [20], "loads": [2]},
+    ),
+    run_inventory_load: (
+        "storage_notifications",
+        [request(1, record("a"))],
+        [request(2, record("b")), request(3, record("c"), second=DAY)],
+        {"object_key": ["a", "b", "c"]},
+    ),
+    run_score_load: (
+        "stored_objects",
+        [stored("a", image_of(1)), stored("b", image_of(2), DAY)],
+        [stored("c", image_of(1)), stored("d", image_of(2)), stored("e", image_of(3))],
+        {"best_class": [1, 2, 3], "objects": [1, 2, 2], "first_load_date": [MONDAY] * 3},
+    ),
+}
+
+
+@pytest.mark.parametrize("job", GROWING_DAYS)
+def test_rows_that_land_on_a_loaded_day_are_loaded_too(spark, tables, output_dir, job):
+    table, first, second, expected = GROWING_DAYS[job]
+    job(spark, add_model(tables).add(table, first).path, output_dir)
+    result = job(spark, tables.add(table, second).path, output_dir)
+    assert {column: values(result, column) for column in expected} == expected
+
+
+def new_object(number: int, second: int) -> dict:
+    return request(number, record(str(number)), second=second)
+
+
+def new_car(number: int, second: int) -> dict:
+    return assignment(number, 0, 100, str(number), second)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "table", "row"),
+    [
+        (run_inventory_load, "inventory", "storage_notifications", new_object),
+        (loads.run_driver_history_load, "driver_history", "driver_assignments", new_car),
+    ],
+)
+def test_a_load_of_one_entry_writes_one_row(spark, tables, output_dir, job, name, table, row):
+    job(spark, tables.add(table, [row(number, 0) for number in range(200)]).path, output_dir)
+    before = set(SnapshotTable(spark, f"{output_dir}/{name}").read().inputFiles())
+    assert job(spark, tables.add(table, [row(200, DAY)]).path, output_dir).count() == 201
+    after = set(SnapshotTable(spark, f"{output_dir}/{name}").read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1

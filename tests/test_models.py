@@ -5,7 +5,9 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from eventlake.models import effects
 from eventlake.plans.fleet import training
 from eventlake.plans.images import evaluation
 from eventlake.sources.snapshots import SnapshotTable
@@ -55,6 +57,19 @@ def test_effects_of_conditions_that_are_linked_by_a_chain_or_not_at_all(spark, t
     assert_least_squares_effects(spark, tables.add("enriched_messages", rows).path)
 
 
+def test_effects_of_more_conditions_than_a_plan_could_hold(spark):
+    number, condition = F.col("id"), F.floor(F.col("id") / 2)
+    readings = spark.range(240_000).select(
+        (number % 3).alias("car_id"),
+        condition.cast("string").alias("weather_condition"),
+        (10.0 * (number % 3) + condition % 7).alias("fuel_efficiency"),
+    )
+    fitted = effects.car_weather_effects(readings)
+    assert fitted.where(F.abs(F.col("fitted_fuel") - F.col("fuel_avg")) < 1e-8).count() == 240_000
+    with pytest.raises(ArithmeticError, match="converged"):
+        effects.car_weather_effects(readings.limit(50), max_steps=1)
+
+
 def test_segments_are_settled_and_explain_half_of_the_variance(spark, large_dir, output_dir):
     cars = training.run_segmentation(spark, large_dir, output_dir).toPandas().set_index("car_id").sort_index()
     readings = readings_with(large_dir, "car_id", "tire_pressure", "fuel_efficiency").eval("low = tire_pressure < 2")

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eventlake.catalog import QUERIES
 from eventlake.operators.fleet import alarms, drivers, telemetry
 from eventlake.operators.images import classify, predictions
 from eventlake.plans.daily import daily_loads
 from eventlake.plans.fleet.alarm_job import weather_history
-from eventlake.plans.images.classify_job import label_lookup
+from eventlake.plans.images.classify_job import label_lookup, stored_contents
 from eventlake.sources.tables import scan_table
+from tests.builders import image_of, stored, values
 
 SHUFFLE = re.compile(r"Exchange (hash|range|RoundRobin|Single)")
 # The JVM interprets longer methods instead of compiling them.
@@ -64,7 +66,49 @@ def test_a_body_is_parsed_once_in_the_jvm_by_code_that_gets_compiled(spark, smal
 
 
 def test_a_daily_load_reads_only_its_day_and_its_columns(spark, small_dir, plan_of):
-    _, messages = daily_loads(scan_table(spark, small_dir, "fleet_messages"), "landed_at")[0]
+    messages = daily_loads(scan_table(spark, small_dir, "fleet_messages"), "landed_at")[0].rows
     plan = plan_of(telemetry.well_formed(messages).select("car_id"))
     assert "GreaterThanOrEqual(landed_at" in plan and "LessThan(landed_at" in plan
     assert "ReadSchema: struct<landed_at:timestamp,body:binary>" in plan
+
+
+@pytest.fixture
+def stored_plans(spark, plan_of, monkeypatch) -> dict[str, list]:
+    """Every DataFrame that is checkpointed or written as Parquet during the test."""
+    seen = {"checkpoint": [], "parquet": []}
+
+    def watch(owner: type, name: str) -> None:
+        original = getattr(owner, name)
+
+        def watched(self, *arguments):
+            seen[name].append(self._df if owner is DataFrameWriter else self)
+            return original(self, *arguments)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(type(spark.range(0)), "checkpoint")
+    watch(DataFrameWriter, "parquet")
+    return seen
+
+
+@pytest.mark.parametrize("name", ["image_classification_job", "object_fetch", "incremental_scoring_merge"])
+def test_no_exchange_carries_image_bytes(spark, small_dir, as_if_huge, plan_of, stored_plans, name):
+    QUERIES[name](spark, small_dir)
+    plans = "".join(plan_of(rows, "formatted") for frames in stored_plans.values() for rows in frames)
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plans)
+    assert "content#" in plans and exchanged and not any("content#" in columns for columns in exchanged)
+
+
+def test_a_small_batch_reads_contents_only_from_the_files_that_it_needs(spark, tables):
+    for url in "abc":
+        tables.add("stored_objects", [stored(url, image_of(1)), stored(url * 2, image_of(2))])
+    contents = stored_contents(spark.createDataFrame([("b",), ("missing",)], "url string"), tables.path)
+    assert values(contents, "url", "content") == [("b", image_of(1))] and len(contents.inputFiles()) == 1
+
+
+def test_the_fleet_job_checkpoints_its_readings_once_without_broadcasts(spark, sample_dir, as_if_huge, stored_plans):
+    QUERIES["fleet_alarm_job"](spark, sample_dir)
+    messages = scan_table(spark, sample_dir, "fleet_messages").count()
+    kept = sum(rows.count() for rows in stored_plans["checkpoint"] if "message_id" in rows.columns)
+    # The sample that finds the hot keys is the rest.
+    assert messages <= kept < 1.1 * messages

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from eventlake import session
 from eventlake.sources import landing
+from eventlake.sources import tables as raw_tables
 from eventlake.sources.files import Folder
 from eventlake.sources.messages import Endpoint, from_kafka_records
-from eventlake.sources.snapshots import SnapshotTable
+from eventlake.sources.snapshots import MAX_UPSERT_WRITES, SnapshotTable
 from eventlake.sources.topics import TopicLog
-from tests.builders import at, values
+from tests.builders import Tables, at, stored, values
 
 
 def rows(spark, *pairs):
@@ -46,6 +47,31 @@ def test_partitions_are_replaced_appended_and_merged_without_touching_others(spa
     assert len(table.unused_folders()) == 5
 
 
+def test_upserts_leave_a_large_write_alone_and_never_list_the_manifests(spark, output_dir, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder, name: listed.append(name) or names(folder, name))
+    monkeypatch.delattr(Folder, "entry_count")
+    table = SnapshotTable(spark, output_dir)
+    table.upsert(rows(spark, *((str(key), 5) for key in range(20_000))), ["topic"], ["number"])
+    large = set(table.read().inputFiles())
+    for number in range(MAX_UPSERT_WRITES + 1):
+        table.upsert(rows(spark, ("1", number), ("2", -number)), ["topic"], ["number"])
+    current = SnapshotTable(spark, output_dir).read()
+    assert values(current.where("number != 5"), "topic", "number") == [("1", MAX_UPSERT_WRITES)]
+    assert current.count() == 20_000 and large < set(current.inputFiles()) and len(current.inputFiles()) == 3
+    assert "manifests" not in listed
+
+
+def test_rows_are_read_at_their_places_in_any_number_of_broadcasts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_tables, "_MASKS_PER_BROADCAST", 5)
+    tables = Tables(tmp_path / "my data %41")
+    for file in range(4):
+        tables.add("stored_objects", [stored(str(200 * file + row), b"") for row in range(200)])
+    objects = raw_tables.scan_with_places(spark, tables.path, "stored_objects")
+    found = raw_tables.read_places(objects.where("int(url) % 7 = 0 AND int(url) < 600"), "stored_objects")
+    assert sorted(map(int, values(found, "url"))) == list(range(0, 600, 7)) and len(found.inputFiles()) == 3
+
+
 def test_a_batch_cut_off_between_topics_is_finished_from_its_first_attempt(spark, output_dir, monkeypatch):
     log, promote = TopicLog(spark, output_dir), Folder.promote
 

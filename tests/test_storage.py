@@ -86,3 +86,60 @@ def test_a_subscription_is_found_by_its_type_however_that_is_written(spark, tabl
 def test_of_a_repeated_key_the_last_one_counts(spark):
     repeated = request(1, body='{"Note":1,"Note":2,"TopicArn":"first","TopicArn":"last"}')
     assert values(notifications.decode_notifications(requests(spark, repeated)), "topic_arn") == ["last"]
+
+
+def test_an_envelope_and_its_message_must_each_be_one_whole_object(spark):
+    envelope, message = request(0, record())["body"], json.dumps({"Records": [record()]})
+    endings = [" junk", "}}x", envelope, f",{envelope}", "]}", '],"items":[{},{}', " \r\n\t"]
+    rows = [request(no, body=envelope + ending) for no, ending in enumerate(endings)]
+    rows += [request(10 + no, Message=message + ending) for no, ending in enumerate(endings)]
+    outcomes = [outcome for _, outcome in values(notifications.unwrap(requests(spark, *rows)), "request_id", "outcome")]
+    assert outcomes == ["bad_envelope"] * 6 + ["change"] + ["bad_message"] * 6 + ["change"]
+
+
+def test_a_record_with_every_field(spark):
+    # All names, addresses and ids are made up.
+    full = {
+        "eventVersion": "2.1",
+        "eventSource": "example:store",
+        "awsRegion": "xx-north-9",
+        "eventTime": "2025-03-10T00:00:42.000Z",
+        "eventName": "ObjectCreated:Copy",
+        "userIdentity": {"principalId": "uploader-17"},
+        "requestParameters": {"sourceIPAddress": "192.0.2.44"},
+        "responseElements": {"request-id": "r-1", "host-id": "h/2+3="},
+        "s3": {
+            "s3SchemaVersion": "1.0",
+            "configurationId": "watch-all",
+            "bucket": {"name": "albums", "ownerIdentity": {"principalId": "owner-3"}, "arn": "arn:example:::albums"},
+            "object": {"key": "2025/an+otter.pgm", "size": 2**33, "eTag": "e7", "versionId": "v.2", "sequencer": "0A"},
+        },
+    }
+    expected = {
+        "envelope_type": "Notification",
+        "notification_id": "m4",
+        "topic_arn": "topic-a",
+        "subject": "New object",
+        "sent_at": 49,
+        "event_name": "ObjectCreated:Copy",
+        "event_time": 42,
+        "region_name": "xx-north-9",
+        "principal_id": "uploader-17",
+        "source_ip": "192.0.2.44",
+        "bucket": "albums",
+        "object_key": "2025/an+otter.pgm",
+        "size_bytes": 2**33,
+        "etag": "e7",
+        "version_id": "v.2",
+        "sequencer": "0A",
+    }
+    unwrapped = notifications.unwrap(requests(spark, request(8, full, second=50, Subject="New object")))
+    assert values(notifications.object_changes(unwrapped), *expected) == [tuple(expected.values())]
+
+
+def test_envelopes_are_loaded_from_one_plain_file_each(spark, tmp_path, output_dir):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "good").write_text('{\n"Subject":"é"}\n')
+    (tmp_path / "landing" / "bad").write_text("ping")
+    envelopes = run_envelope_load(spark, f"{tmp_path}/landing", output_dir, body_per_file=True)
+    assert values(envelopes, "well_formed", "subject") == [(False, None), (True, "é")]

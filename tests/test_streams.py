@@ -1,5 +1,6 @@
 """Streams across several batches: late rows, restarts, replays and the release of state."""
 
+import dataclasses
 import datetime
 import json
 import time
@@ -16,19 +17,33 @@ from eventlake.plans.fleet.alarm_job import weather_history
 from eventlake.sources.landing import read_body_files
 from eventlake.sources.messages import Endpoint, read_messages, write_messages
 from eventlake.sources.topics import TopicLog
-from eventlake.streaming import cars, fleet, fuel, images, scheduled, storage, weather
+from eventlake.streaming import arrivals, cars, enrichment, fleet, fuel, image_catalog, images, scheduled, storage, weather
 from eventlake.streaming.redeliveries import drop_redeliveries
 from eventlake.streaming.runtime import StreamRun
-from tests.builders import add_model, event, image_of, message, observation, record, request, stored, values
+from tests.builders import add_model, assignment, event, image_of, message, observation, record, request, stored, values
 from tests.compare import assert_same_rows, defined_rows
 
 
 @pytest.fixture
 def run(output_dir) -> StreamRun:
-    """A run that takes one file per micro-batch and stops when none is left."""
+    """A catch-up that takes one file per micro-batch, unless its job closes windows."""
     return StreamRun.new(output_dir, interval=None, max_input_files=1)
 
 
+@pytest.fixture
+def live(run) -> StreamRun:
+    """The same run, live, with one file per micro-batch."""
+    return dataclasses.replace(run, interval="100 milliseconds")
+
+
+def drained(job):
+    """The output of a live job once it has processed all that has landed."""
+    for query in job.queries:
+        query.processAllAvailable()
+    job.stop()
+    return job.read_output()
+
+
 def state_rows(job) -> int:
     return sum(operator.numRowsTotal for query in job.queries for operator in query.lastProgress.stateOperators)
 
@@ -57,19 +72,29 @@ def late_readings(tables) -> str:
     return tables.path
 
 
-def test_outliers_wait_for_late_readings_and_closed_windows_leave_no_state(spark, late_readings, run):
-    job = fuel.start_fuel_outliers(spark, late_readings, run)
+def test_live_outliers_wait_for_late_readings_report_the_too_late_and_release_state(spark, late_readings, live):
+    job = fuel.start_fuel_outliers(spark, late_readings, live)
     expected = [(4, 60), (5, 30), (7, 2)]
-    assert values(job.finish(), "message_id", "fuel_avg") == expected
-    assert state_rows(job) == 2
-    assert abs(int(Path(run.folder).name) - time.time()) < HOUR and list(Path(run.folder).glob("*.json"))
+    assert values(drained(job), "message_id", "fuel_avg") == expected
+    assert state_rows(job) == 1
+    assert sum(batch.numInputRows for batch in job.queries[0].recentProgress) == 9
+    assert values(live.late_rows(spark).read(), "batch_no", "dropped") == [(3, 1)]
+    assert abs(int(Path(live.folder).name) - time.time()) < HOUR and list(Path(live.folder).glob("*.json"))
 
-    forget_last_commit(run)
-    assert values(fuel.start_fuel_outliers(spark, late_readings, run).finish(), "message_id", "fuel_avg") == expected
+    forget_last_commit(live)
+    assert values(drained(fuel.start_fuel_outliers(spark, late_readings, live)), "message_id", "fuel_avg") == expected
 
 
-def test_the_unbounded_join_pairs_even_a_reading_that_the_means_dropped(spark, late_readings, run):
-    pairs = fuel.start_fuel_above_means(spark, late_readings, run, window_seconds=10).finish()
+@pytest.mark.parametrize("cap", [None, 1])
+def test_a_backlog_gives_the_same_windows_under_any_cap(spark, late_readings, output_dir, cap):
+    run = StreamRun.new(output_dir, interval=None, max_input_files=cap)
+    stats = fuel.start_fuel_stats(spark, late_readings, run).finish()
+    assert values(stats, "window_start", "readings") == [(0, 4), (10, 2), (100, 2)]
+    assert run.late_rows(spark).read().isEmpty()
+
+
+def test_the_unbounded_join_pairs_even_a_reading_that_the_means_dropped(spark, late_readings, live):
+    pairs = drained(fuel.start_fuel_above_means(spark, late_readings, live, window_seconds=10))
     assert pairs.count() == 13
     assert values(pairs.where("message_id = 8"), "fuel_avg") == [2, 30, 60]
 
@@ -138,11 +163,11 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, tables, run):
     assert [state.customMetrics["numDroppedDuplicateRows"] for state in states] == [0, 1]
 
 
-def test_a_window_that_spans_many_bundles_has_one_mean(spark, tables, run):
+def test_a_window_that_spans_many_bundles_has_one_mean(spark, tables, live):
     ids = [-(2**40), -1, 0, 4095, 4096, *range(10_000, 1_000_000, 5_000)]
     rows = [message(no, index % 10, fuel=index, condition="rain") for index, no in enumerate(ids)]
     tables.add("enriched_messages", rows[::2]).add("enriched_messages", [*rows[1::2], message(5, HOUR)])
-    outliers = fuel.start_fuel_outliers(spark, tables.path, run).finish()
+    outliers = drained(fuel.start_fuel_outliers(spark, tables.path, live))
     assert values(outliers, "message_id", "fuel_avg") == [(no, 101) for no in ids[102:]]
 
 
@@ -173,6 +198,9 @@ def test_a_scheduled_stream_resumes_and_reports_the_readings_it_drops(spark, tab
         (storage.start_storage_actions, "storage_action_stream"),
         (storage.start_bucket_traffic, "bucket_traffic_stream"),
         (images.start_caption_outbox, "caption_outbox_stream"),
+        (arrivals.start_fuel_batch_alarms, "fuel_batch_alarms_stream"),
+        (enrichment.start_live_enrichment, "live_enrichment_stream"),
+        (image_catalog.start_image_catalog, "image_catalog_stream"),
     ],
 )
 def test_batch_boundaries_and_a_replayed_batch_change_nothing(spark, odd_dir, run, start, name):
@@ -189,14 +217,88 @@ def test_a_replayed_arrival_batch_publishes_no_alarm_twice(spark, tables, run):
         message(2, 499, fuel=30, condition="rain", landed=509),
     ]
     tables.add("enriched_messages", [*rows, message(3, 0, fuel=5, condition="rain", landed=510)])
-    fuel.start_fuel_batch_alarms(spark, tables.path, run).finish()
+    arrivals.start_fuel_batch_alarms(spark, tables.path, run).finish()
     forget_last_commit(run)
-    replayed = fuel.start_fuel_batch_alarms(spark, tables.path, run).finish()
+    replayed = arrivals.start_fuel_batch_alarms(spark, tables.path, run).finish()
     assert values(replayed, "message_id", "batch_start") == [(1, 500)]
     (body,) = values(TopicLog(spark, run.folder).read("alarms", "body binary"), "body")
     assert json.loads(body) == {"ID": "7", "Type": "LowFuelEfficiency"}
 
 
+def arrival(message_id: int, fuel: float, landed: int) -> list[dict]:
+    return [message(message_id, fuel=fuel, condition="rain", landed=landed)]
+
+
+def test_an_arrival_batch_is_judged_whole_across_files_and_restarts(spark, tables, run, live):
+    tables.add("enriched_messages", arrival(1, 10, 500)).add("enriched_messages", arrival(2, 30, 505))
+    assert drained(arrivals.start_fuel_batch_alarms(spark, tables.path, live)).isEmpty()
+    tables.add("enriched_messages", arrival(3, 80, 509) + arrival(4, 1, 510)).add("enriched_messages", arrival(5, 3, 519))
+    raised = drained(arrivals.start_fuel_batch_alarms(spark, tables.path, live))
+    assert values(raised, "message_id", "fuel_avg") == [(1, 40), (2, 40)]
+    raised = arrivals.start_fuel_batch_alarms(spark, tables.path, run).finish()
+    assert values(raised, "message_id", "fuel_avg") == [(1, 40), (2, 40), (4, 2)]
+    assert not TopicLog(spark, run.folder).has_topic(arrivals.CORRECTIONS)
+
+
+def test_rows_for_a_judged_arrival_batch_correct_its_alarms(spark, tables, output_dir):
+    def catch_up(rows: list[dict]) -> list:
+        job = arrivals.start_fuel_batch_alarms(spark, tables.add("enriched_messages", rows).path, run)
+        return values(job.finish(), "message_id", "fuel_avg")
+
+    run = StreamRun.new(output_dir, interval=None)
+    assert catch_up(arrival(1, 20, 500) + arrival(2, 30, 501)) == [(1, 25)]
+    assert catch_up(arrival(3, 1, 502)) == [(3, 17)]
+    assert catch_up(arrival(4, 49, 503)) == [(1, 25), (3, 25)]
+    assert values(TopicLog(spark, run.folder).read("alarms", "message_id bigint"), "message_id") == [1, 3]
+
+
+def test_a_first_delivery_days_behind_the_newest_message_still_alarms(spark, tables, run):
+    tables.add("fleet_messages", [message(1, 3 * DAY, body="{")]).add("fleet_messages", [message(2, 3 * DAY)])
+    tables.add("fleet_messages", [message(3, pressure=1)]).add("fleet_messages", [message(3, pressure=1)])
+    assert values(fleet.start_fleet_alarms(spark, tables.path, run).finish(), "message_id") == [3]
+
+
+def test_the_live_handler_calls_the_service_once_per_reading_and_sees_new_assignments(spark, tables, live):
+    calls = spark.sparkContext.accumulator(0)
+
+    def weather_service(request: str) -> tuple[int, str]:
+        calls.add(1)
+        return 200, {"7": '{"temperature":-3,"weatherCondition":"snow"}', "8": "no json"}[json.loads(request)["id"]]
+
+    tables.add("fleet_messages", [message(1), message(2, car="8"), message(3, car="9", pressure=1), message(4, body="{")])
+    job = enrichment.start_live_enrichment(spark, tables.path, live, lambda: weather_service)
+    job.queries[0].processAllAvailable()
+    tables.add("driver_assignments", [assignment(1, 0, 100)]).add("fleet_messages", [message(5, condition="rain")])
+    assert values(drained(job), "message_id", "route", "status", "driver_id", "weather_condition") == [
+        (1, "enriched", 200, None, "snow"),
+        (2, "call_failed", 502, None, None),
+        (3, "alarm", None, None, None),
+        (3, "call_failed", 500, None, None),
+        (4, "bad_body", None, None, None),
+        (5, "enriched", 200, 100, "snow"),
+    ]
+    assert calls.value == 4
+    log = TopicLog(spark, live.folder)
+    assert values(log.read("alarms", "body binary"), "body") == [b'{"ID":"9","Type":"LowTirePressue"}']
+    assert values(log.read("enriched", "body binary"), "body")[0].endswith(b'"weatherCondition":"snow","driverId":100}')
+
+
+def test_the_catalog_follows_plain_body_files_and_a_late_creation_revives_nothing(spark, tables, run, tmp_path):
+    def deliver(**bodies: dict) -> list:
+        for name, row in bodies.items():
+            (tmp_path / "bodies" / name).write_text(row["body"])
+        job = image_catalog.start_image_catalog(spark, tables.path, run, body_dir=f"{tmp_path}/bodies", base_url="")
+        return values(job.finish(), "object_key", "outcome", "label")
+
+    (tmp_path / "bodies").mkdir()
+    add_model(tables).add("stored_objects", [stored("photos/a", image_of(2))])
+    uploads, removal = request(1, record("a"), record("b"), record("c", "?")), record("b", "9", name="ObjectRemoved:Delete")
+    assert deliver(first=uploads, bad=request(2, body="ping")) == [("a", "ok", "hourglass"), ("b", "fetch_failed", None)]
+    assert deliver(second=request(3, removal)) == deliver(third=request(4, record("b", "5"))) == [("a", "ok", "hourglass")]
+    set_aside = TopicLog(spark, run.folder).read(image_catalog.SET_ASIDE, image_catalog.SET_ASIDE_SCHEMA)
+    assert values(set_aside, "reason", "record_index") == [("bad_envelope", None), ("incomplete_record", 2)]
+
+
 def test_both_fleet_stages_resume_without_losing_or_doubling_alarms(spark, tables, run):
     def resume() -> list:
         return values(fleet.start_fleet_alarms(spark, tables.path, run).finish(), "message_id", "measured", "fuel_avg")
@@ -229,19 +331,19 @@ def test_a_silent_car_is_reported_once_and_forgotten(spark, tables, run):
     assert state_rows(job) == 2
 
 
-def test_a_peak_that_arrives_after_the_loss_still_counts(spark, tables, run):
+def test_a_peak_that_arrives_after_the_loss_still_counts(spark, tables, live):
     tables.add("fleet_messages", [message(1, 40, pressure=2.25), message(2, 41, pressure=2.25)])
     tables.add("fleet_messages", [message(3, 10, pressure=3), message(1, 40, pressure=2.25)])
-    job = cars.start_pressure_losses(spark, tables.add("fleet_messages", [message(4, HOUR)]).path, run)
-    assert values(job.finish(), "message_id", "recent_peak", "already_low") == [(1, 3, False)]
-    assert state_rows(job) == 3
+    job = cars.start_pressure_losses(spark, tables.add("fleet_messages", [message(4, HOUR)]).path, live)
+    assert values(drained(job), "message_id", "recent_peak", "already_low") == [(1, 3, False)]
+    assert state_rows(job) == 2
 
 
-def test_sliding_windows_leave_no_state_once_closed(spark, tables, run):
+def test_sliding_windows_leave_no_state_once_closed(spark, tables, live):
     low = message(1, pressure=1)
     tables.add("fleet_messages", [low]).add("fleet_messages", [low, message(2, HOUR)])
-    job = cars.start_cell_alarm_rates(spark, tables.path, run)
-    assert values(job.finish(), "window_start", "alarms") == [(start, 1) for start in range(-240, 1, 60)]
+    job = cars.start_cell_alarm_rates(spark, tables.path, live)
+    assert values(drained(job), "window_start", "alarms") == [(start, 1) for start in range(-240, 1, 60)]
     # Only the open minute of the last reading remains.
     assert state_rows(job) == 1
 
@@ -260,26 +362,39 @@ def test_it_does_not_matter_which_of_the_joined_streams_delivers_first(spark, ta
         job.queries[0].processAllAvailable()
     job.stop()
     assert values(job.read_output(), "message_id", "observation_id") == [(1, 2)]
-    # Only the last reading remains, and the last observation in its three periods.
-    assert state_rows(job) == 1 + 3
 
 
-def test_readings_keep_waiting_for_their_weather_across_restarts(spark, tables, run):
+def test_a_live_reading_gets_its_weather_a_minute_later_and_old_observations_are_released(spark, tables, live):
+    def deliver(table: str, *rows: dict) -> list:
+        tables.add(table, list(rows))
+        job.queries[0].processAllAvailable()
+        return values(job.read_output(), "message_id", "observation_id")
+
+    job = weather.start_weather_join(spark, tables.add("weather_observations", [observation(1, 0)]).path, live)
+    assert deliver("fleet_messages", message(1, 100), message(2, 160)) == [(1, 1)]
+    deliver("weather_observations", observation(2, 150), observation(3, 3 * DAY))
+    assert deliver("fleet_messages", message(1, 100), message(3, 3 * DAY)) == [(1, 1), (2, 2)]
+    assert deliver("fleet_messages", message(4, 100)) == [(1, 1), (2, 2)]
+    job.stop()
+    assert values(TopicLog(spark, live.folder).read(weather.OVERDUE, "message_id bigint"), "message_id") == [4]
+
+
+def test_readings_wait_for_their_weather_across_restarts_and_a_catch_up_decides_all(spark, tables, run):
     for table, rows in FEEDS.items():
         weather.start_weather_join(spark, tables.add(table, rows).path, run).finish()
     tables.add("fleet_messages", [message(3, 2 * DAY)]).add("weather_observations", [observation(5, 2 * DAY)])
     matches = weather.start_weather_join(spark, tables.path, run).finish()
-    assert values(matches, "message_id", "observation_id") == [(1, 2), (2, 4)]
+    assert values(matches, "message_id", "observation_id") == [(1, 2), (2, 4), (3, 5)]
 
 
-def test_uploads_too_old_to_match_are_released(spark, tables, run):
+def test_uploads_too_old_to_match_are_released(spark, tables, live):
     url = "https://objects.example/photos/a.pgm"
     tables.add("storage_notifications", [request(1, record(second=100))])
     tables.add("cloud_events", [event("early", url, 39.999)])
     tables.add("storage_notifications", [request(2, record(second=100)), request(3, record(second=3 * DAY))])
     tables.add("cloud_events", [event("a", url, 40), event("b", url, 160), event("later", "other", 3 * DAY)])
-    job = storage.start_upload_matches(spark, tables.path, run)
-    assert values(job.finish(), "event_id", "lag_ms") == [("a", -60_000), ("b", 60_000)]
+    job = storage.start_upload_matches(spark, tables.path, live)
+    assert values(drained(job), "event_id", "lag_ms") == [("a", -60_000), ("b", 60_000)]
     # Only the last upload and event remain: each once as seen, and in the join per salt or per slot.
     assert state_rows(job) == (1 + storage.SALTS) + (1 + 2)
 
