@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
-import contextlib
-from collections.abc import Iterable, Iterator, Sequence
+import threading
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from eventlake.operators.lookup import measure
 from eventlake.session import materialize
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 _SALTS_PER_PARTITION = 4
 
 
@@ -17,16 +18,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextlib.contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        # Of several threads, only one that found the setting off turns it off again.
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+def releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, for one action after which Spark frees their shuffles. It reads the setting as it plans a frame."""
+    settings = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -34,8 +35,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Nothing can need those again, and a job of several steps would otherwise hold the disk of all of them.
     """
-    with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+    return materialize(releasing_shuffles(rows))
 
 
 def join_side(table: DataFrame) -> DataFrame:
