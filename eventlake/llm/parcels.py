@@ -4,26 +4,31 @@ As a Spark row, a shingle's hash would take several times its own size. So docum
 of bounded size, keys are dealt into as many *shards*, and all that a block has for a shard travels as one
 compressed row, a *parcel*. A shard answers in the order it was asked, so answers carry no keys.
 
+The more shards there are, the fewer records a parcel has. Small ones are made and read in bulk and uncompressed,
+so at worst this costs what a shuffle of one row per record does. Larger blocks keep them full for longer.
+
 Every step is a pure function of its shuffle input, and Spark can redo it after losing an executor.
 """
 
-import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from eventlake.llm.arrays import distinct, offsets_of
+from eventlake.llm.arrays import binary_array, distinct, offsets_of, ranges, string_bytes
 from eventlake.llm.frames import shuffle_partitions
 
 PARCELS = "to int, sender int, size int, payload binary"
 DEFAULT_BLOCK_BYTES = 6 << 20
 _TASK_WORTHY_BYTES = 256 << 10
+_TASKS_PER_PARTITION = 4
+_RECORDS_WORTH_COMPRESSING = 64
 
 _TALLY = np.dtype([("key", "<u4"), ("count", "<u4")])
 _TOTAL = np.dtype([("count", "<u4")])
@@ -58,8 +63,9 @@ def in_fixed_order(block: pa.Table) -> pa.Table:
 
 
 def delivered(rows: DataFrame, count: int) -> GroupedData:
-    """Rows grouped by ``to``, a number below ``count``, with one group per task."""
-    return rows.repartitionById(count, "to").groupBy("to")
+    """Rows grouped by ``to``, a number below ``count``. The groups are dealt in turn, so tasks get equally many."""
+    tasks = min(count, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, "to").groupBy("to")
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -69,15 +75,24 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress 64-bit integers."""
-    return _payloads([numbers], np.array([len(numbers)]))[0]
+    return _compress([numbers], [slice(None)])[0]
 
 
 def unpack(payload: bytes, size: int) -> np.ndarray:
-    return _columns([payload], np.array([size]), np.dtype([("number", "<i8")]))[0]
+    numbers = np.zeros(size, "<i8")
+    _decompress([payload], [numbers], [slice(None)])
+    return numbers
+
+
+def convert_large(contents: pa.Array, sizes: np.ndarray, convert: Callable[[bytes], bytes]) -> pa.Array:
+    """Further contents of parcels of these sizes, compressed or expanded by ``convert`` where that pays."""
+    is_large = pa.array(sizes >= _RECORDS_WORTH_COMPRESSING)
+    converted = pa.array(map(convert, contents.filter(is_large).to_pylist()), pa.binary())
+    return pc.replace_with_mask(contents, is_large, converted)
 
 
-def _payloads(columns: list[np.ndarray], sizes: np.ndarray) -> list[bytes]:
-    """Compress consecutive runs of records. A payload starts with the number of bytes that it keeps of each field.
+def _compress(columns: list[np.ndarray], runs: Iterable[slice]) -> list[bytes]:
+    """One payload per run of records. It starts with the number of bytes that it keeps of each field.
 
     Numbers are laid out byte plane by byte plane, without the high planes that are all zero.
     """
@@ -86,20 +101,45 @@ def _payloads(columns: list[np.ndarray], sizes: np.ndarray) -> list[bytes]:
     for column, width in zip(columns, widths):
         planes = (column.view(np.uint8)[plane :: column.itemsize].copy() for plane in range(width))
         parts += [column] if column.ndim > 1 else planes
-    compress, offsets = zstandard.ZstdCompressor(1).compress, offsets_of(sizes).tolist()
-    return [compress(b"".join([widths, *(part[a:b] for part in parts)])) for a, b in itertools.pairwise(offsets)]
+    compress = zstandard.ZstdCompressor(1).compress
+    return [compress(b"".join([widths, *(part[run] for part in parts)])) for run in runs]
 
 
-def _columns(payloads: Iterable[bytes], sizes: np.ndarray, layout: np.dtype) -> list[np.ndarray]:
-    offsets = offsets_of(sizes).tolist()
-    columns = [np.zeros(offsets[-1], layout[name]) for name in layout.names]
-    for payload, (first, end) in zip(payloads, itertools.pairwise(offsets)):
+def _decompress(payloads: Iterable[bytes], columns: list[np.ndarray], runs: Iterable[slice]) -> None:
+    """Fill these runs of columns that are all zero so far."""
+    for payload, run in zip(payloads, runs):
         data, at = np.frombuffer(zstandard.decompress(payload), np.uint8), len(columns)
         for column, width in zip(columns, data[:at].tolist()):
-            own = column[first:end].view(np.uint8)
+            own = column[run].view(np.uint8)
             for part in [own.ravel()] if column.ndim > 1 else (own[plane :: column.itemsize] for plane in range(width)):
                 part[:] = data[at : at + len(part)]
                 at += len(part)
+
+
+def _by_size(sizes: np.ndarray) -> tuple[np.ndarray, list[slice], np.ndarray]:
+    """Which of consecutive parcels are large, their runs of records, and the indices of all other records."""
+    is_large, offsets = sizes >= _RECORDS_WORTH_COMPRESSING, offsets_of(sizes)
+    starts, ends = offsets[:-1], offsets[1:]
+    runs = list(map(slice, starts[is_large].tolist(), ends[is_large].tolist()))
+    return is_large, runs, ranges(starts[~is_large], sizes[~is_large])
+
+
+def _payloads(columns: list[np.ndarray], sizes: np.ndarray, layout: np.dtype) -> pa.Array:
+    is_large, runs, others = _by_size(sizes)
+    records = np.empty(len(others), layout)
+    for name, column in zip(layout.names, columns):
+        records[name] = column[others]
+    plain = binary_array(records.view(np.uint8), offsets_of(sizes * ~is_large) * layout.itemsize)
+    return pc.replace_with_mask(plain, pa.array(is_large), pa.array(_compress(columns, runs), pa.binary()))
+
+
+def _columns(payloads: pa.ChunkedArray, sizes: np.ndarray, layout: np.dtype) -> list[np.ndarray]:
+    is_large, runs, others = _by_size(sizes)
+    columns = [np.zeros(sizes.sum(), layout[name]) for name in layout.names]
+    _decompress(payloads.filter(is_large).to_pylist(), columns, runs)
+    records = string_bytes(payloads.filter(~is_large))[0].view(layout)
+    for name, column in zip(layout.names, columns):
+        column[others] = records[name]
     return columns
 
 
@@ -113,7 +153,7 @@ def _parcels(sender: int, receivers: np.ndarray, sizes: np.ndarray, layout: np.d
     columns = [np.ascontiguousarray(column, layout[i].base) for i, column in enumerate(columns)]
     numbers = {"to": receivers, "sender": np.full(len(sizes), sender), "size": sizes}
     table = {name: values.astype(np.int32) for name, values in numbers.items()}
-    return pa.table(table | {"payload": pa.array(_payloads(columns, sizes), pa.binary())})
+    return pa.table(table | {"payload": _payloads(columns, sizes, layout)})
 
 
 class Inbox:
@@ -122,7 +162,7 @@ class Inbox:
     def __init__(self, parcels: pa.Table, layout: np.dtype):
         parcels = parcels.sort_by("sender")
         self._senders, self._sizes = parcels["sender"].to_numpy(), parcels["size"].to_numpy()
-        self.columns = _columns((payload.as_py() for payload in parcels["payload"]), self._sizes, layout)
+        self.columns = _columns(parcels["payload"], self._sizes, layout)
 
     def answer(self, sender: int, layout: np.dtype, *columns: np.ndarray) -> pa.Table:
         """Parcels that take one record back for each that came."""

@@ -154,10 +154,12 @@ class _Tokens:
 def _word_parcels(sender: int, to: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.Table:
     """Parcels of counts, with their words beside them, joined by spaces."""
     sent = parcels.send(sender, to, _NUMBERS, counts)
-    joined = pc.binary_join(pa.LargeListArray.from_arrays(arrays.offsets_of(sent["size"].to_numpy()), words), b" ")
-    return sent.append_column("words", pa.array([zstandard.compress(text, 1) for text in joined.to_pylist()]))
+    sizes = sent["size"].to_numpy()
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(arrays.offsets_of(sizes), words), b" ")
+    return sent.append_column("words", parcels.convert_large(joined, sizes, zstandard.ZstdCompressor(1).compress))
 
 
 def _words_in(word_parcels: pa.Table) -> pa.Array:
-    joined = map(zstandard.decompress, word_parcels.sort_by("sender")["words"].to_pylist())
-    return pc.split_pattern(pa.array(joined, pa.binary()), b" ").values
+    ordered = word_parcels.sort_by("sender")
+    joined = parcels.convert_large(ordered["words"].combine_chunks(), ordered["size"].to_numpy(), zstandard.decompress)
+    return pc.split_pattern(joined, b" ").values
