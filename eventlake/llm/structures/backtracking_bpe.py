@@ -9,6 +9,7 @@ Bytes are held as Latin-1 strings, one character per byte, which is what the Aho
 
 import base64
 import collections
+import functools
 import itertools
 import math
 import re
@@ -36,6 +37,13 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     return ranks
 
 
+@functools.cache
+def _recent_letters_and_digits() -> list[str]:
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    return known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist()
+
+
 class _Splitter:
     """The matches of a split pattern, with the most recent letters and digits of Unicode read as unassigned.
 
@@ -47,9 +55,7 @@ class _Splitter:
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("The split pattern can't have capturing groups.")
-        everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-        known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
-        recent = known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist()
+        recent = _recent_letters_and_digits()
         self._to_sign = str.maketrans(dict.fromkeys(recent, "!"))
         self._maybe_recent = re.compile(f"[{min(recent, default=chr(sys.maxunicode))}-{chr(sys.maxunicode)}]")
 
