@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.frames import join_side, packed_row, settle, shuffle_partitions
+from eventlake.llm.frames import Carried, join_side, settle, shuffle_partitions
 from eventlake.llm.text import let, words
 from eventlake.operators.ordered import in_order, running_sum
 
@@ -61,11 +61,11 @@ def mix_sources(
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget can't be negative, and max_epochs must be at least 1.")
-    name = F.col(source_col).cast("string")
+    carried, name = Carried(docs, _RESULTS), F.col(source_col).cast("string")
     # A queue is cut into stretches by the leading bits of the draw, so that no task scans a whole source.
     stretch_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     queued = docs.select(
-        packed_row(docs, _RESULTS),
+        *carried.hidden,
         F.coalesce(F.concat(F.lit("+"), name), F.lit("~")).alias("source"),
         F.size(words(text_col)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"),
@@ -82,7 +82,7 @@ def mix_sources(
     wanted = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(wanted, lambda middle: _time_of_demand(middle / F.col("target")))
     return placed.withColumns({"taken": F.size(wanted) * F.col("size"), "positions": positions}).select(
-        "row.*", *_RESULTS
+        *carried.restored, *_RESULTS
     )
 
 

@@ -9,11 +9,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import mix, opens_run
-from eventlake.llm.frames import join_side, packed_row, settle, shuffle_partitions, with_group_totals
+from eventlake.llm.frames import Carried, join_side, settle, shuffle_partitions, with_group_totals
 from eventlake.llm.structures.quotient_filter import CountingQuotientFilter
 from eventlake.llm.text import WHITE_SPACE, or_empty, without
 
@@ -36,32 +36,33 @@ def exact_duplicates(
     """
     if not 1 <= fingerprint_bits <= 64:
         raise ValueError("A fingerprint has 1 to 64 bits.")
-    squeezed = without(F.col("row")[text_col], WHITE_SPACE)
-    doc_id = F.col("row")[id_col]
-    fingerprinted = docs.select(packed_row(docs, _RESULTS)).withColumn(
+    carried = Carried(docs, _RESULTS)
+    doc_id, squeezed = carried[id_col], without(carried[text_col], WHITE_SPACE)
+    fingerprinted = docs.select(*carried.hidden).withColumn(
         "fingerprint", F.shiftleft(F.xxhash64(squeezed), 64 - fingerprint_bits)
     )
     shards = max(shuffle_partitions(docs.sparkSession), docs.count() // _FINGERPRINTS_PER_TASK)
     repeated = join_side(_repeated_fingerprints(fingerprinted.select("fingerprint"), shards))
 
-    unique = fingerprinted.join(repeated, "fingerprint", "left_anti").select(
-        "row", doc_id.alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept")
-    )
+    def decided(rows: DataFrame, keep_id: Column, group_size: Column, kept: Column) -> DataFrame:
+        results = keep_id, group_size.cast("bigint"), kept, F.sha2(squeezed, 256)
+        return rows.select(*carried.restored, *(result.alias(name) for result, name in zip(results, _RESULTS)))
+
+    unique = decided(fingerprinted.join(repeated, "fingerprint", "left_anti"), doc_id, F.lit(1), F.lit(True))
     suspects = fingerprinted.join(repeated, "fingerprint", "left_semi")
     # The number tells repeated rows apart. The checkpoint fixes it before anything depends on it.
     suspects = settle(suspects.withColumn("number", F.monotonically_increasing_id()))
     rank = F.struct(
-        (-F.length(or_empty(F.col("row")[text_col]))).alias("shortness"),
+        (-F.length(or_empty(carried[text_col]))).alias("shortness"),
         doc_id.isNull().alias("no_id"),
         doc_id.alias("id"),
         F.col("number"),
     )
     ranked = suspects.withColumns({"bytes": squeezed, "rank": rank})
     totals = [F.min("rank").alias("best"), F.count("*").alias("group_size")]
-    verified = with_group_totals(ranked, ["fingerprint", "bytes"], totals, F.col("number")).select(
-        "row", F.col("best.id").alias("keep_id"), "group_size", (F.col("best.number") == F.col("number")).alias("kept")
-    )
-    return unique.unionByName(verified).withColumn("text_sha256", F.sha2(squeezed, 256)).select("row.*", *_RESULTS)
+    verified = with_group_totals(ranked, ["fingerprint", "bytes"], totals, F.col("number"))
+    is_best = F.col("best.number") == F.col("number")
+    return unique.union(decided(verified, F.col("best.id"), F.col("group_size"), is_best))
 
 
 def _repeated_fingerprints(fingerprints: DataFrame, shards: int) -> DataFrame:

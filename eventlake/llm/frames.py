@@ -19,7 +19,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def releasing_shuffles(rows: DataFrame) -> DataFrame:
-    """The same rows, for one action after which Spark frees their shuffles. It reads the setting as it plans a frame."""
+    """The same rows, for one action after which Spark frees their shuffles. That is settled when a frame is made."""
     settings = rows.sparkSession.conf
     with _SETTING_LOCK:
         before = settings.get(_SHUFFLE_CLEANUP_SETTING)
@@ -47,14 +47,24 @@ def join_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if measure(table).is_small else table.hint("merge")
 
 
-def packed_row(rows: DataFrame, replaced: Iterable[str]) -> Column:
-    """The input columns as one struct ``row``, where no working column can clash with them.
+class Carried:
+    """An operator's input columns, ``hidden`` under ``aliases`` that no working column has, and ``restored``.
 
-    Columns named like one of the operator's results, in any case, are left out.
+    They stay separate columns, so Spark doesn't shuffle one that the caller never selects. Those named like one
+    of the operator's ``results``, in any case, are left out.
     """
-    taken = {name.lower() for name in replaced}
-    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in taken)
-    return F.struct(*quoted).alias("row")
+
+    def __init__(self, rows: DataFrame, results: Iterable[str]):
+        taken = {name.lower() for name in results}
+        self._names = [name for name in rows.columns if name.lower() not in taken]
+        self.aliases = [f"_carried_{i}" for i in range(len(self._names))]
+        pairs = list(zip(self._names, self.aliases))
+        self.hidden = [F.col(f"`{name.replace('`', '``')}`").alias(alias) for name, alias in pairs]
+        self.restored = [F.col(alias).alias(name) for name, alias in pairs]
+
+    def __getitem__(self, name: str) -> Column:
+        """An input column while it is hidden."""
+        return F.col(self.aliases[[own.lower() for own in self._names].index(name.lower())])
 
 
 def with_group_totals(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.frames import join_side, packed_row, settle
+from eventlake.llm.frames import Carried, join_side, settle
 from eventlake.llm.text import WHITE_SPACE, WORD, let, or_empty, without, words
 from eventlake.operators.columns import compute_once
 
@@ -35,7 +35,7 @@ def quality_rules(
 
     Lines are compared by a 64-bit hash, in lower case, without white space and with every number read as 0.
     Documents are counted by distinct text, so mere copies of a page don't turn its lines into boilerplate.
-    Only hashes are shuffled, unless the list of removals is too large to broadcast.
+    Texts are shuffled only if the caller selects them and the list of removals is too large to broadcast.
 
     Returns every row with these columns, in place of input columns of the same names:
 
@@ -48,9 +48,9 @@ def quality_rules(
     A null text measures 0, fails and stays null. A null host is a host of its own. Blank lines are never
     removed. Texts are read whole, repeated rows get equal results, and no rows give no rows.
     """
-    host = F.xxhash64(F.col(host_col).isNull(), host_col)
+    carried, host = Carried(docs, MEASURES + _VERDICTS), F.xxhash64(F.col(host_col).isNull(), host_col)
     keyed = docs.select(
-        packed_row(docs, MEASURES + _VERDICTS),
+        *carried.hidden,
         host.alias("host"),
         F.xxhash64(host, text_col).alias("page"),
         F.col(text_col).alias("text"),
@@ -62,7 +62,7 @@ def quality_rules(
     failed = (n_words < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * n_words)
     depleted = F.coalesce("depleted", F.lit(False))
     judged = measured.join(removals, ["host", "page"], "left").select(
-        "row",
+        *carried.aliases,
         "measures.*",
         failed.alias("base_failed"),
         (~failed & ~depleted).alias("kept"),
@@ -70,7 +70,7 @@ def quality_rules(
         F.zeroifnull(F.array_size(removed)).cast("bigint").alias("n_removed_lines"),
         F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), removed)).alias("clean_text"),
     )
-    return judged.select("row.*", *MEASURES, *_VERDICTS)
+    return judged.select(*carried.restored, *MEASURES, *_VERDICTS)
 
 
 def _measures(text: Column, window: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import string_bytes
-from eventlake.llm.frames import packed_row
+from eventlake.llm.frames import Carried
 from eventlake.llm.structures.shift_and import GlobAutomaton, escape_glob
 from eventlake.llm.text import ascii_lower, or_empty
 
@@ -87,10 +87,11 @@ def judge_urls(
     def decide(canonical: pa.Array) -> pa.Array:
         return decisions.take(automaton.first_match(*string_bytes(canonical)) + 1)
 
+    carried = Carried(pages, _RESULTS)
     canonical = pages.select(
-        packed_row(pages, _RESULTS),
+        *carried.hidden,
         ascii_lower(F.regexp_extract(or_empty(url_col), _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(or_empty(url_col), _HOST_AND_PATH, 2).alias("path"),
     )
     decided = canonical.withColumn("decision", decide(F.concat("host", "path")))
-    return decided.select("row.*", "host", "path", "decision.*")
+    return decided.select(*carried.restored, "host", "path", "decision.*")
