@@ -6,6 +6,7 @@ from eventlake.plans.fleet import (
     audits,
     car_reports,
     compaction,
+    erasure,
     estimates,
     fuel_reports,
     hindsight,
@@ -104,6 +105,7 @@ QUERIES = {
         backfill.daily_run_ledger,
         census.payload_field_census,
         replay.quarantine_replay_job,
+        erasure.driver_erasure_job,
         car_streams.silent_car_stream,
         car_streams.cell_alarm_rate_stream,
         car_streams.rapid_pressure_loss_stream,
@@ -133,6 +135,7 @@ JOBS = {
     "driver-history": fleet_loads.run_driver_history_load,
     "fuel-stats": fleet_loads.run_fuel_stats_load,
     "replay-quarantine": replay.run_quarantine_replay,
+    "erase-drivers": erasure.run_driver_erasure,
     "compact-outliers": compaction.run_outlier_compaction,
     "train-segments": training.run_segmentation,
     "train-fuel-model": training.run_fuel_model_training,

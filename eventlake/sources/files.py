@@ -54,6 +54,11 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that the caller has made itself."""
+        if not self._fs.delete(self._resolve(name), True):
+            raise OSError(f"Could not remove {self.path}/{name}")
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file in one step, unless it exists."""
         if not self.exists(name):

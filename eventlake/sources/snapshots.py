@@ -2,7 +2,8 @@
 
 ``mode("overwrite")`` removes the old files before the new ones exist, and can't write to a table that
 it also reads. Here every write goes to a new folder, and a small manifest then names the folders that
-make up the table. A failed write leaves the previous manifest in force. Nothing is ever deleted.
+make up the table. A failed write leaves the previous manifest in force. What an earlier run wrote is never
+deleted.
 """
 
 import functools
@@ -38,6 +39,7 @@ class SnapshotTable:
         self._partition_columns = [partition_by] if partition_by else []
         self._commit_lock = threading.Lock()
         self._known_version = 0
+        self._own_writes: set[str] = set()
 
     @classmethod
     def in_work_folder(cls, spark: SparkSession, name: str, partition_by: str | None = None) -> "SnapshotTable":
@@ -128,8 +130,16 @@ class SnapshotTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which a retention policy may remove between runs."""
+        return [f"{self._folder.path}/data/{name}" for name in self._unused_writes()]
+
+    def discard_own_superseded(self) -> None:
+        """Remove those unused folders that this very object wrote. DataFrames that read them stop working."""
+        for write in self._own_writes.intersection(self._unused_writes()):
+            self._folder.remove(f"data/{write}")
+
+    def _unused_writes(self) -> list[str]:
         used = {write for writes in self._manifest()["layout"].values() for write in writes}
-        return [f"{self._folder.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+        return [name for name in self._folder.names("data") if name not in used]
 
     def _manifest(self) -> dict:
         if not (version := self.version()):
@@ -156,6 +166,7 @@ class SnapshotTable:
         upserts: dict | None = None,
     ) -> None:
         write = f"write=w{uuid.uuid4().hex}"
+        self._own_writes.add(write)
         rows.write.partitionBy(*self._partition_columns).parquet(f"{self._folder.path}/data/{write}")
         partitions = [name for name in self._folder.names(f"data/{write}") if "=" in name]
         written = {partition: [write] for partition in (partitions if self._partition_columns else [""])}
