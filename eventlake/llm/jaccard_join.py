@@ -99,7 +99,9 @@ def jaccard_join(
     candidates = profiles.where((F.size("cells") > 0) & F.col("id").isNotNull()).withColumn(
         "set", F.unhex(F.md5(F.concat_ws(" ", F.sha2("shared", 256), own_part)))
     )
-    named = with_group_totals(candidates.select("set", "id"), ["set"], [F.min("id").alias("representative")], F.col("id"))
+    named = with_group_totals(
+        candidates.select("set", "id"), ["set"], [F.min("id").alias("representative")], F.col("id")
+    )
     copies = settle(named.where(F.col("id") != F.col("representative")).select("set", "id", "representative"))
     sets = settle(candidates.join(join_side(copies), ["set", "id"], "left_anti").dropDuplicates(["set"]))
 
@@ -139,7 +141,11 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     visits = (tile > 0) & (F.pmod(F.xxhash64("id", "set"), F.col("members")) < _VISITORS * F.col("tiles"))
     tiles = F.when(visits, F.array(tile, F.shiftright(tile - 1, 1))).otherwise(F.array(tile))
     return members.withColumn("tile", F.explode(tiles)).select(
-        F.struct("group", "tile").alias("meeting"), "set", F.col("id").alias("root"), "stored", F.lit(True).alias("probes")
+        F.struct("group", "tile").alias("meeting"),
+        "set",
+        F.col("id").alias("root"),
+        "stored",
+        F.lit(True).alias("probes"),
     )
 
 
@@ -158,7 +164,9 @@ def _tile_pairs(members: DataFrame, roots: DataFrame, tile_shingles: int) -> Dat
     banded = with_group_totals(labelled, ["group", "root"], [is_heavy], F.col("set"))
     banded = settle(banded.select("group", band.alias("band"), "set", "root", "weight"))
 
-    bands = banded.groupBy("group", "band").agg(F.sum("weight").alias("load"), _tile_count(tile_shingles).alias("tiles"))
+    bands = banded.groupBy("group", "band").agg(
+        F.sum("weight").alias("load"), _tile_count(tile_shingles).alias("tiles")
+    )
     probing, indexed = (bands.select("group", F.struct("load", "band", "tiles").alias(name)) for name in "ab")
     first, second = F.col("a.band"), F.col("b.band")
     is_one_component = first["heavy"] & second["heavy"] & (first["component"] == second["component"])
@@ -168,7 +176,9 @@ def _tile_pairs(members: DataFrame, roots: DataFrame, tile_shingles: int) -> Dat
 
     def tiles_of(side: str, is_own: Column) -> Column:
         count = F.col(side)["tiles"]
-        return F.explode(F.when(is_own, F.array(F.pmod(F.xxhash64("set"), count))).otherwise(F.sequence(F.lit(0), count - 1)))
+        return F.explode(
+            F.when(is_own, F.array(F.pmod(F.xxhash64("set"), count))).otherwise(F.sequence(F.lit(0), count - 1))
+        )
 
     return (
         banded.join(join_side(roles), ["group", "band"])

@@ -247,7 +247,9 @@ class _Shard:
         pairs = list(zip(self._levels, self._levels[1:]))
         self._context_offsets = arrays.offsets_of([len(level.words) for level, _ in pairs])
         self._sums = [
-            np.concatenate([np.bincount(below.parents, weigh(below.counts), len(level.words)) for level, below in pairs])
+            np.concatenate(
+                [np.bincount(below.parents, weigh(below.counts), len(level.words)) for level, below in pairs]
+            )
             for weigh in (np.positive, np.sign)
         ]
 

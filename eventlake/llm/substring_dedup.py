@@ -122,7 +122,9 @@ class _Block:
 
     def _pieces(self, first: int, has_window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         width, most = self.shape.window_bytes, self.shape.most_windows
-        anchors = _sliding_minimum(_gram_hashes(self.data[first : first + _BYTES_AT_ONCE + width - 1], width - most + 1), most)
+        anchors = _sliding_minimum(
+            _gram_hashes(self.data[first : first + _BYTES_AT_ONCE + width - 1], width - most + 1), most
+        )
         has_window = has_window[first : first + len(anchors)]
         starts = np.flatnonzero(arrays.opens_run(anchors, has_window))
         lengths = np.diff(starts, append=len(anchors))

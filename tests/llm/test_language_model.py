@@ -51,7 +51,9 @@ class PlainModel:
 
     def _grams(self, text):
         tokens = ("", *plain.lower_words(text), "")
-        return [[tokens[end - n : end] for n in range(1, min(end, self.order) + 1)] for end in range(2, len(tokens) + 1)]
+        return [
+            [tokens[end - n : end] for n in range(1, min(end, self.order) + 1)] for end in range(2, len(tokens) + 1)
+        ]
 
     def row(self, text):
         unigram_total = self.totals[()] + 0.1 * (self.successors[()] + 1)

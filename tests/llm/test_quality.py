@@ -29,7 +29,9 @@ def test_the_sample_is_measured_and_its_clean_documents_stay(spark, sample_dir):
 
 
 def test_odd_rows_are_measured(spark):
-    rows = odd_documents() + [(20, "a a a a a", "x"), (21, "a a a a a a", "x"), (22, "# <b>\n\n \n \n# <b>\n# <b> ", "x")]
+    rows = odd_documents() + [
+        (20, "a a a a a", "x"), (21, "a a a a a a", "x"), (22, "# <b>\n\n \n \n# <b>\n# <b> ", "x")
+    ]
     result = quality_rules(documents(spark, rows))
     expected = Counter((i, text, "extra", *measures(text)) for i, text, _ in rows)
     assert bag(result, "doc_id", "clean_text", "page", *MEASURES, "base_failed") == expected

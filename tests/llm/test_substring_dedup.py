@@ -56,7 +56,9 @@ def test_the_sample_loses_its_repeated_passages(spark, sample_dir):
     )
 
 
-@pytest.mark.parametrize("min_bytes, block_bytes", [(50, 1 << 20), (50, 25_000), (13, 60_000), (200, 60_000), (1, 1 << 20)])
+@pytest.mark.parametrize(
+    "min_bytes, block_bytes", [(50, 1 << 20), (50, 25_000), (13, 60_000), (200, 60_000), (1, 1 << 20)]
+)
 def test_odd_rows_near_copies_and_a_hot_passage(spark, min_bytes, block_bytes):
     texts = [f"{prose(i, 3)} {prose(0, 25)[i % 9 :]} {prose(-i - 1, i % 4)}" for i in range(300)]
     texts += [edited(prose(9, 200), i, 4) for i in range(20)] + [prose(6, 30_000)[20_000:90_000]]
