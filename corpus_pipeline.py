@@ -36,7 +36,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     kept = quality_rules(_shielded(docs)).where("kept").withColumn("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
         n_chars = _shielded(docs).columns[docs.columns.index("n_chars")]
-        kept = kept.withColumn(n_chars, F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col(n_chars)))
+        kept = kept.withColumn(
+            n_chars, F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col(n_chars))
+        )
     return _restored(kept, docs)
 
 
