@@ -25,7 +25,9 @@ def parse_whole(text: Column, schema: str) -> Column:
     markers that it can't forge because they hold its hash. Any further text breaks the list or changes its length.
     """
     seal = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    listed = F.concat(
+        F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}')
+    )
     parsed = F.from_json(listed, f"items array<struct<{schema}, _seal string>>, _corrupt string", _STANDARD_JSON)
 
     def middle(value: Column) -> Column:

@@ -39,7 +39,9 @@ def repaired_body(body: Column) -> Column:
 
     def rewritten(fields: Column) -> Column:
         repairs = zip(SENSOR_FIELDS, (as_id, as_coordinate, as_coordinate, as_measure, as_measure))
-        members = (F.concat(F.lit(f'"{key}":'), F.coalesce(f(fields[key]), F.to_json(fields[key]))) for key, f in repairs)
+        members = (
+            F.concat(F.lit(f'"{key}":'), F.coalesce(f(fields[key]), F.to_json(fields[key]))) for key, f in repairs
+        )
         return F.when(fields.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).cast("binary"))
 
     parsed = json.parse_object(F.try_validate_utf8(body.cast("string")), SENSOR_FIELDS)
@@ -58,10 +60,14 @@ def nearest_reports(
     side, keys = 2 * within_km, ["x", "y", "z", "period"]
     complete = observations.dropna(subset=["observed_at", *REPORT])
     reports = complete.where(on_earth(F.col("latitude"), F.col("longitude"))).select(
-        F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("station"), "observed_at", *REPORT
+        F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("station"),
+        "observed_at",
+        *REPORT,
     )
     expires_at = plus_seconds("observed_at", max_age_seconds)
-    filed = reports.distinct().withColumn("period", F.explode(periods_between("observed_at", expires_at, max_age_seconds)))
+    filed = reports.distinct().withColumn(
+        "period", F.explode(periods_between("observed_at", expires_at, max_age_seconds))
+    )
     for axis, km in zip(keys, _in_space(F.col("station"))):
         filed = filed.withColumn(axis, F.explode(F.sequence(F.floor(km / side - 0.5), F.floor(km / side + 0.5))))
 

@@ -29,7 +29,9 @@ def normalize_cloud_events(events: DataFrame) -> DataFrame:
     that is no object becomes null.
     """
     is_wrapped, body, wrapper = F.col("event_type").isNull(), F.col("body"), F.col("_wrapper")
-    rows = compute_once(events, "_wrapper", F.when(is_wrapped, json.parse_whole(body, "eventType variant, data string")))
+    rows = compute_once(
+        events, "_wrapper", F.when(is_wrapped, json.parse_whole(body, "eventType variant, data string"))
+    )
     # As a string field, an object can't be told from a string that spells one.
     wraps_object = json.parse_whole(body, "data struct<unread: string>").isNotNull()
     wrapped_type = F.when(wrapper["data"].isNotNull(), json.string_value(wrapper["eventType"]))

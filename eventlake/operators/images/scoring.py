@@ -95,4 +95,6 @@ def class_at(position: Column) -> Column:
 
 def best_class_and_score() -> list[Column]:
     """The columns ``best_class`` and ``best_score`` for the rows of ``score_objects``."""
-    return [class_at(vectors.best_class(F.col("scores"))).alias("best_class"), F.array_max("scores").alias("best_score")]
+    return [
+        class_at(vectors.best_class(F.col("scores"))).alias("best_class"), F.array_max("scores").alias("best_score")
+    ]

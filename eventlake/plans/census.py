@@ -62,7 +62,9 @@ def field_census(payloads: DataFrame) -> DataFrame:
 
     shapes = payloads.withColumn("fields", fields_of("payload")).groupBy("feed", "fields")
     shapes = shapes.agg(F.count("*").alias("count"), F.min("seen_at").alias("first"), F.max("seen_at").alias("last"))
-    fields = shapes.select("feed", "count", "first", "last", F.inline("fields")).groupBy("feed", "field_path", "json_type")
+    fields = shapes.select("feed", "count", "first", "last", F.inline("fields")).groupBy(
+        "feed", "field_path", "json_type"
+    )
     seen = F.min("first").alias("first_seen_at"), F.max("last").alias("last_seen_at")
     census = materialize(fields.agg(F.sum("count").alias("payloads"), *seen))
     # Every payload has one root, and there is one total per feed.

@@ -108,7 +108,9 @@ def run_driver_erasure(
     store = FleetStore(spark, output_dir)
     if not store.assignments.exists():
         store.fill(spark, data_dir)
-    receipt = store.erase(spark.read.parquet(drivers_path) if drivers_path else former_drivers(store.assignments.read()))
+    receipt = store.erase(
+        spark.read.parquet(drivers_path) if drivers_path else former_drivers(store.assignments.read())
+    )
     remaining = small_table(spark, [(folder,) for folder in store.superseded_folders()], "folder string")
     SnapshotTable(spark, f"{output_dir}/superseded_folders").replace(remaining)
     return receipt

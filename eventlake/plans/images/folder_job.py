@@ -31,6 +31,11 @@ def run_image_folder_job(
     files = read_object_files(spark, image_dir, base_url="").select(F.col("url").alias("path"), "content")
     named = classify.classify_objects(files, checked_model(spark, model_dir, load_model), labels, threshold)
     ranked = named.select("path", "outcome", F.posexplode_outer("predictions").alias("place", "best")).select(
-        "path", F.zeroifnull(F.col("place") + 1).alias("rank_no"), "outcome", "best.class_id", "best.label", "best.score"
+        "path",
+        F.zeroifnull(F.col("place") + 1).alias("rank_no"),
+        "outcome",
+        "best.class_id",
+        "best.label",
+        "best.score",
     )
     return SnapshotTable(spark, f"{output_dir}/predictions").replace(ranked)

@@ -83,7 +83,9 @@ class _ArrivalJudge:
 
         earlier = [f"revision-{number}" for number in range(2 * numbers[-1], revision)]
         sent, corrected = (self._output.read_batches(t, ALARM_SCHEMA, earlier) for t in (alarms.ALARMS, CORRECTIONS))
-        published = _latest(sent.union(corrected).where(in_range)).select("message_id", F.struct("fuel_avg").alias("sent"))
+        published = _latest(sent.union(corrected).where(in_range)).select(
+            "message_id", F.struct("fuel_avg").alias("sent")
+        )
         news = judged.join(published, "message_id", "left").where(~F.col("fuel_avg").eqNullSafe(F.col("sent.fuel_avg")))
         topic = F.when(F.col("sent").isNull(), alarms.ALARMS).otherwise(CORRECTIONS)
         details = {"topic": topic, "alarm_type": F.lit(alarms.LOW_FUEL), "revision": F.lit(revision).cast("bigint")}

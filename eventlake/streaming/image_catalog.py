@@ -46,7 +46,9 @@ def start_image_catalog(
         records = inventory.check_records(requests)
         others = requests.where(~is_change).select("request_id", F.col("outcome").alias("reason"), "body")
         incomplete = records.where(~F.col("is_complete")).withColumn("reason", F.lit("incomplete_record"))
-        log.publish(others.unionByName(incomplete, allowMissingColumns=True).withColumn("topic", F.lit(SET_ASIDE)), name)
+        log.publish(
+            others.unionByName(incomplete, allowMissingColumns=True).withColumn("topic", F.lit(SET_ASIDE)), name
+        )
 
         url = F.when(F.col("is_creation"), inventory.object_url(base_url))
         changes = materialize(inventory.latest_changes(records.where("is_complete")).withColumn("url", url))

@@ -26,7 +26,9 @@ def drop_redeliveries(stream: DataFrame, keys: Sequence[str], remember_seconds:
     thinned = stream.where(is_first(F.struct(*keys)))
     if remember_seconds is None:
         return thinned.dropDuplicates(list(keys))
-    seen = thinned.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", f"{remember_seconds} seconds")
+    seen = thinned.withColumn("_seen_at", F.current_timestamp()).withWatermark(
+        "_seen_at", f"{remember_seconds} seconds"
+    )
     return seen.dropDuplicatesWithinWatermark(list(keys)).drop("_seen_at")
 
 

@@ -70,7 +70,9 @@ def stream_weather_join(
             .when(second < due_until - history_seconds, OVERDUE)
         )
         results = joined.select(topic.alias("topic"), *feeds.columns, *StructType.fromDDL(MATCH_SCHEMA).names)
-        recent = rows.where(F.col("observation").isNotNull() & (second >= due_until - history_seconds - max_age_seconds))
+        recent = rows.where(
+            F.col("observation").isNotNull() & (second >= due_until - history_seconds - max_age_seconds)
+        )
         # A row with nothing but a second hands on how far the telemetry has come.
         clock = small_table(rows.sparkSession, [(newest_reading,)], "second bigint")
         kept = recent.unionByName(clock, allowMissingColumns=True).withColumn("topic", F.lit(_HANDOVER))

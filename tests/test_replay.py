@@ -26,7 +26,9 @@ def test_a_replay_mends_types_finds_nearby_weather_and_publishes_nothing_twice(s
         message(5, position=(91, 0)),
     ]
     tables.add("fleet_messages", rejects * 2)
-    tables.add("weather_observations", [observation(1, 0, position=(0, -179.9)), observation(2, 0, position=(89.9, 170))])
+    tables.add(
+        "weather_observations", [observation(1, 0, position=(0, -179.9)), observation(2, 0, position=(89.9, 170))]
+    )
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(SnapshotTable, "replace", power_cut)
         run_quarantine_replay(spark, tables.path, output_dir)
@@ -42,9 +44,13 @@ def test_a_replay_mends_types_finds_nearby_weather_and_publishes_nothing_twice(s
 
 
 def test_the_census_counts_each_path_and_type_once_per_payload(spark, tables):
-    bodies = ['{"a":1,"a":[[true,false],{"\\u0062":null}]} ', '{"a":"{}"}', "{} x", '{"a":NaN}', "[]", b"\xff", None, "{}"]
+    bodies = [
+        '{"a":1,"a":[[true,false],{"\\u0062":null}]} ', '{"a":"{}"}', "{} x", '{"a":NaN}', "[]", b"\xff", None, "{}"
+    ]
     tables.add("fleet_messages", [message(no, body=body, landed=no) for no, body in enumerate(bodies)])
-    envelopes = [request(1, Message=""), request(2), request(3, Message=ABSENT), request(4, Type="SubscriptionConfirmation")]
+    envelopes = [
+        request(1, Message=""), request(2), request(3, Message=ABSENT), request(4, Type="SubscriptionConfirmation")
+    ]
     census = payload_field_census(spark, tables.add("storage_notifications", envelopes).path)
     columns = ["field_path", "json_type", "payloads", "payload_share", "first_seen_at", "last_seen_at"]
     assert values(census.where("feed = 'fleet_messages'"), *columns) == [

@@ -17,7 +17,18 @@ from eventlake.plans.fleet.alarm_job import weather_history
 from eventlake.sources.landing import read_body_files
 from eventlake.sources.messages import Endpoint, read_messages, write_messages
 from eventlake.sources.topics import TopicLog
-from eventlake.streaming import arrivals, cars, enrichment, fleet, fuel, image_catalog, images, scheduled, storage, weather
+from eventlake.streaming import (
+    arrivals,
+    cars,
+    enrichment,
+    fleet,
+    fuel,
+    image_catalog,
+    images,
+    scheduled,
+    storage,
+    weather,
+)
 from eventlake.streaming.redeliveries import drop_redeliveries
 from eventlake.streaming.runtime import StreamRun
 from tests.builders import add_model, assignment, event, image_of, message, observation, record, request, stored, values
@@ -232,7 +243,9 @@ def arrival(message_id: int, fuel: float, landed: int) -> list[dict]:
 def test_an_arrival_batch_is_judged_whole_across_files_and_restarts(spark, tables, run, live):
     tables.add("enriched_messages", arrival(1, 10, 500)).add("enriched_messages", arrival(2, 30, 505))
     assert drained(arrivals.start_fuel_batch_alarms(spark, tables.path, live)).isEmpty()
-    tables.add("enriched_messages", arrival(3, 80, 509) + arrival(4, 1, 510)).add("enriched_messages", arrival(5, 3, 519))
+    tables.add("enriched_messages", arrival(3, 80, 509) + arrival(4, 1, 510)).add(
+        "enriched_messages", arrival(5, 3, 519)
+    )
     raised = drained(arrivals.start_fuel_batch_alarms(spark, tables.path, live))
     assert values(raised, "message_id", "fuel_avg") == [(1, 40), (2, 40)]
     raised = arrivals.start_fuel_batch_alarms(spark, tables.path, run).finish()
@@ -265,7 +278,9 @@ def test_the_live_handler_calls_the_service_once_per_reading_and_sees_new_assign
         calls.add(1)
         return 200, {"7": '{"temperature":-3,"weatherCondition":"snow"}', "8": "no json"}[json.loads(request)["id"]]
 
-    tables.add("fleet_messages", [message(1), message(2, car="8"), message(3, car="9", pressure=1), message(4, body="{")])
+    tables.add(
+        "fleet_messages", [message(1), message(2, car="8"), message(3, car="9", pressure=1), message(4, body="{")]
+    )
     job = enrichment.start_live_enrichment(spark, tables.path, live, lambda: weather_service)
     job.queries[0].processAllAvailable()
     tables.add("driver_assignments", [assignment(1, 0, 100)]).add("fleet_messages", [message(5, condition="rain")])
@@ -292,9 +307,15 @@ def test_the_catalog_follows_plain_body_files_and_a_late_creation_revives_nothin
 
     (tmp_path / "bodies").mkdir()
     add_model(tables).add("stored_objects", [stored("photos/a", image_of(2))])
-    uploads, removal = request(1, record("a"), record("b"), record("c", "?")), record("b", "9", name="ObjectRemoved:Delete")
-    assert deliver(first=uploads, bad=request(2, body="ping")) == [("a", "ok", "hourglass"), ("b", "fetch_failed", None)]
-    assert deliver(second=request(3, removal)) == deliver(third=request(4, record("b", "5"))) == [("a", "ok", "hourglass")]
+    uploads, removal = request(1, record("a"), record("b"), record("c", "?")), record(
+        "b", "9", name="ObjectRemoved:Delete"
+    )
+    assert deliver(first=uploads, bad=request(2, body="ping")) == [
+        ("a", "ok", "hourglass"), ("b", "fetch_failed", None)
+    ]
+    assert deliver(second=request(3, removal)) == deliver(third=request(4, record("b", "5"))) == [
+        ("a", "ok", "hourglass")
+    ]
     set_aside = TopicLog(spark, run.folder).read(image_catalog.SET_ASIDE, image_catalog.SET_ASIDE_SCHEMA)
     assert values(set_aside, "reason", "record_index") == [("bad_envelope", None), ("incomplete_record", 2)]
 
