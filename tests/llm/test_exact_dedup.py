@@ -38,9 +38,8 @@ def expected_rows(rows) -> Counter:
 def test_odd_rows_and_a_hot_group_even_with_colliding_fingerprints(spark, request, fingerprint_bits, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
-    rows = odd_documents() + [
-        (100 + i, "hot" + " " * (i % 5) + "text", "a") for i in range(200)
-    ] + [(50, "twin", "a")] * 2
+    rows = odd_documents() + [(100 + i, "hot" + " " * (i % 5) + "text", "a") for i in range(200)]
+    rows += [(50, "twin", "a")] * 2
     result = exact_duplicates(documents(spark, rows), fingerprint_bits)
     assert bag(result, "doc_id", "keep_id", "group_size", "kept", "text_sha256", "number") == expected_rows(rows)
 
