@@ -307,9 +307,8 @@ def test_the_catalog_follows_plain_body_files_and_a_late_creation_revives_nothin
 
     (tmp_path / "bodies").mkdir()
     add_model(tables).add("stored_objects", [stored("photos/a", image_of(2))])
-    uploads, removal = request(1, record("a"), record("b"), record("c", "?")), record(
-        "b", "9", name="ObjectRemoved:Delete"
-    )
+    uploads = request(1, record("a"), record("b"), record("c", "?"))
+    removal = record("b", "9", name="ObjectRemoved:Delete")
     assert deliver(first=uploads, bad=request(2, body="ping")) == [
         ("a", "ok", "hourglass"), ("b", "fetch_failed", None)
     ]
