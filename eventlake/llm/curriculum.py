@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.frames import Carried, join_side, settle, shuffle_partitions
+from eventlake.llm.frames import Carried, join_side, settle, shuffle_partitions, with_copy_numbers
 from eventlake.llm.text import let, words
 from eventlake.operators.ordered import in_order, running_sum
 
@@ -18,6 +18,8 @@ from eventlake.operators.ordered import in_order, running_sum
 Schedule = Callable[[Column, Column], Column]
 
 _RESULTS = ("size", "source_size", "target", "taken", "positions")
+# Up to this many identical rows queue side by side. More get a draw each, or they would all fall into one stretch.
+_COPIES_PER_DRAW = 1000
 
 
 def _knots(weights: Sequence[float]) -> Column:
@@ -64,12 +66,13 @@ def mix_sources(
     carried, name = Carried(docs, _RESULTS), F.col(source_col).cast("string")
     # A queue is cut into stretches by the leading bits of the draw, so that no task scans a whole source.
     stretch_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
-    queued = docs.select(
+    drawn = docs.select(
         *carried.hidden,
         F.coalesce(F.concat(F.lit("+"), name), F.lit("~")).alias("source"),
         F.size(words(text_col)).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"),
-    ).withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
+    )
+    queued = _with_copies_apart(drawn).withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
 
     stretches = settle(queued.groupBy("source", "stretch").agg(F.sum("size").alias("size")))
     starts = stretches.select("source", "stretch", _words_before(["source"], "stretch").alias("start"))
@@ -92,6 +95,14 @@ def training_order(mixed: DataFrame) -> DataFrame:
     return repeats.drop("positions").orderBy("position")
 
 
+def _with_copies_apart(drawn: DataFrame) -> DataFrame:
+    heavy = settle(drawn.groupBy("source", "draw").count().where(F.col("count") > _COPIES_PER_DRAW).drop("count"))
+    if heavy.isEmpty():
+        return drawn
+    draw = F.when(F.col("copy") > 0, F.xxhash64("draw", "copy")).otherwise(F.col("draw"))
+    return with_copy_numbers(drawn, heavy).withColumn("draw", draw).drop("copy")
+
+
 def _words_before(keys: Sequence[str], order: str) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum("size").over(earlier))

@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.lookup import measure
@@ -12,6 +12,8 @@ from eventlake.session import materialize
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
 _SALTS_PER_PARTITION = 4
+# The rows of a heavy key are numbered in batches of at most 65,536.
+_BATCH_BITS = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -81,3 +83,19 @@ def with_group_totals(
     if having is not None:
         groups = groups.where(having)
     return salted.join(groups.withColumn("salt", F.explode("salt")).hint("merge"), [*keys, "salt"])
+
+
+def with_copy_numbers(rows: DataFrame, heavy_keys: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts from 1 through the rows of each of the ``heavy_keys``, and is 0 for all other rows.
+
+    No hash can spread rows that are identical, but these numbers can. Only the heavy rows are checkpointed, which
+    fixes their order for retries, and they are counted in batches, so that no task gets a whole key.
+    """
+    keys, heavy_keys = heavy_keys.columns, join_side(heavy_keys)
+    heavy = settle(rows.join(heavy_keys, keys, "left_semi").withColumn("_place", F.monotonically_increasing_id()))
+    heavy = heavy.withColumn("_batch", F.shiftright("_place", _BATCH_BITS))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_batch")) - F.col("count")
+    batches = heavy.groupBy(*keys, "_batch").count().select(*keys, "_batch", before.alias("_before"))
+    copy = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_batch").orderBy("_place"))
+    numbered = heavy.join(batches.hint("merge"), [*keys, "_batch"]).select(*rows.columns, copy.alias("copy"))
+    return numbered.unionByName(rows.join(heavy_keys, keys, "left_anti").withColumn("copy", F.lit(0)))

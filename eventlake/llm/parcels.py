@@ -10,23 +10,19 @@ so at worst this costs what a shuffle of one row per record does. Larger blocks
 Every step is a pure function of its shuffle input, and Spark can redo it after losing an executor.
 """
 
-import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import binary_array, distinct, offsets_of, ranges, string_bytes
 from eventlake.llm.frames import shuffle_partitions
 
 PARCELS = "to int, sender int, size int, payload binary"
 DEFAULT_BLOCK_BYTES = 6 << 20
-_TASK_WORTHY_BYTES = 256 << 10
 _TASKS_PER_PARTITION = 4
 _RECORDS_WORTH_COMPRESSING = 64
 
@@ -34,29 +30,6 @@ _TALLY = np.dtype([("key", "<u4"), ("count", "<u4")])
 _TOTAL = np.dtype([("count", "<u4")])
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """A corpus as ``count`` groups of rows with ``id`` and ``text``, of about ``bytes_each`` of text."""
-
-    groups: GroupedData
-    count: int
-    bytes_each: int
-
-
-def in_blocks(texts: DataFrame, block_bytes: int) -> Blocks:
-    """Deal rows with an ``id`` and a ``text`` that isn't null. All uses in one plan share one shuffle of the texts."""
-    count, total_bytes = block_count(texts, block_bytes)
-    dealt = texts.withColumn("to", F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int"))
-    return Blocks(delivered(dealt, count), count, total_bytes // count)
-
-
-def block_count(texts: DataFrame, block_bytes: int) -> tuple[int, int]:
-    """How many blocks a corpus needs, with one per shuffle partition unless that makes them tiny, and its bytes."""
-    total = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0]
-    for_parallelism = min(shuffle_partitions(texts.sparkSession), total // _TASK_WORTHY_BYTES)
-    return max(1, for_parallelism, math.ceil(total / block_bytes)), total
-
-
 def in_fixed_order(block: pa.Table) -> pa.Table:
     """A block's rows by id, nulls last, then text: the same whenever the block is read."""
     return block.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()

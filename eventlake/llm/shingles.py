@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventlake.llm import arrays, parcels
+from eventlake.llm.blocks import in_blocks
 
 _PROFILES = "id bigint, size bigint, shared binary, cells array<bigint>, n_stored int"
 
@@ -19,7 +20,7 @@ def shingle_profiles(texts: DataFrame, shingle_words: int, threshold: Fraction,
     document has are left out of the cells, and of ``shared``, the packed rest of the set. Most documents have no
     cell left, and so no partner; their ``shared`` is empty.
     """
-    blocks = parcels.in_blocks(texts, block_bytes)
+    blocks = in_blocks(texts, block_bytes)
     shards = blocks.count
 
     def count(key: tuple, rows: pa.Table) -> pa.Table:

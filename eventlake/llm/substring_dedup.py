@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm import arrays, parcels
+from eventlake.llm.blocks import in_blocks
 from eventlake.llm.structures.suffix_array import as_fixed_binary, longest_previous_factors
 from eventlake.llm.text import or_empty
 
@@ -58,7 +59,7 @@ def remove_repeated_passages(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), or_empty(text_col).cast("binary").alias("text"))
-    blocks = parcels.in_blocks(texts, block_bytes)
+    blocks = in_blocks(texts, block_bytes)
     shards = blocks.count
     shape = _Shape(min_bytes, shards, hot_count=max(8, blocks.bytes_each // _BLOCK_BYTES_PER_HOT_PIECE))
 

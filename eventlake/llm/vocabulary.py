@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm import arrays, parcels
+from eventlake.llm.blocks import block_count, in_blocks
 from eventlake.llm.frames import settle
 from eventlake.llm.text import or_empty
 
@@ -58,7 +59,7 @@ class EncodedCorpus:
 def count_words(docs: DataFrame, block_bytes: int = parcels.DEFAULT_BLOCK_BYTES, text_col: str = "text") -> Vocabulary:
     """Count every token of every row exactly. A null text is empty, and so has only the boundary."""
     texts = docs.select(or_empty(text_col).alias("text"))
-    shards, total_bytes = parcels.block_count(texts, block_bytes)
+    shards, total_bytes = block_count(texts, block_bytes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slices(batches, "text", block_bytes):
@@ -89,7 +90,7 @@ def encode_words(
     """Replace every word by its id, once, for any number of passes. A model learns from the rows in ``training``."""
     is_training = F.lit(False) if training is None else F.coalesce(training, F.lit(False))
     columns = F.col(id_col).cast("bigint").alias("id"), or_empty(text_col).alias("text"), is_training.alias("training")
-    blocks = parcels.in_blocks(docs.select(*columns), block_bytes)
+    blocks = in_blocks(docs.select(*columns), block_bytes)
     shards, frequent_count, unigram_total = vocabulary.shards, vocabulary.frequent_count, vocabulary.unigram_total
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
