@@ -45,10 +45,13 @@ def exact_duplicates(
     repeated = join_side(_repeated_fingerprints(fingerprinted.select("fingerprint"), shards))
 
     def decided(rows: DataFrame, keep_id: Column, group_size: Column, kept: Column) -> DataFrame:
-        results = keep_id, group_size.cast("bigint"), kept, F.sha2(squeezed, 256)
+        results = keep_id, group_size.cast("bigint"), kept, F.col("digest")
         return rows.select(*carried.restored, *(result.alias(name) for result, name in zip(results, _RESULTS)))
 
-    unique = decided(fingerprinted.join(repeated, "fingerprint", "left_anti"), doc_id, F.lit(1), F.lit(True))
+    # Catalyst would move an anti join ahead of the digest, and then shuffle texts that the caller never selects.
+    digest, marked = F.sha2(squeezed, 256), repeated.withColumn("is_suspect", F.lit(True))
+    cleared = fingerprinted.withColumn("digest", digest).join(marked, "fingerprint", "left").where("is_suspect IS NULL")
+    unique = decided(cleared, doc_id, F.lit(1), F.lit(True))
     suspects = fingerprinted.join(repeated, "fingerprint", "left_semi")
     # The number tells repeated rows apart. The checkpoint fixes it before anything depends on it.
     suspects = settle(suspects.withColumn("number", F.monotonically_increasing_id()))
@@ -61,8 +64,8 @@ def exact_duplicates(
     ranked = suspects.withColumns({"bytes": squeezed, "rank": rank})
     totals = [F.min("rank").alias("best"), F.count("*").alias("group_size")]
     verified = with_group_totals(ranked, ["fingerprint", "bytes"], totals, F.col("number"))
-    is_best = F.col("best.number") == F.col("number")
-    return unique.union(decided(verified, F.col("best.id"), F.col("group_size"), is_best))
+    size, is_best = F.col("group_size"), F.col("best.number") == F.col("number")
+    return unique.union(decided(verified.withColumn("digest", F.sha2("bytes", 256)), F.col("best.id"), size, is_best))
 
 
 def _repeated_fingerprints(fingerprints: DataFrame, shards: int) -> DataFrame:

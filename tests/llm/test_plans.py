@@ -24,6 +24,10 @@ def test_a_result_without_texts_shuffles_none(spark, small_dir, as_if_huge, quer
     assert not shuffled_text_columns(query(spark, small_dir))
 
 
+def test_exact_copies_are_reported_from_digests_and_the_bytes_of_suspects(spark, small_dir, as_if_huge):
+    assert set(shuffled_text_columns(queries.exact_copies(spark, small_dir))) == {"digest", "bytes"}
+
+
 @pytest.mark.parametrize("query", [queries.curriculum_mix, queries.quality_verdicts, queries.secret_spans])
 def test_no_python_runs_in_the_tasks(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
