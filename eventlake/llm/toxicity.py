@@ -73,16 +73,18 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0.
 
-    The n-grams are counted over all rows. The model takes up to ``max_features`` of them whose G statistic against
+    The n-grams are counted over all texts. The model takes up to ``max_features`` of them whose G statistic against
     the label reaches ``min_evidence``, which keeps chance n-grams from adding up in long texts. The regression,
     with an L2 ``penalty``, is fitted on at most ``max_fit_rows`` rows, chosen by a hash of their text.
 
-    Rows with a null label are ignored, a null text is empty, and repeated rows each count. With no telling
-    n-gram, or a single class, the model gives every text the smoothed share of toxic rows; with no rows, a third.
+    Rows with the same text are one example, with the label of most of them and 1 on a tie. Otherwise the n-grams
+    of one much copied text would fill the model. Rows with a null label are ignored, and a null text is empty.
+    With no telling n-gram, or a single class, the model gives every text the smoothed share of toxic examples;
+    with no rows, a third.
     """
     sizes = tuple(ngram_sizes)
-    examples = labelled.select(or_empty(text_col).alias("text"), F.col(label_col).cast("boolean").alias("toxic"))
-    examples = examples.where(F.col("toxic").isNotNull())
+    votes = labelled.select(or_empty(text_col).alias("text"), F.col(label_col).cast("boolean").alias("toxic")).dropna()
+    examples = votes.groupBy("text").agg((2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
     counts = settle(_document_counts(examples, sizes))
     _, n_toxic, n_clean = counts.where(F.col("feature") == _EVERY_TEXT).first() or (0, 0, 0)
     telling = counts.withColumn("evidence", _g_statistic(n_toxic, n_clean)).where(F.col("evidence") >= min_evidence)

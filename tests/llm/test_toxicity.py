@@ -38,6 +38,13 @@ def test_insults_are_found_among_odd_rows(spark, max_fit_rows):
     assert all(0 < score < 1 for (score,) in bag(scored, "score"))
 
 
+def test_a_large_group_of_copies_does_not_crowd_out_the_other_examples(spark):
+    copies = spark.createDataFrame([(f"{prose(0, 2000)} zorblug", 1)] * 150, "text string, toxic int")
+    model = train_toxicity(labelled_examples(spark).select("text", "toxic").union(copies))
+    texts = [(0, prose(400, 1000)), (1, f"{prose(401, 40)} quixfad"), (2, f"{prose(402, 40)} zorblug")]
+    assert set(bag(score_toxicity(documents(spark, texts), model), "doc_id", "predicted")) == {(0, 0), (1, 1), (2, 1)}
+
+
 def test_ratios_are_smoothed_log_ratios_of_document_counts(spark):
     model = train_toxicity(labelled_examples(spark), ngram_sizes=[7])
     ratios = dict(zip(model.features.tolist(), model.ratios))
@@ -49,7 +56,16 @@ def test_no_ngram_is_lost_between_the_slices_of_a_huge_text():
     assert ngram_hashes("a" * (2**20 - 3) + "bcdef", [3, 5]).tolist() == ngram_hashes("aaaaabcdef", [3, 5]).tolist()
 
 
-@pytest.mark.parametrize("examples, score", [([], 1 / 3), ([("text", 0)] * 7, 0.1)])
+@pytest.mark.parametrize(
+    "examples, score",
+    [
+        ([], 1 / 3),
+        ([(f"text {i}", 0) for i in range(7)], 0.1),
+        ([("text", 0)] * 7 + [("text", 1)], 0.25),
+        ([("", 0), (None, 1)], 0.5),
+    ],
+    ids=["none", "clean", "outvoted", "tied"],
+)
 def test_without_evidence_every_text_gets_the_smoothed_share(spark, examples, score):
     model = train_toxicity(spark.createDataFrame(examples, "text string, toxic int"))
     assert score_toxicity(documents(spark, [(1, "text")]), model).first().score == pytest.approx(score)
