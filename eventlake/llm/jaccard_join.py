@@ -100,7 +100,7 @@ def jaccard_join(
         "set", F.unhex(F.md5(F.concat_ws(" ", F.sha2("shared", 256), own_part)))
     )
     named = with_group_totals(
-        candidates.select("set", "id"), ["set"], [F.min("id").alias("representative")], F.col("id")
+        candidates.select("set", "id").distinct(), ["set"], [F.min("id").alias("representative")], F.col("id")
     )
     copies = settle(named.where(F.col("id") != F.col("representative")).select("set", "id", "representative"))
     sets = settle(candidates.join(join_side(copies), ["set", "id"], "left_anti").dropDuplicates(["set"]))
