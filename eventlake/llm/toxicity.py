@@ -5,7 +5,7 @@ Its value is the log ratio of how often toxic and clean texts hold it. Logistic
 thus penalised least for trusting the n-grams that naive Bayes finds most telling.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.arrays import opens_run, string_bytes
+from eventlake.llm.arrays import in_slices, opens_run, string_bytes
 from eventlake.llm.frames import join_side, settle
+from eventlake.llm.jaccard_join import JoinSettings, near_duplicate_groups
 from eventlake.llm.text import or_empty
 
 _HASH_BITS = 20
@@ -25,6 +26,7 @@ _CHARS_AT_ONCE = 1 << 20
 # ASCII signs and white space all read as a space; the bytes of other characters stay.
 _SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _NEWTON_STEPS = 50
+_FIT_BYTES_AT_ONCE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def train_toxicity(
     labelled: DataFrame,
     ngram_sizes: Sequence[int] = (3, 4, 5),
     min_evidence: float = 20.0,
-    max_features: int = 1024,
+    near_copies: JoinSettings = JoinSettings(),
     max_fit_rows: int = 20_000,
     penalty: float = 10.0,
     text_col: str = "text",
@@ -73,22 +75,24 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0.
 
-    The n-grams are counted over all texts. The model takes up to ``max_features`` of them whose G statistic against
-    the label reaches ``min_evidence``, which keeps chance n-grams from adding up in long texts. The regression,
-    with an L2 ``penalty``, is fitted on at most ``max_fit_rows`` rows, chosen by a hash of their text.
+    The n-grams are counted over all examples. The model takes every one whose G statistic against the label
+    reaches ``min_evidence``, which keeps chance n-grams from adding up in long texts. The regression, with an L2
+    ``penalty``, is fitted on at most ``max_fit_rows`` examples, chosen by a hash of their text.
 
-    Rows with the same text are one example, with the label of most of them and 1 on a tie. Otherwise the n-grams
-    of one much copied text would fill the model. Rows with a null label are ignored, and a null text is empty.
-    With no telling n-gram, or a single class, the model gives every text the smoothed share of toxic examples;
-    with no rows, a third.
+    Rows with the same text are one text, with the label of most of them and 1 on a tie. A family of texts that
+    ``near_copies`` links is one example, or the ordinary prose of a much copied text would pass for evidence. If its
+    labels differ it is one example of each, since one added word can make a clean text toxic.
+
+    Rows with a null label are ignored, and a null text is empty. With no telling n-gram, or a single class, the
+    model gives every text the smoothed share of toxic examples; with no rows, a third.
     """
     sizes = tuple(ngram_sizes)
     votes = labelled.select(or_empty(text_col).alias("text"), F.col(label_col).cast("boolean").alias("toxic")).dropna()
-    examples = votes.groupBy("text").agg((2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
+    examples = _examples(votes, near_copies)
     counts = settle(_document_counts(examples, sizes))
     _, n_toxic, n_clean = counts.where(F.col("feature") == _EVERY_TEXT).first() or (0, 0, 0)
     telling = counts.withColumn("evidence", _g_statistic(n_toxic, n_clean)).where(F.col("evidence") >= min_evidence)
-    chosen = telling.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow().sort_by("feature")
+    chosen = telling.where(F.col("feature") != _EVERY_TEXT).toArrow().sort_by("feature")
     features, toxic, clean = (chosen[name].to_numpy() for name in ("feature", "toxic", "clean"))
     ratios = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
     if not len(features):
@@ -118,6 +122,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _examples(votes: DataFrame, near_copies: JoinSettings) -> DataFrame:
+    """Per family of near copies and label, the ``text`` with the smallest ``id``, which is a 64-bit hash of it."""
+    texts = votes.groupBy("text").agg((2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
+    texts = settle(texts.withColumn("id", F.xxhash64("text")))
+    members = near_duplicate_groups(texts, near_copies, id_col="id").join(texts.select("id", "toxic"), "id")
+    firsts = members.groupBy("component_id", "toxic").agg(F.min("id").alias("id"))
+    return texts.join(join_side(texts.select("id").join(firsts, "id", "left_anti")), "id", "left_anti")
+
+
 def _document_counts(examples: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per feature, how many toxic and how many clean texts have it. Each task adds up its own rows first."""
 
@@ -146,26 +159,47 @@ def _g_statistic(n_toxic: int, n_clean: int) -> Column:
     return 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_clean).cast("bigint")))
 
 
+class _SparseRows:
+    """A matrix of zeros and ones, given per row as the packed 32-bit columns of its ones. Every row has some."""
+
+    def __init__(self, rows: pa.Table, column: str, width: int):
+        slices = in_slices(rows.to_batches(), column, _FIT_BYTES_AT_ONCE)
+        packed = (string_bytes(batch[column]) for batch in slices)
+        self._blocks = [(data.view("<i4"), offsets // 4) for data, offsets in packed]
+        self._width = width
+
+    def row_sums(self, per_column: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.add.reduceat(per_column[ones], offsets[:-1]) for ones, offsets in self._blocks])
+
+    def column_sums(self, per_row: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._width)
+        for ones, offsets in self._blocks:
+            own, per_row = np.split(per_row, [len(offsets) - 1])
+            sums += np.bincount(ones, np.repeat(own, np.diff(offsets)), self._width)
+        return sums
+
+
 def _fit_sample(
     examples: DataFrame, sizes: Sequence[int], features: np.ndarray, max_rows: int, all_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which features each of at most ``max_rows`` texts has, and the texts' labels."""
+) -> tuple[_SparseRows, np.ndarray]:
+    """Which features each of at most ``max_rows`` texts has, with a last column for the bias, and their labels."""
 
     @F.arrow_udf("binary")
-    def feature_bits(texts: pa.Array) -> pa.Array:
-        def bits(text: str) -> bytes:
-            hashes = np.append(ngram_hashes(text, sizes), _EVERY_TEXT)
-            return np.packbits(hashes[np.searchsorted(hashes, features)] == features).tobytes()
-
-        return pa.array([bits(text.as_py()) for text in texts], pa.binary())
+    def feature_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        columns = np.full(_EVERY_TEXT + 1, -1, "<i4")
+        columns[np.append(features, _EVERY_TEXT)] = np.arange(len(features) + 1)
+        for texts in batches:
+            found = (columns[np.append(ngram_hashes(text.as_py(), sizes), _EVERY_TEXT)] for text in texts)
+            yield pa.array([own[own >= 0].tobytes() for own in found], pa.binary())
 
+    # Hashed again, because the example of a large family was chosen for its small id.
+    drawn = examples.withColumn("draw", F.xxhash64("id") / 2.0**64 + 0.5)
     # Thinning to about twice the sample first spares the tasks from sending all their rows to the final choice.
-    drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     drawn = drawn.where(F.col("draw") <= 2 * max_rows / all_rows)
-    rows = settle(drawn.select("draw", "toxic", feature_bits("text").alias("bits")))
-    sample = rows.orderBy("draw", "toxic").limit(max_rows).toArrow()
-    packed = string_bytes(sample["bits"])[0].reshape(len(sample), (len(features) + 7) // 8)
-    return np.unpackbits(packed, axis=1, count=len(features)), sample["toxic"].to_numpy()
+    rows = settle(drawn.select("draw", "id", "toxic", feature_columns("text").alias("ones")))
+    chosen = rows.select("draw", "id").orderBy("draw", "id").limit(max_rows)
+    sample = rows.join(F.broadcast(chosen.select("id")), "id", "left_semi").toArrow().sort_by("id")
+    return _SparseRows(sample, "ones", len(features) + 1), sample["toxic"].to_numpy()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -173,27 +207,41 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _logistic_regression(
-    present: np.ndarray, ratios: np.ndarray, labels: np.ndarray, penalty: float
+    present: _SparseRows, ratios: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by Newton's method, halving a step until it lowers the loss."""
-    values = np.ones((len(labels), len(ratios) + 1), np.float32)
-    np.multiply(present, ratios.astype(np.float32), out=values[:, :-1])
+    """Weights and bias by Newton's method, halving a step until it lowers the loss. The Hessian is never formed."""
+    values = np.append(ratios, 1)
     penalties = np.append(np.full(len(ratios), penalty), 0.01)
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return (values @ weights.astype(np.float32)).astype(np.float64)
+        return present.row_sums(values * weights)
 
     def loss(weights: np.ndarray) -> float:
         return np.logaddexp(0, np.where(labels, -1, 1) * margins(weights)).sum() + penalties @ weights**2 / 2
 
+    def hessian(spread: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        return lambda vector: values * present.column_sums(spread * margins(vector)) + penalties * vector
+
     weights = np.zeros(len(penalties))
     for _ in range(_NEWTON_STEPS):
-        predicted = _sigmoid(margins(weights)).astype(np.float32)
-        gradient = (predicted - labels) @ values + penalties * weights
-        spread = values * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(spread.T @ spread + np.diag(penalties), gradient)
+        predicted = _sigmoid(margins(weights))
+        gradient = values * present.column_sums(predicted - labels) + penalties * weights
+        step = _conjugate_gradients(hessian(predicted * (1 - predicted)), gradient)
         if gradient @ step < 1e-3:
             break
         before = loss(weights)
         weights -= next((step / 2**n for n in range(20) if loss(weights - step / 2**n) < before), 0)
     return weights[:-1], float(weights[-1])
+
+
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = target`` for a positive definite matrix, to a thousandth of the target's length."""
+    solution, rest, direction = np.zeros_like(target), target, target
+    missing = whole = np.square(target).sum()
+    while missing > 1e-6 * whole:
+        change = times(direction)
+        length = missing / (direction * change).sum()
+        solution, rest = solution + length * direction, rest - length * change
+        before, missing = missing, np.square(rest).sum()
+        direction = rest + missing / before * direction
+    return solution

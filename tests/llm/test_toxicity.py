@@ -3,11 +3,12 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from eventlake.llm import queries
 from eventlake.llm.toxicity import label_texts, ngram_hashes, score_toxicity, train_toxicity
-from tests.llm.corpora import bag, documents, odd_documents, prose, stored_rows
+from tests.llm.corpora import bag, documents, edited, odd_documents, prose, stored_rows
 
 # Made-up words that stand for insults.
 INSULTS = ("zorblug", "quixfad")
@@ -45,6 +46,35 @@ def test_a_large_group_of_copies_does_not_crowd_out_the_other_examples(spark):
     assert set(bag(score_toxicity(documents(spark, texts), model), "doc_id", "predicted")) == {(0, 0), (1, 1), (2, 1)}
 
 
+def test_near_copies_in_a_third_of_the_rows_are_one_example(spark):
+    family = [(f"{edited(prose(0, 2000), i, 3)} zorblug", 1) for i in range(150)]
+    copies = spark.createDataFrame(family, "text string, toxic int")
+    model = train_toxicity(labelled_examples(spark).select("text", "toxic").union(copies))
+    texts = [(0, prose(400, 1000)), (1, f"{prose(401, 40)} quixfad"), (2, f"{prose(402, 40)} zorblug")]
+    assert set(bag(score_toxicity(documents(spark, texts), model), "doc_id", "predicted")) == {(0, 0), (1, 1), (2, 1)}
+    ratios = model.ratios[np.isin(model.features, ngram_hashes("zorblug", [5]))]
+    assert np.median(ratios) == pytest.approx(math.log((31 + 1) / (61 + 2)) - math.log(1 / (241 + 2)))
+
+
+def test_a_family_with_both_labels_is_one_example_of_each(spark):
+    rows = [(f"{prose(0, 200)} {i}", 0) for i in range(7)] + [(f"{prose(0, 200)} zorblug", 1)]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.bias == pytest.approx(math.log((1 + 1) / (1 + 2)))
+
+
+def test_every_telling_ngram_gets_its_best_weight(spark):
+    # A made-up rant of characters that no other text has.
+    rant = "".join(chr(0x4E00 + i) for i in range(600))
+    rows = [(f"{prose(i, 40)} {rant if i < 40 else 'quixfad' * (i < 60)}", int(i < 60)) for i in range(300)]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(np.isin(ngram_hashes(insult, (3, 4, 5)), model.features).all() for insult in (rant, "quixfad"))
+
+    values = np.array([np.isin(model.features, ngram_hashes(text, (3, 4, 5))) for text, _ in rows]) * model.ratios
+    errors = 1 / (1 + np.exp(-values @ model.weights - model.bias)) - [label for _, label in rows]
+    assert np.abs(errors).max() < 0.5
+    assert errors @ values + 10 * model.weights == pytest.approx(0, abs=0.05)
+
+
 def test_ratios_are_smoothed_log_ratios_of_document_counts(spark):
     model = train_toxicity(labelled_examples(spark), ngram_sizes=[7])
     ratios = dict(zip(model.features.tolist(), model.ratios))
