@@ -21,12 +21,24 @@ SHAPES = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]
 # Sums of c * log2(c) are kept as integers in these units, so that a long slide gathers no rounding error.
 _UNITS_PER_BIT = 1 << 32
 
+# Runs of these lengths hold few windows or none, and are also measured whole.
+SHORT_LENGTHS = range(16, 33)
+# About two standard deviations of the entropy of a random run of such a length.
+_CHANCE_BITS = 0.3
+
+
+def _mean_entropy(length: int, symbols: int) -> float:
+    """The expected entropy per character of a random run, in which each symbol's count is binomial."""
+    ways = ((count, math.comb(length, count) * (symbols - 1) ** (length - count)) for count in range(1, length + 1))
+    return symbols * sum(n / symbols**length * count / length * math.log2(length / count) for count, n in ways)
+
 
 @dataclass(frozen=True)
 class CharacterClass:
     """Runs of ``alphabet`` that fit all ``required`` patterns are candidates.
 
-    One is a secret if some ``window`` of its characters has ``min_bits`` of Shannon entropy per character.
+    One is a secret if some ``window`` of its characters has ``min_bits`` of Shannon entropy per character,
+    or if it is short and has ``short_run_bits`` as a whole.
     """
 
     kind: str
@@ -39,15 +51,24 @@ class CharacterClass:
         if not 2 <= self.window <= 127:
             raise ValueError("A window has 2 to 127 characters.")
 
+    def short_run_bits(self, length: int) -> float:
+        """A short run may fall as far below a random one of its length as a window may, or as chance explains."""
+        slack = max(_mean_entropy(self.window, len(self.alphabet)) - self.min_bits, _CHANCE_BITS)
+        return _mean_entropy(length, len(self.alphabet)) - slack
+
+
+_KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+# Words vary their letters about as much as keys do. But they seldom have both a rare letter and five consonants in
+# a row, other than by digraphs such as "ch".
+_UNLIKE_WORDS = ("^[^0-9+]*$", "[A-Za-z]{16}", "(?i)[jqxz]", "(?i)(?:(?!sch|[cgpst]h|tz|pf)[b-df-hj-np-tv-z]){5}")
 
 # The required patterns leave plain words and numbers alone, and leave a run to the narrowest class that holds it.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, ("[0-9]", "[A-Fa-f]"), 32, 3.1),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, ("[0-9]", "[G-Z]"), 20, 3.6),
     CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, ("[0-9][a-z]+[0-9]", "[g-z]"), 20, 3.6),
-    CharacterClass(
-        "entropy_mixed", string.ascii_letters + string.digits + "+/_-", ("[0-9+]", "[g-z]", "[G-Z]"), 24, 4.1
-    ),
+    CharacterClass("entropy_mixed", _KEY_CHARACTERS, ("[0-9+]", "[g-z]", "[G-Z]"), 24, 4.1),
+    CharacterClass("entropy_letters", _KEY_CHARACTERS, _UNLIKE_WORDS, 24, 3.5),
 )
 
 # Random-looking strings that are public: placeholders, counting sequences, integrity hashes and public SSH keys.
@@ -127,9 +148,24 @@ def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[
         run = match["value"]
         tests = [*map(run.rlike, characters.required), *(~run.rlike(allowed) for allowed in allow_list)]
         is_candidate = functools.reduce(lambda so_far, test: so_far & test, tests, F.lit(True))
-        return F.when(is_candidate, peak_entropy(run, characters.alphabet, characters.window) >= characters.min_bits)
+        length = F.length(run)
+        is_short = length.between(SHORT_LENGTHS[0], SHORT_LENGTHS[-1])
+        as_whole = F.when(is_short, _entropy(run) >= F.get(short_bits, length - SHORT_LENGTHS[0]))
+        peak = F.when(length >= characters.window, peak_entropy(run, characters.alphabet, characters.window))
+        return F.when(is_candidate, as_whole | (peak >= characters.min_bits))
+
+    short_bits = F.lit([characters.short_run_bits(length) for length in SHORT_LENGTHS])
+    shortest = min(characters.window, SHORT_LENGTHS[0])
+    return F.filter(_matches(text, f"[{re.escape(characters.alphabet)}]{{{shortest},}}"), is_secret)
+
+
+def _entropy(run: Column) -> Column:
+    """The entropy of a whole run in bits per character. It takes quadratic time, which suits only short runs."""
+
+    def add_bits(total: Column, character: Column) -> Column:
+        return total + F.log2(F.length(run) / (F.length(run) - F.length(F.replace(run, character))))
 
-    return F.filter(_matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
+    return F.aggregate(F.split(run, ""), F.lit(0.0), add_bits) / F.length(run)
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
