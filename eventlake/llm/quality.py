@@ -26,6 +26,9 @@ class QualityLimits:
     # A text that loses lines is depleted if fewer characters remain, or a smaller share. White space doesn't count.
     min_remaining_chars: int = 50
     min_remaining_share: float = 0.2
+    # In more documents than this, a line is boilerplate below the share too. A text keeps such lines if they outweigh
+    # the rest or their loss would deplete it: then they are its body, which it shares with its near copies.
+    widespread_line_documents: int = 100
 
 
 def quality_rules(
@@ -133,15 +136,22 @@ def _boilerplate_per_page(keyed: DataFrame, limits: QualityLimits) -> DataFrame:
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
         .join(join_side(pages.groupBy("host").agg(limit.alias("limit"))), "host")
-        .where(F.col("documents") > F.col("limit"))
+        .withColumn("above_share", F.col("documents") > F.col("limit"))
+        .where(F.col("above_share") | (F.col("documents") > limits.widespread_line_documents))
     )
 
-    remaining = F.col("page_chars") - F.sum("chars")
+    above_share = F.col("above_share")
+    rest = F.col("page_chars") - F.sum("chars")
+    widespread = F.zeroifnull(F.sum(F.when(~above_share, F.col("chars"))))
     enough = F.greatest(F.col("page_chars") * limits.min_remaining_share, F.lit(limits.min_remaining_chars))
+    is_body = rest < F.greatest(widespread, enough)
+    removed = F.when(is_body, F.collect_list(F.when(above_share, F.col("number")))).otherwise(F.collect_list("number"))
+    remaining = rest + F.when(is_body, widespread).otherwise(0)
     return (
-        lines.join(join_side(frequent.select("host", "line")), ["host", "line"], "left_semi")
+        lines.join(join_side(frequent.select("host", "line", "above_share")), ["host", "line"])
         .groupBy("host", "page", "page_chars")
-        .agg(F.collect_list("number").alias("removed"), (remaining < enough).alias("depleted"))
+        .agg(removed.alias("removed"), (remaining < enough).alias("depleted"))
+        .where(F.size("removed") > 0)
         .drop("page_chars")
     )
 

@@ -60,5 +60,17 @@ def test_a_line_must_also_be_above_its_share_of_the_host(spark):
         assert result.where("n_removed_lines = 1").count() == removed
 
 
+def test_a_large_host_loses_widespread_lines_but_near_copies_keep_their_body(spark):
+    body = prose(0, 60)
+    rows = [(i, f"{prose(i + 1, 40)}\nAll rights reserved.") for i in range(101)]
+    rows += [(i, f"{body}\n{prose(i, 20 * (i % 2))}\nMenu") for i in range(200, 404)]
+    rows += [(i, f"{prose(i, 40)}\nNot quite widespread.") for i in range(500, 600)]
+    others = [(i, f"{prose(i, 6)}\nMenu") for i in range(1000, 22_000)]
+    result = quality_rules(documents(spark, rows + others)).where("doc_id < 1000")
+    assert bag(result, "doc_id", "clean_text", "depleted") == Counter(
+        (i, text.removesuffix("\nAll rights reserved.").removesuffix("\nMenu"), False) for i, text in rows
+    )
+
+
 def test_no_rows_give_no_rows(spark):
     assert not quality_rules(documents(spark, [])).collect()
