@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.operators.columns import row_scatter, search_sorted
+from eventlake.operators.columns import compute_once, row_scatter, search_sorted
 from eventlake.operators.lookup import measure
 from eventlake.operators.ordered import SLICE, Cuts, in_order, running_max
 from eventlake.operators.skew import Sampler, slice_sample
@@ -55,7 +55,8 @@ def _search_histories(events: DataFrame, changes: DataFrame, keys: Sequence[str]
     histories = changes.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_time", "_change"))).alias("_history"))
     with_history = events.join(F.broadcast(histories.withColumn("_times", F.col("_history._time"))), list(keys), "left")
     found = search_sorted(with_history, "_passed", F.col("_times"), F.col("_time"), change_count)
-    return found.withColumn("_current", F.get("_history", F.col("_passed") - 1)["_change"])
+    # As a plain column, the pick can be put off until after a Python call, which buffers a whole history per row.
+    return compute_once(found, "_current", F.get("_history", F.col("_passed") - 1)["_change"])
 
 
 def _scan_timeline(

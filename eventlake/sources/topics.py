@@ -15,11 +15,15 @@ from eventlake.sources.files import Folder
 
 
 class TopicLog:
-    """Parquet batches under ``<path>/<topic>/<batch name>``, readable as a table or as a stream."""
+    """Parquet batches under ``<path>/<topic>/<batch name>``, readable as a table or as a stream.
 
-    def __init__(self, spark: SparkSession, path: str):
+    New batches are written with the codec ``compression``, or else the session's. Codecs may be mixed in a topic.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._options = {"compression": compression} if compression else {}
 
     def publish(self, rows: DataFrame, batch_name: str) -> None:
         """Add ``rows`` to their topics. A batch name seen before only finishes its first attempt.
@@ -27,7 +31,8 @@ class TopicLog:
         The batch is sealed as a whole before any topic shows it, so all topics get the rows of the same
         attempt even if the process dies between two of them.
         """
-        _seal(self._folder, batch_name, rows, rows.write.partitionBy("topic").format("parquet"))
+        writer = rows.write.partitionBy("topic").format("parquet").options(**self._options)
+        _seal(self._folder, batch_name, rows, writer)
         self.finish_batch(batch_name)
 
     def finish_batch(self, batch_name: str) -> bool:

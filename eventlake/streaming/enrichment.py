@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlake.operators.fleet import alarms, drivers, telemetry, weather
 from eventlake.operators.fleet.alarms import ALARMS, ENRICHED, REJECTS
 from eventlake.operators.remote import STATUS_OK, JsonClient
-from eventlake.session import materialize
+from eventlake.operators.skew import Sampler, early_sampler
 from eventlake.sources.tables import scan_table
 from eventlake.sources.topics import TopicLog
 from eventlake.sources.web import json_poster
@@ -24,23 +24,31 @@ ROUTE_SCHEMA = (
 _READING = ("message_id", "enqueued_time", "car_id", "tire_pressure", "fuel_efficiency")
 
 
+def _keyed_by_car(readings: DataFrame) -> DataFrame:
+    """Give bad bodies a car id as well, so that a flood of them is spread like any hot car."""
+    return readings.fillna({"car_id": ""})
+
+
 def alarm_messages(readings: DataFrame, threshold: float) -> DataFrame:
     """One message to ``alarms`` per decoded reading with a low pressure."""
     raised = telemetry.encode_messages(alarms.low_pressure_alarms(readings, threshold), alarms.alarm_text())
     return raised.select(F.lit(ALARMS).alias("topic"), F.lit("alarm").alias("route"), *_READING, "body")
 
 
-def enriched_messages(readings: DataFrame, make_client: Callable[[], JsonClient], assignments: DataFrame) -> DataFrame:
+def enriched_messages(
+    readings: DataFrame, make_client: Callable[[], JsonClient], assignments: DataFrame, sampler: Sampler | None = None
+) -> DataFrame:
     """One message per decoded row: to ``enriched`` with weather and driver, or to ``rejects`` with its own body.
 
     The service is called once for each well-formed reading, as the last step, so that no shuffle can repeat a call.
+    With a ``sampler`` of the readings, they needn't be stored to find the hot cars.
     """
     is_readable, is_enriched = F.col("error").isNull(), F.col("status") == STATUS_OK
 
     def if_enriched(name: str) -> Column:
         return F.when(is_enriched, F.col(name)).alias(name)
 
-    with_driver = drivers.enrich_driver(readings.fillna({"car_id": ""}), assignments)
+    with_driver = drivers.enrich_driver(_keyed_by_car(readings), assignments, sampler)
     answered = weather.call_weather_service(with_driver, make_client, only=is_readable)
     text = telemetry.message_text(telemetry.ENRICHED_FIELDS | {"driverId": "driver_id"})
     return answered.withColumn("car_id", F.when(is_readable, F.col("car_id"))).select(
@@ -71,15 +79,17 @@ def start_live_enrichment(
         make_client = functools.partial(json_poster, weather_url)
     if make_client is None:
         make_client = weather.OfflineWeatherService(scan_table(spark, data_dir, "weather_observations")).client
-    log = TopicLog(spark, run.folder)
+    log = TopicLog(spark, run.folder, compression="zstd")
 
     def publish(messages: DataFrame, name: str) -> None:
         if log.finish_batch(name):
             return
-        readings = materialize(telemetry.decode_telemetry(messages))
+        # Each output decodes the batch from its source. A stored copy would be many times the size of the input.
+        readings = telemetry.decode_telemetry(messages)
         log.publish(alarm_messages(readings, threshold), f"{name}-alarms")
         assignments = scan_table(messages.sparkSession, data_dir, "driver_assignments")
-        log.publish(enriched_messages(readings, make_client, assignments), name)
+        sampler = early_sampler(messages, lambda sample: _keyed_by_car(telemetry.decode_telemetry(sample)))
+        log.publish(enriched_messages(readings, make_client, assignments, sampler), name)
 
     def read_routes() -> DataFrame:
         return functools.reduce(DataFrame.union, (log.read(t, ROUTE_SCHEMA) for t in (ALARMS, ENRICHED, REJECTS)))

@@ -12,7 +12,8 @@ from eventlake.plans.daily import daily_loads
 from eventlake.plans.fleet.alarm_job import weather_history
 from eventlake.plans.images.classify_job import label_lookup, stored_contents
 from eventlake.sources.tables import scan_table
-from tests.builders import image_of, stored, values
+from eventlake.streaming.enrichment import enriched_messages
+from tests.builders import assignment, frame, image_of, message, stored, values
 
 SHUFFLE = re.compile(r"Exchange (hash|range|RoundRobin|Single)")
 # The JVM interprets longer methods instead of compiling them.
@@ -40,6 +41,14 @@ def test_routing_and_the_lookup_of_a_small_assignment_log_do_not_shuffle_reading
     assert len(plan) < 20_000
 
 
+def test_a_reading_waits_for_its_weather_without_the_history_of_its_car(spark, plan_of):
+    readings = telemetry.decode_telemetry(frame(spark, "fleet_messages", [message(1)]))
+    assignments = frame(spark, "driver_assignments", [assignment(no, -no, 100 + no) for no in range(3)])
+    plan = plan_of(enriched_messages(readings, lambda: lambda request: (404, None), assignments), "formatted")
+    (buffered,) = re.findall(r"\) ArrowEvalPython\nInput (.*)", plan)
+    assert "message_id" in buffered and "_history" not in buffered and "_times" not in buffered
+
+
 def test_unwrapping_notifications_and_naming_predictions_need_no_shuffle(spark, small_dir, plan_of):
     assert not SHUFFLE.search(plan_of(QUERIES["object_records_all"](spark, small_dir)))
     best = predictions.keep_best_classes(scan_table(spark, small_dir, "score_vectors"))

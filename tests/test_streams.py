@@ -6,6 +6,7 @@ import json
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -298,6 +299,27 @@ def test_the_live_handler_calls_the_service_once_per_reading_and_sees_new_assign
     assert values(log.read("enriched", "body binary"), "body")[0].endswith(b'"weatherCondition":"snow","driverId":100}')
 
 
+@pytest.mark.parametrize("session", ["spark", "unusual_spark"])
+def test_the_live_handler_stores_a_batch_only_as_compressed_output(request, session, tables, run, monkeypatch):
+    spark, stored_counts = request.getfixturevalue(session), []
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def counted_checkpoint(rows):
+        kept = checkpoint(rows)
+        stored_counts.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(frame_type, "checkpoint", counted_checkpoint)
+    tables.add("fleet_messages", [message(no, no) for no in range(4000)])
+    tables.add("driver_assignments", [assignment(1, 0, 100), assignment(2, 3000, 200)])
+    routes = enrichment.start_live_enrichment(spark, tables.path, run, lambda: lambda reading: (200, "{}")).finish()
+    assert values(routes.groupBy("driver_id").count(), "driver_id", "count") == [(100, 3000), (200, 1000)]
+    assert max(stored_counts) < 1000
+    files = Path(run.folder, "enriched").rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_the_catalog_follows_plain_body_files_and_a_late_creation_revives_nothing(spark, tables, run, tmp_path):
     def deliver(**bodies: dict) -> list:
         for name, row in bodies.items():
