@@ -20,6 +20,10 @@ class Folder:
         """The path from the file system's root, without scheme or host."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
 
+    def uri(self) -> str:
+        """The folder's whole address, with its scheme and with special characters escaped."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 

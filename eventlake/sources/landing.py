@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.sources.file_tree import FILES_PER_TASK, FileTree, task_count
 from eventlake.sources.files import Folder
 
 LANDED_REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
@@ -45,13 +46,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_object_files(spark: SparkSession, path: str, base_url: str) -> DataFrame:
     """A mounted or mirrored bucket as ``url, stored_at, content``; ``base_url`` stands for ``path``.
 
-    Spark lists empty files but never scans them. They are added from its listing, without a time.
+    The executors list and read the files, unless PyArrow can't open the folder. Then the driver lists it.
     """
+    tree = FileTree.open(spark, path)
+    objects = tree.read(spark) if tree else _scan_binary_files(spark, path)
+    return objects.select(F.concat(F.lit(base_url), "key").alias("url"), "stored_at", "content")
+
+
+def _scan_binary_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark lists empty files but never scans them. They are added from its listing, without a time."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     root = f"{Folder(spark, path).absolute_path()}/"
     key = F.substr("path", F.instr("path", root) + len(root))
     scanned = files.select(key.alias("key"), F.col("modificationTime").alias("stored_at"), "content")
     listed = pa.array([unquote(urlsplit(uri).path).removeprefix(root) for uri in files.inputFiles()], pa.string())
+    scanned = scanned.coalesce(task_count(spark, len(listed), FILES_PER_TASK))
     empty = spark.createDataFrame(pa.table({"key": listed})).join(scanned, "key", "left_anti")
-    objects = scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    return objects.select(F.concat(F.lit(base_url), "key").alias("url"), "stored_at", "content")
+    return scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)

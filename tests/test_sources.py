@@ -1,9 +1,11 @@
 """Snapshot tables, topic logs, loose files and the shared folder."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from eventlake import session
@@ -98,6 +100,32 @@ def test_files_are_read_whole_as_bodies_or_as_objects(spark, tmp_path):
     assert values(objects, "url", "content") == [("https://objects.example/bucket/my photos/one.json", b"{\n}")]
 
 
+@pytest.mark.parametrize("listed_by", ["executors", "driver"])
+def test_many_small_object_files_share_few_tasks_and_keep_their_bytes(spark, tmp_path, monkeypatch, listed_by):
+    files = {f"album {no % 3}/{no}.pgm": bytes([no % 256]) for no in range(600)}
+    files |= {"empty": b"", "100% a+b/_day=1/deep/plain.gz": b"text", "large": bytes(9 << 20)}
+    ignored = dict.fromkeys(["_SUCCESS", ".hidden", "_staging/1.pgm", "album 1/2.pgm._COPYING_"], b"x")
+    for key, content in (files | ignored).items():
+        (tmp_path / "my bucket" / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "my bucket" / key).write_bytes(content)
+    if listed_by == "driver":
+        monkeypatch.setattr(landing.FileTree, "open", lambda spark, path: None)
+    objects = landing.read_object_files(spark, f"{tmp_path}/my bucket", "")
+    assert dict(values(objects, "url", "content")) == files and objects.count() == len(files)
+    assert objects.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert bool(objects.inputFiles()) == (listed_by == "driver")
+
+
+def test_a_file_tree_is_read_from_a_store_that_is_not_mounted(spark, tmp_path):
+    (tmp_path / "bucket" / "album" / "unused").mkdir(parents=True)
+    (tmp_path / "bucket" / "album" / "one").write_bytes(b"1")
+    os.utime(tmp_path / "bucket" / "album" / "one", (0, 1000))
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    files = landing.FileTree(store, "bucket").read(spark).selectExpr("*", "unix_seconds(stored_at) AS second")
+    assert values(files, "key", "second", "content") == [("album/one", 1000, b"1")]
+    assert landing.FileTree(store, "bucket/album/unused").read(spark).isEmpty()
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = session.small_table(
         spark,
