payload_field_census: spell out field paths once per layout

Symptom: The census took 1318 CPU seconds a GB on 2.6 million payloads (0.08 GB), 1132 of them in Python.
Evidence: Every payload got a new JSON decoder and had its paths built, encoded, sorted and sent back to the JVM, although a feed has only a few different sets of fields.
Fix: Each payload is still parsed, but each Arrow batch is counted by its payloads' keys and types, and paths are spelt out for one payload per layout. Nothing is kept between batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 929 -> 271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5011 -> 1101 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.84 GB, longest task 76 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 945 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,6 +2,7 @@
 
 import functools
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +22,37 @@ FEEDS = {
 
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 _FIELDS = pa.list_(pa.struct([("field_path", pa.string()), ("json_type", pa.string())]))
+_COUNTS_SCHEMA = (
+    "feed string, fields array<struct<field_path: string, json_type: string>>, "
+    "count bigint, first timestamp, last timestamp"
+)
 
 
 def _refuse(constant: str):
     raise ValueError(f"{constant} is no standard JSON")
 
 
-def payload_fields(payload: bytes | None) -> list[tuple[str, str]]:
+def _new_decoder() -> json.JSONDecoder:
+    """A strict decoder. It can't be pickled, so tasks make their own."""
+    return json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+
+
+def _parse_object(payload: bytes | None, decoder: json.JSONDecoder) -> dict | None:
+    """The payload's members, if it is exactly one standard UTF-8 JSON object."""
+    try:
+        root = decoder.decode((payload or b"").decode())
+    except (ValueError, RecursionError):
+        return None
+    return root if isinstance(root, dict) else None
+
+
+def payload_fields(payload: bytes | None, decoder: json.JSONDecoder | None = None) -> list[tuple[str, str]]:
     """The distinct paths and types of all values of one JSON object; ``('$', 'invalid')`` for anything else.
 
     Spark's JSON functions need the depth in advance, or refuse repeated keys. Here the last of those counts.
     """
-    try:
-        root = json.loads((payload or b"").decode(), parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        root = None
-    if not isinstance(root, dict):
+    root = _parse_object(payload, decoder or _new_decoder())
+    if root is None:
         return [("$", "invalid")]
     fields, unvisited = set(), [("$", root)]
     while unvisited:
@@ -50,18 +66,51 @@ def payload_fields(payload: bytes | None) -> list[tuple[str, str]]:
     return sorted({(path.encode(errors="replace").decode(), kind) for path, kind in fields})
 
 
+def _layout(payload: bytes | None, decoder: json.JSONDecoder) -> tuple:
+    """The keys and types in a payload's objects and arrays, level by level; empty if it is invalid.
+
+    Payloads of one layout have the same ``payload_fields``, which cost several times as much to spell out.
+    """
+    root = _parse_object(payload, decoder)
+    layout, containers = [], [] if root is None else [root]
+    for container in containers:
+        if isinstance(container, dict):
+            types = tuple(map(type, container.values()))
+            layout.append((tuple(container), types))
+            if dict in types or list in types:
+                containers += [member for member in container.values() if isinstance(member, (dict, list))]
+        else:
+            nested = [element for element in container if isinstance(element, (dict, list))]
+            layout.append((frozenset(map(type, container)), len(nested)))
+            containers += nested
+    return tuple(layout)
+
+
+def count_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, ``feed`` and layout: its ``fields``, the ``count`` of payloads and their ``first`` and ``last`` time.
+
+    Nothing is kept between batches, so keys that never repeat need no more memory than one batch does.
+    """
+    decoder = _new_decoder()
+    for batch in batches:
+        payloads, first_rows = batch["payload"].to_numpy(zero_copy_only=False), {}
+        examples = [first_rows.setdefault(_layout(payload, decoder), row) for row, payload in enumerate(payloads)]
+        rows = pa.table({"feed": batch["feed"], "example": pa.array(examples, pa.int64()), "at": batch["seen_at"]})
+        groups = rows.group_by(["feed", "example"], use_threads=False)
+        counts = groups.aggregate([([], "count_all"), ("at", "min"), ("at", "max")])
+        fields = pa.array([payload_fields(payloads[row], decoder) for row in counts["example"].to_pylist()], _FIELDS)
+        columns = [counts["feed"], fields, counts["count_all"], counts["at_min"], counts["at_max"]]
+        yield from pa.table(columns, names=["feed", "fields", "count", "first", "last"]).to_batches()
+
+
 def field_census(payloads: DataFrame) -> DataFrame:
     """For rows of ``feed``, ``payload`` and ``seen_at``: how many payloads have each path and type, and since when.
 
     Most payloads of a feed have the same fields, so they are counted by their whole set before it is taken apart.
     """
-
-    @F.arrow_udf("array<struct<field_path: string, json_type: string>>")
-    def fields_of(texts: pa.Array) -> pa.Array:
-        return pa.array([payload_fields(text) for text in texts.to_pylist()], _FIELDS)
-
-    shapes = payloads.withColumn("fields", fields_of("payload")).groupBy("feed", "fields")
-    shapes = shapes.agg(F.count("*").alias("count"), F.min("seen_at").alias("first"), F.max("seen_at").alias("last"))
+    layouts = payloads.select("feed", "payload", "seen_at").mapInArrow(count_layouts, _COUNTS_SCHEMA)
+    shapes = layouts.groupBy("feed", "fields")
+    shapes = shapes.agg(F.sum("count").alias("count"), F.min("first").alias("first"), F.max("last").alias("last"))
     fields = shapes.select("feed", "count", "first", "last", F.inline("fields")).groupBy(
         "feed", "field_path", "json_type"
     )
