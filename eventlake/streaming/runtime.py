@@ -3,8 +3,8 @@
 import contextlib
 import threading
 import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,9 +37,9 @@ _STARTING = threading.Lock()
 
 
 @contextlib.contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, job_defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the defaults while a query starts. It keeps its own copy of the settings."""
-    defaults = dict(STATE_DEFAULTS)
+    defaults = {**STATE_DEFAULTS, **job_defaults}
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -100,6 +100,7 @@ class StreamRun:
     interval: str | None = TRIGGER_INTERVAL
     max_input_files: int | None = None
     broker: Endpoint | None = None
+    job_defaults: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @classmethod
     def new(cls, root: str, **settings) -> "StreamRun":
@@ -119,6 +120,10 @@ class StreamRun:
     def state_folder(self) -> str:
         return f"{self.root}/checkpoints/{self.run_id}"
 
+    def with_defaults(self, settings: Mapping[str, str]) -> "StreamRun":
+        """The same run, whose queries start with these Spark settings unless the session chooses otherwise."""
+        return replace(self, job_defaults={**settings, **self.job_defaults})
+
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """One of the job's inputs as a stream."""
         if self.broker and table in _TELEMETRY_TABLES:
@@ -144,7 +149,7 @@ class StreamRun:
         """Start any writer with this run's trigger and the stage's checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.state_folder}/{stage}"
-        with _STARTING, _state_defaults(spark):
+        with _STARTING, _state_defaults(spark, self.job_defaults):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
     def write_parquet(self, stream: DataFrame, stage: str = "main") -> RunningJob:

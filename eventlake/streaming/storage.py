@@ -19,6 +19,9 @@ from eventlake.streaming.runtime import BatchHandler, RunningJob, StreamRun
 # The join keys over which one URL's announcements are spread. Fixed for the life of a checkpoint.
 SALTS = 4
 
+# Matching uploads opens six state stores per partition, and RocksDB would reserve 4 MB of disk for each, even if empty.
+_NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 _ACTION_LOG_SCHEMA = (
     "request_id bigint, received_at timestamp, bucket string, object_key string, size_bytes bigint, event_name string"
 )
@@ -131,6 +134,7 @@ def stream_upload_matches(
 def start_upload_matches(spark: SparkSession, data_dir: str, run: StreamRun, **settings) -> RunningJob:
     """Append the matches to Parquet. ``settings`` are those of ``stream_upload_matches``."""
     requests, events = (run.read_timed(spark, data_dir, table) for table in ("storage_notifications", "cloud_events"))
+    run = run.with_defaults(_NO_RESERVED_DISK)
     return run.write_parquet(stream_upload_matches(requests, events, **settings))
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from eventlake.functions.time import DAY, HOUR
@@ -441,6 +442,17 @@ def test_uploads_too_old_to_match_are_released(spark, tables, live):
     assert state_rows(job) == (1 + storage.SALTS) + (1 + 2)
 
 
+def test_the_state_stores_of_the_upload_join_reserve_no_disk(spark, tables, run):
+    def manifests() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parent.glob("*/workingDir*/MANIFEST-*"))
+
+    tables.add("storage_notifications", [request(1, record())]).add("cloud_events", [event("a", "other")])
+    earlier, settings = manifests(), spark.conf.getAll
+    storage.start_upload_matches(spark, tables.path, run).finish()
+    assert max(file.stat().st_blocks * 512 for file in manifests() - earlier) < 1 << 20
+    assert spark.conf.getAll == settings
+
+
 def test_a_failing_action_stops_the_stream_and_the_restart_repeats_its_batch(spark, tables, run):
     tables.add("storage_notifications", [request(1, record()), request(2, Type="SubscriptionConfirmation"), request(3)])
     log = TopicLog(spark, run.folder)
