weather_join_stream: store matches without their whole reading

Symptom: The stream took 1188 CPU seconds a GB on 1.5 million messages (0.04 GB), and the stage that joins and writes took 10 JVM seconds of that run.
Evidence: Every match was sorted and written with the nested reading and its second beside the match columns, which repeats two of them and adds the coordinate texts. Nothing reads these from the topic of matches.
Fix: Those two columns are null for matches. Readings that wait or are overdue keep them, and the schema of the files is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2365 -> 1384 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7690 -> 5623 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 84 -> 54 s, peak JVM execution memory of a task 151 -> 118 MB; with hot keys, at 1 GB of input CPU 2080 -> 1869 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -69,7 +69,9 @@ def stream_weather_join(
             .when(weather.has_weather(), MATCHES)
             .when(second < due_until - history_seconds, OVERDUE)
         )
-        results = joined.select(topic.alias("topic"), *feeds.columns, *StructType.fromDDL(MATCH_SCHEMA).names)
+        # A match has columns of its own. Only a reading that waits or is overdue has to be stored whole.
+        whole = [F.when(topic != MATCHES, F.col(column)).alias(column) for column in feeds.columns]
+        results = joined.select(topic.alias("topic"), *whole, *StructType.fromDDL(MATCH_SCHEMA).names)
         recent = rows.where(
             F.col("observation").isNotNull() & (second >= due_until - history_seconds - max_age_seconds)
         )

@@ -430,6 +430,15 @@ def test_readings_wait_for_their_weather_across_restarts_and_a_catch_up_decides_
     assert values(matches, "message_id", "observation_id") == [(1, 2), (2, 4), (3, 5)]
 
 
+def test_a_weather_match_is_stored_once_and_without_a_copy_of_its_reading(spark, tables, run):
+    unusable = [message(3, body=None), message(4, body=""), message(5, position=(None, "20.5"))]
+    tables.add("fleet_messages", [message(1, 100), message(1, 100), message(2, 100, car=None), *unusable])
+    tables.add("weather_observations", [observation(1, 0)] * 2 + [observation(2, None), observation(3, 50, None)])
+    matches = weather.start_weather_join(spark, tables.path, run).finish()
+    assert values(matches, *matches.columns) == [(1, "7", 1, 0, 5, "rain"), (2, "", 1, 0, 5, "rain")]
+    assert pq.read_table(Path(run.folder, weather.MATCHES))["reading"].null_count == 2
+
+
 def test_uploads_too_old_to_match_are_released(spark, tables, live):
     url = "https://objects.example/photos/a.pgm"
     tables.add("storage_notifications", [request(1, record(second=100))])
