@@ -33,6 +33,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_NO_STATE_COUNTS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 _STARTING = threading.Lock()
 
 
@@ -124,6 +125,14 @@ class StreamRun:
         """The same run, whose queries start with these Spark settings unless the session chooses otherwise."""
         return replace(self, job_defaults={**settings, **self.job_defaults})
 
+    def counting_state_only_live(self) -> "StreamRun":
+        """The same run, but a catch-up leaves ``numRowsTotal`` at 0 in its progress reports.
+
+        For that figure RocksDB looks up each key before it is written or removed, which is costly for a job with
+        state per input row. A live run keeps the figure, and counts afresh when it resumes from a catch-up.
+        """
+        return self if self.interval else self.with_defaults(_NO_STATE_COUNTS)
+
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """One of the job's inputs as a stream."""
         if self.broker and table in _TELEMETRY_TABLES:

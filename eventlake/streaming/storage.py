@@ -134,7 +134,7 @@ def stream_upload_matches(
 def start_upload_matches(spark: SparkSession, data_dir: str, run: StreamRun, **settings) -> RunningJob:
     """Append the matches to Parquet. ``settings`` are those of ``stream_upload_matches``."""
     requests, events = (run.read_timed(spark, data_dir, table) for table in ("storage_notifications", "cloud_events"))
-    run = run.with_defaults(_NO_RESERVED_DISK)
+    run = run.with_defaults(_NO_RESERVED_DISK).counting_state_only_live()
     return run.write_parquet(stream_upload_matches(requests, events, **settings))
 
 

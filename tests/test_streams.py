@@ -451,6 +451,21 @@ def test_uploads_too_old_to_match_are_released(spark, tables, live):
     assert state_rows(job) == (1 + storage.SALTS) + (1 + 2)
 
 
+def test_an_upload_catch_up_does_not_count_its_state_and_a_live_run_resumes_from_it(spark, tables, run, live):
+    url, later = "https://objects.example/photos/a.pgm", 3 * DAY
+    uploads = [request(1, record(second=100)), request(2, record(second=later)), request(3, body=None), request(4)]
+    events = [event("a", url, 101), event("b", url, later), event(None, url, 101), event("untimed", url, None)]
+    tables.add("storage_notifications", uploads * 2).add("cloud_events", events * 2)
+    job = storage.start_upload_matches(spark, tables.path, run)
+    assert values(job.finish(), "event_id", "lag_ms") == [("a", 1000), ("b", 0)]
+    assert state_rows(job) == 0
+
+    tables.add("cloud_events", [event("b", url, later), event("c", url, later + 2)])
+    job = storage.start_upload_matches(spark, tables.path, live)
+    assert values(drained(job), "event_id", "lag_ms") == [("a", 1000), ("b", 0), ("c", 2000)]
+    assert state_rows(job) == (1 + storage.SALTS) + 2 * (1 + 2)
+
+
 def test_the_state_stores_of_the_upload_join_reserve_no_disk(spark, tables, run):
     def manifests() -> set[Path]:
         return set(Path(SparkFiles.getRootDirectory()).parent.glob("*/workingDir*/MANIFEST-*"))
